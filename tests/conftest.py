@@ -1,10 +1,14 @@
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import awkward_tables, write_dataset
+from tests.support import AT_SCALE, settings
 from wardlight.session import build_session
 from wardlight.sources import catalog
+from wardlight.sources.dataset import table_path
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -37,3 +43,14 @@ def table(spark):
     name = f"admissions_{uuid.uuid4().hex}"
     yield name
     catalog.drop_table(spark, name)
+
+
+@pytest.fixture(params=["realistic", "awkward at scale", "empty"])
+def dataset(request, spark, data_root, tmp_path):
+    """A dataset folder and the rows of its admissions table."""
+    if request.param == "realistic":
+        data_dir = f"{data_root}/sf0.01"
+    else:
+        data_dir = write_dataset(tmp_path, {} if request.param == "empty" else awkward_tables())
+    with settings(spark, AT_SCALE if "at scale" in request.param else {}):
+        yield data_dir, pq.read_table(table_path(data_dir, "admissions")).to_pylist()

@@ -1,7 +1,8 @@
 """Builders for small inputs, and comparison of results. All patients and providers in the tests are made up."""
 
+import csv
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -9,11 +10,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlight.schema import TABLE_SCHEMA
+from wardlight.schema import TABLE_SCHEMA, Field
 from wardlight.session import HOT_KEY_ROWS
 from wardlight.sources.dataset import SCHEMAS, table_path
 
@@ -46,6 +48,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping(owner: object, function: str, after_it: bool = False) -> Iterator[None]:
+    """Expect the job in the block to stop, as in a crash, just before or just after it calls `function`."""
+    original = getattr(owner, function)
+
+    def stop(*args, **kwargs):
+        if after_it:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, function, stop)
+        yield
+
+
 def admission(day: int = 0, stay: int | None = 2, bill: str | int | None = 100, **fields) -> dict:
     """A plain admission, `day` days after DAY, with any column replaced."""
     admitted = fields.pop("admission_date", DAY + timedelta(day))
@@ -82,6 +99,15 @@ def update(update_id: int, change_type: str, hour: float = 0, **fields) -> dict:
     return {"update_id": update_id, "change_type": change_type} | times | admission(**fields)
 
 
+def write_csv(path: Path, fields: Sequence[Field], rows: Iterable[dict]) -> str:
+    """Write a headed CSV file, and return its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        lines = [[field.header for field in fields], *([row[field.name] for field in fields] for row in rows)]
+        csv.writer(file).writerows(lines)
+    return str(path.parent)
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -5,6 +5,7 @@ without changing the fit. The table is scanned once, and the solver iterates ove
 examples. An input value that was not seen in training simply contributes nothing.
 """
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -15,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.scratch import Stored, store
+from wardlight.scratch import store
 
 # Keeps the model small enough for the one-pass least-squares solver, whatever stray codes there are.
 _MOST_INPUT_VALUES = 2000
@@ -23,22 +24,21 @@ _MOST_INPUT_VALUES = 2000
 # The ridge penalty, as the weight of that many rows: rare values stay near the average, common ones are unaffected.
 _PENALTY_ROWS = 2.0
 
-_LEAST_CHANCE = 1e-9
+_NEUTRAL_WEIGHT = 0.01
 
 
 def train_regression(rows: DataFrame, inputs: Mapping[str, Column], target: Column, model_path: str) -> None:
     """Fit `target` by least squares and save the model at `model_path`, which must not exist yet."""
-    examples = _examples(rows.groupBy(_tokens(inputs)).agg(F.avg(target).alias("label"), F.count("*").alias("count")))
-    _fit(LinearRegression(solver="normal", **_weighting(examples)), examples.frame, model_path)
+    examples = rows.groupBy(_tokens(inputs)).agg(F.avg(target).alias("label"), F.count("*").alias("count"))
+    _fit(LinearRegression(solver="normal"), examples, [0], model_path)
 
 
 def train_classifier(
     rows: DataFrame, inputs: Mapping[str, Column], label: Column, classes: int, model_path: str
 ) -> None:
     """Fit the chances of `label`, which runs from 0 to `classes` - 1, and save the model at `model_path`."""
-    examples = _examples(rows.groupBy(_tokens(inputs), label.cast("double").alias("label")).count())
-    labelled = examples.frame.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
-    _fit(LogisticRegression(maxIter=50, tol=1e-5, **_weighting(examples)), labelled, model_path)
+    examples = rows.groupBy(_tokens(inputs), label.cast("double").alias("label")).count()
+    _fit(LogisticRegression(maxIter=50, tol=1e-4), examples, list(range(classes)), model_path)
 
 
 def with_prediction(rows: DataFrame, inputs: Mapping[str, Column], model_path: str) -> DataFrame:
@@ -48,8 +48,7 @@ def with_prediction(rows: DataFrame, inputs: Mapping[str, Column], model_path: s
 
 def with_chances(rows: DataFrame, inputs: Mapping[str, Column], model_path: str) -> DataFrame:
     """Add the column `chances` from the saved classifier: one positive probability per class."""
-    chances = F.transform(vector_to_array(F.col("probability")), lambda p: F.greatest(p, F.lit(_LEAST_CHANCE)))
-    return with_prediction(rows, inputs, model_path).withColumn("chances", chances)
+    return with_prediction(rows, inputs, model_path).withColumn("chances", vector_to_array(F.col("probability")))
 
 
 def _tokens(inputs: Mapping[str, Column]) -> Column:
@@ -57,17 +56,14 @@ def _tokens(inputs: Mapping[str, Column]) -> Column:
     return F.array(*tokens).alias("tokens")
 
 
-def _examples(grouped: DataFrame) -> Stored:
-    examples = store(grouped, weight=F.sum("count"))
-    if not examples.rows:
-        raise ValueError("There are no rows to train on.")
-    return examples
-
-
-def _weighting(examples: Stored) -> dict:
-    return {"weightCol": "count", "regParam": _PENALTY_ROWS / examples.metrics["weight"], "standardization": False}
-
-
-def _fit(estimator: Estimator, examples: DataFrame, model_path: str) -> None:
+def _fit(estimator: Estimator, examples: DataFrame, neutral_labels: list[int], model_path: str) -> None:
+    """Nearly weightless neutral examples keep the model defined when a class, or everything, is absent."""
+    neutral = examples.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(["neutral"]), F.explode(F.lit(neutral_labels)), F.lit(_NEUTRAL_WEIGHT)
+    )
+    stored = store(examples.union(neutral), weight=F.sum("count"))
+    if stored.rows == len(neutral_labels):
+        warnings.warn("There are no rows to train on, so the model predicts a constant.", stacklevel=3)
+    estimator.setParams(weightCol="count", regParam=_PENALTY_ROWS / stored.metrics["weight"], standardization=False)
     one_hot = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_INPUT_VALUES)
-    Pipeline(stages=[one_hot, estimator]).fit(examples).save(model_path)
+    Pipeline(stages=[one_hot, estimator]).fit(stored.frame).save(model_path)

@@ -1,71 +1,96 @@
-"""Four predictions about an admission. Each `train_` function saves a model, which its `predict_` one loads.
+"""Four predictions about an admission.
+
+Each `train_` function learns from what was known before `cutoff` and saves a model. Its `predict_`
+function loads that model and scores the stays from `cutoff` on, which never influence it.
 
 Stays and bills are fitted as logarithms: their causes multiply, and a few extreme values then carry
 little weight. The prediction is thus a typical value rather than a mean.
 """
 
+from collections.abc import Callable
+from datetime import date, timedelta
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.measures import plausible_age, stay_days
 from wardlight.models import linear
+from wardlight.plans.readmissions import READMISSION_DAYS, with_patient_history
 from wardlight.schema import DOMAINS, STAY
 
 _RESULTS = list(DOMAINS["test_results"])
 
 
-def train_length_of_stay(admissions: DataFrame, model_path: str) -> None:
+def train_length_of_stay(admissions: DataFrame, cutoff: date, model_path: str) -> None:
     """Learn the length of finished stays from what is known on admission."""
-    linear.train_regression(admissions.where(stay_days() >= 0), _on_admission(), F.log1p(stay_days()), model_path)
+    finished = admissions.where((F.col("admission_date") < cutoff) & (stay_days() >= 0))
+    linear.train_regression(finished, _on_admission(), F.log1p(stay_days()), model_path)
 
 
-def predict_length_of_stay(admissions: DataFrame, model_path: str) -> DataFrame:
-    return linear.with_prediction(admissions, _on_admission(), model_path).select(
+def predict_length_of_stay(admissions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    recent = admissions.where(F.col("admission_date") >= cutoff)
+    return linear.with_prediction(recent, _on_admission(), model_path).select(
         *STAY, stay_days().alias("actual_stay"), F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_stay")
     )
 
 
-def train_billing_amount(admissions: DataFrame, model_path: str) -> None:
+def train_billing_amount(admissions: DataFrame, cutoff: date, model_path: str) -> None:
     """Learn the bill of a finished stay from those with a positive one."""
-    billed = admissions.where((stay_days() >= 0) & (F.col("billing_amount") > 0))
+    billed = admissions.where((F.col("admission_date") < cutoff) & (stay_days() >= 0) & (F.col("billing_amount") > 0))
     linear.train_regression(billed, _on_discharge(), F.log("billing_amount"), model_path)
 
 
-def predict_billing_amount(admissions: DataFrame, model_path: str) -> DataFrame:
+def predict_billing_amount(admissions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """The bill to expect for each finished stay, whether it has one or not."""
-    finished = admissions.where(stay_days() >= 0)
+    finished = admissions.where((F.col("admission_date") >= cutoff) & (stay_days() >= 0))
     return linear.with_prediction(finished, _on_discharge(), model_path).select(
         *STAY, "billing_amount", F.exp("prediction").alias("predicted_bill")
     )
 
 
-def train_test_result(admissions: DataFrame, model_path: str) -> None:
+def train_test_result(admissions: DataFrame, cutoff: date, model_path: str) -> None:
     """Learn the chances of the three documented test results from patient, condition and medication."""
-    labelled = admissions.where(F.col("test_results").isin(_RESULTS))
+    labelled = admissions.where((F.col("admission_date") < cutoff) & F.col("test_results").isin(_RESULTS))
     label = F.array_position(F.lit(_RESULTS), F.col("test_results")) - 1
     linear.train_classifier(labelled, _on_treatment(), label, len(_RESULTS), model_path)
 
 
-def predict_test_result(admissions: DataFrame, model_path: str) -> DataFrame:
+def predict_test_result(admissions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    recent = admissions.where(F.col("admission_date") >= cutoff)
     chances = [F.col("chances")[index].alias(f"p_{result.lower()}") for index, result in enumerate(_RESULTS)]
-    return linear.with_chances(admissions, _on_treatment(), model_path).select(*STAY, "test_results", *chances)
+    return linear.with_chances(recent, _on_treatment(), model_path).select(*STAY, "test_results", *chances)
 
 
-def train_readmission(histories: DataFrame, model_path: str) -> None:
-    """Learn the risk of a return within thirty days, from rows of `readmissions.with_patient_history`.
+def train_readmission(admissions: DataFrame, cutoff: date, model_path: str) -> None:
+    """Learn the risk of a return within thirty days, from the discharges whose thirty days ended in time."""
+    settled = F.col("discharge_date") < cutoff - timedelta(READMISSION_DAYS + 1)
+    histories = with_patient_history(admissions.where(F.col("admission_date") < cutoff))
+    discharges = histories.where(settled & (stay_days() >= 0))
+    linear.train_classifier(discharges, _with_history(), F.col("readmitted"), 2, model_path)
 
-    Pass only discharges that are old enough for a return to have shown up.
-    """
-    linear.train_classifier(histories.where(stay_days() >= 0), _with_history(), F.col("readmitted"), 2, model_path)
 
-
-def predict_readmission(histories: DataFrame, model_path: str) -> DataFrame:
-    """The risk for each finished stay, from nothing that happened after its discharge."""
-    return linear.with_chances(histories.where(stay_days() >= 0), _with_history(), model_path).select(
+def predict_readmission(admissions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+    """The outcome and the risk of each discharge. The risk uses nothing that happened after the discharge."""
+    discharges = with_patient_history(admissions).where((F.col("discharge_date") >= cutoff) & (stay_days() >= 0))
+    return linear.with_chances(discharges, _with_history(), model_path).select(
         *STAY, "discharge_date", "readmitted", F.col("chances")[1].alias("readmission_risk")
     )
 
 
+class Predictor(NamedTuple):
+    train: Callable[[DataFrame, date, str], None]
+    predict: Callable[[DataFrame, date, str], DataFrame]
+
+
+PREDICTORS = {
+    "length-of-stay": Predictor(train_length_of_stay, predict_length_of_stay),
+    "billing-amount": Predictor(train_billing_amount, predict_billing_amount),
+    "test-result": Predictor(train_test_result, predict_test_result),
+    "readmission": Predictor(train_readmission, predict_readmission),
+}
+
+
 def _on_admission() -> dict[str, Column]:
     return {
         "condition": F.col("medical_condition"),

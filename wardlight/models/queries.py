@@ -1,14 +1,12 @@
 """The models on a dataset folder. Predictions are backtests: trained before `cutoff`, applied from then on."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlight.models import audit, forecasts, predictions, segments
-from wardlight.plans.readmissions import READMISSION_DAYS, with_patient_history
-from wardlight.schema import STAY
-from wardlight.scratch import materialize, scratch_path
+from wardlight.models import audit, forecasts, segments
+from wardlight.models.predictions import PREDICTORS
+from wardlight.scratch import scratch_path
 from wardlight.sources.dataset import read_admissions
 
 CUTOFF = date(2025, 1, 1)
@@ -16,32 +14,22 @@ CUTOFF = date(2025, 1, 1)
 
 def predict_length_of_stay(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The actual and the predicted stay of every admission from `cutoff` on."""
-    past, recent, model_path = _backtest(spark, data_dir, cutoff)
-    predictions.train_length_of_stay(past, model_path)
-    return predictions.predict_length_of_stay(recent, model_path)
+    return _backtest(spark, data_dir, "length-of-stay", cutoff)
 
 
 def predict_billing_amount(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The actual and the predicted bill of every finished stay admitted from `cutoff` on."""
-    past, recent, model_path = _backtest(spark, data_dir, cutoff)
-    predictions.train_billing_amount(past, model_path)
-    return predictions.predict_billing_amount(recent, model_path)
+    return _backtest(spark, data_dir, "billing-amount", cutoff)
 
 
 def predict_test_result(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The actual test result and the chance of each, for every admission from `cutoff` on."""
-    past, recent, model_path = _backtest(spark, data_dir, cutoff)
-    predictions.train_test_result(past, model_path)
-    return predictions.predict_test_result(recent, model_path)
+    return _backtest(spark, data_dir, "test-result", cutoff)
 
 
 def predict_readmission(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Outcome and risk of every discharge from `cutoff` on. Training ends early enough to know its outcomes."""
-    inputs = ["discharge_date", "age", "medical_condition", "admission_type", "test_results"]
-    histories = materialize(with_patient_history(read_admissions(spark, data_dir).select(*STAY, *inputs)))
-    model_path, discharged = scratch_path(spark, "model"), F.col("discharge_date")
-    predictions.train_readmission(histories.where(discharged < cutoff - timedelta(READMISSION_DAYS + 1)), model_path)
-    return predictions.predict_readmission(histories.where(discharged >= cutoff), model_path)
+    """The outcome and the predicted risk of every discharge from `cutoff` on."""
+    return _backtest(spark, data_dir, "readmission", cutoff)
 
 
 def forecast_monthly_admissions(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -59,6 +47,7 @@ def unusual_admission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unusual_admission_scores(read_admissions(spark, data_dir))
 
 
-def _backtest(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame, str]:
-    admissions, is_past = read_admissions(spark, data_dir), F.col("admission_date") < cutoff
-    return admissions.where(is_past), admissions.where(~is_past), scratch_path(spark, "model")
+def _backtest(spark: SparkSession, data_dir: str, model: str, cutoff: date) -> DataFrame:
+    admissions, model_path = read_admissions(spark, data_dir), scratch_path(spark, "model")
+    PREDICTORS[model].train(admissions, cutoff, model_path)
+    return PREDICTORS[model].predict(admissions, cutoff, model_path)

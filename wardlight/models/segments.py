@@ -58,10 +58,10 @@ def patient_clusters(admissions: DataFrame, segments: int = 5) -> DataFrame:
 
 def _fit(points: Stored, segments: int) -> KMeansModel:
     """k-means can end with an empty cluster; it is then started again from other centres."""
+    # Unlike the default solver, this one copes with fewer points than segments.
+    kmeans = KMeans(k=segments, featuresCol="point", weightCol="weight", predictionCol="cluster", solver="row")
     for seed in range(_ATTEMPTS):
-        model = KMeans(
-            k=segments, featuresCol="point", weightCol="weight", predictionCol="cluster", maxIter=50, tol=5e-3, seed=seed
-        ).fit(points.frame)
+        model = kmeans.setParams(seed=seed, maxIter=50, tol=5e-3).fit(points.frame)
         if sum(size > 0 for size in model.summary.clusterSizes) >= min(segments, points.rows):
             break
     return model

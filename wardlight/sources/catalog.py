@@ -49,6 +49,9 @@ def append_rows(rows: DataFrame, table: str) -> None:
 
 def replace_files(rows: DataFrame, table: str) -> None:
     """In a table created `by_file`, put in each `file_id` of `rows` whole, replacing an earlier load of it."""
+    # On any other table, the same statement would wipe out all earlier rows.
+    if "partitionOverwriteMode=dynamic" not in _details(rows.sparkSession, table).get("Storage Properties", ""):
+        raise ValueError(f"{table} was not created to be loaded by file.")
     _in_table_order(rows, table).write.insertInto(table, overwrite=True)
 
 

@@ -77,7 +77,8 @@ class MonthlyRevenue(StreamJob):
 
         counts = [F.sum(count).alias(count) for count in ("admissions", "emergency_admissions", "bills")]
         entries = self.totals.read(before=batch_id).union(self._totals(former, -1)).union(self._totals(current, 1))
-        self.totals.replace(entries.groupBy(*self._GROUP).agg(*counts, total_billed("billed").alias("billed")), batch_id)
+        totals = entries.groupBy(*self._GROUP).agg(*counts, total_billed("billed").alias("billed"))
+        self.totals.replace(totals.where(F.col("admissions") > 0), batch_id)
 
     @staticmethod
     def _totals(stays: DataFrame, sign: int) -> DataFrame:
