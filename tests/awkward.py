@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import random
 from datetime import date
 from decimal import Decimal
@@ -27,7 +28,7 @@ _RAW_BILLS = [
 ]
 _RAW_DAYS = ["2023-02-29", "2024-02-29", "2024-1-1", " 2024-01-01", "2024-01-01T00:00", "0000-01-01", "1500-03-01"]
 _RAW_TEXTS = ["none", " NA", "na", " ", "x" * 11, "x" * 256, 'a "quoted", text', '"', "\\", '\\"', "#"]
-_CLEAN_BILLS = [float("nan"), float("inf"), -float("inf"), 1200.505, 1200.506, -0.005, 99999999.995, -99999999.994, 1e300]
+_CLEAN_BILLS = [math.nan, math.inf, -math.inf, 1200.505, 1200.506, -0.005, 99999999.995, -99999999.994, 1e300]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:

@@ -78,8 +78,8 @@ def test_missing_insurer_is_a_group_and_missing_bills_are_skipped(spark):
 
 def test_growth_is_against_the_previous_month_that_has_rows(spark):
     rows = [admission(admission_date=date(2023, 12, 31))] * 2 + [admission(admission_date=date(2024, 2, 29))] * 3
-    trend = trends.monthly_trend(frame(spark, rows))
-    assert values(trend, "month_name", "prev_month_admissions", "mom_growth_pct") == [("Dec", None, None), ("Feb", 2, 50)]
+    trend = values(trends.monthly_trend(frame(spark, rows)), "month_name", "prev_month_admissions", "mom_growth_pct")
+    assert trend == [("Dec", None, None), ("Feb", 2, 50)]
 
 
 def test_repeat_patient_needs_the_exact_name_and_counts_unbilled_visits(spark):

@@ -162,8 +162,8 @@ def test_dashboard_is_replaced_only_when_every_panel_is_complete(spark, filled,
     folder = str(tmp_path / "dashboard")
     publishing.refresh_dashboard(spark, filled, folder)
     catalog.append_rows(frame(spark, [admission()]), filled)
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="no_such_column"):
-        patch.setitem(publishing.PANELS, "insurer_billing", publishing.Panel(lambda df: df.select("no_such_column"), ""))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="no_column"):
+        patch.setitem(publishing.PANELS, "insurer_billing", publishing.Panel(lambda df: df.select("no_column"), ""))
         publishing.refresh_dashboard(spark, filled, folder)
     assert headline() == [3]
     publishing.refresh_dashboard(spark, filled, folder)

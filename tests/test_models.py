@@ -102,8 +102,9 @@ def test_patient_history(spark, dataset):
 def test_odd_rows_are_scored_and_later_rows_never_reach_the_model(spark, tmp_path, model, is_scored, is_sane):
     unseen = admission(admission_date=CUTOFF, medical_condition="Unseen", admission_type="?", medication=None)
     rows = [*awkward_tables()["admissions"], unseen, unseen]
-    everything, past = frame(spark, rows), frame(spark, [row for row in rows if row["admission_date"] < CUTOFF])
-    train, predict = PREDICTORS[model]
+    train, predict, prepare = PREDICTORS[model]
+    everything = prepare(frame(spark, rows))
+    past = prepare(frame(spark, [row for row in rows if row["admission_date"] < CUTOFF]))
     train(everything, CUTOFF, str(tmp_path / "everything"))
     train(past, CUTOFF, str(tmp_path / "past"))
 

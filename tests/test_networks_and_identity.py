@@ -70,7 +70,8 @@ def test_planted_regions_are_found_despite_a_hospital_that_serves_all(spark):
 
 def test_identity_clusters(spark, dataset):
     data_dir, rows = dataset
-    assert sorted(values(queries.patient_identity_clusters(spark, data_dir))) == sorted(brute_force.identity_clusters(rows))
+    found = values(queries.patient_identity_clusters(spark, data_dir))
+    assert sorted(found) == sorted(brute_force.identity_clusters(rows))
 
 
 def test_identity_clusters_find_an_edit_at_every_position(spark):

@@ -55,7 +55,8 @@ def forget_last_commit(job_folder):
 @pytest.mark.parametrize("job_type", EXPECTED, ids=lambda job_type: job_type.__name__)
 def test_order_batching_restarts_and_replays_do_not_change_the_result(spark, tmp_path, job_type):
     tables = awkward_tables(seed=1)
-    data_dir, table = write_dataset(tmp_path, tables), "raw_admissions" if job_type is CleanAndLoad else "admission_updates"
+    data_dir = write_dataset(tmp_path, tables)
+    table = "raw_admissions" if job_type is CleanAndLoad else "admission_updates"
     inbox, rows = Inbox(spark, tmp_path / "inbox", table), random.Random(0).sample(tables[table], len(tables[table]))
     stored = [read_admissions(spark, data_dir)] if job_type in (OpenStays, BillingAlerts) else []
 
@@ -79,7 +80,8 @@ def test_order_batching_restarts_and_replays_do_not_change_the_result(spark, tmp
 
 def test_late_update_does_not_revive_a_voided_stay_but_a_newer_one_does(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "inbox"), CurrentStays(spark, str(tmp_path / "job"))
-    steps = [(update(1, "admit", 1), [1]), (update(2, "void", 3), []), (update(3, "amend", 2), []), (update(4, "amend", 3), [4])]
+    steps = [(update(1, "admit", 1), [1]), (update(2, "void", 3), [])]
+    steps += [(update(3, "amend", 2), []), (update(4, "amend", 3), [4])]
     for change, current in steps:
         inbox.deliver(change)
         assert values(job.run(inbox.stream), "update_id") == current

@@ -190,12 +190,14 @@ def stream_updates(
 
 def train(spark: SparkSession, model: str, table: str, cutoff: date, model_path: str) -> None:
     """Train a model on what the table knew before a day, and save it."""
-    predictions.PREDICTORS[model].train(catalog.scan_table(spark, table), cutoff, model_path)
+    predictor = predictions.PREDICTORS[model]
+    predictor.train(predictor.prepare(catalog.scan_table(spark, table)), cutoff, model_path)
 
 
 def predict(spark: SparkSession, model: str, table: str, cutoff: date, model_path: str, output: str) -> None:
     """Write a saved model's predictions for the table's stays from a day on."""
-    predictions.PREDICTORS[model].predict(catalog.scan_table(spark, table), cutoff, model_path).write.parquet(output)
+    predictor = predictions.PREDICTORS[model]
+    predictor.predict(predictor.prepare(catalog.scan_table(spark, table)), cutoff, model_path).write.parquet(output)
 
 
 def query(spark: SparkSession, name: str, dataset: str, output: str | None = None) -> DataFrame | None:

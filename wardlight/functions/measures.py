@@ -39,7 +39,7 @@ def mean_stay(places: int) -> Column:
 
 
 def billing_per_day() -> Column:
-    """Mean bill over mean stay, each over its own non-null rows, as one fraction so that it rounds once."""
+    """Mean bill over mean stay, each over its own non-null rows, as one fraction that is rounded once."""
     billed, bills = F.sum("billing_amount"), F.count("billing_amount")
     days, stays = F.sum(stay_days()), F.count(stay_days())
     return rounded_ratio(billed * stays, days.cast("decimal(19,0)") * bills, 20, 2)

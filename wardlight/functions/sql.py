@@ -13,7 +13,8 @@ NORMALIZED_NAME = r"trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\n\v\f\
 
 AGE_BAND = """
     ['75+ (Elderly)', '0-17 (Pediatric)', '18-34 (Young Adult)', '35-54 (Middle Aged)', '55-74 (Senior)',
-     '75+ (Elderly)'][1 + (age >= 0)::INT + (age >= 18)::INT + (age >= 35)::INT + (age >= 55)::INT + (age >= 75)::INT]"""
+     '75+ (Elderly)']
+    [1 + (age >= 0)::INT + (age >= 18)::INT + (age >= 35)::INT + (age >= 55)::INT + (age >= 75)::INT]"""
 
 RISK_PARTS = f"""
     (age >= 35)::INT + (age >= 55)::INT + (age >= 75)::INT AS age_score,
@@ -69,7 +70,8 @@ def whole_number(text: str) -> str:
 
 
 def day(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+    shaped = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+    return f"CASE WHEN {shaped} AND {text} > '0001' THEN try_cast({text} AS DATE) END"
 
 
 def without_markers(source: str, columns: tuple[str, ...] = RAW_COLUMNS) -> str:
@@ -99,7 +101,8 @@ def checked(source: str) -> str:
     """The clean rows of `source` with rounded bills and `broken`, the list of constraints that they break."""
     bill = "try_cast(billing_amount::VARCHAR AS DECIMAL(18,2))"
     tests = [(field.name, "null", f"{field.name} IS NULL") for field in FIELDS if field.required]
-    tests += [(field.name, "too_long", f"length({field.name}) > {field.max_length}") for field in FIELDS if field.max_length]
+    limits = {field.name: field.max_length for field in FIELDS if field.max_length}
+    tests += [(column, "too_long", f"length({column}) > {limit}") for column, limit in limits.items()]
     tests += [("billing_amount", "out_of_range", f"NOT isnan(billing_amount) AND coalesce(abs({bill}) >= 1e8, true)")]
     broken = ", ".join(f"CASE WHEN {test} THEN ['{column}', '{violation}'] END" for column, violation, test in tests)
     return f"""(

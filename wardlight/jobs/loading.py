@@ -11,7 +11,7 @@ from wardlight.jobs.quarantine import set_aside
 from wardlight.operators.joins import join_lookup
 from wardlight.plans.cleaning import clean_admissions, dedupe_rows
 from wardlight.plans.constraints import enforce_schema
-from wardlight.plans.quality import stored_rows_of_stays
+from wardlight.plans.quality import stored_rows_to_compare
 from wardlight.scratch import counted, materialize, store
 from wardlight.sources import catalog, csv_files
 
@@ -76,7 +76,7 @@ def load_new_rows(clean: DataFrame, table: str, quarantine: str) -> DataFrame:
     set_aside(rejected, quarantine)
     catalog.create_table(spark, table)
     delivered = materialize(dedupe_rows(valid))
-    new_rows = materialize(delivered.subtract(stored_rows_of_stays(catalog.scan_table(spark, table), delivered)))
+    new_rows = materialize(delivered.subtract(stored_rows_to_compare(catalog.scan_table(spark, table), delivered)))
     catalog.append_rows(new_rows, table)
     return new_rows
 

@@ -80,7 +80,8 @@ APPEND_NEW_ADMISSIONS = f"SELECT * FROM {loadable('clean_extract')} EXCEPT SELEC
 REBUILD_ADMISSIONS_TABLE = f"SELECT * FROM {loadable(f'({CLEAN_RAW_CSV})')}"
 
 PUBLISH_ANALYSES = " UNION ALL ".join(
-    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({column}), 0)::BIGINT AS control_total FROM ({sql})"
+    f"SELECT '{name}' AS report, count(*) AS row_count, coalesce(sum({column}), 0)::BIGINT AS control_total "
+    f"FROM ({sql})"
     for name, (sql, column) in _ANALYSES.items()
 )
 

@@ -18,7 +18,9 @@ _HARMONICS = (1, 2)
 _DAYS_PER_MONTH = 365.25 / 12
 
 
-def forecast_monthly_admissions(admissions: DataFrame, first_month: date, months: int = 11, years: int = 4) -> DataFrame:
+def forecast_monthly_admissions(
+    admissions: DataFrame, first_month: date, months: int = 11, years: int = 4
+) -> DataFrame:
     """Forecast `months` months from `first_month` on, trained on the `years` (at least two) before it.
 
     The actual counts are shown alongside and never influence the forecast. Each part of the model is

@@ -18,6 +18,7 @@ from wardlight.functions.measures import plausible_age, stay_days
 from wardlight.models import linear
 from wardlight.plans.readmissions import READMISSION_DAYS, with_patient_history
 from wardlight.schema import DOMAINS, STAY
+from wardlight.scratch import materialize
 
 _RESULTS = list(DOMAINS["test_results"])
 
@@ -62,32 +63,43 @@ def predict_test_result(admissions: DataFrame, cutoff: date, model_path: str) ->
     return linear.with_chances(recent, _on_treatment(), model_path).select(*STAY, "test_results", *chances)
 
 
-def train_readmission(admissions: DataFrame, cutoff: date, model_path: str) -> None:
-    """Learn the risk of a return within thirty days, from the discharges whose thirty days ended in time."""
+def readmission_inputs(admissions: DataFrame) -> DataFrame:
+    """The columns that the readmission model reads, with each row's history and outcome."""
+    own = admissions.select(*STAY, "discharge_date", "age", "medical_condition", "admission_type", "test_results")
+    return materialize(with_patient_history(own))
+
+
+def train_readmission(histories: DataFrame, cutoff: date, model_path: str) -> None:
+    """Learn the risk of a return within thirty days, from the discharges whose thirty days ended in time.
+
+    `histories` comes from `readmission_inputs`, as it does for the prediction.
+    """
     settled = F.col("discharge_date") < cutoff - timedelta(READMISSION_DAYS + 1)
-    histories = with_patient_history(admissions.where(F.col("admission_date") < cutoff))
     discharges = histories.where(settled & (stay_days() >= 0))
     linear.train_classifier(discharges, _with_history(), F.col("readmitted"), 2, model_path)
 
 
-def predict_readmission(admissions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_readmission(histories: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """The outcome and the risk of each discharge. The risk uses nothing that happened after the discharge."""
-    discharges = with_patient_history(admissions).where((F.col("discharge_date") >= cutoff) & (stay_days() >= 0))
+    discharges = histories.where((F.col("discharge_date") >= cutoff) & (stay_days() >= 0))
     return linear.with_chances(discharges, _with_history(), model_path).select(
         *STAY, "discharge_date", "readmitted", F.col("chances")[1].alias("readmission_risk")
     )
 
 
 class Predictor(NamedTuple):
+    """`train` and `predict` both take what `prepare` makes of the admissions."""
+
     train: Callable[[DataFrame, date, str], None]
     predict: Callable[[DataFrame, date, str], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame] = lambda admissions: admissions
 
 
 PREDICTORS = {
     "length-of-stay": Predictor(train_length_of_stay, predict_length_of_stay),
     "billing-amount": Predictor(train_billing_amount, predict_billing_amount),
     "test-result": Predictor(train_test_result, predict_test_result),
-    "readmission": Predictor(train_readmission, predict_readmission),
+    "readmission": Predictor(train_readmission, predict_readmission, readmission_inputs),
 }
 
 

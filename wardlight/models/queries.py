@@ -48,6 +48,7 @@ def unusual_admission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backtest(spark: SparkSession, data_dir: str, model: str, cutoff: date) -> DataFrame:
-    admissions, model_path = read_admissions(spark, data_dir), scratch_path(spark, "model")
-    PREDICTORS[model].train(admissions, cutoff, model_path)
-    return PREDICTORS[model].predict(admissions, cutoff, model_path)
+    train, predict, prepare = PREDICTORS[model]
+    inputs, model_path = prepare(read_admissions(spark, data_dir)), scratch_path(spark, "model")
+    train(inputs, cutoff, model_path)
+    return predict(inputs, cutoff, model_path)

@@ -32,14 +32,15 @@ def modularity_communities(links: DataFrame, least_gain: float = 0.01) -> DataFr
     labels, quality = nodes.frame.select("node", "community"), _modularity(graph, nodes)
     while graph.rows:
         hubs = find_hot_keys(graph, ["node"])
-        moved = _move_nodes(graph, nodes, hubs).select("node", F.col("community").alias("merged"))
+        settled = _move_nodes(graph, nodes, hubs)
+        moved = settled.frame.select("node", F.col("community").alias("merged"))
         merged = salted_join(graph.frame, moved, ["node"], hubs)
         merged = salted_join(merged, moved.toDF("other", "other_merged"), ["other"], hubs)
         graph = _merge_links(merged.select("merged", "other_merged", "weight"))
         nodes = _singletons(graph)
         gain = _modularity(graph, nodes) - quality
         if gain > 0:
-            relabelled = join_lookup(labels, moved.toDF("community", "merged"), ["community"])
+            relabelled = join_lookup(labels, settled.derive(moved.toDF("community", "merged")), ["community"])
             labels, quality = relabelled.select("node", F.col("merged").alias("community")), quality + gain
         if gain < least_gain:
             break
@@ -65,16 +66,17 @@ def _modularity(graph: Stored, nodes: Stored) -> float:
     return graph.metrics["inside"] / total - nodes.metrics["squares"] / total**2 if total else 0.0
 
 
-def _move_nodes(graph: Stored, nodes: Stored, hubs: DataFrame | None) -> DataFrame:
+def _move_nodes(graph: Stored, nodes: Stored, hubs: DataFrame | None) -> Stored:
     for sweep in range(_MOST_SWEEPS):
-        nodes = store(_sweep(graph, nodes.frame.drop("moved"), hubs, sweep), moves=F.sum(F.col("moved").cast("int")))
+        nodes = store(_sweep(graph, nodes, hubs, sweep), moves=F.sum(F.col("moved").cast("int")))
         if nodes.metrics["moves"] <= _SETTLED_SHARE * nodes.rows and sweep > 0:
             break
-    return nodes.frame
+    return nodes
 
 
-def _sweep(graph: Stored, nodes: DataFrame, hubs: DataFrame | None, sweep: int) -> DataFrame:
-    members = join_lookup(nodes, nodes.groupBy("community").agg(F.sum("degree").alias("volume")), ["community"])
+def _sweep(graph: Stored, nodes: Stored, hubs: DataFrame | None, sweep: int) -> DataFrame:
+    volumes = nodes.frame.groupBy("community").agg(F.sum("degree").alias("volume"))
+    members = join_lookup(nodes.frame, nodes.derive(volumes), ["community"])
     options = members.select("node", "community", "volume").toDF("other", "option", "option_volume")
     reachable = salted_join(graph.frame.where(F.col("node") != F.col("other")), options, ["other"], hubs)
     ties = (

@@ -51,7 +51,7 @@ def connected_components(links: DataFrame, chunk_links: int = 500_000) -> DataFr
 def _chunk_contractor(seed: int, chunk_links: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The work of one task, as a closure so that executors need pandas but not this package."""
 
-    def contract(links: pd.DataFrame) -> pd.DataFrame:
+    def local_roots(links: pd.DataFrame) -> pd.DataFrame:
         nodes = pd.unique(links[["a", "b"]].to_numpy().ravel())
         nodes = pd.Index(nodes[np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"), kind="stable")])
         a, b = nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"])
@@ -67,9 +67,9 @@ def _chunk_contractor(seed: int, chunk_links: int) -> Callable[[Iterator[pd.Data
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= chunk_links:
-                yield contract(pd.concat(chunk))
+                yield local_roots(pd.concat(chunk))
                 chunk = []
         if chunk:
-            yield contract(pd.concat(chunk))
+            yield local_roots(pd.concat(chunk))
 
     return contract_chunks

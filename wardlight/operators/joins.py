@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.skew import find_hot_keys, with_splits
@@ -20,30 +20,55 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
     if stored.size <= broadcast_limit(rows.sparkSession):
-        return _join(rows, F.broadcast(stored.frame), keys, how)
-    hot = None if rows.isStreaming else find_hot_keys(rows, keys)
-    return salted_join(rows, stored.frame, keys, hot, how)
+        lookup = F.broadcast(stored.frame)
+    else:
+        hot = None if rows.isStreaming else find_hot_keys(rows, keys)
+        rows, lookup, keys = _salted(rows, stored.frame, keys, hot)
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """An inner join for loops, which find the `hot` keys once and then join many times without writing."""
+    rows, lookup, keys = _salted(rows, lookup, keys, hot)
+    return rows.join(lookup, list(keys)).drop("_salt")
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a row of `wanted` in all its columns, and very rarely a few more.
+
+    Only hashes are compared, which keeps the lookup small enough to broadcast for far longer than the
+    keys themselves would. Use it to spare an exact step that follows most of its input.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+    return _keep_hashes(rows, key_hash, wanted.select(key_hash.alias("_hash")).distinct())
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
-) -> DataFrame:
-    """Join with each hot key's rows dealt over several tasks, and its lookup rows copied to all of them.
+def narrow_to_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `narrow_to_keys`, for the rows whose key occurs more than once."""
+    key_hash = F.xxhash64(*keys)
+    repeated = rows.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > 1).select("_hash")
+    return _keep_hashes(rows, key_hash, repeated)
+
+
+def _keep_hashes(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
+    return join_lookup(rows.withColumn("_hash", key_hash), hashes, ["_hash"], "left_semi").drop("_hash")
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Deal each hot key's rows over several tasks, and copy its lookup rows to all of them.
 
     The salt is the input partition rather than a hash or a random number: it separates even identical
     rows, and a task that is run again after a failure sends its rows the same way.
     """
     if hot is None:
-        return _join(rows, lookup, keys, how)
+        return rows, lookup, keys
     # Equal keys hash alike only if their types are equal too.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     salts = F.sequence(F.lit(0), F.col("_splits") - 1)
     dealt = with_splits(rows, keys, hot).withColumn("_salt", F.spark_partition_id() % F.col("_splits"))
     copied = with_splits(lookup, keys, hot).withColumn("_salt", F.explode(salts))
-    return _join(dealt.drop("_splits"), copied.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return dealt.drop("_splits"), copied.drop("_splits"), [*keys, "_salt"]

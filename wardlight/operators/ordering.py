@@ -76,6 +76,17 @@ def with_descending_rank(df: DataFrame, value: str, key: str, name: str) -> Data
     return ranked.withColumn(name, rank).drop(_SLICE)
 
 
+def with_count_rank(df: DataFrame, count: str, name: str) -> DataFrame:
+    """SQL's RANK by a column of row counts, greatest first, without moving the rows. Reads `df` twice.
+
+    Counts that add up to N take at most sqrt(2N) different values, 1.4 million for a trillion rows. That
+    bounds both the window over them and the broadcast.
+    """
+    busier = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = df.groupBy(count).agg((F.coalesce(F.sum(F.count("*")).over(busier), F.lit(0)) + 1).alias(name))
+    return df.join(F.broadcast(ranks), count)
+
+
 def walk_groups(
     df: DataFrame,
     keys: Sequence[str],

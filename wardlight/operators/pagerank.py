@@ -25,7 +25,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     rank, is_loop = F.col("rank"), F.col("node") == F.col("target")
     masses = {"total": F.sum(rank), "stranded": F.sum(F.when(F.col("out_weight") == 0, rank).otherwise(0.0))}
 
-    state = store(graph.frame.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.lit(1.0).alias("rank")), **masses)
+    senders = graph.frame.groupBy("node").agg(F.sum("weight").alias("out_weight"))
+    state = store(senders.withColumn("rank", F.lit(1.0)), **masses)
     while state.rows:
         even_share = ((1 - damping) * state.metrics["total"] + damping * state.metrics["stranded"]) / state.rows
         received = damping * F.sum(F.when(is_loop, 0.0).otherwise(rank * F.col("weight") / F.col("out_weight")))

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from wardlight.functions.exact import quotient
 from wardlight.functions.text import bigrams
 from wardlight.operators.joins import join_lookup
+from wardlight.operators.skew import find_hot_keys, with_splits
 from wardlight.scratch import materialize
 
 # A crowded hash bucket is compared in tiles of about this many texts a side, each in a task of its own.
-_TILE_TEXTS = 500
+_TILE_TEXTS = 2000
+
+_BIT_COLUMNS = ("low_bits", "high_bits")
 
 
 def one_edit_links(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -40,7 +44,9 @@ def one_edit_links(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
     shared_halves = halves.groupBy("half").agg(promising.alias("promising")).where("promising").select("half")
 
     gaps = F.when(F.col("by_head"), F.sequence(middle, kept)).otherwise(F.sequence(F.lit(0), middle))
-    alike = Window.partitionBy("half", F.left(value, gap), F.right(value, kept - gap), *block)
+    pattern = ["half", F.left(value, gap), F.right(value, kept - gap)]
+    # The hash in front lets the sort compare numbers instead of texts.
+    alike = Window.partitionBy(F.xxhash64(*pattern), *pattern, *block)
     return (
         join_lookup(halves, shared_halves, ["half"], "left_semi")
         .withColumn("gap", F.explode(gaps))
@@ -52,63 +58,73 @@ def one_edit_links(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
 def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float, miss_rate: float = 0.005) -> DataFrame:
     """Pairs of the distinct `texts` of a block whose bigram sets have Jaccard similarity >= `threshold`.
 
-    Returns (block, text_a, text_b, similarity). Candidates come from MinHash bands and are then checked
-    exactly, so no pair is false. A pair right at the threshold is missed with probability `miss_rate`,
-    a closer one far less often. Bands widen with the logarithm of the block's size, which keeps chance
-    matches rare in a huge block without slowing down the small ones.
+    Texts need two code points or more. Returns (block, text_a, text_b, similarity). Candidates come from
+    MinHash bands and are checked exactly, so no pair is false. A pair right at the threshold is missed
+    with probability `miss_rate`, a closer one far less often. Bands widen with the logarithm of the
+    block's size, which keeps chance matches rare in a huge block without slowing down the small ones.
     """
-    width = F.greatest(F.ceil(F.log(6.0, F.count("*"))), F.lit(2)).cast("int")
+    width = F.greatest(F.ceil(F.log(4.0, F.count("*") / 1000)), F.lit(2)).cast("int")
     sized = join_lookup(texts, texts.groupBy(block).agg(width.alias("width")), [block])
-    features = F.transform(bigrams(F.col(text)), lambda bigram: F.xxhash64(bigram))
-    signed = materialize(
-        sized.select(block, text, _band_hashes(features, F.col("width"), threshold, miss_rate).alias("bands"))
-    )
-    members = signed.select(block, text, F.explode("bands").alias("band")).select(
-        block, text, F.xxhash64(block, "band").alias("bucket")
+    signature = _signatures(F.col(text), F.col("width"), threshold, miss_rate)
+    signed = materialize(sized.select(block, text, signature.alias("signature")).select(block, text, "signature.*"))
+    members = signed.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64(block, "band"))
+
+    # Every text of a crowded bucket has a tile, and goes to one meeting with each of the bucket's tiles.
+    tile, other_tile = F.pmod(F.xxhash64(text), F.col("_splits")), F.col("other_tile")
+    seats = (
+        with_splits(members, ["bucket"], find_hot_keys(members, ["bucket"], _TILE_TEXTS))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
+        .withColumn("meeting", F.xxhash64("bucket", F.least(tile, other_tile), F.greatest(tile, other_tile)))
+        .select("meeting", block, text, "low_bits", "high_bits", (F.length(text) - 1).alias("size"))
     )
-    buckets = members.groupBy("bucket").count().where(F.col("count") > 1)
-    buckets = buckets.select("bucket", F.ceil(F.col("count") / _TILE_TEXTS).alias("tiles"))
-    crowded = materialize(join_lookup(members, buckets, ["bucket"]))
-
-    def side(name: str, own_axis: str, other_axis: str) -> DataFrame:
-        return crowded.select(
-            block,
-            "bucket",
-            F.col(text).alias(name),
-            F.pmod(F.xxhash64(text), F.col("tiles")).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other_axis),
-        )
-
-    candidates = (
-        side("text_a", "row", "column")
-        .join(side("text_b", "column", "row"), [block, "bucket", "row", "column"])
-        .where(F.col("text_a") < F.col("text_b"))
-        .select(block, "text_a", "text_b")
+
+    # Each bit that differs proves a bigram that only one text has, so this test loses no true pair.
+    differing = sum(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in _BIT_COLUMNS)
+    close_enough = differing <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold) + 1e-9)
+    text_a, text_b = F.col(f"a.{text}"), F.col(f"b.{text}")
+    # The join key is one number, which Spark sorts fastest. The blocks are compared on the few survivors.
+    candidates = materialize(
+        seats.alias("a")
+        .join(seats.alias("b").hint("merge"), "meeting")
+        .where(close_enough & (text_a < text_b))
+        .select(f"a.{block}", text_a.alias("text_a"), text_b.alias("text_b"), F.col(f"b.{block}").alias("block_b"))
+        .distinct()
     )
     a, b = bigrams(F.col("text_a")), bigrams(F.col("text_b"))
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold).distinct()
+    return (
+        candidates.withColumn("similarity", F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
+        .where((F.col(block) == F.col("block_b")) & (F.col("similarity") >= threshold))
+        .drop("block_b")
+    )
+
 
+def _signatures(text: Column, width: Column, threshold: float, miss_rate: float) -> Column:
+    """Per text: `bands`, one hash per band of `width` MinHash values, and its bigrams hashed into 128 bits."""
 
-def _band_hashes(features: Column, width: Column, threshold: float, miss_rate: float) -> Column:
-    """For each non-empty set of hashed features, one hash per band of `width` MinHash values."""
+    def sign(texts: list[str], band_width: int) -> pa.StructArray:
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        ends = np.cumsum([len(text) for text in texts])
+        pairs = pd.util.hash_array(np.delete(points[:-1] << np.uint64(32) | points[1:], ends[:-1] - 1))
+        starts = np.concatenate([[0], ends[:-1]]) - np.arange(len(texts))
 
-    def sign(sets: pa.ListArray, band_width: int) -> pa.ListArray:
         match_chance = threshold**band_width
         bands = math.ceil(math.log(miss_rate) / math.log1p(-match_chance)) if match_chance < 1 else 1
-        values, starts = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()[:-1]
         multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, band_width), dtype=np.uint64) | np.uint64(1)
-        hashes = np.zeros((bands, len(sets)), dtype=np.uint64)
+        hashes = np.zeros((bands, len(texts)), dtype=np.uint64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
-            hashes[band] += np.minimum.reduceat(values * multiplier, starts)
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
+            hashes[band] += np.minimum.reduceat(pairs * multiplier, starts)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
+
+        bits, word = np.uint64(1) << (pairs & np.uint64(63)), pairs >> np.uint64(63)
+        words = [np.bitwise_or.reduceat(bits * (word == index), starts).view(np.int64) for index in (0, 1)]
+        band_lists = pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
+        return pa.StructArray.from_arrays([band_lists, *words], ["bands", *_BIT_COLUMNS])
 
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(sets: pa.Array, widths: pa.Array) -> pa.Array:
+    @F.arrow_udf("bands array<bigint>, low_bits bigint, high_bits bigint")
+    def signatures(texts: pa.Array, widths: pa.Array) -> pa.Array:
         widths = widths.to_numpy()
         rows_by_width = {int(band_width): np.flatnonzero(widths == band_width) for band_width in np.unique(widths)}
-        signed = pa.concat_arrays([sign(sets.take(rows), band_width) for band_width, rows in rows_by_width.items()])
-        return signed.take(np.argsort(np.concatenate(list(rows_by_width.values()))))
+        signed = [sign(texts.take(rows).to_pylist(), band_width) for band_width, rows in rows_by_width.items()]
+        return pa.concat_arrays(signed).take(np.argsort(np.concatenate(list(rows_by_width.values()))))
 
-    return band_hashes(features, width)
+    return signatures(text, width)

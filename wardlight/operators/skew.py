@@ -16,13 +16,13 @@ _MOST_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def find_hot_keys(rows: DataFrame | Stored, keys: Sequence[str]) -> DataFrame | None:
-    """From a sample of the key columns, the keys with too many rows for one task; None if there are none.
+def find_hot_keys(rows: DataFrame | Stored, keys: Sequence[str], threshold: int | None = None) -> DataFrame | None:
+    """From a sample of the key columns, the keys with over `threshold` rows; None if there are none.
 
     Keys are held as hashes. A collision merely treats one more key as hot.
     """
     frame = rows.frame if isinstance(rows, Stored) else rows
-    threshold = hot_key_rows(frame.sparkSession)
+    threshold = threshold or hot_key_rows(frame.sparkSession)
     if isinstance(rows, Stored) and rows.rows <= threshold:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
@@ -38,8 +38,10 @@ def find_hot_keys(rows: DataFrame | Stored, keys: Sequence[str]) -> DataFrame |
     return hot.frame if hot.rows else None
 
 
-def with_splits(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def with_splits(df: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Add `_splits`: the number of tasks that should share the row's key, which is 1 unless it is hot."""
+    if hot is None:
+        return df.withColumn("_splits", F.lit(1))
     hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
     return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash").fillna({"_splits": 1})
 

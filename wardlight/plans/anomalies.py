@@ -13,7 +13,7 @@ from wardlight.operators.joins import join_lookup
 from wardlight.operators.ordering import sort_spreading_ties
 from wardlight.operators.quantiles import order_statistics
 from wardlight.schema import STAY
-from wardlight.scratch import Stored
+from wardlight.scratch import Stored, materialize
 
 PEERS = ("medical_condition", "admission_type")
 
@@ -87,7 +87,8 @@ def billing_anomalies(admissions: DataFrame, z: float = 2.0) -> DataFrame:
         F.round("z_score", 12).cast("decimal(12,2)").alias("z_score"),
         F.lit("BILLING ANOMALY").alias("flag"),
     )
-    return sort_spreading_ties(report, F.desc("z_score"))
+    # A sort samples its input first, which would otherwise cost a third scan of the table.
+    return sort_spreading_ties(materialize(report), F.desc("z_score"))
 
 
 def anomalies_by_hospital(admissions: DataFrame, z: float = 2.0) -> DataFrame:

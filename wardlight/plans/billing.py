@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.exact import percent, quotient
 from wardlight.functions.measures import count_type, mean_bill, total_billed
-from wardlight.operators.joins import join_lookup
+from wardlight.operators.joins import join_lookup, narrow_to_keys
 from wardlight.operators.ordering import with_tile
 from wardlight.operators.quantiles import order_statistics
 from wardlight.schema import STAY
-from wardlight.scratch import materialize
+from wardlight.scratch import store
 
 _CUBE_DIMENSIONS = ("admission_year", "insurance_provider", "medical_condition", "admission_type")
 
+# Six orders of those dimensions. Every subset of one to three dimensions comes first in one of them.
+_CUBE_ORDERS = ((0, 1, 2), (1, 2, 3), (2, 3, 0), (3, 0, 1), (0, 2), (1, 3))
+
 
 def insurer_coverage(admissions: DataFrame) -> DataFrame:
     """Billing range and mix of admission types per insurer and condition, each insurer's costliest first."""
@@ -59,20 +62,19 @@ def negative_bills(admissions: DataFrame) -> DataFrame:
 
 
 def negative_bill_matches(admissions: DataFrame) -> DataFrame:
-    """Judge each distinct negative bill of a stay against the stay's charges.
+    """Match each distinct negative bill of a stay against the stay's charges.
 
     It is a `reversal` if one charge is its exact opposite, an `adjustment` if the charges cover it, and
     else `unmatched`, which points to an error.
     """
     bill, amount = F.col("billing_amount"), F.col("amount")
-    credited_stays = negative_bills(admissions).select(*STAY).distinct()
-    amounts = materialize(
-        join_lookup(admissions.where(bill != 0), credited_stays, STAY, "left_semi")
+    amounts = store(
+        narrow_to_keys(admissions.where(bill != 0), negative_bills(admissions).select(*STAY))
         .groupBy(*STAY, F.abs(bill).alias("amount"))
         .agg(F.count_if(bill < 0).alias("credit_rows"), F.count_if(bill > 0).alias("equal_charges"))
     )
     charges = (
-        amounts.where(F.col("equal_charges") > 0)
+        amounts.frame.where(F.col("equal_charges") > 0)
         .groupBy(*STAY)
         .agg(
             F.sum("equal_charges").alias("charge_rows"),
@@ -84,7 +86,7 @@ def negative_bill_matches(admissions: DataFrame) -> DataFrame:
         .when(F.col("charged_total") >= amount, "adjustment")
         .otherwise("unmatched")
     )
-    return join_lookup(amounts.where(F.col("credit_rows") > 0), charges, STAY, "left").select(
+    return join_lookup(amounts.frame.where(F.col("credit_rows") > 0), amounts.derive(charges), STAY, "left").select(
         *STAY,
         (-amount).alias("credit_amount"),
         "credit_rows",
@@ -100,39 +102,35 @@ def billing_cube(admissions: DataFrame) -> DataFrame:
     `rolled_up` adds 8, 4, 2 and 1 for each of the four that is left out, which tells a subtotal from the
     group without an insurer.
 
-    A distinct count inside `cube` would shuffle every name sixteen times. Here each patient's distinct
-    cells, of which there can be no more than the cube has, go to one task and are rolled up there.
+    A distinct count inside `cube` would shuffle every name sixteen times. Instead, each patient's distinct
+    cells, of which there can be no more than the cube has, are marked where they are the patient's first
+    in a group. These marks add up like any other measure.
     """
-    rows = admissions.withColumn("admission_year", F.year("admission_date"))
-    group = ["rolled_up", *_CUBE_DIMENSIONS]
-    sums = (
-        rows.groupBy(*_CUBE_DIMENSIONS)
+    bits = {dimension: 8 >> index for index, dimension in enumerate(_CUBE_DIMENSIONS)}
+    opens_group = {0: F.lit(True)}
+    for order in _CUBE_ORDERS:
+        dimensions = [_CUBE_DIMENSIONS[index] for index in order]
+        along = Window.partitionBy("name").orderBy(*dimensions)
+        rolled_up, opens = sum(bits.values()), F.row_number().over(along) == 1
+        opens_group[rolled_up] = opens
+        for dimension in dimensions:
+            rolled_up -= bits[dimension]
+            opens = opens | ~F.lag(dimension).over(along).eqNullSafe(F.col(dimension))
+            opens_group[rolled_up] = opens
+
+    marks = {f"opens_{rolled_up}": opens_group[rolled_up] for rolled_up in sorted(opens_group)}
+    sums = F.sum("admissions").alias("admissions"), total_billed("total_billed").alias("total_billed")
+    return (
+        admissions.withColumn("admission_year", F.year("admission_date"))
+        .groupBy("name", *_CUBE_DIMENSIONS)
         .agg(F.count("*").alias("admissions"), total_billed().alias("total_billed"))
+        .withColumns(marks)
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(*sums, *(F.count_if(mark).alias(mark) for mark in marks))
         .cube(*_CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("admissions").alias("admissions"),
-            total_billed("total_billed").alias("total_billed"),
-        )
-    )
-    kept = {
-        dimension: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(dimension))
-        for bit, dimension in enumerate(reversed(_CUBE_DIMENSIONS))
-    }
-    patients = (
-        rows.select("name", *_CUBE_DIMENSIONS)
-        .distinct()
-        .repartition("name")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))))
-        .withColumns(kept)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count("*").alias("patients"))
-    )
-    return (
-        sums.unionByName(patients, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(*(F.max(measure).alias(measure) for measure in ("admissions", "patients", "total_billed")))
+        .agg(*sums, F.grouping_id().cast("int").alias("rolled_up"), F.array(*map(F.sum, marks)).alias("opened"))
+        .withColumn("patients", F.col("opened")[F.col("rolled_up")])
+        .select("rolled_up", *_CUBE_DIMENSIONS, "admissions", "patients", "total_billed")
     )
 
 

@@ -62,11 +62,12 @@ def approx_busiest_providers(admissions: DataFrame, share: float = 0.004) -> Dat
     of `share` of all admissions.
     """
     tracked, reported = F.lit(round(24 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "provider", tracked)
     top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), reported)
     return (
         admissions.unpivot([], ["doctor", "hospital"], "provider_kind", "provider")
         .groupBy("provider_kind", F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "provider", tracked).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("provider_kind")
         .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("provider_kind", "rows", F.inline("top").alias("provider", "approx_admissions"))

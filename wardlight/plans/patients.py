@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.exact import rounded_ratio
 from wardlight.functions.measures import total_billed
 from wardlight.operators.skew import per_group
-from wardlight.scratch import store
+from wardlight.scratch import materialize, store
 
 
 def repeat_patients(admissions: DataFrame, min_admissions: int = 2) -> DataFrame:
@@ -27,7 +27,8 @@ def repeat_patients(admissions: DataFrame, min_admissions: int = 2) -> DataFrame
         return F.when(F.count(column) > 0, F.array_join(F.sort_array(F.collect_set(column)), ", "))
 
     first, last = F.min("admission_date"), F.max("admission_date")
-    return (
+    # A sort samples its input first, which would otherwise gather every history twice.
+    histories = materialize(
         admissions.groupBy("name")
         .agg(
             F.count("*").alias("total_admissions"),
@@ -40,8 +41,8 @@ def repeat_patients(admissions: DataFrame, min_admissions: int = 2) -> DataFrame
             rounded_ratio(total_billed(), F.count("*"), 10, 2).alias("avg_billing_per_visit"),
         )
         .where(F.col("total_admissions") >= min_admissions)
-        .orderBy(F.desc("total_admissions"), F.desc_nulls_first("lifetime_billing"), "name")
     )
+    return histories.orderBy(F.desc("total_admissions"), F.desc_nulls_first("lifetime_billing"), "name")
 
 
 def readmission_summary(admissions: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def frequent_treatment_sets(admissions: DataFrame, min_patients: int = 5, min_su
     if histories.rows < least:
         frequent = histories.frame.limit(0).withColumn("freq", F.lit(0).cast("long"))
     else:
-        # FP-growth multiplies the share back and rounds up; half a patient less keeps that from overshooting.
+        # FP-growth takes the ceiling of share times patients; half a patient less keeps that from overshooting.
         frequent = FPGrowth(minSupport=(least - 0.5) / histories.rows).fit(histories.frame).freqItemsets
     return frequent.where(F.size("items") > 1).select(
         F.sort_array("items").alias("item_set"),

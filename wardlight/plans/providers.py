@@ -16,7 +16,7 @@ from wardlight.functions.measures import (
 from wardlight.functions.scoring import age_band
 from wardlight.operators.effects import crossed_effects
 from wardlight.operators.joins import join_lookup
-from wardlight.operators.ordering import with_descending_rank, with_tile
+from wardlight.operators.ordering import with_count_rank, with_descending_rank, with_tile
 from wardlight.schema import DOMAINS
 
 CASE_MIX = ("medical_condition", "admission_type", "age_band")
@@ -39,9 +39,12 @@ def doctor_scorecard(admissions: DataFrame) -> DataFrame:
         # A decimal with twenty places, enough to tell any two different means apart.
         F.try_divide(F.sum("billing_amount"), F.count("billing_amount")).alias("exact_mean"),
     )
-    ranked = with_descending_rank(doctors, "total_patients", "doctor", "volume_rank")
-    ranked = with_descending_rank(ranked, "exact_mean", "doctor", "billing_rank")
-    return ranked.drop("exact_mean").orderBy(F.desc("total_patients"), "doctor")
+    ranked = with_descending_rank(doctors, "exact_mean", "doctor", "billing_rank")
+    return (
+        with_count_rank(ranked, "total_patients", "volume_rank")
+        .select(*doctors.drop("exact_mean").columns, "volume_rank", "billing_rank")
+        .orderBy(F.desc("total_patients"), "doctor")
+    )
 
 
 def hospital_efficiency(admissions: DataFrame, tiles: int = 4) -> DataFrame:

@@ -1,13 +1,14 @@
 """Reports on the state of the data, before and after loading."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.parsing import null_if_missing, parse_number
-from wardlight.functions.text import fingerprint
-from wardlight.operators.joins import join_lookup
-from wardlight.operators.skew import per_group
-from wardlight.plans.cleaning import null_missing
+from wardlight.operators.joins import join_lookup, narrow_to_keys, narrow_to_repeats
+from wardlight.plans.cleaning import dedupe_rows, null_missing
 from wardlight.plans.constraints import enforce_schema
 from wardlight.schema import COLUMNS, DOMAINS, OLDEST_PLAUSIBLE_AGE, RAW_COLUMNS, STAY
 from wardlight.scratch import materialize, store
@@ -39,16 +40,12 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 def raw_duplicate_groups(raw: DataFrame) -> DataFrame:
     """The sets of raw records that cleaning takes for one, with the files and rooms that they span."""
-
-    def compared_as(column: str) -> Column:
-        if column in ("age", "billing_amount"):
-            return F.coalesce(parse_number(F.col(column)).cast("string"), column).alias(column)
-        return F.col(column)
-
+    numbers = {
+        column: F.coalesce(parse_number(F.col(column)).cast("string"), column) for column in ("age", "billing_amount")
+    }
     return (
-        null_missing(raw)
-        .select(fingerprint(*map(compared_as, COLUMNS)).alias("record"), "row_id", "file_id", "room_number")
-        .groupBy("record")
+        narrow_to_repeats(null_missing(raw).withColumns(numbers), COLUMNS)
+        .groupBy(*COLUMNS)
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.count("*").alias("copies"),
@@ -56,7 +53,7 @@ def raw_duplicate_groups(raw: DataFrame) -> DataFrame:
             F.count_distinct("room_number").alias("rooms"),
         )
         .where(F.col("copies") > 1)
-        .drop("record")
+        .drop(*COLUMNS)
     )
 
 
@@ -68,7 +65,8 @@ def implausible_values(admissions: DataFrame) -> DataFrame:
     }
     found = [F.when(offence, F.col(column).cast("string")).alias(column) for column, offence in offends.items()]
     return (
-        admissions.select(*STAY, *found)
+        admissions.where(reduce(or_, offends.values()))
+        .select(*STAY, *found)
         .unpivot(list(STAY), list(offends), "column_name", "found_value")
         .where(F.col("found_value").isNotNull())
     )
@@ -81,35 +79,33 @@ def near_duplicate_admissions(admissions: DataFrame) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return F.when((F.min(column) != F.max(column)) | partly_null, column)
 
-    def conflicts(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*COLUMNS)
-            .count()
-            .groupBy(*STAY)
-            .agg(
-                F.sum("count").alias("stored_rows"),
-                F.count("*").alias("versions"),
-                F.concat_ws(",", *map(differs, sorted(set(COLUMNS) - set(STAY)))).alias("differing_columns"),
-            )
-            .where(F.col("versions") > 1)
+    return (
+        narrow_to_repeats(admissions, STAY)
+        .groupBy(*COLUMNS)
+        .count()
+        .groupBy(*STAY)
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            F.count("*").alias("versions"),
+            F.concat_ws(",", *map(differs, sorted(set(COLUMNS) - set(STAY)))).alias("differing_columns"),
         )
-
-    return per_group(admissions, STAY, ordinary=conflicts, hot=conflicts)
+        .where(F.col("versions") > 1)
+    )
 
 
-def stored_rows_of_stays(admissions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The distinct stored rows of the stays in `delivered`. A small delivery does not shuffle the table."""
-    stays = delivered.select(*STAY).distinct()
-    return join_lookup(admissions.select(*COLUMNS), stays, STAY, "left_semi").distinct()
+def stored_rows_to_compare(admissions: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Distinct stored rows, among them all of the stays in `delivered`. A small delivery does not shuffle the table."""
+    return dedupe_rows(narrow_to_keys(admissions, delivered.select(*STAY)))
 
 
 def load_reconciliation(clean: DataFrame, admissions: DataFrame) -> DataFrame:
     """Per `file_id`, how many clean rows are unloadable, already stored, a change to a stored stay, or new."""
     accepted, rejected = enforce_schema(clean)
     delivered = materialize(accepted.select("file_id", *COLUMNS))
-    stored = store(stored_rows_of_stays(admissions, delivered).withColumn("row_match", F.lit("already_stored")))
+    stored = store(stored_rows_to_compare(admissions, delivered).withColumn("row_match", F.lit("already_stored")))
     stored_stays = stored.frame.select(*STAY).distinct().withColumn("stay_match", F.lit("changed_rows"))
-    matched = join_lookup(join_lookup(delivered, stored_stays, STAY, "left"), stored, COLUMNS, "left")
+    matched = join_lookup(delivered, stored.derive(stored_stays), STAY, "left")
+    matched = join_lookup(matched, stored, COLUMNS, "left")
 
     outcomes = matched.select("file_id", F.coalesce("row_match", "stay_match", F.lit("new_rows")).alias("outcome"))
     counts = [

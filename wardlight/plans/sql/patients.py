@@ -16,7 +16,8 @@ READMISSION_SUMMARY = """
 SELECT total_admissions, condition_pattern, count(*) AS patients
 FROM (
     SELECT count(*) AS total_admissions,
-           CASE WHEN min(medical_condition) = max(medical_condition) THEN 'same' ELSE 'multiple' END AS condition_pattern
+           CASE WHEN min(medical_condition) = max(medical_condition) THEN 'same' ELSE 'multiple' END
+               AS condition_pattern
     FROM admissions GROUP BY name)
 WHERE total_admissions >= 2 GROUP BY ALL
 """

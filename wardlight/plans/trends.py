@@ -112,15 +112,14 @@ def monthly_bed_census(admissions: DataFrame) -> DataFrame:
 
     months_spanned = (F.year("last_day") - F.year("first_day")) * 12 + F.month("last_day") - F.month("first_day")
     start, end = F.greatest("first_day", "month_start"), F.least("last_day", F.last_day("month_start"))
-    by_peak = Window.partitionBy("hospital", "month_start")
+    highest_then_earliest = F.col("census") * 32 - F.dayofmonth(start)
     return (
         runs.withColumn("months_on", F.explode(F.sequence(F.lit(0), months_spanned)))
         .withColumn("month_start", F.add_months(F.trunc("first_day", "month"), "months_on"))
-        .withColumn("is_peak", F.col("census") == F.max("census").over(by_peak))
         .groupBy("hospital", "month_start")
         .agg(
             F.sum(F.col("census") * (F.datediff(end, start) + 1)).alias("bed_days"),
             F.max("census").alias("peak_census"),
-            F.min(F.when(F.col("is_peak"), start)).alias("peak_date"),
+            F.max_by(start, highest_then_earliest).alias("peak_date"),
         )
     )

@@ -31,6 +31,10 @@ class Stored(NamedTuple):
     size: int
     metrics: dict[str, Any]
 
+    def derive(self, smaller: DataFrame) -> "Stored":
+        """Let these measurements stand as upper bounds for a projection, filter or summary of the frame."""
+        return self._replace(frame=smaller)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -64,7 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return a DataFrame that reads the written rows."""
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -24,8 +24,11 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast: Spark's own threshold, negative when broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most bytes that may be broadcast: Spark's threshold if the session sets it, negative if that is off.
+
+    The default is above Spark's own, because the sizes compared with it are measured, not estimated.
+    """
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64MB").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 

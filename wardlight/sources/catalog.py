@@ -52,7 +52,8 @@ def replace_files(rows: DataFrame, table: str) -> None:
     # On any other table, the same statement would wipe out all earlier rows.
     if "partitionOverwriteMode=dynamic" not in _details(rows.sparkSession, table).get("Storage Properties", ""):
         raise ValueError(f"{table} was not created to be loaded by file.")
-    _in_table_order(rows, table).write.insertInto(table, overwrite=True)
+    # Rebalancing gathers each file's rows into few Parquet files, yet splits a large one over many tasks.
+    _in_table_order(rows, table).hint("rebalance", "file_id").write.insertInto(table, overwrite=True)
 
 
 def replace_rows(rows: DataFrame, table: str) -> None:

@@ -11,7 +11,7 @@ from wardlight.functions.exact import quotient
 from wardlight.schema import FIELDS, RAW_FIELDS, Field
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_RECORDS_PER_FILE = 1_000_000
+_RECORDS_PER_FILE = 500_000
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

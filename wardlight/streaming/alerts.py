@@ -51,7 +51,7 @@ class BillingAlerts(StreamJob):
     """One alert per update whose bill is more than `z` standard deviations above its stored peers' mean.
 
     The peer statistics are taken from `admissions` on the first start and saved, so that a restart
-    judges by the same yardstick even if the stored table has changed.
+    measures by the same yardstick even if the stored table has changed.
     """
 
     _SCHEMA = (
@@ -99,7 +99,8 @@ class ReadmissionAlerts(StreamJob):
         self.alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
-            "update_id bigint, name string, hospital string, admission_date date, previous_discharge date, gap_days int",
+            "update_id bigint, name string, hospital string, admission_date date, "
+            "previous_discharge date, gap_days int",
             ["update_id"],
         )
 

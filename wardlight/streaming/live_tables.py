@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlight.functions.exact import percent
 from wardlight.functions.measures import count_type, month_start, total_billed
-from wardlight.operators.joins import join_lookup
+from wardlight.operators.joins import narrow_to_keys
 from wardlight.plans.updates import is_void, latest_updates
 from wardlight.schema import COLUMNS, STAY, TABLE_SCHEMA
 from wardlight.scratch import materialize
@@ -112,9 +112,9 @@ class OpenStays(StreamJob):
         return self.counts.read()
 
     def _stored_open_stays(self) -> DataFrame:
-        undischarged = self.admissions.where(F.col("discharge_date").isNull()).select(*STAY).distinct()
+        undischarged = self.admissions.where(F.col("discharge_date").isNull()).select(*STAY)
         return (
-            join_lookup(self.admissions, undischarged, STAY, "left_semi")
+            narrow_to_keys(self.admissions, undischarged)
             .groupBy(*STAY)
             .agg(F.count("discharge_date").alias("discharges"))
             .where(F.col("discharges") == 0)

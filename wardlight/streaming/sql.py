@@ -25,7 +25,8 @@ FROM ({CURRENT_STAYS}) GROUP BY 1, 2
 """
 
 OPEN_STAYS = f"""
-SELECT hospital, count(*) AS open_stays, min(admission_date) AS oldest_admission, max(admission_date) AS newest_admission
+SELECT hospital, count(*) AS open_stays,
+       min(admission_date) AS oldest_admission, max(admission_date) AS newest_admission
 FROM (
     SELECT {STAY_COLUMNS} FROM ({CURRENT_STAYS}) WHERE discharge_date IS NULL
     UNION ALL
