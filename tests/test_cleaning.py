@@ -126,8 +126,11 @@ def test_one_wrong_header_fails_the_job(spark, tmp_path, fields, records):
     assert not (tmp_path / "clean").exists()
 
 
-def test_cleaning_refuses_to_overwrite_its_input(spark, tmp_path):
+def test_cleaning_refuses_to_overwrite_its_input_or_other_data(spark, tmp_path):
     raw = write_csv(tmp_path / "raw/a.csv", RAW_FIELDS, [raw_record()])
     for clean in (raw, f"file:{raw}/", str(tmp_path)):
         with pytest.raises(ValueError, match="apart"):
             clean_csv_files(spark, raw, clean)
+    other = write_csv(tmp_path / "other/precious.csv", FIELDS, [])
+    with pytest.raises(ValueError, match="precious.csv"):
+        clean_csv_files(spark, raw, other)

@@ -55,6 +55,12 @@ def test_recreated_table_is_empty_and_typed(spark, filled):
     assert names(spark, filled) == []
 
 
+def test_scan_restores_a_partition_column(spark, table):
+    rows = frame(spark, [admission(0), admission(1)])
+    rows.write.partitionBy("admission_date").saveAsTable(table)
+    assert_same_rows(catalog.scan_table(spark, table), rows)
+
+
 def test_view_can_be_scanned_but_not_replaced(spark, filled):
     spark.table(filled).where("name = 'Pat Two'").createOrReplaceTempView("only_pat_two")
     assert names(spark, "only_pat_two") == ["Pat Two"]

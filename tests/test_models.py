@@ -117,7 +117,7 @@ def test_odd_rows_are_scored_and_later_rows_never_reach_the_model(spark, tmp_pat
 @pytest.mark.parametrize("query", [queries.predict_billing_amount, queries.predict_test_result])
 def test_training_without_rows_warns_and_predicts_a_constant(spark, tmp_path, query):
     data_dir = write_dataset(tmp_path, {"admissions": [admission(admission_date=CUTOFF)]})
-    with pytest.warns(UserWarning, match="no rows to train on"):
+    with pytest.warns(UserWarning, match="too few rows to train on"):
         (row,) = query(spark, data_dir).collect()
     assert 0 < row[-1] <= 1
 

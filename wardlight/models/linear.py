@@ -10,20 +10,21 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.scratch import store
+from wardlight.scratch import materialize
 
 # Keeps the model small enough for the one-pass least-squares solver, whatever stray codes there are.
 _MOST_INPUT_VALUES = 2000
 
-# The ridge penalty, as the weight of that many rows: rare values stay near the average, common ones are unaffected.
-_PENALTY_ROWS = 2.0
+# A value with fewer training rows than this is treated as unseen: its effect would be mostly noise.
+_LEAST_ROWS_PER_VALUE = 10
 
+_RIDGE_PENALTY = 0.002
 _NEUTRAL_WEIGHT = 0.01
 
 
@@ -59,11 +60,19 @@ def _tokens(inputs: Mapping[str, Column]) -> Column:
 def _fit(estimator: Estimator, examples: DataFrame, neutral_labels: list[int], model_path: str) -> None:
     """Nearly weightless neutral examples keep the model defined when a class, or everything, is absent."""
     neutral = examples.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(["neutral"]), F.explode(F.lit(neutral_labels)), F.lit(_NEUTRAL_WEIGHT)
+        F.array().cast("array<string>"), F.explode(F.lit(neutral_labels)), F.lit(_NEUTRAL_WEIGHT)
     )
-    stored = store(examples.union(neutral), weight=F.sum("count"))
-    if stored.rows == len(neutral_labels):
-        warnings.warn("There are no rows to train on, so the model predicts a constant.", stacklevel=3)
-    estimator.setParams(weightCol="count", regParam=_PENALTY_ROWS / stored.metrics["weight"], standardization=False)
-    one_hot = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_INPUT_VALUES)
-    Pipeline(stages=[one_hot, estimator]).fit(stored.frame).save(model_path)
+    examples = materialize(examples.union(neutral))
+    common = (
+        examples.select(F.explode("tokens").alias("token"), "count")
+        .groupBy("token")
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("rows") >= _LEAST_ROWS_PER_VALUE)
+        .orderBy(F.desc("rows"), "token")
+        .take(_MOST_INPUT_VALUES)
+    )
+    if not common:
+        warnings.warn("There are too few rows to train on, so the model predicts a constant.", stacklevel=3)
+    one_hot = CountVectorizerModel.from_vocabulary([row.token for row in common] or [""], "tokens", "features")
+    estimator.setParams(weightCol="count", regParam=_RIDGE_PENALTY)
+    Pipeline(stages=[one_hot, estimator]).fit(examples).save(model_path)

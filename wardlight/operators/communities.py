@@ -1,6 +1,6 @@
 """Community detection by modularity: the Louvain method with synchronous moves (Hamann et al., 2018).
 
-In each sweep, nodes move to the neighbouring community that raises modularity most. When few still move,
+In each sweep, nodes move to the neighbouring community that raises modularity most. After a few sweeps,
 every community becomes one node of a smaller graph and the sweeps start again. Modularity discounts the
 links that a node's size alone would explain, so one very large node does not swallow the rest, as it does
 under label propagation.
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.joins import join_lookup, salted_join
 from wardlight.operators.skew import find_hot_keys
-from wardlight.scratch import Stored, store
+from wardlight.scratch import Stored, materialize, store
 
 _MOST_SWEEPS = 6
 _SETTLED_SHARE = 0.05
 
-# One node in four sits out each sweep, so that neighbours do not keep trading places.
-_REST_EVERY = 4
+# Every node sits out exactly one sweep in three, so that neighbours do not keep trading places.
+_REST_EVERY = 3
 
 
 def modularity_communities(links: DataFrame, least_gain: float = 0.01) -> DataFrame:
@@ -67,36 +67,33 @@ def _modularity(graph: Stored, nodes: Stored) -> float:
 
 
 def _move_nodes(graph: Stored, nodes: Stored, hubs: DataFrame | None) -> Stored:
+    """Sweep until few nodes still move, and return (node, degree, community)."""
+    node, degree, option, volume, stays = map(F.col, ("node", "degree", "option", "volume", "stays"))
+    # A loop of weight 0 makes a node's own community one of its options.
+    loops = nodes.frame.select("node", "node", F.lit(0))
+    links = graph.frame.where(node != F.col("other")).union(loops)
+    links = materialize(salted_join(links, nodes.frame.select("node", "degree"), ["node"], hubs))
+
+    gain = F.col("weight") - degree * (volume - degree * stays.cast("int")) / graph.metrics["total"]
+    appeal = F.struct(gain, stays, option)
+    # A node that is alone only joins something larger, or two such nodes would swap instead of pairing up.
+    alone = F.bool_or(stays & (volume == degree))
+    uphill = stays | (volume > degree) | ((volume == degree) & (option < node))
+    choice = F.when(alone, F.max(F.when(uphill, appeal))).otherwise(F.max(appeal))
+
     for sweep in range(_MOST_SWEEPS):
-        nodes = store(_sweep(graph, nodes, hubs, sweep), moves=F.sum(F.col("moved").cast("int")))
+        cycle, turn = divmod(sweep, _REST_EVERY)
+        volumes = nodes.frame.groupBy("community").agg(F.sum(degree).alias("volume"))
+        members = join_lookup(nodes.frame, nodes.derive(volumes), ["community"]).select("node", "community", "volume")
+        nodes = store(
+            salted_join(links, members.toDF("other", "option", "volume"), ["other"], hubs)
+            .groupBy("node", "degree", "option", "volume")
+            .agg(F.sum("weight").alias("weight"), F.bool_or(node == F.col("other")).alias("stays"))
+            .where(stays | (F.pmod(F.xxhash64(node, F.lit(cycle)), F.lit(_REST_EVERY)) != turn))
+            .groupBy("node", "degree")
+            .agg(choice["option"].alias("community"), choice["stays"].alias("stays")),
+            moves=F.count(F.when(~stays, 1)),
+        )
         if nodes.metrics["moves"] <= _SETTLED_SHARE * nodes.rows and sweep > 0:
             break
     return nodes
-
-
-def _sweep(graph: Stored, nodes: Stored, hubs: DataFrame | None, sweep: int) -> DataFrame:
-    volumes = nodes.frame.groupBy("community").agg(F.sum("degree").alias("volume"))
-    members = join_lookup(nodes.frame, nodes.derive(volumes), ["community"])
-    options = members.select("node", "community", "volume").toDF("other", "option", "option_volume")
-    reachable = salted_join(graph.frame.where(F.col("node") != F.col("other")), options, ["other"], hubs)
-    ties = (
-        reachable.select("node", "option", "option_volume", "weight")
-        .union(options.withColumn("weight", F.lit(0)))
-        .groupBy("node", "option", "option_volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-    option, community, degree = F.col("option"), F.col("community"), F.col("degree")
-    option_volume, volume = F.col("option_volume"), F.col("volume")
-    stays = option == community
-    gain = F.col("weight") - degree * (option_volume - F.when(stays, degree).otherwise(0)) / graph.metrics["total"]
-    resting = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(_REST_EVERY)) == 0
-    # A node that is alone only joins something larger, or two such nodes would swap instead of pairing up.
-    uphill = (option_volume > volume) | ((option_volume == volume) & (option < community))
-    return (
-        salted_join(ties, members, ["node"], hubs)
-        .where(stays | (~resting & ((volume > degree) | uphill)))
-        .groupBy("node", "degree", "community")
-        .agg(F.max_by(option, F.struct(gain, stays, option)).alias("option"))
-        .select("node", "degree", option.alias("community"), (~stays).alias("moved"))
-    )

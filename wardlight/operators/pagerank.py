@@ -25,22 +25,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     rank, is_loop = F.col("rank"), F.col("node") == F.col("target")
     masses = {"total": F.sum(rank), "stranded": F.sum(F.when(F.col("out_weight") == 0, rank).otherwise(0.0))}
 
+    received = damping * F.sum(F.when(is_loop, 0.0).otherwise(rank * F.col("weight") / F.col("out_weight")))
+    own_out_weight = F.max(F.when(is_loop, F.col("out_weight"))).alias("out_weight")
+    excess = (F.max(F.when(is_loop, rank)) - received).alias("excess")
+
     senders = graph.frame.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     state = store(senders.withColumn("rank", F.lit(1.0)), **masses)
     while state.rows:
         even_share = ((1 - damping) * state.metrics["total"] + damping * state.metrics["stranded"]) / state.rows
-        received = damping * F.sum(F.when(is_loop, 0.0).otherwise(rank * F.col("weight") / F.col("out_weight")))
         ranks = state.frame
         for _ in range(_STEPS_PER_WRITE):
-            ranks = (
-                salted_join(graph.frame, ranks, ["node"], hubs)
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.max(F.when(is_loop, F.col("out_weight"))).alias("out_weight"),
-                    (received + even_share).alias("rank"),
-                    (F.max(F.when(is_loop, rank)) - received).alias("excess"),
-                )
-            )
+            arrivals = salted_join(graph.frame, ranks, ["node"], hubs).groupBy(F.col("target").alias("node"))
+            ranks = arrivals.agg(own_out_weight, excess, (received + even_share).alias("rank"))
         state = store(ranks, least=F.min("excess"), greatest=F.max("excess"), **masses)
         if state.metrics["greatest"] <= state.metrics["least"] * (1 + tolerance):
             break

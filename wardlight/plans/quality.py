@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.parsing import null_if_missing, parse_number
 from wardlight.operators.joins import join_lookup, narrow_to_keys, narrow_to_repeats
-from wardlight.plans.cleaning import dedupe_rows, null_missing
+from wardlight.plans.cleaning import cut_ages, dedupe_rows, null_missing, parse_records
 from wardlight.plans.constraints import enforce_schema
 from wardlight.schema import COLUMNS, DOMAINS, OLDEST_PLAUSIBLE_AGE, RAW_COLUMNS, STAY
 from wardlight.scratch import materialize, store
@@ -57,6 +57,25 @@ def raw_duplicate_groups(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejection_summary(raw: DataFrame) -> DataFrame:
+    """Per raw file, stage, column and violation, the records that would be rejected and the first of them.
+
+    This is the list to send back to whoever delivered the file. A record counts once for each rule it
+    breaks; one that cleaning rejects never reaches the rules of loading.
+    """
+    parsed, unreadable = parse_records(raw)
+    stages = {"cleaning": unreadable, "loading": enforce_schema(cut_ages(parsed)).rejected}
+    cleaning, loading = (
+        rejected.select("file_id", "row_id", F.lit(stage).alias("stage"), F.inline("reasons"))
+        for stage, rejected in stages.items()
+    )
+    return (
+        cleaning.union(loading)
+        .groupBy("file_id", "stage", "column_name", "violation")
+        .agg(F.count("*").alias("records"), F.min("row_id").alias("first_row_id"))
+    )
+
+
 def implausible_values(admissions: DataFrame) -> DataFrame:
     """One row per stored value that the constraints allow, but the documented codes or common sense do not."""
     offends = {column: ~F.col(column).isin(*codes) for column, codes in DOMAINS.items()} | {

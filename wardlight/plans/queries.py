@@ -18,6 +18,7 @@ from wardlight.plans import (
     readmissions,
     risk,
     trends,
+    updates,
 )
 from wardlight.schema import DATE_COLUMNS, TEXT_COLUMNS
 from wardlight.sources.dataset import read_admissions, read_table
@@ -243,6 +244,14 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_reconciliation(read_table(spark, data_dir, "clean_extract"), read_admissions(spark, data_dir))
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.feed_delays(read_table(spark, data_dir, "admission_updates"))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rejection_summary(_raw(spark, data_dir))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_column_profile(_raw(spark, data_dir))
 

@@ -7,6 +7,8 @@ from wardlight.functions.sql import (
     count_where,
     day,
     number,
+    percent,
+    readable,
     whole_number,
     without_markers,
 )
@@ -45,6 +47,28 @@ JOIN ({CAST_FLOAT}) bills USING (row_id)
 JOIN ({PARSE_DATES}) dates USING (row_id)
 """
 
+_READABLE = f"(SELECT * REPLACE ({number('billing_amount')} AS billing_amount) FROM {readable(_RAW)})"
+
+REJECTION_SUMMARY = f"""
+SELECT file_id, stage, column_name, violation, count(*) AS records, min(row_id) AS first_row_id
+FROM (
+    SELECT file_id, row_id, 'cleaning' AS stage, column_name,
+           CASE WHEN column_name = 'age' AND age IS NULL THEN 'null' ELSE 'unreadable' END AS violation
+    FROM (SELECT row_id, unnest(split(failed_columns, ',')) AS column_name FROM ({CAST_RAW_FIELDS}))
+    JOIN {_RAW} USING (row_id)
+    UNION ALL
+    SELECT file_id, row_id, 'loading', unnest(broken)[1], unnest(broken)[2] FROM {checked(_READABLE)})
+GROUP BY ALL
+"""
+
+FEED_DELAYS = f"""
+SELECT hospital, count(DISTINCT update_id) AS updates, count(*) - updates AS repeated_deliveries,
+       count(DISTINCT CASE WHEN hours > 1 THEN update_id END) AS late_updates,
+       {percent("late_updates", "updates")} AS late_pct, max(hours) AS longest_delay_hours
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(recorded_at)) / 3.6e9 AS hours FROM admission_updates)
+GROUP BY hospital
+"""
+
 RAW_DUPLICATE_GROUPS = f"""
 SELECT min(row_id) AS first_row_id, count(*) AS copies, count(DISTINCT file_id) AS files,
        count(DISTINCT room_number) AS rooms

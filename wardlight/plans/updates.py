@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.exact import percent
 from wardlight.operators.joins import join_lookup
 from wardlight.operators.ordering import walk_groups
 from wardlight.schema import COLUMNS, STAY
@@ -53,3 +54,21 @@ def stays_as_of(versions: DataFrame, moment: Column) -> DataFrame:
     """The stays as they were known at `moment`, in the table's columns, so that any report can be rerun."""
     current = (F.col("valid_from") <= moment) & ~(F.col("valid_to") <= moment).eqNullSafe(True)
     return versions.where(current).select(*COLUMNS)
+
+
+def feed_delays(updates: DataFrame, late_after_hours: float = 1) -> DataFrame:
+    """Per hospital, how many of its updates arrive twice or late, which shows how far live figures can lag."""
+    delay_hours = (F.unix_micros("received_at") - F.unix_micros("recorded_at")) / 3.6e9
+    late = F.count_if(delay_hours > late_after_hours)
+    return (
+        updates.groupBy("update_id", "hospital", "recorded_at", "received_at")
+        .count()
+        .groupBy("hospital")
+        .agg(
+            F.count("*").alias("updates"),
+            (F.sum("count") - F.count("*")).alias("repeated_deliveries"),
+            late.alias("late_updates"),
+            percent(late, F.count("*")).alias("late_pct"),
+            F.max(delay_hours).alias("longest_delay_hours"),
+        )
+    )

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wardlight import folders
-from wardlight.session import is_local
 
 _RUN_ID = uuid.uuid4().hex
 _run_folders: set[str] = set()
@@ -37,13 +37,13 @@ class Stored(NamedTuple):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may leave it unset."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not is_local(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardlight-"))
+    spark.sparkContext.setCheckpointDir(Path(tempfile.mkdtemp(prefix="wardlight-")).as_uri())
     return spark.sparkContext.getCheckpointDir()
 
 

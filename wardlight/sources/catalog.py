@@ -70,10 +70,13 @@ def replace_rows(rows: DataFrame, table: str) -> None:
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """The 14 columns of `table` as they are now. Later loads do not change what the result holds."""
     spark.catalog.refreshTable(table)
-    rows = spark.table(table).select(*COLUMNS)
-    if _details(spark, table).get("Provider", "").lower() == "parquet":
-        return spark.read.schema(rows.schema).parquet(*folders.from_uris(rows.inputFiles())).select(*COLUMNS)
-    return materialize(rows)
+    rows, details = spark.table(table), _details(spark, table)
+    if details.get("Provider", "").lower() != "parquet":
+        return materialize(rows.select(*COLUMNS))
+    # Reading the current files by name pins the state. Partition values are only in their paths.
+    options = {"basePath": details["Location"]} if "# Partition Information" in details else {}
+    files = folders.from_uris(rows.inputFiles())
+    return spark.read.schema(rows.schema).options(**options).parquet(*files).select(*COLUMNS)
 
 
 def _in_table_order(rows: DataFrame, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Headed CSV files, quoted as in RFC 4180. Text is never trimmed, and a backslash is an ordinary character."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardlight import folders
 from wardlight.functions.exact import quotient
 from wardlight.schema import FIELDS, RAW_FIELDS, Field
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _RECORDS_PER_FILE = 500_000
+_OWN_OUTPUT = re.compile(r"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +45,13 @@ def read_clean_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
-    """Replace the folder `path` by clean files under the 14 headers."""
+    """Replace the folder `path` by clean files under the 14 headers.
+
+    It must be new or hold only earlier output, so that a mistyped path cannot wipe out other data.
+    """
+    strangers = [name for name in folders.child_names(clean.sparkSession, path) if not _OWN_OUTPUT.fullmatch(name)]
+    if strangers:
+        raise ValueError(f"{path} holds {strangers[0]}, which is no earlier clean output, so it is not replaced.")
     headed = clean.select(*(F.col(field.name).alias(field.header) for field in FIELDS))
     headed.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
 

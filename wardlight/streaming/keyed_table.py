@@ -2,10 +2,11 @@
 
 Corrections reach back over years, so rewriting the affected files would rewrite nearly all of them on
 every batch. A batch therefore writes only its changes, and every so often they are folded into a new
-snapshot. Folders are numbered by batch, so a batch that is replayed after a stop just writes its own
-folder again. Folders before the newest snapshot are no longer read and can be expired.
+snapshot. Folders carry the number of their batch, so a batch that is replayed after a stop just states
+the same changes again. Nothing is overwritten; folders before the newest snapshot can be expired.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table as of this batch."""
-        rows.write.parquet(self._path(batch_id, "snapshot"), mode="overwrite")
+        rows.write.parquet(self._new_path(batch_id, "snapshot"))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one row per key: delete the key where an optional column `deleted` is true, else store the row."""
@@ -45,10 +46,10 @@ class KeyedTable:
         if snapshot is None:
             self.replace(changes.where(~F.col("deleted")).drop("deleted"), batch_id)
             return
-        numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        numbered.write.parquet(self._path(batch_id, "changes"), mode="overwrite")
+        path = self._new_path(batch_id, "changes")
+        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
         if len(earlier_changes) + 1 >= self.batches_per_snapshot:
-            self.replace(self._resolve(snapshot, [*earlier_changes, self._path(batch_id, "changes")]), batch_id)
+            self.replace(self._resolve(snapshot, [*earlier_changes, path]), batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were `before` a batch.
@@ -83,11 +84,15 @@ class KeyedTable:
         changes = []
         for name in reversed(folders.child_names(self.spark, self.folder)):
             path = f"{self.folder}/{name}"
-            if (before is None or path < self._path(before, "")) and folders.is_complete(self.spark, path):
+            if (before is None or name < _prefix(before)) and folders.is_complete(self.spark, path):
                 if name.endswith("snapshot"):
                     return path, changes
                 changes.append(path)
         return None, changes
 
-    def _path(self, batch_id: int, kind: str) -> str:
-        return f"{self.folder}/{batch_id - INITIAL_BATCH:012d}-{kind}"
+    def _new_path(self, batch_id: int, kind: str) -> str:
+        return f"{self.folder}/{_prefix(batch_id)}-{uuid.uuid4().hex}-{kind}"
+
+
+def _prefix(batch_id: int) -> str:
+    return f"{batch_id - INITIAL_BATCH:012d}"
