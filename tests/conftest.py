@@ -1,16 +1,25 @@
 import os
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables, write_dataset
 from tests.support import AT_SCALE, settings
+from wardlight.cli import QUERIES
 from wardlight.session import build_session
 from wardlight.sources import catalog
 from wardlight.sources.dataset import table_path
 
 
+class Dataset(NamedTuple):
+    folder: str
+    admissions: list[dict]
+    results: dict[str, Future]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -21,6 +30,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -35,20 +45,40 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def prepared_datasets():
+    return {}
+
+
+@pytest.fixture(params=["realistic", "awkward at scale", "empty"])
+def dataset(request, spark, data_root, tmp_path_factory, prepared_datasets):
+    """A dataset, with the result of every `query` that a selected test has as a parameter beside it.
+
+    A query on so few rows barely uses one core, so they are all run side by side on first use.
+    """
+    kind = request.param
+    if kind not in prepared_datasets:
+        if kind == "realistic":
+            folder = f"{data_root}/sf0.01"
+        else:
+            folder = write_dataset(tmp_path_factory.mktemp("dataset"), {} if kind == "empty" else awkward_tables())
+        cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+        wanted = {case["query"]: None for case in reversed(cases) if case.get("dataset") == kind}
+        with settings(spark, AT_SCALE if "at scale" in kind else {}), ThreadPoolExecutor(6) as pool:
+            results = {name: pool.submit(lambda run: run(spark, folder).toArrow(), QUERIES[name]) for name in wanted}
+        prepared_datasets[kind] = Dataset(folder, pq.read_table(table_path(folder, "admissions")).to_pylist(), results)
+    return prepared_datasets[kind]
+
+
+@pytest.fixture
+def result(spark, dataset, query):
+    """What `query` returned for `dataset`."""
+    return spark.createDataFrame(dataset.results[query].result())
+
+
 @pytest.fixture
 def table(spark):
     """An unused table name."""
     name = f"admissions_{uuid.uuid4().hex}"
     yield name
     catalog.drop_table(spark, name)
-
-
-@pytest.fixture(params=["realistic", "awkward at scale", "empty"])
-def dataset(request, spark, data_root, tmp_path):
-    """A dataset folder and the rows of its admissions table."""
-    if request.param == "realistic":
-        data_dir = f"{data_root}/sf0.01"
-    else:
-        data_dir = write_dataset(tmp_path, {} if request.param == "empty" else awkward_tables())
-    with settings(spark, AT_SCALE if "at scale" in request.param else {}):
-        yield data_dir, pq.read_table(table_path(data_dir, "admissions")).to_pylist()

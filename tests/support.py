@@ -33,6 +33,11 @@ AT_SCALE = {
 }
 
 
+def checks(query: str) -> pytest.MarkDecorator:
+    """Make the `result` fixture of a test that of `query`."""
+    return pytest.mark.parametrize("query", [query])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -9,9 +9,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import admission, frame, values
-from wardlight.jobs.queries import approx_distinct_patients
-from wardlight.plans import estimates, medications, queries
+from tests.support import admission, checks, frame, values
+from wardlight.plans import estimates, medications
 from wardlight.schema import DOMAINS
 
 
@@ -23,13 +22,14 @@ def bills_by(rows, column):
     return {key: sorted(amounts) for key, amounts in bills.items()}
 
 
-def test_distinct_patients(spark, dataset):
-    data_dir, rows = dataset
+@checks("approx_distinct_patients")
+def test_distinct_patients(dataset, result):
+    rows = dataset.admissions
     names = defaultdict(list)
     for row in rows:
         for period in (f"{row['admission_date']:%Y-%m}", f"{row['admission_date']:%Y}", "all"):
             names[row["insurance_provider"], period].append(row["name"])
-    report = values(approx_distinct_patients(spark, data_dir))
+    report = values(result)
     assert len(report) == len(names)
     for insurer, period, admissions, patients in report:
         assert admissions == len(names[insurer, period])
@@ -46,9 +46,10 @@ def test_distinct_patients_beyond_what_a_sketch_holds_exactly(spark):
     assert values(report.where("period = 'all'"), "approx_patients") == [pytest.approx(250_000, rel=0.03)]
 
 
-def test_billing_quantiles(spark, dataset):
-    data_dir, rows = dataset
-    bills, report = bills_by(rows, "hospital"), sorted(values(queries.approx_billing_quantiles(spark, data_dir)))
+@checks("approx_billing_quantiles")
+def test_billing_quantiles(dataset, result):
+    rows = dataset.admissions
+    bills, report = bills_by(rows, "hospital"), sorted(values(result))
     assert [row[:2] for row in report] == [(hospital, p) for hospital in sorted(bills) for p in (50, 90, 99)]
     assert report == sorted(report, key=lambda row: (row[0], row[3]))
     for hospital, percentile, count, bill in report:
@@ -57,10 +58,11 @@ def test_billing_quantiles(spark, dataset):
         assert bisect_right(bills[hospital], bill) >= (percentile / 100 - 0.005) * count - 1
 
 
-def test_busiest_providers(spark, dataset):
-    data_dir, rows = dataset
+@checks("approx_busiest_providers")
+def test_busiest_providers(dataset, result):
+    rows = dataset.admissions
     counts = Counter((kind, row[kind]) for row in rows for kind in ("doctor", "hospital"))
-    report = {row[:2]: row[2] for row in values(queries.approx_busiest_providers(spark, data_dir))}
+    report = {row[:2]: row[2] for row in values(result)}
     assert {provider for provider, count in counts.items() if count >= 0.004 * len(rows)} <= report.keys()
     for provider, estimate in report.items():
         assert counts[provider] >= 0.002 * len(rows) >= abs(estimate - counts[provider])
@@ -74,12 +76,13 @@ def test_busiest_providers_among_more_than_a_sketch_can_track(spark):
     assert report == pytest.approx({"just busy": 4000, "North": 1_000_000}, abs=500)
 
 
-def test_doctor_percentiles(spark, dataset):
-    data_dir, rows = dataset
+@checks("approx_doctor_percentiles")
+def test_doctor_percentiles(dataset, result):
+    rows = dataset.admissions
     bills = bills_by(rows, "doctor")
     means = {doctor: (sum(b) / len(b)).quantize(Decimal("0.01"), ROUND_HALF_UP) for doctor, b in bills.items()}
     ordered = sorted(means.values())
-    report = sorted(values(queries.approx_doctor_percentiles(spark, data_dir)), key=lambda row: (row[2], -row[3]))
+    report = sorted(values(result), key=lambda row: (row[2], -row[3]))
     assert len(report) == len(means)
     assert [row[3] for row in report] == sorted(row[3] for row in report)
     for doctor, count, mean, percentile in report:
@@ -121,10 +124,11 @@ def test_intervals_cover_the_true_effect_about_as_often_as_they_claim(spark):
     assert 0.91 <= report.where(F.lit(0.1).between(F.col("ci_low"), F.col("ci_high"))).count() / 300 <= 0.98
 
 
-def test_effect_estimates_cover_every_documented_prescription(spark, dataset):
-    data_dir, rows = dataset
+@checks("medication_effect_estimates")
+def test_effect_estimates_cover_every_documented_prescription(dataset, result):
+    rows = dataset.admissions
     used = [row for row in rows if row["medication"] is not None and row["test_results"] in DOMAINS["test_results"]]
-    report = queries.medication_effect_estimates(spark, data_dir).collect()
+    report = result.collect()
     expected = Counter((row["medical_condition"], row["medication"]) for row in used)
     assert {row[:2]: row.prescriptions for row in report} == expected
     assert all(row.std_error is None or row.ci_low < row.adjusted_effect < row.ci_high for row in report)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.awkward import awkward_tables, write_dataset
-from tests.support import admission, assert_same_rows, frame, run_sql, values
+from tests.support import AT_SCALE, admission, assert_same_rows, checks, frame, run_sql, settings, values
 from wardlight.models import audit, forecasts, queries, segments
 from wardlight.models.predictions import PREDICTORS
 from wardlight.models.queries import CUTOFF
@@ -19,10 +19,8 @@ from wardlight.plans.readmissions import with_patient_history
 CHANCES = {"Normal": "p_normal", "Abnormal": "p_abnormal", "Inconclusive": "p_inconclusive"}
 TRAINING_ROWS = f"admissions WHERE admission_date < '{CUTOFF}'"
 
-
-@pytest.fixture
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+# Only realistic rows hold anything to learn.
+realistic = pytest.mark.parametrize("dataset", ["realistic"], indirect=True)
 
 
 def scalar(data_dir, sql):
@@ -33,41 +31,63 @@ def is_finished(row):
     return row["discharge_date"] is not None and row["discharge_date"] >= row["admission_date"]
 
 
-def test_stay_prediction_beats_the_median(spark, data_dir):
+@realistic
+@checks("predict_length_of_stay")
+def test_stay_prediction_beats_the_median(dataset, result):
     stay = "discharge_date - admission_date"
-    median = scalar(data_dir, f"SELECT median({stay}) FROM {TRAINING_ROWS} AND {stay} >= 0")
-    held_out = queries.predict_length_of_stay(spark, data_dir).where("actual_stay >= 0").toPandas()
+    median = scalar(dataset.folder, f"SELECT median({stay}) FROM {TRAINING_ROWS} AND {stay} >= 0")
+    held_out = result.where("actual_stay >= 0").toPandas()
     errors = (held_out.actual_stay - held_out.predicted_stay).abs()
     assert errors.mean() <= 0.8 * (held_out.actual_stay - median).abs().mean()
 
 
-def test_bill_prediction_beats_the_median(spark, data_dir):
+@realistic
+@checks("predict_billing_amount")
+def test_bill_prediction_beats_the_median(dataset, result):
     usable = "billing_amount > 0 AND discharge_date >= admission_date"
-    median = scalar(data_dir, f"SELECT median(billing_amount) FROM {TRAINING_ROWS} AND {usable}")
-    held_out = queries.predict_billing_amount(spark, data_dir).where("billing_amount > 0").toPandas()
+    median = scalar(dataset.folder, f"SELECT median(billing_amount) FROM {TRAINING_ROWS} AND {usable}")
+    held_out = result.where("billing_amount > 0").toPandas()
     bills = held_out.billing_amount.astype(float)
     assert (bills - held_out.predicted_bill).abs().median() <= 0.6 * (bills - median).abs().median()
 
 
-def test_result_chances_beat_the_overall_shares(spark, data_dir):
-    seen = Counter(run_sql(data_dir, f"SELECT test_results FROM {TRAINING_ROWS}")[0].to_pylist())
+@realistic
+@checks("predict_test_result")
+def test_result_chances_beat_the_overall_shares(dataset, result):
+    seen = Counter(run_sql(dataset.folder, f"SELECT test_results FROM {TRAINING_ROWS}")[0].to_pylist())
     labelled = sum(seen[result] for result in CHANCES)
-    held_out = [row for row in queries.predict_test_result(spark, data_dir).collect() if row.test_results in CHANCES]
+    held_out = [row for row in result.collect() if row.test_results in CHANCES]
     loss = -sum(math.log(row[CHANCES[row.test_results]]) for row in held_out)
     assert loss <= 0.98 * -sum(math.log(seen[row.test_results] / labelled) for row in held_out)
 
 
-def test_readmission_risk_ranks_returns_higher(spark, data_dir):
-    held_out = queries.predict_readmission(spark, data_dir).toPandas()
+@realistic
+@checks("predict_readmission")
+def test_readmission_risk_ranks_returns_higher(result):
+    held_out = result.toPandas()
     returns, others = held_out.readmitted.sum(), (~held_out.readmitted).sum()
     rank_sum = held_out.readmission_risk.rank()[held_out.readmitted].sum()
     assert (rank_sum - returns * (returns + 1) / 2) / (returns * others) >= 0.6
 
 
-def test_patient_history(spark, dataset):
-    _, rows = dataset
-    rows = rows[:3000]
-    found = with_patient_history(frame(spark, rows)).collect()
+@checks("predict_readmission")
+def test_every_recent_discharge_is_scored_and_has_its_true_outcome(dataset, result):
+    days = defaultdict(set)
+    for row in dataset.admissions:
+        days[row["name"]].add(row["admission_date"])
+    expected = [
+        (row["name"], left, any(1 <= (day - left).days <= 30 for day in days[row["name"]]))
+        for row in dataset.admissions
+        if is_finished(row) and (left := row["discharge_date"]) >= CUTOFF
+    ]
+    assert sorted(values(result, "name", "discharge_date", "readmitted")) == sorted(expected)
+
+
+@pytest.mark.parametrize("session_settings", [{}, AT_SCALE], ids=["ordinary", "at scale"])
+def test_patient_history(spark, session_settings):
+    rows = awkward_tables()["admissions"]
+    with settings(spark, session_settings):
+        found = with_patient_history(frame(spark, rows)).collect()
     assert Counter(row[:14] for row in found) == Counter(tuple(row.values()) for row in rows)
     for row in found:
         own = [other for other in rows if other["name"] == row["name"]]
@@ -122,9 +142,10 @@ def test_training_without_rows_warns_and_predicts_a_constant(spark, tmp_path, qu
     assert 0 < row[-1] <= 1
 
 
-def test_clusters_are_tight_and_stable(spark, dataset):
-    data_dir, rows = dataset
-    patients = queries.patient_clusters(spark, data_dir).toPandas()
+@checks("patient_clusters")
+def test_clusters_are_tight_and_stable(dataset, result):
+    rows = dataset.admissions
+    patients = result.toPandas()
     assert dict(zip(patients.name, patients.admissions)) == Counter(row["name"] for row in rows)
     assert patients.charges.sum() == sum(max(row["billing_amount"] or 0, 0) for row in rows)
     if rows:
@@ -167,8 +188,9 @@ def test_forecast_recovers_a_planted_trend_and_season(spark):
     assert values(report, "forecast_admissions") == pytest.approx(list(map(admissions_in, range(48, 59))), rel=0.08)
 
 
-def test_forecasts_are_finite_and_never_negative(spark, dataset):
-    forecast = values(queries.forecast_monthly_admissions(spark, dataset[0]), "forecast_admissions")
+@checks("forecast_monthly_admissions")
+def test_forecasts_are_finite_and_never_negative(result):
+    forecast = values(result, "forecast_admissions")
     assert all(0 <= value < math.inf for value in forecast)
 
 
@@ -192,7 +214,8 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     assert values(fresh, "name")[0] == "Pat One"
 
 
-def test_every_admission_gets_an_audit_score(spark, dataset):
-    data_dir, rows = dataset
-    scores = values(queries.unusual_admission_scores(spark, data_dir), "unusual_score")
+@checks("unusual_admission_scores")
+def test_every_admission_gets_an_audit_score(dataset, result):
+    rows = dataset.admissions
+    scores = values(result, "unusual_score")
     assert len(scores) == len(rows) and all(0 <= score < math.inf for score in scores)

@@ -8,15 +8,16 @@ from statistics import fmean
 import pytest
 
 from tests import brute_force
-from tests.support import admission, frame, values
+from tests.support import admission, checks, frame, values
 from wardlight.operators import similarity
-from wardlight.plans import identity, networks, queries
+from wardlight.plans import identity, networks
 
 
-def test_flow_rank(spark, dataset):
-    data_dir, rows = dataset
+@checks("hospital_flow_rank")
+def test_flow_rank(dataset, result):
+    rows = dataset.admissions
     moves, hospitals = brute_force.patient_moves(rows), sorted({row["hospital"] for row in rows})
-    report = {row.hospital: row for row in queries.hospital_flow_rank(spark, data_dir).collect()}
+    report = {row.hospital: row for row in result.collect()}
     assert sorted(report) == hospitals
     for hospital, rank in (brute_force.pagerank(hospitals, moves) if rows else {}).items():
         assert report[hospital].flow_rank == pytest.approx(rank, rel=1e-3)
@@ -24,8 +25,9 @@ def test_flow_rank(spark, dataset):
         assert report[hospital].moves_in == sum(count for (_, target), count in moves.items() if target == hospital)
 
 
-def test_billing_effects(spark, dataset):
-    data_dir, rows = dataset
+@checks("provider_billing_effects")
+def test_billing_effects(dataset, result):
+    rows = dataset.admissions
     used = [row | {"y": math.log(row["billing_amount"])} for row in rows if (row["billing_amount"] or 0) > 0]
     by_condition = defaultdict(list)
     for row in used:
@@ -33,7 +35,7 @@ def test_billing_effects(spark, dataset):
     usual = {condition: fmean(logs) for condition, logs in by_condition.items()}
     markups = [(row["hospital"], row["doctor"], row["y"] - usual[row["medical_condition"]]) for row in used]
 
-    report = queries.provider_billing_effects(spark, data_dir).collect()
+    report = result.collect()
     for kind, effects in zip(("hospital", "doctor"), brute_force.ridge_effects(markups, penalty=10)):
         found = [row for row in report if row.provider_kind == kind]
         multipliers = {provider: math.exp(effect) for provider, effect in effects.items()}
@@ -41,9 +43,10 @@ def test_billing_effects(spark, dataset):
         assert sorted((row.provider, row.cases) for row in found) == sorted(Counter(row[kind] for row in used).items())
 
 
-def test_communities_cover_all_hospitals_and_beat_chance(spark, dataset):
-    data_dir, rows = dataset
-    report = queries.referral_communities(spark, data_dir).collect()
+@checks("referral_communities")
+def test_communities_cover_all_hospitals_and_beat_chance(dataset, result):
+    rows = dataset.admissions
+    report = result.collect()
     labels, moves = {row.hospital: row.community for row in report}, brute_force.patient_moves(rows)
     assert sorted(row.hospital for row in report) == sorted({row["hospital"] for row in rows})
     for row in report:
@@ -68,9 +71,10 @@ def test_planted_regions_are_found_despite_a_hospital_that_serves_all(spark):
     assert brute_force.groups(labels) == set(map(frozenset, regions))
 
 
-def test_identity_clusters(spark, dataset):
-    data_dir, rows = dataset
-    found = values(queries.patient_identity_clusters(spark, data_dir))
+@checks("patient_identity_clusters")
+def test_identity_clusters(dataset, result):
+    rows = dataset.admissions
+    found = values(result)
     assert sorted(found) == sorted(brute_force.identity_clusters(rows))
 
 
@@ -92,9 +96,10 @@ def assert_true_pairs_with_few_missing(report, rows):
     assert len(expected) - len(found) <= math.ceil(0.01 * len(expected))
 
 
-def test_similar_names(spark, dataset):
-    data_dir, rows = dataset
-    assert_true_pairs_with_few_missing(queries.similar_patient_names(spark, data_dir), rows)
+@checks("similar_patient_names")
+def test_similar_names(dataset, result):
+    rows = dataset.admissions
+    assert_true_pairs_with_few_missing(result, rows)
 
 
 def test_similar_names_in_buckets_that_need_tiling(spark, monkeypatch):

@@ -52,7 +52,7 @@ _ARGUMENTS = {
     "history": {"help": "folder written by the history command"},
     "delivery": {"help": "name under which this delivery is counted once"},
     "model_path": {"help": "folder of the saved model"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "job": {"choices": [*_FEED_JOBS, *_FEED_AND_TABLE_JOBS]},
     "model": {"choices": list(predictions.PREDICTORS)},
     "moment": {"type": datetime.fromisoformat, "help": "ISO time; UTC unless it has an offset"},
@@ -239,6 +239,9 @@ def build_parser() -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
         subcommand.set_defaults(command=command)
+        if command is query:
+            subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+            subcommand.epilog = "\n".join(f"{title}: {QUERIES[title].__doc__}" for title in sorted(QUERIES))
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name}"
             subcommand.add_argument(flag, **_ARGUMENTS[parameter.name])

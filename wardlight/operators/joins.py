@@ -19,7 +19,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     `how` is inner, left, left_semi or left_anti.
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.size <= broadcast_limit(rows.sparkSession):
+    if not stored.rows or stored.size <= broadcast_limit(rows.sparkSession):
         lookup = F.broadcast(stored.frame)
     else:
         hot = None if rows.isStreaming else find_hot_keys(rows, keys)

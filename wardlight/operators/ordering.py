@@ -94,18 +94,18 @@ def walk_groups(
     leads: Mapping[str, str],
     running_counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Step through each group along `order`, keeping one of the rows that tie in it.
+    """Step through the distinct rows of each group along `order`, in which only copies may tie.
 
     `leads` maps new columns to never-null columns whose next value they take. `running_counts` maps new
     columns to conditions that are counted up to and including the row. Ordinary groups cost one shuffle;
     only hot groups are sliced.
     """
-    step, counts = [*keys, *order], running_counts or {}
+    counts = running_counts or {}
     return per_group(
         df,
         keys,
-        ordinary=lambda rows: _walk(rows.dropDuplicates(step), keys, order, leads, counts),
-        hot=lambda rows: _walk_in_slices(rows.dropDuplicates(step), keys, order, leads, counts),
+        ordinary=lambda rows: _walk(rows.distinct(), keys, order, leads, counts),
+        hot=lambda rows: _walk_in_slices(rows.distinct(), keys, order, leads, counts),
     )
 
 

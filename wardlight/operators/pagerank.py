@@ -8,6 +8,7 @@ from wardlight.operators.skew import find_hot_keys
 from wardlight.scratch import store
 
 _STEPS_PER_WRITE = 5
+_MOST_WRITES = 500
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -31,7 +32,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     senders = graph.frame.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     state = store(senders.withColumn("rank", F.lit(1.0)), **masses)
-    while state.rows:
+    if not state.rows:
+        return state.frame.select("node", "rank")
+    for _ in range(_MOST_WRITES):
         even_share = ((1 - damping) * state.metrics["total"] + damping * state.metrics["stranded"]) / state.rows
         ranks = state.frame
         for _ in range(_STEPS_PER_WRITE):
@@ -39,5 +42,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             ranks = arrivals.agg(own_out_weight, excess, (received + even_share).alias("rank"))
         state = store(ranks, least=F.min("excess"), greatest=F.max("excess"), **masses)
         if state.metrics["greatest"] <= state.metrics["least"] * (1 + tolerance):
-            break
-    return state.frame.select("node", (rank / F.lit(state.metrics["total"])).alias("rank"))
+            return state.frame.select("node", (rank / state.metrics["total"]).alias("rank"))
+    raise RuntimeError(f"The ranks did not settle within {_MOST_WRITES * _STEPS_PER_WRITE} steps.")

@@ -26,7 +26,7 @@ def one_edit_links(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
 
     Two such texts share a head and a tail with a gap of at most one code point between them, and all
     texts with that head and tail are one edit from each other. So each is linked only to the first of
-    them, `linked_to`, which keeps the same connected components with no more links than texts.
+    them, `linked_to`, which keeps the same connected components without listing the pairs.
 
     Head or tail always covers half of the kept code points. Halves are matched first, which spares
     most texts from trying every position of the gap.
@@ -65,9 +65,9 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float, mis
     """
     width = F.greatest(F.ceil(F.log(4.0, F.count("*") / 1000)), F.lit(2)).cast("int")
     sized = join_lookup(texts, texts.groupBy(block).agg(width.alias("width")), [block])
-    signature = _signatures(F.col(text), F.col("width"), threshold, miss_rate)
+    signature = _signatures(F.col(text), F.xxhash64(block), F.col("width"), threshold, miss_rate)
     signed = materialize(sized.select(block, text, signature.alias("signature")).select(block, text, "signature.*"))
-    members = signed.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64(block, "band"))
+    members = signed.withColumn("bucket", F.explode("bands"))
 
     # Every text of a crowded bucket has a tile, and goes to one meeting with each of the bucket's tiles.
     tile, other_tile = F.pmod(F.xxhash64(text), F.col("_splits")), F.col("other_tile")
@@ -98,14 +98,17 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float, mis
     )
 
 
-def _signatures(text: Column, width: Column, threshold: float, miss_rate: float) -> Column:
-    """Per text: `bands`, one hash per band of `width` MinHash values, and its bigrams hashed into 128 bits."""
+def _signatures(text: Column, seed: Column, width: Column, threshold: float, miss_rate: float) -> Column:
+    """Per text: `bands`, one hash per band of `width` MinHash values, and its bigrams hashed into 128 bits.
 
-    def sign(texts: list[str], band_width: int) -> pa.StructArray:
+    Each `seed` has hash functions of its own, which keeps blocks apart and their misses independent.
+    """
+
+    def sign(texts: list[str], seeds: np.ndarray, band_width: int) -> pa.StructArray:
         points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        ends = np.cumsum([len(text) for text in texts])
-        pairs = pd.util.hash_array(np.delete(points[:-1] << np.uint64(32) | points[1:], ends[:-1] - 1))
-        starts = np.concatenate([[0], ends[:-1]]) - np.arange(len(texts))
+        sizes = np.array([len(text) - 1 for text in texts])
+        pairs = np.delete(points[:-1] << np.uint64(32) | points[1:], np.cumsum(sizes + 1)[:-1] - 1)
+        pairs, starts = pd.util.hash_array(pairs ^ np.repeat(seeds, sizes)), np.cumsum(sizes) - sizes
 
         match_chance = threshold**band_width
         bands = math.ceil(math.log(miss_rate) / math.log1p(-match_chance)) if match_chance < 1 else 1
@@ -121,10 +124,10 @@ def _signatures(text: Column, width: Column, threshold: float, miss_rate: float)
         return pa.StructArray.from_arrays([band_lists, *words], ["bands", *_BIT_COLUMNS])
 
     @F.arrow_udf("bands array<bigint>, low_bits bigint, high_bits bigint")
-    def signatures(texts: pa.Array, widths: pa.Array) -> pa.Array:
-        widths = widths.to_numpy()
+    def signatures(texts: pa.Array, seeds: pa.Array, widths: pa.Array) -> pa.Array:
+        seeds, widths = seeds.to_numpy().view(np.uint64), widths.to_numpy()
         rows_by_width = {int(band_width): np.flatnonzero(widths == band_width) for band_width in np.unique(widths)}
-        signed = [sign(texts.take(rows).to_pylist(), band_width) for band_width, rows in rows_by_width.items()]
+        signed = [sign(texts.take(rows).to_pylist(), seeds[rows], size) for size, rows in rows_by_width.items()]
         return pa.concat_arrays(signed).take(np.argsort(np.concatenate(list(rows_by_width.values()))))
 
-    return signatures(text, width)
+    return signatures(text, seed, width)

@@ -1,4 +1,4 @@
-"""Every report as a function of a dataset folder. Each is described where its plan is defined."""
+"""Every report as a function of a dataset folder. The plans that they call state the exact rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,271 +25,337 @@ from wardlight.sources.dataset import read_admissions, read_table
 
 
 def billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills over two standard deviations above their peers' mean, as possible overbilling."""
     return anomalies.billing_anomalies(read_admissions(spark, data_dir))
 
 
 def anomalies_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospitals at which billing anomalies gather."""
     return anomalies.anomalies_by_hospital(read_admissions(spark, data_dir))
 
 
 def robust_billing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills far outside their peers' quartiles, high or low."""
     return anomalies.robust_billing_outliers(read_admissions(spark, data_dir))
 
 
 def insurer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each insurer is billed for each condition, and how urgently its patients arrive."""
     return billing.insurer_coverage(read_admissions(spark, data_dir))
 
 
 def insurer_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions and total billed per insurer."""
     return billing.insurer_billing(read_admissions(spark, data_dir))
 
 
 def billing_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median, 90th and 99th percentile bill per insurer and condition."""
     return billing.billing_percentiles(read_admissions(spark, data_dir))
 
 
 def negative_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every admission with a bill below zero."""
     return billing.negative_bills(read_admissions(spark, data_dir))
 
 
 def negative_bill_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each negative bill reverses or adjusts a charge of its stay, or looks like an error."""
     return billing.negative_bill_matches(read_admissions(spark, data_dir))
 
 
 def billing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and distinct patients, precomputed for every setting of the dashboard's four filters."""
     return billing.billing_cube(read_admissions(spark, data_dir))
 
 
 def patient_cost_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all billing that each tenth of the patients accounts for."""
     return billing.patient_cost_deciles(read_admissions(spark, data_dir))
 
 
 def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every admission's risk score from 0 to 10, and its tier."""
     return risk.risk_segments(read_admissions(spark, data_dir))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the admissions divide over the risk tiers."""
     return risk.risk_distribution(read_admissions(spark, data_dir))
 
 
 def critical_tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which admissions reach the critical tier."""
     return risk.critical_tier_profile(read_admissions(spark, data_dir))
 
 
 def doctor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each doctor's volume, revenue, stays and outcomes, ranked among all doctors."""
     return providers.doctor_scorecard(read_admissions(spark, data_dir))
 
 
 def hospital_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's stays, daily billing and outcomes, with its quartiles among all hospitals."""
     return providers.hospital_efficiency(read_admissions(spark, data_dir))
 
 
 def hospital_stay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's mean stay against what it bills per day."""
     return providers.hospital_stay_cost(read_admissions(spark, data_dir))
 
 
 def top_doctors_per_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's three highest-billing doctors."""
     return providers.top_doctors_per_hospital(read_admissions(spark, data_dir))
 
 
 def case_mix_adjusted_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's bed days and billing against what its cases would lead one to expect."""
     return providers.case_mix_adjusted_hospitals(read_admissions(spark, data_dir))
 
 
 def risk_adjusted_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each doctor has more or fewer abnormal results than their cases explain."""
     return providers.risk_adjusted_doctors(read_admissions(spark, data_dir))
 
 
 def provider_billing_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each hospital and each doctor raises or lowers a bill, net of the other."""
     return providers.provider_billing_effects(read_admissions(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions and billing per month, with the growth in admissions."""
     return trends.monthly_trend(read_admissions(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions and revenue per month, with the growth in both."""
     return trends.monthly_revenue(read_admissions(spark, data_dir))
 
 
 def yearly_emergency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of emergencies in each year."""
     return trends.yearly_emergency_share(read_admissions(spark, data_dir))
 
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each calendar month is for each condition, 1 being average."""
     return trends.seasonality_index(read_admissions(spark, data_dir))
 
 
 def admission_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a condition's admissions were at least double their recent mean, as in an outbreak."""
     return trends.admission_spikes(read_admissions(spark, data_dir))
 
 
 def monthly_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's bed days and fullest day per month, for capacity planning."""
     return trends.monthly_bed_census(read_admissions(spark, data_dir))
 
 
 def condition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per condition."""
     return conditions.condition_totals(read_admissions(spark, data_dir))
 
 
 def age_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each age band and gender is admitted for, and how it fares."""
     return conditions.age_gender_matrix(read_admissions(spark, data_dir))
 
 
 def blood_type_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conditions that take a large share of a blood type's admissions."""
     return conditions.blood_type_concentration(read_admissions(spark, data_dir))
 
 
 def blood_type_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether blood type and condition are associated beyond chance."""
     return conditions.blood_type_chi_square(read_admissions(spark, data_dir))
 
 
 def medication_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results, bills and stays for each medication within each condition."""
     return medications.medication_outcomes(read_admissions(spark, data_dir))
 
 
 def medication_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each medication's test results divide."""
     return medications.medication_outcome_mix(read_admissions(spark, data_dir))
 
 
 def medication_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a medication's normal rate differs from the alternatives' beyond chance."""
     return medications.medication_significance(read_admissions(spark, data_dir))
 
 
 def medication_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each medication's effect on the chance of a normal result among like patients, with its interval."""
     return medications.medication_effect_estimates(read_admissions(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's one row of headline figures."""
     return overview.kpi_summary(read_admissions(spark, data_dir))
 
 
 def group_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading condition per demographic, and the leading medication and insurer per condition."""
     return overview.group_leaders(read_admissions(spark, data_dir))
 
 
 def repeat_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions, medications and billing of everyone admitted more than once."""
     return patients.repeat_patients(read_admissions(spark, data_dir))
 
 
 def readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients came back how often, and whether for the same condition."""
     return patients.readmission_summary(read_admissions(spark, data_dir))
 
 
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conditions that occur in the same patients."""
     return patients.comorbidity_pairs(read_admissions(spark, data_dir))
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What patients return with after each condition, and how soon."""
     return patients.condition_transitions(read_admissions(spark, data_dir))
 
 
 def frequent_treatment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of conditions and medications that many repeat patients share."""
     return patients.frequent_treatment_sets(read_admissions(spark, data_dir))
 
 
 def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each hospital's discharges that are followed by an admission within thirty days."""
     return readmissions.readmission_rates(read_admissions(spark, data_dir))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's overlapping stays and transfers, merged into episodes."""
     return readmissions.care_episodes(read_admissions(spark, data_dir))
 
 
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are stored in several spellings, which splits the patient's history."""
     return identity.name_variant_groups(read_admissions(spark, data_dir))
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name, gender and blood type, the patient that it probably belongs to."""
     return identity.patient_identity_clusters(read_admissions(spark, data_dir))
 
 
 def similar_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar names within a hospital, for someone to review as the same patient."""
     return identity.similar_patient_names(read_admissions(spark, data_dir))
 
 
 def hospital_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks that hospitals form by sharing doctors."""
     return networks.hospital_networks(read_admissions(spark, data_dir))
 
 
 def hospital_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly returning patients flow toward each hospital."""
     return networks.hospital_flow_rank(read_admissions(spark, data_dir))
 
 
 def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peer groups of hospitals that mostly exchange patients among themselves."""
     return networks.referral_communities(read_admissions(spark, data_dir))
 
 
 def approx_billing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's approximate median, 90th and 99th percentile bill."""
     return estimates.approx_billing_quantiles(read_admissions(spark, data_dir))
 
 
 def approx_busiest_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doctors and hospitals with a large share of all admissions, with estimated counts."""
     return estimates.approx_busiest_providers(read_admissions(spark, data_dir))
 
 
 def approx_doctor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roughly where each doctor stands among all doctors by mean bill."""
     return estimates.approx_doctor_percentiles(read_admissions(spark, data_dir))
 
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values that break no constraint but cannot be right."""
     return quality.implausible_values(read_admissions(spark, data_dir))
 
 
 def near_duplicate_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays stored in conflicting versions, which removing exact copies misses."""
     return quality.near_duplicate_admissions(read_admissions(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading each waiting clean file would mean for the stored table."""
     return quality.load_reconciliation(read_table(spark, data_dir, "clean_extract"), read_admissions(spark, data_dir))
 
 
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each hospital's updates arrive late or twice."""
     return updates.feed_delays(read_table(spark, data_dir, "admission_updates"))
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong in each raw file, by column and violation."""
     return quality.rejection_summary(_raw(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, variety and lengths of each raw column, to look at before loading."""
     return quality.raw_column_profile(_raw(spark, data_dir))
 
 
 def raw_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records that cleaning would take for one."""
     return quality.raw_duplicate_groups(_raw(spark, data_dir))
 
 
 def cast_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record's age, bill and dates in their types, with the fields that fail."""
     return cleaning.cast_raw_fields(_raw(spark, data_dir))
 
 
 def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records after the whole cleaning pass. The functions below show its steps one at a time."""
+    """The raw records after the whole cleaning pass."""
     return cleaning.clean_admissions(_raw(spark, data_dir)).accepted
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records without the room number."""
     return cleaning.drop_columns(_raw(spark, data_dir))
 
 
 def cast_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text columns with missing markers as nulls, and otherwise as written."""
     return cleaning.null_missing(_raw(spark, data_dir)).select("row_id", *TEXT_COLUMNS)
 
 
 def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ages as whole numbers; null where unreadable."""
     return cleaning.cast_integer(_raw(spark, data_dir)).select("row_id", "age")
 
 
 def cast_float(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw bills as unrounded numbers; null where missing or unreadable."""
     return cleaning.cast_float(_raw(spark, data_dir)).select("row_id", "billing_amount")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw dates as days; null where missing or unreadable."""
     return cleaning.parse_dates(_raw(spark, data_dir)).select("row_id", *DATE_COLUMNS)
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows without exact copies."""
     return cleaning.dedupe_rows(read_admissions(spark, data_dir))
 
 

@@ -14,6 +14,7 @@ from wardlight.functions.exact import percent
 from wardlight.functions.measures import stay_days, total_billed
 from wardlight.operators.joins import join_lookup
 from wardlight.operators.skew import per_group
+from wardlight.scratch import materialize
 
 READMISSION_DAYS = 30
 
@@ -29,11 +30,15 @@ def readmission_rates(admissions: DataFrame, days: int = READMISSION_DAYS) -> Da
     def anywhere(stays: DataFrame) -> DataFrame:
         return _flag_returns(stays, ["name"], days, "readmitted")
 
+    def anywhere_by_dates(stays: DataFrame) -> DataFrame:
+        stays = materialize(stays.distinct())
+        return join_lookup(stays, anywhere(stays.select(*_PERIOD).distinct()), _PERIOD)
+
     discharges = per_group(
         admissions.select(*_PERIOD, "hospital"),
         ["name"],
         ordinary=lambda stays: here(anywhere(stays)),
-        hot=lambda stays: here(join_lookup(stays, anywhere(stays.select(*_PERIOD).distinct()), _PERIOD)),
+        hot=lambda stays: here(anywhere_by_dates(stays)),
     )
     return (
         discharges.where(stay_days() >= 0)
@@ -78,20 +83,21 @@ def care_episodes(admissions: DataFrame) -> DataFrame:
         return opened.withColumn("episode_start", F.max("episode_start").over(timeline))
 
     def with_episode_by_day(stays: DataFrame) -> DataFrame:
-        days = stays.groupBy("name", "admission_date").agg(F.max("last_day").alias("last_day"))
-        return join_lookup(stays, with_episode(days).drop("last_day"), ["name", "admission_date"])
+        day, last_day = ["name", "admission_date"], F.max("last_day").alias("last_day")
+        sums = F.sum("rows").alias("rows"), total_billed().alias("billing_amount")
+        stays = materialize(stays.groupBy(*day, "hospital").agg(last_day, *sums))
+        return join_lookup(stays, with_episode(stays.groupBy(*day).agg(last_day)).drop("last_day"), day)
 
     def summarize(stays: DataFrame) -> DataFrame:
         return stays.groupBy("name", "episode_start").agg(
             F.max("last_day").alias("episode_end"),
-            F.count("*").alias("admissions"),
+            F.sum("rows").alias("admissions"),
             F.count_distinct("hospital").alias("hospitals"),
             total_billed().alias("total_billing"),
         )
 
-    last_day = F.greatest("admission_date", "discharge_date").alias("last_day")
     return per_group(
-        admissions.select("name", "hospital", "billing_amount", "admission_date", last_day),
+        admissions.withColumns({"last_day": F.greatest("admission_date", "discharge_date"), "rows": F.lit(1)}),
         ["name"],
         ordinary=lambda stays: summarize(with_episode(stays)),
         hot=lambda stays: summarize(with_episode_by_day(stays)),

@@ -48,12 +48,12 @@ class StreamJob(ABC):
 
     def run(self, source: DataFrame, every: str | None = None) -> DataFrame:
         """Start the job, wait until it ends, and return its result. If one output fails, all are stopped."""
-        queries = self.start(source, every)
+        running = self.start(source, every)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
         return self.result()
 

@@ -85,13 +85,14 @@ class KeyedTable:
         for name in reversed(folders.child_names(self.spark, self.folder)):
             path = f"{self.folder}/{name}"
             if (before is None or name < _prefix(before)) and folders.is_complete(self.spark, path):
-                if name.endswith("snapshot"):
+                if "-snapshot-" in name:
                     return path, changes
                 changes.append(path)
         return None, changes
 
     def _new_path(self, batch_id: int, kind: str) -> str:
-        return f"{self.folder}/{_prefix(batch_id)}-{uuid.uuid4().hex}-{kind}"
+        """Names sort by batch, and a batch's snapshot after the changes that it includes."""
+        return f"{self.folder}/{_prefix(batch_id)}-{kind}-{uuid.uuid4().hex}"
 
 
 def _prefix(batch_id: int) -> str:
