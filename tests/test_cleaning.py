@@ -1,7 +1,9 @@
 """Reading, cleaning and checking delivered files. The corrupted records here are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal as D
+from itertools import product
 
 import pytest
 
@@ -87,6 +89,26 @@ def test_raw_csv_quoting_and_record_lengths(spark, tmp_path):
     assert records.where("overlong_record IS NULL").count() == 2
 
 
+def every_text(alphabet):
+    return ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
+
+
+def test_any_text_on_one_line_is_read_as_written(spark, tmp_path):
+    texts = every_text('a ",\\#\t\0')
+    records = [raw_record(name=text, doctor=text, test_results=text) for text in texts]
+    read = csv_files.read_raw_csv(spark, write_csv(tmp_path / "a.csv", RAW_FIELDS, records))
+    assert values(read, "name", "doctor", "test_results", "overlong_record") == [(t, t, t, None) for t in texts]
+
+
+@pytest.mark.parametrize(("alphabet", "multiline"), [('a ",\\#\t\0', False), ('a ",\\\r\n', True)])
+def test_any_text_survives_clean_csv(spark, tmp_path, alphabet, multiline):
+    texts, columns = every_text(alphabet), ("name", "doctor", "test_results")
+    rows = [clean_row(**dict.fromkeys(columns, text)) for text in texts]
+    csv_files.write_clean_csv(frame(spark, rows, SCHEMAS["clean_extract"]), str(tmp_path))
+    read = values(csv_files.read_clean_csv(spark, str(tmp_path), multiline), *columns)
+    assert Counter(read) == Counter((text, text, text) for text in texts)
+
+
 def test_long_archived_file_is_restored_in_pieces(spark, tmp_path):
     lines = [(7, 1, HEADER), *((7, number, f"Patient {number}") for number in range(2, 13)), (8, 1, HEADER)]
     csv_files.restore_archived_files(frame(spark, lines, SCHEMAS["raw_csv_lines"]), str(tmp_path / "raw"), 4)
@@ -107,6 +129,15 @@ def test_cleaning_job_counts_quarantines_and_replaces_its_output(spark, tmp_path
     assert header == HEADER.replace("Room Number,", "")
 
 
+def test_cleaning_takes_line_breaks_and_another_date_pattern_on_request(spark, tmp_path):
+    records = [raw_record(admission_date=day, medication="day 1\nday 2") for day in ("01/31/2024", "2024-01-31")]
+    records += [raw_record(admission_date=day) for day in ("02/30/2024", "1/31/2024 noon")]
+    raw, clean = write_csv(tmp_path / "raw/a.csv", RAW_FIELDS, records), str(tmp_path / "clean")
+    assert clean_csv_files(spark, raw, clean, multiline=True, date_pattern="MM/dd/yyyy") == (4, 2, 1, 1)
+    written = csv_files.read_clean_csv(spark, clean, multiline=True)
+    assert values(written, "admission_date", "medication") == [("2024-01-31", "day 1\nday 2")]
+
+
 def test_strict_cleaning_writes_nothing_unless_all_is_well(spark, tmp_path):
     raw = write_csv(tmp_path / "raw/a.csv", RAW_FIELDS, [raw_record(), raw_record(billing_amount="$5")])
     with pytest.raises(RejectedRowsError, match=r"billing_amount unreadable \(1\)"):

@@ -48,3 +48,7 @@ def test_number_of_shuffles(plans_of, query, shuffles):
 
 def test_filter_reaches_the_scan(plans_of):
     assert "LessThan(billing_amount,0.00)" in plans_of("negative_bills")[-1]
+
+
+def test_top_doctors_are_cut_down_before_the_shuffle_by_hospital(plans_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plans_of("top_doctors_per_hospital")[-1])

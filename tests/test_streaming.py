@@ -125,4 +125,4 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         model |= {key: value for key, value, deleted in changes if not deleted}
         assert sorted(values(table.read())) == sorted(model.items())
     assert sorted(values(table.read(before=5))) == before
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2

@@ -45,7 +45,7 @@ _FEED_AND_TABLE_JOBS = {"open-stays": live_tables.OpenStays, "billing-alerts": a
 _ARGUMENTS = {
     "raw": {"help": "raw CSV file or folder"},
     "clean": {"help": "clean CSV folder"},
-    "table": {"help": "name of the admissions table"},
+    "table": {"help": "name of the admissions table; a catalog table that is only read may also be a Parquet path"},
     "updates": {"help": "folder of Parquet files with the update feed"},
     "output": {"help": "folder for the job's results and progress"},
     "dataset": {"help": "dataset folder, with one <table>.parquet per table"},
@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "moment": {"type": datetime.fromisoformat, "help": "ISO time; UTC unless it has an offset"},
     "cutoff": {"type": date.fromisoformat, "help": "the day on which training data ends and predictions begin"},
     "quarantine": {"help": "folder for rejected rows"},
+    "dates": {"help": "a date pattern to accept besides yyyy-MM-dd, such as MM/dd/yyyy"},
     "every": {"help": 'keep running with this interval, such as "5 minutes"; by default stop when caught up'},
     "strict": {"action": "store_true", "help": "fail and write nothing if any row is rejected"},
     "multiline": {"action": "store_true", "help": "allow line breaks inside quoted text"},
@@ -70,9 +71,17 @@ def create_table(spark: SparkSession, table: str) -> None:
     catalog.recreate_table(spark, table)
 
 
-def clean(spark: SparkSession, raw: str, clean: str, quarantine: str | None = None, strict: bool = False) -> tuple:
+def clean(
+    spark: SparkSession,
+    raw: str,
+    clean: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    multiline: bool = False,
+    dates: str | None = None,
+) -> tuple:
     """Turn raw CSV files into typed, deduplicated clean CSV."""
-    return cleaning.clean_csv_files(spark, raw, clean, quarantine, strict)
+    return cleaning.clean_csv_files(spark, raw, clean, quarantine, strict, multiline, dates)
 
 
 def load(

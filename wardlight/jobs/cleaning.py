@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from wardlight import folders
 from wardlight.jobs.quarantine import set_aside
-from wardlight.plans.cleaning import clean_admissions
+from wardlight.plans.cleaning import clean_admissions, respell_dates
 from wardlight.scratch import counted
 from wardlight.sources import csv_files
 
@@ -21,20 +21,27 @@ class CleaningCounts(NamedTuple):
 
 
 def clean_csv_files(
-    spark: SparkSession, raw_path: str, clean_path: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession,
+    raw_path: str,
+    clean_path: str,
+    quarantine: str | None = None,
+    strict: bool = False,
+    multiline: bool = False,
+    date_pattern: str | None = None,
 ) -> CleaningCounts:
     """Replace the folder `clean_path` by the typed, deduplicated records of the raw files under `raw_path`.
 
     Rejected records go to `quarantine`, by default `<clean_path>-rejected`. All input is checked before
     the output is touched, so a wrong header, or in `strict` mode any rejected record, leaves it as it was.
+    `multiline` allows line breaks inside quoted text, and `date_pattern` a second way of writing dates.
     """
     quarantine = quarantine or f"{clean_path.rstrip('/')}-rejected"
     for other in (raw_path, quarantine):
         if folders.overlap(spark, clean_path, other):
             raise ValueError(f"The clean folder is replaced whole, so it must lie apart from {other}.")
 
-    records, raw_records = counted(csv_files.read_raw_csv(spark, raw_path))
-    clean, rejected = clean_admissions(records)
+    records, raw_records = counted(csv_files.read_raw_csv(spark, raw_path, multiline))
+    clean, rejected = clean_admissions(respell_dates(records, date_pattern) if date_pattern else records)
     rejects = set_aside(rejected, quarantine, strict)
     clean, clean_rows = counted(clean)
     csv_files.write_clean_csv(clean, clean_path)

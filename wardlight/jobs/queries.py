@@ -17,7 +17,7 @@ from wardlight.plans.cleaning import layout_rules, null_missing
 from wardlight.schema import COLUMNS, RAW_COLUMNS, STAY
 from wardlight.scratch import scratch_path
 from wardlight.sources import catalog, csv_files, database, editions
-from wardlight.sources.dataset import read_admissions, read_table
+from wardlight.sources.dataset import read_admissions, read_table, table_path
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +125,12 @@ def database_load_and_scan(
 
 def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of the ten analyses, as written."""
-    admissions, folder = read_admissions(spark, data_dir), scratch_path(spark, "reports")
-    return publishing.control_totals(publishing.write_reports(admissions, publishing.ANALYSES, folder))
+    return publishing.publish_analyses(spark, table_path(data_dir, "admissions"), scratch_path(spark, "reports"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart points of the six dashboard panels, as written."""
-    admissions, folder = read_admissions(spark, data_dir), scratch_path(spark, "dashboard")
-    return publishing.chart_points(publishing.write_reports(admissions, publishing.PANELS, folder))
+    return publishing.refresh_dashboard(spark, table_path(data_dir, "admissions"), scratch_path(spark, "dashboard"))
 
 
 def upsert_admission_updates(spark: SparkSession, data_dir: str) -> DataFrame:

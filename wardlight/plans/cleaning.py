@@ -44,6 +44,12 @@ def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFra
     return df.withColumns({column: parse_day(F.col(column)) for column in columns})
 
 
+def respell_dates(raw: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite the raw dates that follow a Spark date `pattern`, such as MM/dd/yyyy, as yyyy-MM-dd."""
+    respelled = {column: F.coalesce(F.try_to_date(column, pattern).cast("string"), column) for column in DATE_COLUMNS}
+    return raw.withColumns(respelled)
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One of each set of rows that are equal in the 14 admission columns. Nulls equal each other."""
     return df.select(*COLUMNS).distinct()

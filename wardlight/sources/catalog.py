@@ -68,7 +68,12 @@ def replace_rows(rows: DataFrame, table: str) -> None:
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """The 14 columns of `table` as they are now. Later loads do not change what the result holds."""
+    """The 14 columns of `table` as they are now. Later loads do not change what the result holds.
+
+    A name with a slash in it is the path of Parquet files that are not in the catalog.
+    """
+    if "/" in table:
+        return spark.read.schema(TABLE_SCHEMA).parquet(table)
     spark.catalog.refreshTable(table)
     rows, details = spark.table(table), _details(spark, table)
     if details.get("Provider", "").lower() != "parquet":

@@ -12,20 +12,29 @@ from wardlight import folders
 from wardlight.functions.exact import quotient
 from wardlight.schema import FIELDS, RAW_FIELDS, Field
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # By default this is NUL, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _RECORDS_PER_FILE = 500_000
 _OWN_OUTPUT = re.compile(r"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The records of the raw files under `path`, as 15 text fields.
 
     The read fails on a file whose header is not the 15 declared columns. Blank lines are skipped and a
     short record gets nulls. Three more columns describe each record: `source_file`; `file_id`, which is
     N inside a folder named `file_id=N` and else a hash of the file's path; and `overlong_record`, the
     record's text if it has too many fields.
+
+    `multiline` allows line breaks inside quoted text, at the price of one task per file.
     """
-    return _read(spark.read, path, RAW_FIELDS)
+    return _read(spark.read.option("multiLine", multiline), path, RAW_FIELDS)
 
 
 def stream_raw_csv(spark: SparkSession, path: str, batch_bytes: int = 64 << 30) -> DataFrame:
@@ -37,11 +46,9 @@ def read_clean_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     """Like `read_raw_csv`, for the 14 columns of clean files.
 
     Fields stay text until `constraints.enforce_schema` gives them their declared types, so that it can
-    name the field that does not convert. `multiline` allows line breaks inside quoted text, at the price
-    of one task per file.
+    name the field that does not convert.
     """
-    reader = spark.read.options(multiLine=True, lineSep="\n") if multiline else spark.read
-    return _read(reader, path, FIELDS)
+    return _read(spark.read.option("multiLine", multiline), path, FIELDS)
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
