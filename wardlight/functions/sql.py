@@ -1,5 +1,8 @@
 """Fragments for the DuckDB statements that restate the reports in plain SQL, as an independent check."""
 
+from collections.abc import Iterable
+
+from wardlight.functions.scoring import DEFAULT_BANDS, DEFAULT_RISK
 from wardlight.schema import COLUMNS, FIELDS, MISSING_MARKERS, RAW_COLUMNS, TEXT_COLUMNS
 
 ALL_COLUMNS = ", ".join(COLUMNS)
@@ -11,18 +14,28 @@ MONTH = "date_trunc('month', admission_date)::DATE"
 TOTAL = "sum(billing_amount)::DECIMAL(20,2)"
 NORMALIZED_NAME = r"trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\n\v\f\r]+', ' ', 'g'), ' ')"
 
-AGE_BAND = """
-    ['75+ (Elderly)', '0-17 (Pediatric)', '18-34 (Young Adult)', '35-54 (Middle Aged)', '55-74 (Senior)',
-     '75+ (Elderly)']
-    [1 + (age >= 0)::INT + (age >= 18)::INT + (age >= 35)::INT + (age >= 55)::INT + (age >= 75)::INT]"""
+
+def first_match(cases: Iterable[tuple[str, int | str]], otherwise: int | str = 0) -> str:
+    return f"CASE {' '.join(f'WHEN {condition} THEN {value!r}' for condition, value in cases)} ELSE {otherwise!r} END"
+
+
+AGE_BAND = first_match(
+    ((f"age BETWEEN {youngest} AND {oldest}", label) for youngest, oldest, label in DEFAULT_BANDS.bounded),
+    DEFAULT_BANDS.otherwise,
+)
 
 RISK_PARTS = f"""
-    (age >= 35)::INT + (age >= 55)::INT + (age >= 75)::INT AS age_score,
-    coalesce(({STAY_DAYS} > 7)::INT + ({STAY_DAYS} > 15)::INT + ({STAY_DAYS} > 25)::INT, 0) AS los_score,
-    coalesce(list_position(['Inconclusive', 'Abnormal'], test_results), 0) AS test_score,
-    coalesce(list_position(['Urgent', 'Emergency'], admission_type), 0) AS admission_score,
+    {first_match((f"age >= {age}", points) for age, points in DEFAULT_RISK.age_at_least)} AS age_score,
+    {first_match((f"{STAY_DAYS} > {days}", points) for days, points in DEFAULT_RISK.stay_above)} AS los_score,
+    {first_match((f"test_results = {test!r}", points) for test, points in DEFAULT_RISK.test_results)} AS test_score,
+    {first_match((f"admission_type = {kind!r}", points) for kind, points in DEFAULT_RISK.admission_types)}
+        AS admission_score,
     age_score + los_score + test_score + admission_score AS total_risk_score"""
 
+RISK_TIER = first_match(
+    ((f"total_risk_score >= {least}", tier) for least, tier in DEFAULT_RISK.tiers), DEFAULT_RISK.lowest_tier
+)
+
 
 def ratio(numerator: str, denominator: str, precision: int, scale: int) -> str:
     """A ratio of whole numbers, rounded half away from zero in integer arithmetic."""

@@ -6,7 +6,6 @@ from wardlight.functions.sql import (
     MEAN_BILL,
     MONTH,
     STAY_COLUMNS,
-    TEXT_COLUMNS,
     TOTAL,
     checked,
     cleaned,
@@ -18,7 +17,7 @@ from wardlight.functions.sql import (
     without_markers,
 )
 from wardlight.plans.sql import billing, clinical, patients, providers, trends
-from wardlight.schema import RAW_COLUMNS
+from wardlight.schema import RAW_COLUMNS, TEXT_COLUMNS
 
 _RECORDS = r"(SELECT * FROM raw_csv_lines WHERE line_no > 1 AND regexp_matches(line_text, '[^ \t\n\v\f\r]'))"
 

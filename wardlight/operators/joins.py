@@ -24,6 +24,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     else:
         hot = None if rows.isStreaming else find_hot_keys(rows, keys)
         rows, lookup, keys = _salted(rows, stored.frame, keys, hot)
+        # Without the hint, Spark could still broadcast it on the strength of its compressed size.
+        lookup = lookup.hint("merge")
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())

@@ -38,7 +38,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         even_share = ((1 - damping) * state.metrics["total"] + damping * state.metrics["stranded"]) / state.rows
         ranks = state.frame
         for _ in range(_STEPS_PER_WRITE):
-            arrivals = salted_join(graph.frame, ranks, ["node"], hubs).groupBy(F.col("target").alias("node"))
+            # Left to itself, Spark would broadcast the much larger graph, because its files compress well.
+            sent = salted_join(graph.frame, ranks.hint("shuffle_hash"), ["node"], hubs)
+            arrivals = sent.groupBy(F.col("target").alias("node"))
             ranks = arrivals.agg(own_out_weight, excess, (received + even_share).alias("rank"))
         state = store(ranks, least=F.min("excess"), greatest=F.max("excess"), **masses)
         if state.metrics["greatest"] <= state.metrics["least"] * (1 + tolerance):

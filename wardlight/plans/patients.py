@@ -27,22 +27,19 @@ def repeat_patients(admissions: DataFrame, min_admissions: int = 2) -> DataFrame
         return F.when(F.count(column) > 0, F.array_join(F.sort_array(F.collect_set(column)), ", "))
 
     first, last = F.min("admission_date"), F.max("admission_date")
-    # A sort samples its input first, which would otherwise gather every history twice.
-    histories = materialize(
-        admissions.groupBy("name")
-        .agg(
-            F.count("*").alias("total_admissions"),
-            listed("medical_condition").alias("conditions_seen"),
-            listed("medication").alias("medications_prescribed"),
-            first.alias("first_admission"),
-            last.alias("last_admission"),
-            F.datediff(last, first).alias("days_as_patient"),
-            total_billed().alias("lifetime_billing"),
-            rounded_ratio(total_billed(), F.count("*"), 10, 2).alias("avg_billing_per_visit"),
-        )
-        .where(F.col("total_admissions") >= min_admissions)
+    histories = _per_repeat_patient(
+        admissions,
+        min_admissions,
+        listed("medical_condition").alias("conditions_seen"),
+        listed("medication").alias("medications_prescribed"),
+        first.alias("first_admission"),
+        last.alias("last_admission"),
+        F.datediff(last, first).alias("days_as_patient"),
+        total_billed().alias("lifetime_billing"),
+        rounded_ratio(total_billed(), F.count("*"), 10, 2).alias("avg_billing_per_visit"),
     )
-    return histories.orderBy(F.desc("total_admissions"), F.desc_nulls_first("lifetime_billing"), "name")
+    # A sort samples its input first, which would otherwise gather every history twice.
+    return materialize(histories).orderBy(F.desc("total_admissions"), F.desc_nulls_first("lifetime_billing"), "name")
 
 
 def readmission_summary(admissions: DataFrame) -> DataFrame:
@@ -125,12 +122,7 @@ def frequent_treatment_sets(admissions: DataFrame, min_patients: int = 5, min_su
         F.collect_set(F.concat(F.lit(prefix), column))
         for prefix, column in (("condition:", "medical_condition"), ("medication:", "medication"))
     ]
-    histories = store(
-        admissions.groupBy("name")
-        .agg(F.concat(*items).alias("items"), F.count("*").alias("admissions"))
-        .where(F.col("admissions") > 1)
-        .select("items")
-    )
+    histories = store(_per_repeat_patient(admissions, 2, F.concat(*items).alias("items")).select("items"))
     least = max(min_patients, math.ceil(Fraction(str(min_support)) * histories.rows))
     if histories.rows < least:
         frequent = histories.frame.limit(0).withColumn("freq", F.lit(0).cast("long"))
@@ -142,3 +134,20 @@ def frequent_treatment_sets(admissions: DataFrame, min_patients: int = 5, min_su
         F.col("freq").alias("patients"),
         (F.col("freq") / histories.rows).alias("support"),
     )
+
+
+def _per_repeat_patient(admissions: DataFrame, min_admissions: int, *measures: Column) -> DataFrame:
+    """`total_admissions` and `measures` of each name with enough rows.
+
+    Most patients come only once. Dropping them first spares building their sets, which is the costly part.
+    """
+
+    def gather(rows: DataFrame) -> DataFrame:
+        patients = rows.groupBy("name").agg(F.count("*").alias("total_admissions"), *measures)
+        return patients.where(F.col("total_admissions") >= min_admissions)
+
+    def gather_repeats(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumn("visits", F.count("*").over(Window.partitionBy("name")))
+        return gather(counted.where(F.col("visits") >= min_admissions))
+
+    return per_group(admissions, ["name"], ordinary=gather_repeats, hot=gather)

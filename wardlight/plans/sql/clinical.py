@@ -5,6 +5,7 @@ from wardlight.functions.sql import (
     AGE_BAND,
     MEAN_BILL,
     RISK_PARTS,
+    RISK_TIER,
     STAY_DAYS,
     TOTAL,
     count_result,
@@ -14,9 +15,7 @@ from wardlight.functions.sql import (
 
 RISK_SEGMENTS = f"""
 SELECT name, age, medical_condition, admission_type, test_results, {STAY_DAYS}::INT AS length_of_stay,
-       billing_amount, total_risk_score,
-       ['LOW RISK', 'MODERATE', 'HIGH RISK', 'CRITICAL']
-           [1 + (total_risk_score >= 3)::INT + (total_risk_score >= 5)::INT + (total_risk_score >= 8)::INT] AS risk_tier
+       billing_amount, total_risk_score, {RISK_TIER} AS risk_tier
 FROM (SELECT *, {RISK_PARTS} FROM admissions)
 """
 
@@ -45,8 +44,8 @@ BLOOD_TYPE_CONCENTRATION = f"""
 SELECT blood_type, medical_condition, count(*) AS observed_count,
        {percent("count(*)", "max(same_type)")} AS pct_within_blood_type,
        {MEAN_BILL} AS avg_billing, {ABNORMAL_RATE} AS abnormal_rate_pct,
-       ['NORMAL', 'MODERATE', 'HIGH CONCENTRATION']
-           [1 + (pct_within_blood_type > 15)::INT + (pct_within_blood_type > 20)::INT] AS concentration_flag
+       CASE WHEN pct_within_blood_type > 20 THEN 'HIGH CONCENTRATION' WHEN pct_within_blood_type > 15 THEN 'MODERATE'
+            ELSE 'NORMAL' END AS concentration_flag
 FROM (SELECT *, count(*) OVER (PARTITION BY blood_type) AS same_type FROM admissions) GROUP BY 1, 2
 """
 

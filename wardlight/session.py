@@ -14,6 +14,8 @@ def build_session(app_name: str = "wardlight", settings: Mapping[str, str] | Non
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Iterative jobs and streams repeat more distinct stages than the default cache of compiled code holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
