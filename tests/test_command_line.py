@@ -38,6 +38,17 @@ def test_clean_load_and_repair(spark, wardlight, table):
     assert "added" in wardlight("add-to-summary @clean monday @summary")
 
 
+def test_rebuild_merge_and_look_back(spark, wardlight, table, tmp_path):
+    feed = [update(1, "admit", hour=1, name="Pat Three"), update(2, "void", hour=3, name="Pat Three")]
+    frame(spark, [*feed, update(3, "void", hour=3)], UPDATE_SCHEMA).write.parquet(str(tmp_path / "feed"))
+    wardlight(f"rebuild @raw {table} @quarantine")
+    wardlight(f"merge-updates @feed {table}")
+    assert values(spark.table(table), "name") == ["Pat Two"]
+    wardlight("history @feed @history")
+    wardlight("analyse-as-of @history 2026-01-01T02:00 @reports")
+    assert values(editions.read_published(spark, str(tmp_path / "reports"), "risk_segments"), "name") == ["Pat Three"]
+
+
 def test_database_commands(spark, wardlight, tmp_path, monkeypatch):
     # These credentials are made up for the test; the embedded database takes any.
     for name, value in {"URL": database.Database.embedded(spark).url, "USER": "tester", "PASSWORD": "made-up"}.items():

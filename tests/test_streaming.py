@@ -35,7 +35,9 @@ class Inbox:
         self.stream = stream_parquet(spark, str(folder), self.schema, batch_bytes=1)
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(rows, self.schema), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        hidden = self.folder / "_arriving"
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 @pytest.fixture(autouse=True)
@@ -87,6 +89,20 @@ def test_late_update_does_not_revive_a_voided_stay_but_a_newer_one_does(spark, t
         assert values(job.run(inbox.stream), "update_id") == current
 
 
+def test_job_with_an_interval_keeps_running_and_picks_up_new_files(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "inbox"), CurrentStays(spark, str(tmp_path / "job"))
+    (query,) = job.start(inbox.stream, every="1 second")
+    try:
+        for update_id in (1, 2):
+            inbox.deliver(update(update_id, "amend"))
+            # The first wait can end on a look at the folder that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(job.result(), "update_id") == [update_id]
+    finally:
+        query.stop()
+
+
 def test_revenue_takes_corrections_back_out_even_across_a_stop(spark, tmp_path):
     def totals():
         return values(job.run(inbox.stream), "insurance_provider", "admissions", "total_billing")
