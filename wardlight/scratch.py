@@ -5,12 +5,14 @@ optimizer real sizes. Each process writes below a folder of its own, which it re
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from wardlight import folders
 _RUN_ID = uuid.uuid4().hex
 _run_folders: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
 
 
 class Stored(NamedTuple):
@@ -68,8 +74,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return a DataFrame that reads the written rows."""
     path = scratch_path(df.sparkSession, "table")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with _dropping_shuffles(df.sparkSession):
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame | Stored) -> None:
+    """Free tables that `materialize` or `store` returned and that nothing will read again. Others are ignored."""
+    for table in tables:
+        frame = table.frame if isinstance(table, Stored) else table
+        if frame in _written:
+            system, path = folders.resolve(frame.sparkSession, _written.pop(frame))
+            system.delete(path, True)
 
 
 def store(df: DataFrame, **metrics: Column) -> Stored:
@@ -93,6 +111,23 @@ def counted(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return df.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection.
+
+    The written table replaces them. A session that makes its own choice keeps it.
+    """
+    with _settings_lock:
+        undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if undecided:
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     size = F.lit(8 * (len(df.schema) + 1)).cast("long")
     for field in df.schema:
