@@ -11,7 +11,7 @@ import pytest
 
 from tests.awkward import awkward_tables, write_dataset
 from tests.support import AT_SCALE, admission, assert_same_rows, checks, frame, run_sql, settings, values
-from wardlight.models import audit, forecasts, queries, segments
+from wardlight.models import audit, forecasts, linear, queries, segments
 from wardlight.models.predictions import PREDICTORS
 from wardlight.models.queries import CUTOFF
 from wardlight.plans.readmissions import with_patient_history
@@ -142,6 +142,34 @@ def test_training_without_rows_warns_and_predicts_a_constant(spark, tmp_path, qu
     assert 0 < row[-1] <= 1
 
 
+def test_each_of_very_many_values_and_a_rare_one_affects_its_prediction(spark, tmp_path):
+    stays = {f"Condition {number}": 30 if number % 2 else 2 for number in range(2400)}
+    rows = [admission(medical_condition=name, stay=stay) for name, stay in stays.items()] * 12
+    rows += [admission(medical_condition="Rare", stay=300)] * 2
+    rows += [admission(admission_date=CUTOFF, name=name, medical_condition=name) for name in [*stays, "Rare"]]
+    train, predict, _ = PREDICTORS["length-of-stay"]
+    train(frame(spark, rows), CUTOFF, str(tmp_path / "model"))
+    predicted = dict(values(predict(frame(spark, rows), CUTOFF, str(tmp_path / "model")), "name", "predicted_stay"))
+    assert 50 < predicted.pop("Rare") < 200
+    assert predicted == pytest.approx(stays, rel=0.3)
+
+
+def test_fits_that_do_not_settle_raise(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linear, "_MOST_ITERATIONS", 2)
+    monkeypatch.setattr(segments, "_MOST_PASSES", 1)
+    admissions = frame(spark, awkward_tables()["admissions"])
+    for model in ("length-of-stay", "test-result"):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            PREDICTORS[model].train(admissions, CUTOFF, str(tmp_path / model))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.patient_clusters(admissions)
+
+
+def test_patient_totals_clamp_ages_and_count_only_positive_days_and_bills(spark):
+    rows = [admission(age=-5, stay=3, bill=10), admission(age=130, stay=-2, bill=-7), admission(stay=None, bill=None)]
+    assert values(segments.patient_clusters(frame(spark, rows))) == [("Pat One", 3, 50.0, 3, 10, 0)]
+
+
 @checks("patient_clusters")
 def test_clusters_are_tight_and_stable(dataset, result):
     rows = dataset.admissions

@@ -2,7 +2,8 @@
 
 Every input is a code or a band, so admissions with equal inputs can be merged into one weighted example
 without changing the fit. The table is scanned once, and the solver iterates over the few distinct
-examples. An input value that was not seen in training simply contributes nothing.
+examples. Values are hashed, so there is no vocabulary and every value takes part, however many there are.
+A ridge penalty pulls the effects of rare values toward zero, where unseen ones stay.
 """
 
 import warnings
@@ -10,28 +11,30 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.scratch import materialize
+from wardlight.scratch import release, store
 
-# Keeps the model small enough for the one-pass least-squares solver, whatever stray codes there are.
-_MOST_INPUT_VALUES = 2000
+# Each value is hashed to two of this many slots, so that it almost never shares both with other values.
+_SLOTS_PER_VALUE = 256
 
-# A value with fewer training rows than this is treated as unseen: its effect would be mostly noise.
-_LEAST_ROWS_PER_VALUE = 10
+# Ridge penalties against the summed loss: they weigh as much as a few rows, whatever the table's size.
+_REGRESSION_PENALTY = 2.0
+_CLASSIFIER_PENALTY = 10.0
 
-_RIDGE_PENALTY = 0.002
+_TOLERANCE = 1e-6
+_MOST_ITERATIONS = 1000
 _NEUTRAL_WEIGHT = 0.01
 
 
 def train_regression(rows: DataFrame, inputs: Mapping[str, Column], target: Column, model_path: str) -> None:
     """Fit `target` by least squares and save the model at `model_path`, which must not exist yet."""
     examples = rows.groupBy(_tokens(inputs)).agg(F.avg(target).alias("label"), F.count("*").alias("count"))
-    _fit(LinearRegression(solver="normal"), examples, [0], model_path)
+    _fit(LinearRegression(solver="l-bfgs"), _REGRESSION_PENALTY, examples, [0], model_path)
 
 
 def train_classifier(
@@ -39,12 +42,12 @@ def train_classifier(
 ) -> None:
     """Fit the chances of `label`, which runs from 0 to `classes` - 1, and save the model at `model_path`."""
     examples = rows.groupBy(_tokens(inputs), label.cast("double").alias("label")).count()
-    _fit(LogisticRegression(maxIter=50, tol=1e-4), examples, list(range(classes)), model_path)
+    _fit(LogisticRegression(), _CLASSIFIER_PENALTY, examples, list(range(classes)), model_path)
 
 
 def with_prediction(rows: DataFrame, inputs: Mapping[str, Column], model_path: str) -> DataFrame:
     """Add the column `prediction` from the saved model."""
-    return PipelineModel.load(model_path).transform(rows.select("*", _tokens(inputs)))
+    return PipelineModel.load(model_path).transform(_with_hash_keys(rows.select("*", _tokens(inputs))))
 
 
 def with_chances(rows: DataFrame, inputs: Mapping[str, Column], model_path: str) -> DataFrame:
@@ -57,22 +60,30 @@ def _tokens(inputs: Mapping[str, Column]) -> Column:
     return F.array(*tokens).alias("tokens")
 
 
-def _fit(estimator: Estimator, examples: DataFrame, neutral_labels: list[int], model_path: str) -> None:
+def _with_hash_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash_keys", F.concat("tokens", F.transform("tokens", F.reverse)))
+
+
+def _fit(estimator: Estimator, penalty: float, examples: DataFrame, neutral_labels: list[int], model_path: str) -> None:
     """Nearly weightless neutral examples keep the model defined when a class, or everything, is absent."""
     neutral = examples.sparkSession.range(0, 1, 1, 1).select(
         F.array().cast("array<string>"), F.explode(F.lit(neutral_labels)), F.lit(_NEUTRAL_WEIGHT)
     )
-    examples = materialize(examples.union(neutral))
-    common = (
-        examples.select(F.explode("tokens").alias("token"), "count")
-        .groupBy("token")
-        .agg(F.sum("count").alias("rows"))
-        .where(F.col("rows") >= _LEAST_ROWS_PER_VALUE)
-        .orderBy(F.desc("rows"), "token")
-        .take(_MOST_INPUT_VALUES)
-    )
-    if not common:
+    examples = store(examples.union(neutral), weight=F.sum("count"))
+    values = examples.frame.select(F.explode("tokens")).distinct().count()
+    if not values:
         warnings.warn("There are too few rows to train on, so the model predicts a constant.", stacklevel=3)
-    one_hot = CountVectorizerModel.from_vocabulary([row.token for row in common] or [""], "tokens", "features")
-    estimator.setParams(weightCol="count", regParam=_RIDGE_PENALTY)
-    Pipeline(stages=[one_hot, estimator]).fit(examples).save(model_path)
+
+    hashing = HashingTF(inputCol="hash_keys", outputCol="features", numFeatures=max(values, 1) * _SLOTS_PER_VALUE)
+    estimator.setParams(
+        weightCol="count",
+        regParam=penalty / examples.metrics["weight"],
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_MOST_ITERATIONS,
+    )
+    model = Pipeline(stages=[hashing, estimator]).fit(_with_hash_keys(examples.frame))
+    if model.stages[-1].summary.totalIterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"The model did not settle within {_MOST_ITERATIONS} iterations.")
+    model.save(model_path)
+    release(examples)

@@ -1,27 +1,29 @@
 """Patient segments by age, visits, bed days and charges."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.measures import plausible_age, stay_days, total_billed
-from wardlight.scratch import Stored, store
+from wardlight.scratch import materialize, release, store
 
-# Patients within a quarter of a standard deviation of each other in every feature are fitted as one point.
+# Patients within a quarter of a standard deviation of each other in every feature start out as one point.
 _CELLS_PER_DEVIATION = 4
 
-# With fewer cells than this per segment, the grid is too coarse and the exact points are fitted.
-_LEAST_CELLS_PER_SEGMENT = 20
+_SETTLED_SHARE = 0.99
+_MOST_PASSES = 200
 
-_ATTEMPTS = 10
+# A squared distance that only floating-point error can explain.
+_SAME_POINT = 1e-24
 
 
 def patient_clusters(admissions: DataFrame, segments: int = 5) -> DataFrame:
     """One row per name with its totals and its k-means `cluster`, numbered from 0.
 
-    Counts and amounts enter as logarithms, and all four features are standardised. The centres are fitted
-    on a weighted grid summary of all patients, so that the iterations do not rescan them.
+    Counts and amounts enter as logarithms, and all four features are standardised. A weighted grid summary
+    gives first centres cheaply. Passes over all patients then move them until every segment has members and
+    99% of the patients are nearest to their own segment's mean.
     """
     features = {
         "age": F.col("mean_age"),
@@ -46,22 +48,52 @@ def patient_clusters(admissions: DataFrame, segments: int = 5) -> DataFrame:
         mean, deviation = patients.metrics[name]
         scaled.append((value - mean) / deviation if deviation > 1e-12 else F.lit(0.0))
 
-    cells = patients.frame.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in scaled))
+    located = patients.frame.withColumn("point", F.array(*scaled))
+    centres = _settled_centres(located, _first_centres(patients.frame, scaled, segments), segments)
+    return located.withColumn("cluster", _nearest(centres)["cluster"]).drop("point")
+
+
+def _first_centres(patients: DataFrame, scaled: list[Column], segments: int) -> list[list[float]]:
+    cells = patients.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in scaled))
     summary = [array_to_vector(F.array(*map(F.avg, scaled))).alias("point"), F.count("*").alias("weight")]
-    points = store(cells.agg(*summary).select("point", "weight"))
-    if points.rows < segments * _LEAST_CELLS_PER_SEGMENT:
-        points = store(patients.frame.groupBy(*scaled).agg(*summary).select("point", "weight"))
+    points = materialize(cells.agg(*summary).select("point", "weight"))
+    # Unlike the default solver, this one copes with fewer points than segments.
+    model = KMeans(k=segments, featuresCol="point", weightCol="weight", solver="row", seed=0, tol=5e-3).fit(points)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    release(points)
+    return centres
 
-    located = patients.frame.withColumn("point", array_to_vector(F.array(*scaled)))
-    return _fit(points, segments).transform(located).drop("point")
 
+def _settled_centres(located: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Lloyd's iteration. A segment without members starts again at the patient who is farthest from any centre."""
+    former = None
+    for _ in range(_MOST_PASSES):
+        stays = F.col("nearest.cluster") == _nearest(former)["cluster"] if former else F.lit(False)
+        groups = sorted(
+            located.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.cluster")
+            .agg(
+                F.count("*").alias("patients"),
+                F.count_if(stays).alias("staying"),
+                F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))).alias("mean"),
+                F.max(F.struct("nearest.distance", "point")).alias("farthest"),
+            )
+            .collect()
+        )
+        means, farthest = [group.mean for group in groups], max(group.farthest for group in groups)
+        if len(groups) < segments and farthest.distance > _SAME_POINT:
+            former, centres = None, [*means, farthest.point]
+        elif sum(group.staying for group in groups) >= _SETTLED_SHARE * sum(group.patients for group in groups):
+            return former
+        else:
+            former, centres = centres if len(groups) == len(centres) else None, means
+    raise RuntimeError(f"The segments did not settle within {_MOST_PASSES} passes.")
 
-def _fit(points: Stored, segments: int) -> KMeansModel:
-    """k-means can end with an empty cluster; it is then started again from other centres."""
-    # Unlike the default solver, this one copes with fewer points than segments.
-    kmeans = KMeans(k=segments, featuresCol="point", weightCol="weight", predictionCol="cluster", solver="row")
-    for seed in range(_ATTEMPTS):
-        model = kmeans.setParams(seed=seed, maxIter=50, tol=5e-3).fit(points.frame)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= min(segments, points.rows):
-            break
-    return model
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared `distance` from `point` to the nearest centre, and that centre's number as `cluster`."""
+    options = []
+    for cluster, centre in enumerate(centres):
+        gaps = [F.col("point")[axis] - value for axis, value in enumerate(centre)]
+        options.append(F.struct(sum(gap * gap for gap in gaps).alias("distance"), F.lit(cluster).alias("cluster")))
+    return F.array_min(F.array(*options))
