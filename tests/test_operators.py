@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import AT_SCALE, assert_same_rows, frame, settings, values
 from wardlight.functions.exact import quotient
+from wardlight.operators import skew
 from wardlight.operators.components import connected_components
 from wardlight.operators.effects import crossed_effects
 from wardlight.operators.joins import join_lookup
-from wardlight.operators.ordering import sort_spreading_ties, walk_groups, with_descending_rank, with_tile
+from wardlight.operators.ordering import sort_spreading_ties, walk_groups, with_descending_rank, with_tile, with_tiles
 from wardlight.operators.pagerank import pagerank
 from wardlight.operators.quantiles import order_statistics
 from wardlight.session import HOT_KEY_ROWS
@@ -57,6 +58,15 @@ def test_tile_equals_the_window_function(scores, tiles):
     assert_same_rows(with_tile(scores, order, tiles, "tile"), expected)
 
 
+@pytest.mark.parametrize(("tiles", "rows"), [(1, 203), (4, 203), (10, 203), (4, 3)])
+def test_tiles_along_several_measures_equal_the_window_function(scores, tiles, rows):
+    both = scores.where(F.col("key") < rows).withColumn("negated", -F.col("score") / 4)
+    measures = {"up": "score", "down": "negated"}
+    windows = {name: Window.orderBy(F.asc_nulls_last(measure), "key") for name, measure in measures.items()}
+    expected = both.withColumns({name: F.ntile(tiles).over(window) for name, window in windows.items()})
+    assert_same_rows(with_tiles(both, measures, "key", tiles), expected)
+
+
 def test_walking_groups_equals_the_window_functions(scores):
     along, even = Window.partitionBy("score").orderBy("key"), F.col("key") % 2 == 0
     expected = scores.withColumns({"next": F.lead("key").over(along), "evens": F.count_if(even).over(along)})
@@ -70,10 +80,12 @@ def test_salted_join_equals_a_plain_null_safe_join(spark, scores, how):
     assert_same_rows(join_lookup(scores, lookup, ["score"], how), expected)
 
 
-def test_join_spreads_a_hot_key_over_tasks(spark, skewed):
+@pytest.mark.parametrize("small_list", [1 << 20, 0], ids=["hot keys broadcast", "hot keys shuffled"])
+def test_join_spreads_a_hot_key_over_tasks(spark, skewed, monkeypatch, small_list):
+    monkeypatch.setattr(skew, "_SMALL_LIST_BYTES", small_list)
     with settings(spark, {HOT_KEY_ROWS: "400"}):
         joined = join_lookup(skewed, skewed.distinct().withColumn("word", F.lit("x")), ["key"])
-        assert largest_task_share(joined) < 0.3
+        assert largest_task_share(joined) < 0.3 and joined.count() == 16_000
 
 
 def test_sort_spreads_ties_over_tasks(skewed):

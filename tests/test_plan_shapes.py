@@ -52,3 +52,11 @@ def test_filter_reaches_the_scan(plans_of):
 
 def test_top_doctors_are_cut_down_before_the_shuffle_by_hospital(plans_of):
     assert re.search(r"WindowGroupLimit .*Partial", plans_of("top_doctors_per_hospital")[-1])
+
+
+def test_doctors_are_ranked_where_the_range_partitioning_puts_them(plans_of):
+    assert not re.search(r"Exchange \w+\(_slice", "".join(plans_of("doctor_scorecard")))
+
+
+def test_hospital_quartiles_sort_only_measures_and_names(plans_of):
+    assert re.findall(r"rangepartitioning\((\w+)#", "".join(plans_of("hospital_efficiency"))) == ["measure", "total_patients"]

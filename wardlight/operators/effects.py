@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.joins import join_lookup, salted_join
 from wardlight.operators.skew import find_hot_keys
-from wardlight.scratch import Stored, materialize, store
+from wardlight.scratch import Stored, materialize, release, store
 
 _MOST_STEPS = 1000
 
@@ -78,9 +78,8 @@ def _solve(equations: DataFrame, linked: Stored, tolerance: float) -> DataFrame:
         )
 
     state = equations.withColumns({name: F.lit(0.0) for name in ("effect", "direction", "direction_image")})
-    previous_energy, length = float("inf"), 1.0
+    step, previous_energy, length = multiply(state), float("inf"), 1.0
     for _ in range(_MOST_STEPS):
-        step = multiply(state)
         if not step.rows or step.metrics["error"] <= tolerance:
             return step.frame
         energy = step.metrics["energy"]
@@ -96,5 +95,6 @@ def _solve(equations: DataFrame, linked: Stored, tolerance: float) -> DataFrame:
                 "direction_image": direction_image,
             }
         )
-        previous_energy = energy
+        superseded, step, previous_energy = step, multiply(state), energy
+        release(superseded)
     raise RuntimeError(f"The effects did not settle within {_MOST_STEPS} steps.")

@@ -31,7 +31,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Stored | None) -> DataFrame:
     """An inner join for loops, which find the `hot` keys once and then join many times without writing."""
     rows, lookup, keys = _salted(rows, lookup, keys, hot)
     return rows.join(lookup, list(keys)).drop("_salt")
@@ -59,7 +59,7 @@ def _keep_hashes(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFr
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Stored | None
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Deal each hot key's rows over several tasks, and copy its lookup rows to all of them.
 
@@ -71,6 +71,7 @@ def _salted(
     # Equal keys hash alike only if their types are equal too.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     salts = F.sequence(F.lit(0), F.col("_splits") - 1)
-    dealt = with_splits(rows, keys, hot).withColumn("_salt", F.spark_partition_id() % F.col("_splits"))
+    dealt = with_splits(rows.withColumn("_salt", F.spark_partition_id()), keys, hot)
+    dealt = dealt.withColumn("_salt", F.col("_salt") % F.col("_splits"))
     copied = with_splits(lookup, keys, hot).withColumn("_salt", F.explode(salts))
     return dealt.drop("_splits"), copied.drop("_splits"), [*keys, "_salt"]

@@ -5,19 +5,22 @@ with Spark's range partitioning, work inside each slice, and correct the results
 one row per slice. The sliced rows are written once, so the summary and the rows always agree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.exact import quotient
 from wardlight.operators.joins import join_lookup
 from wardlight.operators.skew import per_group
-from wardlight.scratch import materialize
+from wardlight.scratch import Stored, materialize, store
 
 _SLICE = "_slice"
 
+# The size of a row that holds the widest decimal and a position.
+_TIE_BYTES = 40
+
 
 def sort_spreading_ties(df: DataFrame, *order: Column) -> DataFrame:
     """Sort rows that have no unique key, without sending all rows of one tie to the same task."""
@@ -48,32 +51,40 @@ def with_tile(df: DataFrame, order: Sequence[Column], tiles: int, name: str) ->
     return numbered.withColumn(name, (tile + 1).cast("int"))
 
 
-def with_descending_rank(df: DataFrame, value: str, key: str, name: str) -> DataFrame:
-    """SQL's RANK over all rows: nulls first, then the greatest `value`; ties share a rank and leave a gap.
+def with_tiles(df: DataFrame, measures: Mapping[str, str], key: str, tiles: int) -> DataFrame:
+    """`with_tile` along several measures, each ascending with nulls last and then by the unique `key`.
 
-    The unique `key` lets a long run of ties span several slices.
+    `measures` maps new columns to measures. Only the measures and keys are sorted, to find the rows that
+    open each tile; the full rows then compare themselves with those where they lie.
     """
-    descending = F.desc_nulls_first(value)
-    in_slice = Window.partitionBy(_SLICE).orderBy(descending)
-    ranked = materialize(_sliced(df, [descending, key]).withColumn(name, F.rank().over(in_slice).cast("long")))
-    slices = ranked.groupBy(_SLICE).agg(
-        F.count("*").alias("rows"),
-        F.min_by(value, name).alias("first_value"),
-        F.max_by(value, name).alias("last_value"),
-        F.max(name).alias("last_rank"),
-    )
+    stored = store(df)
+    columns = list(measures.values())
+    narrow = stored.frame.select(F.posexplode(F.array(*columns)).alias("measure", "value"), F.col(key).alias("key"))
+    numbered, _ = with_position(narrow, [F.col("measure"), F.asc_nulls_last("value"), F.col("key")], "position")
+    size, larger_tiles = divmod(stored.rows, tiles)
+    openings = [tile * size + min(tile, larger_tiles) for tile in range(1, tiles)]
+    openers = numbered.where((F.col("position") % max(stored.rows, 1)).isin(openings)).collect()
+
+    def reaches(value: Column, opener: Row) -> Column:
+        beyond = F.lit(False) if opener.value is None else value.isNull() | (value > opener.value)
+        return (beyond | (value.eqNullSafe(opener.value) & (F.col(key) >= opener.key))).cast("int")
+
+    def tile(index: int) -> Column:
+        return sum((reaches(F.col(columns[index]), row) for row in openers if row.measure == index), F.lit(1))
+
+    return stored.frame.withColumns({name: tile(index) for index, name in enumerate(measures)})
+
 
-    starts, opening_ranks = {}, {}
-    start, closing_value, closing_rank = 0, None, 1
-    for piece in sorted(slices.collect()):
-        opening_rank = closing_rank if piece.first_value == closing_value else start + 1
-        starts[piece[_SLICE]], opening_ranks[piece[_SLICE]] = start, opening_rank
-        closing_value = piece.last_value
-        closing_rank = opening_rank if piece.last_rank == 1 else start + piece.last_rank
-        start += piece.rows
+def with_descending_rank(df: DataFrame, value: str, key: str, name: str) -> DataFrame:
+    """SQL's RANK over all rows: nulls first, then the greatest number `value`; ties share a rank and leave a gap.
 
-    rank = F.when(F.col(name) == 1, _by_slice(opening_ranks)).otherwise(F.col(name) + _by_slice(starts))
-    return ranked.withColumn(name, rank).drop(_SLICE)
+    The unique `key` lets a long run of ties span several slices. A row's rank is its position, or for a
+    tied value the position of its first row.
+    """
+    numbered, rows = with_position(df, [F.desc_nulls_first(value), F.col(key)], name)
+    runs = numbered.groupBy(value).agg(F.min(name).alias("_first"), F.count("*").alias("rows"))
+    ties = Stored(runs.where(F.col("rows") > 1).drop("rows"), rows // 2, rows // 2 * _TIE_BYTES, {})
+    return join_lookup(numbered, ties, [value], "left").withColumn(name, F.coalesce("_first", name) + 1).drop("_first")
 
 
 def with_count_rank(df: DataFrame, count: str, name: str) -> DataFrame:
@@ -143,7 +154,19 @@ def _sliced(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def range_number(value: Column, starts: Sequence[int]) -> Column:
+    """By binary search, the index of the last of the ascending `starts` that is at most `value`, or else 0."""
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(long_array(starts), at + step) <= value, at + step).otherwise(at)
+    )
+
+
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array. Parsing it from text is far quicker than building a literal for each number."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
+
+
 def _by_slice(values: Mapping[int, int]) -> Column:
     """Look up one number per slice, from a constant that is as long as the number of shuffle partitions."""
-    numbers = ", ".join(f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
-    return F.expr(f"array({numbers})")[F.col(_SLICE)]
+    return long_array(values.get(index, 0) for index in range(max(values, default=0) + 1))[F.col(_SLICE)]

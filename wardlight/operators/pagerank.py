@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.joins import salted_join
 from wardlight.operators.skew import find_hot_keys
-from wardlight.scratch import store
+from wardlight.scratch import release, store
 
 _STEPS_PER_WRITE = 5
 _MOST_WRITES = 500
@@ -42,7 +42,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             sent = salted_join(graph.frame, ranks.hint("shuffle_hash"), ["node"], hubs)
             arrivals = sent.groupBy(F.col("target").alias("node"))
             ranks = arrivals.agg(own_out_weight, excess, (received + even_share).alias("rank"))
-        state = store(ranks, least=F.min("excess"), greatest=F.max("excess"), **masses)
+        superseded, state = state, store(ranks, least=F.min("excess"), greatest=F.max("excess"), **masses)
+        release(superseded)
         if state.metrics["greatest"] <= state.metrics["least"] * (1 + tolerance):
+            release(graph)
             return state.frame.select("node", (rank / state.metrics["total"]).alias("rank"))
     raise RuntimeError(f"The ranks did not settle within {_MOST_WRITES * _STEPS_PER_WRITE} steps.")

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.scratch import Stored, store
-from wardlight.session import hot_key_rows
+from wardlight.session import broadcast_limit, hot_key_rows
 
-# Bounds the list of hot keys to about 2 MB. Any further key holds under 1/100,000 of the rows and takes
-# the ordinary path, so the bound affects balance only, never results.
-_MOST_HOT_KEYS = 100_000
+# A list of hot keys up to this size is broadcast even if the session's threshold is lower.
+_SMALL_LIST_BYTES = 2 << 20
+
+# A larger list is joined by a shuffle, in which the rows of each key are dealt over this many lanes.
+_LANES = 64
 
 # The sample is just large enough for a key at the threshold to appear this often.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def find_hot_keys(rows: DataFrame | Stored, keys: Sequence[str], threshold: int | None = None) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame | Stored, keys: Sequence[str], threshold: int | None = None) -> Stored | None:
     """From a sample of the key columns, the keys with over `threshold` rows; None if there are none.
 
     Keys are held as hashes. A collision merely treats one more key as hot.
@@ -32,18 +34,22 @@ def find_hot_keys(rows: DataFrame | Stored, keys: Sequence[str], threshold: int
         .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / (fraction * threshold)).alias("_splits"))
         .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"))
-        .limit(_MOST_HOT_KEYS)
     )
-    return hot.frame if hot.rows else None
+    return hot if hot.rows else None
 
 
-def with_splits(df: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+def with_splits(df: DataFrame, keys: Sequence[str], hot: Stored | None) -> DataFrame:
     """Add `_splits`: the number of tasks that should share the row's key, which is 1 unless it is hot."""
     if hot is None:
         return df.withColumn("_splits", F.lit(1))
     hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash").fillna({"_splits": 1})
+    if hot.size <= max(broadcast_limit(df.sparkSession), _SMALL_LIST_BYTES):
+        joined = hashed.join(F.broadcast(hot.frame), "_key_hash", "left")
+    else:
+        in_lanes = hot.frame.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))).hint("merge")
+        dealt = hashed.withColumn("_lane", F.spark_partition_id() % _LANES)
+        joined = dealt.join(in_lanes, ["_key_hash", "_lane"], "left")
+    return joined.drop("_key_hash", "_lane").fillna({"_splits": 1})
 
 
 def per_group(

@@ -16,7 +16,7 @@ from wardlight.functions.measures import (
 from wardlight.functions.scoring import age_band
 from wardlight.operators.effects import crossed_effects
 from wardlight.operators.joins import join_lookup
-from wardlight.operators.ordering import with_count_rank, with_descending_rank, with_tile
+from wardlight.operators.ordering import with_count_rank, with_descending_rank, with_tiles
 from wardlight.schema import DOMAINS
 
 CASE_MIX = ("medical_condition", "admission_type", "age_band")
@@ -62,9 +62,7 @@ def hospital_efficiency(admissions: DataFrame, tiles: int = 4) -> DataFrame:
         F.count_distinct("doctor").alias("num_doctors"),
     )
     quartiles = {"los_efficiency_quartile": "avg_los_days", "outcome_quality_quartile": "abnormal_rate_pct"}
-    for quartile, measure in quartiles.items():
-        hospitals = with_tile(hospitals, [F.asc_nulls_last(measure), F.col("hospital")], tiles, quartile)
-    return hospitals.orderBy(F.desc("total_patients"), "hospital")
+    return with_tiles(hospitals, quartiles, "hospital", tiles).orderBy(F.desc("total_patients"), "hospital")
 
 
 def hospital_stay_cost(admissions: DataFrame) -> DataFrame:
