@@ -58,6 +58,33 @@ def modularity(edges: dict, labels: dict) -> float:
     return inside / volumes.total() - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
 
 
+def louvain(edges: dict) -> dict:
+    """Move one node at a time until none gains, merge the communities, and repeat until nothing changes."""
+    links = defaultdict(Counter)
+    for (a, b), weight in edges.items():
+        links[a][b] += weight
+        links[b][a] += weight
+    degrees = {node: own.total() for node, own in links.items()}
+    labels, volumes, total, moved = {node: node for node in links}, dict(degrees), sum(degrees.values()), True
+    while moved:
+        moved = False
+        for node in sorted(links):
+            volumes[labels[node]] -= degrees[node]
+            pulls = Counter({labels[node]: 1e-9})
+            for other in links[node].keys() - {node}:
+                pulls[labels[other]] += links[node][other]
+            best = max(sorted(pulls), key=lambda label: pulls[label] - degrees[node] * volumes[label] / total)
+            moved, labels[node] = moved or best != labels[node], best
+            volumes[best] += degrees[node]
+    if len(set(labels.values())) == len(labels):
+        return labels
+    merged = Counter()
+    for (a, b), weight in edges.items():
+        merged[labels[a], labels[b]] += weight
+    coarser = louvain(merged)
+    return {node: coarser[label] for node, label in labels.items()}
+
+
 def normalize(name: str) -> str:
     return re.sub(r"\s+", " ", unicodedata.normalize("NFC", name).lower(), flags=re.ASCII).strip(" ")
 

@@ -44,7 +44,7 @@ def test_billing_effects(dataset, result):
 
 
 @checks("referral_communities")
-def test_communities_cover_all_hospitals_and_beat_chance(dataset, result):
+def test_communities_cover_all_hospitals_and_come_close_to_a_sequential_search(dataset, result):
     rows = dataset.admissions
     report = result.collect()
     labels, moves = {row.hospital: row.community for row in report}, brute_force.patient_moves(rows)
@@ -55,7 +55,8 @@ def test_communities_cover_all_hospitals_and_beat_chance(dataset, result):
         assert (row.community, row.community_hospitals) == (min(members), len(members))
         assert row.moves_inside == sum(count for (a, b), count in own_moves.items() if labels[a] == labels[b])
         assert row.moves_inside + row.moves_outside == sum(own_moves.values())
-    assert not rows or brute_force.modularity(moves, labels) > 0.25
+    if rows:
+        assert brute_force.modularity(moves, labels) > brute_force.modularity(moves, brute_force.louvain(moves)) - 0.01
 
 
 def test_planted_regions_are_found_despite_a_hospital_that_serves_all(spark):
@@ -106,3 +107,12 @@ def test_similar_names_in_buckets_that_need_tiling(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_TILE_TEXTS", 7)
     rows = [admission(name=f"Unknown Patient {number}") for number in range(150)]
     assert_true_pairs_with_few_missing(identity.similar_patient_names(frame(spark, rows)), rows)
+
+
+@pytest.mark.parametrize("width", [3, 4, 5])
+def test_similar_names_with_the_wider_bands_of_larger_hospitals(spark, monkeypatch, width):
+    rng = random.Random(width)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(12, 20))) for _ in range(500)]
+    rows = [admission(name=spelling) for name in names for spelling in (name, f"{name[:5]}z{name[6:]}")]
+    monkeypatch.setattr(similarity, "_TEXTS_PER_BAND_VALUE", 2 * len(rows) / 4**width)
+    assert_true_pairs_with_few_missing(identity.similar_patient_names(frame(spark, rows)), rows)

@@ -1,48 +1,53 @@
 """Community detection by modularity: the Louvain method with synchronous moves (Hamann et al., 2018).
 
-In each sweep, nodes move to the neighbouring community that raises modularity most. After a few sweeps,
+In each sweep, nodes move to the neighbouring community that raises modularity most. When sweeps stop paying,
 every community becomes one node of a smaller graph and the sweeps start again. Modularity discounts the
 links that a node's size alone would explain, so one very large node does not swallow the rest, as it does
 under label propagation.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import join_lookup, salted_join
 from wardlight.operators.skew import find_hot_keys
-from wardlight.scratch import Stored, materialize, store
+from wardlight.scratch import Stored, materialize, release, store
 
-_MOST_SWEEPS = 6
-_SETTLED_SHARE = 0.05
+_LINKS_PER_TASK = 500_000
 
 # Every node sits out exactly one sweep in three, so that neighbours do not keep trading places.
 _REST_EVERY = 3
 
 
-def modularity_communities(links: DataFrame, least_gain: float = 0.01) -> DataFrame:
+def modularity_communities(links: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Label the nodes of the undirected `links` (node, other node, whole weight) as (node, community).
 
-    A community is named after an arbitrary one of the nodes. The search ends when merging into a
-    smaller graph raises modularity by less than `least_gain`. Equal input gives equal output.
+    A community is named after an arbitrary one of the nodes. Sweeps end when two in a row raise
+    modularity by less than `tolerance`, and the search when a whole level does. Modularity is at most 1, so
+    both come to an end without a limit on their number. Equal input gives equal output.
     """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive, or the search may never settle.")
     links = links.toDF("node", "other", "weight")
     graph = _merge_links(links.union(links.select("other", "node", "weight")))
     nodes = _singletons(graph)
     labels, quality = nodes.frame.select("node", "community"), _modularity(graph, nodes)
     while graph.rows:
         hubs = find_hot_keys(graph, ["node"])
-        settled = _move_nodes(graph, nodes, hubs)
+        settled = _move_nodes(graph, nodes, hubs, tolerance)
         moved = settled.frame.select("node", F.col("community").alias("merged"))
         merged = salted_join(graph.frame, moved, ["node"], hubs)
         merged = salted_join(merged, moved.toDF("other", "other_merged"), ["other"], hubs)
-        graph = _merge_links(merged.select("merged", "other_merged", "weight"))
+        finer, graph = graph, _merge_links(merged.select("merged", "other_merged", "weight"))
+        release(finer)
         nodes = _singletons(graph)
         gain = _modularity(graph, nodes) - quality
         if gain > 0:
             relabelled = join_lookup(labels, settled.derive(moved.toDF("community", "merged")), ["community"])
             labels, quality = relabelled.select("node", F.col("merged").alias("community")), quality + gain
-        if gain < least_gain:
+        if gain < tolerance:
             break
     return labels
 
@@ -66,34 +71,74 @@ def _modularity(graph: Stored, nodes: Stored) -> float:
     return graph.metrics["inside"] / total - nodes.metrics["squares"] / total**2 if total else 0.0
 
 
-def _move_nodes(graph: Stored, nodes: Stored, hubs: DataFrame | None) -> Stored:
-    """Sweep until few nodes still move, and return (node, degree, community)."""
-    node, degree, option, volume, stays = map(F.col, ("node", "degree", "option", "volume", "stays"))
+def _move_nodes(graph: Stored, nodes: Stored, hubs: Stored | None, tolerance: float) -> Stored:
+    """Sweep while that pays, and return the best division that was seen as (node, community)."""
+    tasks, total = graph.rows // _LINKS_PER_TASK + 1, graph.metrics["total"]
     # A loop of weight 0 makes a node's own community one of its options.
     loops = nodes.frame.select("node", "node", F.lit(0))
-    links = graph.frame.where(node != F.col("other")).union(loops)
+    links = graph.frame.where(F.col("node") != F.col("other")).union(loops)
     links = materialize(salted_join(links, nodes.frame.select("node", "degree"), ["node"], hubs))
 
-    gain = F.col("weight") - degree * (volume - degree * stays.cast("int")) / graph.metrics["total"]
+    unvisited = {"inside": F.lit(0).cast("long"), "moved": F.lit(False), "waiting": F.lit(True)}
+    best = state = nodes.derive(nodes.frame.withColumns(unvisited))
+    records = []
+    for sweep in count():
+        swept = _sweep(links.coalesce(tasks), state.derive(state.frame.coalesce(tasks)), hubs, total, sweep)
+        quality = swept.metrics["inside"] / total - swept.metrics["squares"] / total**2
+        best, beaten = (state, best) if not records or quality > records[-1] else (best, state)
+        if beaten is not best:
+            release(beaten)
+        records.append(max([quality, *records[-1:]]))
+        if not swept.metrics["restless"] or (sweep >= _REST_EVERY and records[-1] - records[-3] < tolerance):
+            release(links, swept)
+            return best
+        state = swept
+
+
+def _sweep(links: DataFrame, state: Stored, hubs: Stored | None, total: int, sweep: int) -> Stored:
+    """Let the nodes choose that still wait for their turn or have seen a neighbour move.
+
+    The metrics describe the division before these moves: each node carries its weight `inside` its
+    community, which only the moves around it can change.
+    """
+    node, degree, option, volume, stays = map(F.col, ("node", "degree", "option", "volume", "stays"))
+    gain = F.col("weight") - degree * (volume - degree * stays.cast("int")) / total
     appeal = F.struct(gain, stays, option)
     # A node that is alone only joins something larger, or two such nodes would swap instead of pairing up.
     alone = F.bool_or(stays & (volume == degree))
     uphill = stays | (volume > degree) | ((volume == degree) & (option < node))
     choice = F.when(alone, F.max(F.when(uphill, appeal))).otherwise(F.max(appeal))
 
-    for sweep in range(_MOST_SWEEPS):
-        cycle, turn = divmod(sweep, _REST_EVERY)
-        volumes = nodes.frame.groupBy("community").agg(F.sum(degree).alias("volume"))
-        members = join_lookup(nodes.frame, nodes.derive(volumes), ["community"]).select("node", "community", "volume")
-        nodes = store(
-            salted_join(links, members.toDF("other", "option", "volume"), ["other"], hubs)
-            .groupBy("node", "degree", "option", "volume")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(node == F.col("other")).alias("stays"))
-            .where(stays | (F.pmod(F.xxhash64(node, F.lit(cycle)), F.lit(_REST_EVERY)) != turn))
-            .groupBy("node", "degree")
-            .agg(choice["option"].alias("community"), choice["stays"].alias("stays")),
-            moves=F.count(F.when(~stays, 1)),
-        )
-        if nodes.metrics["moves"] <= _SETTLED_SHARE * nodes.rows and sweep > 0:
-            break
-    return nodes
+    if sweep:
+        movers = state.derive(state.frame.where("moved").select(node.alias("other")))
+        stirred = join_lookup(links, movers, ["other"], "left_semi").select("node")
+        due = stirred.union(state.frame.where("waiting").select("node")).distinct()
+        links = join_lookup(links, state.derive(due), ["node"], "left_semi")
+    volumes = state.frame.groupBy("community").agg(F.sum(degree).alias("volume"))
+    members = join_lookup(state.frame.drop("volume"), state.derive(volumes), ["community"])
+    options = members.select("node", "community", "volume").toDF("other", "option", "volume")
+    choices = (
+        salted_join(links, options, ["other"], hubs)
+        .groupBy("node", "degree", "option", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(node == F.col("other")).alias("stays"))
+        .groupBy("node")
+        .agg(choice["option"].alias("wanted"), F.max(F.when(stays, F.col("weight"))).alias("inside_now"))
+    )
+
+    cycle, turn = divmod(sweep, _REST_EVERY)
+    rests = F.pmod(F.xxhash64(node, F.lit(cycle)), F.lit(_REST_EVERY)) == turn
+    wants_to_move = F.coalesce("wanted", "community") != F.col("community")
+    return store(
+        join_lookup(members, state.derive(choices), ["node"], "left").select(
+            "node",
+            "degree",
+            "volume",
+            F.when(wants_to_move & ~rests, F.col("wanted")).otherwise(F.col("community")).alias("community"),
+            F.coalesce("inside_now", "inside").alias("inside"),
+            (wants_to_move & ~rests).alias("moved"),
+            (wants_to_move & rests).alias("waiting"),
+        ),
+        inside=F.sum("inside"),
+        squares=F.sum(degree * volume),
+        restless=F.max(F.col("moved") | F.col("waiting")),
+    )

@@ -18,6 +18,9 @@ from wardlight.scratch import materialize
 # A crowded hash bucket is compared in tiles of about this many texts a side, each in a task of its own.
 _TILE_TEXTS = 2000
 
+# Bands are two values wide up to sixteen times this many texts, and one wider for each further factor of four.
+_TEXTS_PER_BAND_VALUE = 250
+
 _BIT_COLUMNS = ("low_bits", "high_bits")
 
 
@@ -55,7 +58,7 @@ def one_edit_links(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
     )
 
 
-def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float, miss_rate: float = 0.005) -> DataFrame:
+def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float, miss_rate: float = 0.02) -> DataFrame:
     """Pairs of the distinct `texts` of a block whose bigram sets have Jaccard similarity >= `threshold`.
 
     Texts need two code points or more. Returns (block, text_a, text_b, similarity). Candidates come from
@@ -63,38 +66,53 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: float, mis
     with probability `miss_rate`, a closer one far less often. Bands widen with the logarithm of the
     block's size, which keeps chance matches rare in a huge block without slowing down the small ones.
     """
-    width = F.greatest(F.ceil(F.log(4.0, F.count("*") / 1000)), F.lit(2)).cast("int")
-    sized = join_lookup(texts, texts.groupBy(block).agg(width.alias("width")), [block])
-    signature = _signatures(F.col(text), F.xxhash64(block), F.col("width"), threshold, miss_rate)
-    signed = materialize(sized.select(block, text, signature.alias("signature")).select(block, text, "signature.*"))
-    members = signed.withColumn("bucket", F.explode("bands"))
-
-    # Every text of a crowded bucket has a tile, and goes to one meeting with each of the bucket's tiles.
-    tile, other_tile = F.pmod(F.xxhash64(text), F.col("_splits")), F.col("other_tile")
-    seats = (
-        with_splits(members, ["bucket"], find_hot_keys(members, ["bucket"], _TILE_TEXTS))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
-        .withColumn("meeting", F.xxhash64("bucket", F.least(tile, other_tile), F.greatest(tile, other_tile)))
-        .select("meeting", block, text, "low_bits", "high_bits", (F.length(text) - 1).alias("size"))
-    )
+    signed = materialize(_signed(texts, block, text, threshold, miss_rate))
+    seats = _seats(signed)
 
     # Each bit that differs proves a bigram that only one text has, so this test loses no true pair.
     differing = sum(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in _BIT_COLUMNS)
     close_enough = differing <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold) + 1e-9)
-    text_a, text_b = F.col(f"a.{text}"), F.col(f"b.{text}")
-    # The join key is one number, which Spark sorts fastest. The blocks are compared on the few survivors.
+    # The join moves only numbers. Texts and blocks are fetched and compared for the few survivors.
     candidates = materialize(
         seats.alias("a")
         .join(seats.alias("b").hint("merge"), "meeting")
-        .where(close_enough & (text_a < text_b))
-        .select(f"a.{block}", text_a.alias("text_a"), text_b.alias("text_b"), F.col(f"b.{block}").alias("block_b"))
+        .where((F.col("a.id") < F.col("b.id")) & close_enough)
+        .select("a.id", F.col("b.id").alias("other_id"))
         .distinct()
     )
-    a, b = bigrams(F.col("text_a")), bigrams(F.col("text_b"))
+    named = signed.select("id", block, text)
+    a, b = bigrams(F.col(text)), bigrams(F.col("other_text"))
     return (
-        candidates.withColumn("similarity", F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
-        .where((F.col(block) == F.col("block_b")) & (F.col("similarity") >= threshold))
-        .drop("block_b")
+        candidates.join(named, "id")
+        .join(named.toDF("other_id", "other_block", "other_text"), "other_id")
+        .where(F.col(block) == F.col("other_block"))
+        .select(
+            block,
+            F.least(text, "other_text").alias("text_a"),
+            F.greatest(text, "other_text").alias("text_b"),
+            (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _signed(texts: DataFrame, block: str, text: str, threshold: float, miss_rate: float) -> DataFrame:
+    width = F.greatest(F.ceil(F.log(4.0, F.count("*") / _TEXTS_PER_BAND_VALUE)), F.lit(2)).cast("int")
+    sized = join_lookup(texts, texts.groupBy(block).agg(width.alias("width")), [block])
+    signature = _signatures(F.col(text), F.xxhash64(block), F.col("width"), threshold, miss_rate)
+    signed = sized.select(block, text, signature.alias("signature")).select(block, text, "signature.*")
+    return signed.withColumns({"id": F.monotonically_increasing_id(), "size": F.length(text) - 1})
+
+
+def _seats(signed: DataFrame) -> DataFrame:
+    """Every text of a crowded bucket has a tile, and goes to one meeting with each of the bucket's tiles."""
+    members = signed.withColumn("bucket", F.explode("bands"))
+    tile, other_tile = F.pmod(F.xxhash64("id"), F.col("_splits")), F.col("other_tile")
+    return (
+        with_splits(members, ["bucket"], find_hot_keys(members, ["bucket"], _TILE_TEXTS))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
+        .withColumn("meeting", F.xxhash64("bucket", F.least(tile, other_tile), F.greatest(tile, other_tile)))
+        .select("meeting", "id", *_BIT_COLUMNS, "size")
     )
 
 

@@ -39,7 +39,8 @@ def patient_identity_clusters(admissions: DataFrame) -> DataFrame:
         return F.to_json(F.array(normalized_name, "gender", "blood_type"))
 
     block = ["gender", "blood_type", "hospital"]
-    sightings = admissions.select("name", *block).withColumn("normalized", normalize_name(F.col("name")))
+    spellings = admissions.select("name", *block).distinct()
+    sightings = materialize(spellings.withColumn("normalized", normalize_name(F.col("name"))))
     typos = one_edit_links(materialize(sightings.drop("name").distinct()), block, "normalized")
     components = connected_components(typos.select(person("normalized"), person("linked_to")))
 
@@ -62,8 +63,8 @@ def similar_patient_names(admissions: DataFrame, threshold: float = 0.7) -> Data
     """Pairs of normalised names at one hospital that share most of their letter pairs, for review.
 
     This also finds names in another word order. Every pair and similarity is exact; a pair right at
-    the threshold is missed once in 200 times, and closer ones hardly ever.
+    the threshold is missed once in 50 times, and closer ones hardly ever.
     """
-    names = admissions.select("hospital", normalize_name(F.col("name")).alias("name"))
+    names = admissions.select("hospital", "name").distinct().withColumn("name", normalize_name(F.col("name")))
     names = materialize(names.where(F.length("name") > 1).distinct())
     return similar_pairs(names, "hospital", "name", threshold).toDF("hospital", "name_a", "name_b", "similarity")
