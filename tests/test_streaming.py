@@ -1,6 +1,7 @@
 """Streams that get their input shuffled, in many batches and with stops in between, must still match the SQL."""
 
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from wardlight.sources.dataset import SCHEMAS, read_admissions, stream_parquet
 from wardlight.streaming import sql
 from wardlight.streaming.alerts import BillingAlerts, CriticalAlerts, ReadmissionAlerts
 from wardlight.streaming.ingest import CleanAndLoad
-from wardlight.streaming.keyed_table import KeyedTable
+from wardlight.streaming.keyed_table import KeyedTable, placed_by
 from wardlight.streaming.live_tables import CurrentStays, EmergencyWindows, MonthlyRevenue, OpenStays
 
 EXPECTED = {
@@ -131,7 +132,7 @@ def test_readmission_alert_moves_to_a_later_discharge_that_arrives_afterwards(sp
 
 def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     rng, model = random.Random(0), {}
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], batches_per_snapshot=3)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], batches_per_fold=3)
     assert table.read().isEmpty()
     for batch_id in range(6):
         before = sorted(model.items())
@@ -142,3 +143,45 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         assert sorted(values(table.read())) == sorted(model.items())
     assert sorted(values(table.read(before=5))) == before
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_sliced_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], placed_by(["key"]), 2, slice_rows=100)
+    model = dict.fromkeys(range(1000), 0)
+    table.replace(frame(spark, model.items(), table.schema), 0)
+    for batch_id in range(1, 5):
+        changes = [(0, batch_id, False), (batch_id, None, True)]
+        table.merge(frame(spark, changes, f"{table.schema}, deleted boolean"), batch_id)
+        model = {key: value for key, value in model.items() if key != batch_id} | {0: batch_id}
+    assert sorted(values(table.read())) == sorted(model.items())
+    assert sorted(values(table.read(4, frame(spark, [(0,), (3,), (4,)], "key int")))) == [(0, 3), (4, 0)]
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1 and len(table._parts()) == 2
+
+
+@pytest.mark.parametrize(
+    ("job_type", "kept", "changed"),
+    [
+        (MonthlyRevenue, "stays", "total_billing = 199907"),
+        (OpenStays, "stays", "open_stays = 19"),
+        (ReadmissionAlerts, "events", "gap_days = 3"),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch, job_type, kept, changed):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    job = job_type(spark, str(tmp_path / "job"), *([frame(spark, [])] if job_type is OpenStays else []))
+    setattr(job, kept, replace(getattr(job, kept), slice_rows=100))
+    inbox.deliver(*(update(n, "admit", name=f"Pat {n}", hospital=f"H{n % 100}", stay=None) for n in range(2000)))
+    job.run(inbox.stream)
+
+    scan, files = KeyedTable._scan, set()
+
+    def recording_scan(table, *arguments):
+        rows = scan(table, *arguments)
+        files.update(file.removeprefix("file://") for file in rows.inputFiles() if f"/job/{kept}/" in file)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", recording_scan)
+    day = -5 if job_type is ReadmissionAlerts else 0
+    inbox.deliver(update(2000, "discharge", name="Pat 7", hospital="H7", day=day, bill=7))
+    assert job.run(inbox.stream).where(changed).count() == 1
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in files) <= 400

@@ -10,10 +10,10 @@ from wardlight.plans.anomalies import PEERS, peer_statistics, with_z_score
 from wardlight.plans.readmissions import READMISSION_DAYS
 from wardlight.plans.updates import UPDATE_ORDER, is_void
 from wardlight.schema import STAY
-from wardlight.scratch import materialize
+from wardlight.scratch import materialize, store
 from wardlight.sources import editions
 from wardlight.streaming.base import StreamJob, each_batch, to_files, without_repeats
-from wardlight.streaming.keyed_table import KeyedTable
+from wardlight.streaming.keyed_table import KeyedTable, placed_by
 
 
 class CriticalAlerts(StreamJob):
@@ -95,6 +95,7 @@ class ReadmissionAlerts(StreamJob):
             f"{folder}/events",
             "name string, period bigint, day date, update_id bigint, hospital string",
             ["name", "period", "day", "update_id"],
+            placed_by(["name"], period=F.col("period")),
         )
         self.alerts = KeyedTable(
             spark,
@@ -120,7 +121,8 @@ class ReadmissionAlerts(StreamJob):
         return self.alerts.read()
 
     def _match_batch(self, events: DataFrame, batch_id: int) -> None:
-        arrived = materialize(events.distinct())
+        stored = store(events.distinct())
+        arrived = stored.frame
         nearby = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
         known = self.events.read(before=batch_id, matching=arrived.select("name", nearby).distinct())
         context = materialize(
@@ -129,7 +131,7 @@ class ReadmissionAlerts(StreamJob):
             .groupBy(*arrived.columns)
             .agg(F.bool_or("is_new").alias("is_new"))
         )
-        self.events.merge(arrived, batch_id)
+        self.events.merge(stored, batch_id)
         self.alerts.merge(_changed_alerts(context), batch_id)
 
 

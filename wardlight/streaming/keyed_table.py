@@ -1,99 +1,154 @@
-"""A Parquet table in which micro-batches insert, replace and delete rows by key.
+"""A Parquet table in which micro-batches insert, replace and delete rows by key, at a cost that follows the batch.
 
 Corrections reach back over years, so rewriting the affected files would rewrite nearly all of them on
-every batch. A batch therefore writes only its changes, and every so often they are folded into a new
-snapshot. Folders carry the number of their batch, so a batch that is replayed after a stop just states
-the same changes again. Nothing is overwritten; folders before the newest snapshot can be expired.
+every batch. A batch therefore writes only its changes. Every so often the recent folders are folded into one,
+and into the snapshot only once they are about as large. A large folder is cut into slices by period and key,
+so a lookup reads just the slices of its keys.
+
+Folders carry the numbers of their batches, so a batch that is replayed after a stop just states the same
+changes again. Nothing is overwritten; folders before the newest snapshot can be expired.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight import folders
 from wardlight.operators.joins import join_lookup
-from wardlight.scratch import materialize, store
+from wardlight.operators.ordering import long_array, range_number
+from wardlight.scratch import Stored, materialize, store
 
 # The batch id of contents that are there before the stream starts.
 INITIAL_BATCH = -1
 
+# An older folder is folded in with the newer ones if it has at most this many times their rows.
+_FOLD_RATIO = 4
+
+
+def placed_by(columns: Sequence[str], period: Column | None = None) -> Column:
+    """A number that keeps the rows of a `period` together, and within it those that agree in `columns`."""
+    spread = F.pmod(F.xxhash64(*columns), F.lit(1 << 30))
+    return spread if period is None else F.coalesce(period, F.lit(0)).cast("long") * (1 << 30) + spread
+
+
+class _Part(NamedTuple):
+    """A folder with the outcome of `batches` batches up to `last_batch`. A snapshot covers all of them."""
 
-@dataclass(frozen=True)
+    last_batch: int
+    batches: int
+    is_snapshot: bool
+    rows: int
+    path: str
+
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """`schema` is a list of columns in SQL notation, of which `keys` identify a row."""
+    """`schema` is a list of columns in SQL notation, of which `keys` identify a row.
+
+    A table that is looked up needs a `place`, made by `placed_by` from the columns that lookups name.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    batches_per_snapshot: int = 50
+    place: Column | None = None
+    batches_per_fold: int = 50
+    slice_rows: int = 1_000_000
 
     def is_started(self) -> bool:
-        return self._parts()[0] is not None
+        return bool(self._parts())
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table as of this batch."""
-        rows.write.parquet(self._new_path(batch_id, "snapshot"))
+        self._write(store(rows), INITIAL_BATCH, batch_id)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
+    def merge(self, changes: DataFrame | Stored, batch_id: int) -> None:
         """Apply one row per key: delete the key where an optional column `deleted` is true, else store the row."""
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        snapshot, earlier_changes = self._parts(before=batch_id)
-        if snapshot is None:
-            self.replace(changes.where(~F.col("deleted")).drop("deleted"), batch_id)
+        changes = changes if isinstance(changes, Stored) else store(changes)
+        deleted = F.col("deleted") if "deleted" in changes.frame.columns else F.lit(False)
+        earlier = self._parts(before=batch_id)
+        if not earlier:
+            self._write(changes.derive(changes.frame.where(~deleted).drop("deleted")), INITIAL_BATCH, batch_id)
             return
-        path = self._new_path(batch_id, "changes")
-        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
-        if len(earlier_changes) + 1 >= self.batches_per_snapshot:
-            self.replace(self._resolve(snapshot, [*earlier_changes, path]), batch_id)
+        marked = changes.frame.withColumns({"deleted": deleted, "batch_id": F.lit(batch_id).cast("long")})
+        written = self._write(changes.derive(marked), batch_id, batch_id)
+        if len(earlier) >= self.batches_per_fold:
+            self._fold([written, *earlier])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were `before` a batch.
 
         `matching` keeps only the rows that agree with one of its own, in some or all of the key columns.
         """
-        return self._resolve(*self._parts(before), matching)
+        return self._resolve(self._parts(before), matching)
 
-    def _resolve(self, snapshot: str | None, changes: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        if snapshot is None:
+    def _resolve(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
         wanted = None if matching is None else store(matching)
-
-        def scan(schema: str, *paths: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*paths)
-            return rows if wanted is None else join_lookup(rows, wanted, matching.columns, "left_semi")
-
-        base = scan(self.schema, snapshot)
-        if not changes:
+        base = self._scan(parts[-1:], self.schema, wanted)
+        if len(parts) == 1:
             return base
-        latest = materialize(
-            scan(f"{self.schema}, deleted boolean, batch_id bigint", *changes)
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*base.columns, "deleted"), "batch_id").alias("latest"))
-            .select("latest.*")
-        )
+        latest = materialize(self._latest_changes(parts[:-1], wanted))
         unchanged = join_lookup(base, latest.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(latest.where(~F.col("deleted")).drop("deleted"))
-
-    def _parts(self, before: int | None = None) -> tuple[str | None, list[str]]:
-        """The newest complete snapshot, and the complete folders of changes after it."""
-        changes = []
-        for name in reversed(folders.child_names(self.spark, self.folder)):
-            path = f"{self.folder}/{name}"
-            if (before is None or name < _prefix(before)) and folders.is_complete(self.spark, path):
-                if "-snapshot-" in name:
-                    return path, changes
-                changes.append(path)
-        return None, changes
-
-    def _new_path(self, batch_id: int, kind: str) -> str:
-        """Names sort by batch, and a batch's snapshot after the changes that it includes."""
-        return f"{self.folder}/{_prefix(batch_id)}-{kind}-{uuid.uuid4().hex}"
-
-
-def _prefix(batch_id: int) -> str:
-    return f"{batch_id - INITIAL_BATCH:012d}"
+        return unchanged.unionByName(latest.where(~F.col("deleted")).drop("deleted", "batch_id"))
+
+    def _latest_changes(self, parts: Sequence[_Part], wanted: Stored | None = None) -> DataFrame:
+        changes = self._scan(parts, f"{self.schema}, deleted boolean, batch_id bigint", wanted)
+        latest = F.max_by(F.struct(*changes.columns), "batch_id")
+        return changes.groupBy(*self.keys).agg(latest.alias("latest")).select("latest.*")
+
+    def _scan(self, parts: Sequence[_Part], schema: str, wanted: Stored | None) -> DataFrame:
+        paths = [path for part in parts for path in self._slices(part, wanted)]
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if wanted is None else join_lookup(rows, wanted, wanted.frame.columns, "left_semi")
+
+    def _slices(self, part: _Part, wanted: Stored | None) -> list[str]:
+        """The folders of `part` that can hold wanted keys. A slice is named after the place where it starts."""
+        names = [] if wanted is None else folders.child_names(self.spark, part.path)
+        starts = sorted(int(name.removeprefix("_from=")) for name in names if name.startswith("_from="))
+        if not starts:
+            return [part.path]
+        touched = wanted.frame.select(range_number(self.place, starts)).distinct().collect()
+        return [f"{part.path}/_from={starts[index]}" for (index,) in touched]
+
+    def _write(self, rows: Stored, first_batch: int, last_batch: int) -> _Part:
+        batches, kind = last_batch - first_batch + 1, "snapshot" if first_batch == INITIAL_BATCH else "changes"
+        part = self._part(f"{last_batch - INITIAL_BATCH:012d}-{kind}-{batches}-{rows.rows}-{uuid.uuid4().hex}")
+        writer, slices = rows.frame.write, -(-rows.rows // self.slice_rows)
+        if self.place is not None and slices > 1:
+            places = rows.frame.select(self.place.alias("place"))
+            quantiles = places.approxQuantile("place", [index / slices for index in range(slices)], 0.25 / slices)
+            starts = sorted(set(map(int, quantiles))) or [0]
+            sliced = rows.frame.withColumn("_from", long_array(starts)[range_number(self.place, starts)])
+            writer = sliced.hint("rebalance", "_from").write.partitionBy("_from")
+        writer.parquet(part.path)
+        return part
+
+    def _fold(self, parts: Sequence[_Part]) -> None:
+        folded = list(parts[:2])
+        for part in parts[2:]:
+            if part.rows > _FOLD_RATIO * sum(newer.rows for newer in folded):
+                break
+            folded.append(part)
+        newest, oldest = folded[0], folded[-1]
+        rows = self._resolve(folded) if oldest.is_snapshot else self._latest_changes(folded)
+        self._write(store(rows), oldest.last_batch - oldest.batches + 1, newest.last_batch)
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The complete folders that make up the table, from the newest changes back to the snapshot."""
+        parts = []
+        for part in sorted(map(self._part, folders.child_names(self.spark, self.folder)), reverse=True):
+            if (before is None or part.last_batch < before) and folders.is_complete(self.spark, part.path):
+                parts.append(part)
+                before = part.last_batch - part.batches + 1
+        return parts
+
+    def _part(self, name: str) -> _Part:
+        number, kind, batches, rows, _ = name.split("-")
+        return _Part(int(number) + INITIAL_BATCH, int(batches), kind == "snapshot", int(rows), f"{self.folder}/{name}")

@@ -9,9 +9,9 @@ from wardlight.functions.measures import count_type, month_start, total_billed
 from wardlight.operators.joins import narrow_to_keys
 from wardlight.plans.updates import is_void, latest_updates
 from wardlight.schema import COLUMNS, STAY, TABLE_SCHEMA
-from wardlight.scratch import materialize
+from wardlight.scratch import materialize, store
 from wardlight.streaming.base import StreamJob, each_batch, without_repeats
-from wardlight.streaming.keyed_table import INITIAL_BATCH, KeyedTable
+from wardlight.streaming.keyed_table import INITIAL_BATCH, KeyedTable, placed_by
 
 _STAY_SCHEMA = "name string, hospital string, admission_date date"
 _SECONDS_PER_DAY = 86_400
@@ -53,6 +53,7 @@ class MonthlyRevenue(StreamJob):
             f"{_STAY_SCHEMA}, recorded_at timestamp, update_id bigint, change_type string, "
             "insurance_provider string, admission_type string, billing_amount decimal(10,2)",
             STAY,
+            placed_by(STAY, period=F.unix_date("admission_date")),
         )
         self.totals = KeyedTable(
             spark,
@@ -96,14 +97,14 @@ class OpenStays(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, admissions: DataFrame):
         super().__init__(spark, folder)
         self.admissions = admissions
-        self.stays = KeyedTable(spark, f"{folder}/stays", _STAY_SCHEMA, STAY)
+        self.stays = KeyedTable(spark, f"{folder}/stays", _STAY_SCHEMA, STAY, placed_by(["hospital"]))
         counts_schema = "hospital string, open_stays bigint, oldest_admission date, newest_admission date"
         self.counts = KeyedTable(spark, f"{folder}/counts", counts_schema, ["hospital"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         if not self.counts.is_started():
             self.stays.replace(self._stored_open_stays(), INITIAL_BATCH)
-            self._recount(INITIAL_BATCH)
+            self.counts.replace(self._count(self.stays.read()), INITIAL_BATCH)
         closed = is_void() | F.col("discharge_date").isNotNull()
         changes = latest_updates(source, ["discharge_date"]).select(*STAY, closed.alias("deleted"))
         return {"counts": each_batch(changes, self._apply_batch)}
@@ -122,17 +123,20 @@ class OpenStays(StreamJob):
         )
 
     def _apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        self.stays.merge(changes, batch_id)
-        self._recount(batch_id)
+        """An oldest date cannot be taken back like a sum, so the batch's hospitals are counted again."""
+        stored = store(changes)
+        self.stays.merge(stored, batch_id)
+        hospitals = stored.frame.select("hospital").distinct()
+        counts = hospitals.join(self._count(self.stays.read(matching=hospitals)), "hospital", "left")
+        self.counts.merge(counts.withColumn("deleted", F.col("open_stays").isNull()), batch_id)
 
-    def _recount(self, batch_id: int) -> None:
-        """An oldest date cannot be taken back like a sum, so count again. Only open stays are read."""
-        counts = self.stays.read().groupBy("hospital").agg(
+    @staticmethod
+    def _count(stays: DataFrame) -> DataFrame:
+        return stays.groupBy("hospital").agg(
             F.count("*").alias("open_stays"),
             F.min("admission_date").alias("oldest_admission"),
             F.max("admission_date").alias("newest_admission"),
         )
-        self.counts.replace(counts, batch_id)
 
 
 class EmergencyWindows(StreamJob):
