@@ -7,7 +7,9 @@ from itertools import product
 
 import pytest
 
-from tests.support import clean_row, frame, raw_record, values, write_csv
+from tests.awkward import write_dataset
+from tests.support import clean_row, frame, raw_record, settings, values, write_csv
+from wardlight.cli import QUERIES
 from wardlight.jobs.cleaning import clean_csv_files
 from wardlight.jobs.quarantine import RejectedRowsError, read_rejected
 from wardlight.plans import cleaning, constraints
@@ -49,6 +51,37 @@ def test_no_value_turns_null_without_being_named(spark):
     ]
 
 
+def test_exactly_these_spellings_mean_no_value(spark):
+    markers = "#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,<NA>,N/A,NA,NULL,NaN,None,n/a,nan,null,"
+    look_alikes = ["none", "na", " NA", "NA ", "Null", "NAN", "-", " "]
+    records = [raw_record(medication=text) for text in [*markers.split(","), *look_alikes]]
+    nulled = cleaning.null_missing(frame(spark, records, SCHEMAS["raw_admissions"]))
+    assert values(nulled, "medication") == [None] * 19 + look_alikes
+
+
+@pytest.mark.parametrize(
+    ("cast", "column", "readable", "value", "unreadable"),
+    [
+        ("cast_integer", "age", "30.7", 30, "forty"),
+        ("cast_float", "billing_amount", "1.2e3", 1200.0, "$1,200.50"),
+        ("parse_dates", "admission_date", "2024-02-29", date(2024, 2, 29), "2023-02-29"),
+        ("parse_dates", "discharge_date", "2024-03-01", date(2024, 3, 1), "soon"),
+    ],
+)
+def test_casts_tell_missing_from_unreadable_and_can_fail(spark, tmp_path, cast, column, readable, value, unreadable):
+    records = [raw_record(row_id, **{column: text}) for row_id, text in enumerate([readable, None, "NA", unreadable])]
+    result = QUERIES[cast](spark, write_dataset(tmp_path, {"raw_admissions": records})).orderBy("row_id")
+    wanted = [(value, None), (None, None), (None, None), (None, unreadable)]
+    assert values(result, column, f"unreadable_{column}") == wanted
+
+    def strictly(rows):
+        return values(getattr(cleaning, cast)(frame(spark, rows, SCHEMAS["raw_admissions"]), strict=True), column)
+
+    assert strictly(records[:3]) == [value, None, None]
+    with pytest.raises(Exception, match=f"{column} is unreadable"):
+        strictly(records)
+
+
 def test_dropping_an_absent_column_fails(spark):
     with pytest.raises(ValueError, match="room_number"):
         cleaning.drop_columns(frame(spark, []))
@@ -77,16 +110,63 @@ def test_clean_csv_fields_that_do_not_convert_are_named(spark, tmp_path):
     assert reasons(rejected) == [["age:unreadable", "billing_amount:unreadable", "discharge_date:unreadable"]]
 
 
+def test_clean_csv_bills_must_be_plain_numbers(spark, tmp_path):
+    bills = ["1.5E7", "NaN", "12d", "0x1p4", "Infinity", "-inf", "1e999"]
+    records = csv_files.read_clean_csv(spark, write_csv(tmp_path / "a.csv", FIELDS, [clean_row(bill=b) for b in bills]))
+    valid, rejected = constraints.enforce_schema(records)
+    assert values(valid, "billing_amount") == [15_000_000, None]
+    assert reasons(rejected) == [["billing_amount:out_of_range"]] * 3 + [["billing_amount:unreadable"]] * 2
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_clean_file_that_is_cut_off_loses_no_field_silently(spark, tmp_path, multiline):
+    folder = write_csv(tmp_path / "a.csv", FIELDS, [clean_row(), clean_row()])
+    text = (tmp_path / "a.csv").read_text()
+    (tmp_path / "a.csv").write_text(text[: text.rindex("Elective") + 4])
+    records = csv_files.read_clean_csv(spark, folder, multiline)
+    valid, rejected = constraints.enforce_schema(records)
+    assert values(valid, "admission_type") == ["Elective"] and reasons(rejected) == [["record:too_few_fields"]]
+    with pytest.raises(Exception, match="record too_few_fields"):
+        constraints.with_declared_types(records).select("name").collect()
+
+
+@pytest.mark.parametrize("column", ["medication", "test_results"])
+@pytest.mark.parametrize(("read", "fields"), [(csv_files.read_raw_csv, RAW_FIELDS), (csv_files.read_clean_csv, FIELDS)])
+def test_a_line_that_ends_inside_quotes_is_rejected(spark, tmp_path, read, fields, column):
+    folder = write_csv(tmp_path / "a.csv", fields, [raw_record(**{column: 'day "1"\nday 2'})])
+    valid, rejected = constraints.enforce_schema(read(spark, folder))
+    assert valid.isEmpty() and ["record:open_quote"] in reasons(rejected)
+    assert values(constraints.loadable_rows(read(spark, folder, multiline=True)), column) == ['day "1"\nday 2']
+
+
+@pytest.mark.parametrize(("field", "column"), [({"age": "old"}, "age"), ({"bill": "free"}, "billing_amount")])
+def test_typed_reading_of_clean_csv_fails_on_a_value_that_does_not_convert(spark, tmp_path, field, column):
+    records = csv_files.read_clean_csv(spark, write_csv(tmp_path / "a.csv", FIELDS, [clean_row(**field)]))
+    with pytest.raises(Exception, match=f"{column} unreadable"):
+        constraints.with_declared_types(records).collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(("read", "fields"), [(csv_files.read_raw_csv, RAW_FIELDS), (csv_files.read_clean_csv, FIELDS)])
+def test_columns_are_matched_by_name_in_every_split_of_every_file(spark, tmp_path, read, fields, multiline):
+    for number, order in enumerate([fields, fields[::-1], fields[4:] + fields[:4]]):
+        folder = write_csv(tmp_path / f"{number}.csv", order, [raw_record()] * 40)
+    names = [field.name for field in fields]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = Counter(values(read(spark, folder, multiline), *names))
+    assert found == {tuple(raw_record()[name] for name in names): 120}
+
+
 def test_raw_csv_quoting_and_record_lengths(spark, tmp_path):
     lines = [HEADER, '"North, ""Old"" Wing", 30 ,back\\slash', "", "  ", "full" + "," * 14, "over" + "," * 15]
     (tmp_path / "a.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     records = csv_files.read_raw_csv(spark, str(tmp_path))
-    assert values(records, "name", "age", "gender", "overlong_record") == [
+    assert values(records, "name", "age", "gender", "damaged_record") == [
         ('North, "Old" Wing', " 30 ", "back\\slash", None),
         ("full", None, None, None),
         ("over", None, None, lines[-1]),
     ]
-    assert records.where("overlong_record IS NULL").count() == 2
+    assert records.where("layout_fault IS NULL").count() == 2
 
 
 def every_text(alphabet):
@@ -97,7 +177,7 @@ def test_any_text_on_one_line_is_read_as_written(spark, tmp_path):
     texts = every_text('a ",\\#\t\0')
     records = [raw_record(name=text, doctor=text, test_results=text) for text in texts]
     read = csv_files.read_raw_csv(spark, write_csv(tmp_path / "a.csv", RAW_FIELDS, records))
-    assert values(read, "name", "doctor", "test_results", "overlong_record") == [(t, t, t, None) for t in texts]
+    assert values(read, "name", "doctor", "test_results", "layout_fault") == [(t, t, t, None) for t in texts]
 
 
 @pytest.mark.parametrize(("alphabet", "multiline"), [('a ",\\#\t\0', False), ('a ",\\\r\n', True)])
@@ -148,7 +228,7 @@ def test_strict_cleaning_writes_nothing_unless_all_is_well(spark, tmp_path):
 
 
 @pytest.mark.parametrize("records", [[raw_record()], []], ids=["with records", "header only"])
-@pytest.mark.parametrize("fields", [FIELDS, RAW_FIELDS[::-1]], ids=["no room number", "other order"])
+@pytest.mark.parametrize("fields", [FIELDS, (*FIELDS, FIELDS[0])], ids=["no room number", "a column twice"])
 def test_one_wrong_header_fails_the_job(spark, tmp_path, fields, records):
     raw = write_csv(tmp_path / "raw/a.csv", RAW_FIELDS, [raw_record()])
     write_csv(tmp_path / "raw/b.csv", fields, records)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlight.schema import MISSING_MARKERS
 
 _NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_NOT_FINITE = r"\A(?i:[+-]?inf(inity)?|nan)\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
@@ -28,6 +29,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) <= sys.float_info.max), number + 0.0)
 
 
+def parse_double(text: Column) -> Column:
+    """A decimal number, an infinity or NaN, as programs write doubles."""
+    return F.when(text.rlike(f"{_NUMBER}|{_NOT_FINITE}"), text.try_cast("double"))
+
+
 def parse_whole_number(text: Column) -> Column:
     """A number cut toward zero, if it then fits 32 bits."""
     return parse_number(text).try_cast("int")

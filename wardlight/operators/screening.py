@@ -36,3 +36,10 @@ def screen(df: DataFrame, rules: Sequence[Rule]) -> Screened:
     ]
     broken = breaks_any(rules)
     return Screened(df.where(~broken), df.where(broken).withColumn("reasons", F.array_compact(F.array(*reasons))))
+
+
+def insist(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`df` unchanged, except that a row which breaks a rule fails the query. The error names only the rule."""
+    for column_name, violation, broken in rules:
+        df = df.where(F.assert_true(~broken.eqNullSafe(True), f"{column_name} {violation}").isNull())
+    return df

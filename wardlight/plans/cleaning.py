@@ -4,9 +4,9 @@ The order of the steps matters. Duplicates are judged once ages and bills are nu
 `30.0`, but before ages are cut and bills are rounded, so that different readings are not merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,19 +29,23 @@ def null_missing(df: DataFrame) -> DataFrame:
     return df.withColumns({column: null_if_missing(column) for column in text})
 
 
-def cast_integer(df: DataFrame, columns: Sequence[str] = ("age",)) -> DataFrame:
-    """Read text as numbers cut toward zero; what cannot be read becomes null."""
-    return df.withColumns({column: parse_whole_number(F.col(column)) for column in columns})
+def cast_integer(df: DataFrame, columns: Sequence[str] = ("age",), strict: bool = False) -> DataFrame:
+    """Read text as numbers cut toward zero.
 
+    A missing value becomes null. So does unreadable text, which is kept in a new column `unreadable_<column>`;
+    with `strict` it fails the query instead.
+    """
+    return _cast(df, columns, parse_whole_number, strict)
 
-def cast_float(df: DataFrame, columns: Sequence[str] = ("billing_amount",)) -> DataFrame:
-    """Read text as unrounded numbers; what cannot be read becomes null."""
-    return df.withColumns({column: parse_number(F.col(column)) for column in columns})
 
+def cast_float(df: DataFrame, columns: Sequence[str] = ("billing_amount",), strict: bool = False) -> DataFrame:
+    """Read text as unrounded numbers, and report what cannot be read as `cast_integer` does."""
+    return _cast(df, columns, parse_number, strict)
 
-def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
-    """Read text as yyyy-MM-dd days; what cannot be read becomes null."""
-    return df.withColumns({column: parse_day(F.col(column)) for column in columns})
+
+def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, strict: bool = False) -> DataFrame:
+    """Read text as yyyy-MM-dd days, and report what cannot be read as `cast_integer` does."""
+    return _cast(df, columns, parse_day, strict)
 
 
 def respell_dates(raw: DataFrame, pattern: str) -> DataFrame:
@@ -56,10 +60,11 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 
 def layout_rules(records: DataFrame) -> list[Rule]:
-    """For records that were read from CSV, the rule that they have no more fields than the header."""
-    if "overlong_record" not in records.columns:
+    """For records that were read from CSV, the rules that they are undamaged."""
+    if "layout_fault" not in records.columns:
         return []
-    return [Rule("record", "too_many_fields", F.col("overlong_record").isNotNull())]
+    faults = "too_many_fields", "too_few_fields", "open_quote"
+    return [Rule("record", fault, F.col("layout_fault") == fault) for fault in faults]
 
 
 def readable_rules() -> list[Rule]:
@@ -80,7 +85,8 @@ def readable_rules() -> list[Rule]:
 def parse_records(raw: DataFrame) -> Screened:
     """Reject unreadable raw records, and convert the others to the form in which duplicates are judged."""
     readable, rejected = screen(null_missing(raw), [*layout_rules(raw), *readable_rules()])
-    return Screened(parse_dates(cast_float(drop_columns(readable), ("age", "billing_amount"))), rejected)
+    records = drop_columns(readable)
+    return Screened(parse_dates(cast_float(records, ("age", "billing_amount"))).select(*records.columns), rejected)
 
 
 def cut_ages(parsed: DataFrame) -> DataFrame:
@@ -100,3 +106,15 @@ def cast_raw_fields(raw: DataFrame) -> DataFrame:
     return parse_dates(cast_float(cast_integer(checked))).select(
         "row_id", "age", "admission_date", "billing_amount", "discharge_date", "failed_columns"
     )
+
+
+def _cast(df: DataFrame, columns: Sequence[str], read: Callable[[Column], Column], strict: bool) -> DataFrame:
+    converted = {}
+    for column in columns:
+        value, text = read(F.col(column)), null_if_missing(column)
+        if strict:
+            # The message leaves out the text, which is patient data.
+            converted[column] = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(f"{column} is unreadable")))
+        else:
+            converted |= {column: value, f"unreadable_{column}": F.when(value.isNull(), text)}
+    return df.withColumns(converted)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from wardlight.functions.parsing import parse_day
-from wardlight.operators.screening import Rule, Screened, screen
+from wardlight.functions.parsing import parse_day, parse_double
+from wardlight.operators.screening import Rule, Screened, insist, screen
 from wardlight.plans.cleaning import layout_rules, null_missing
 from wardlight.schema import BILL_TYPE, COLUMNS, FIELDS, STAY, Field
 
@@ -14,8 +14,12 @@ _BILL_OVERFLOW = 99_999_999.995
 
 
 def with_declared_types(clean: DataFrame) -> DataFrame:
-    """Clean rows, as text or typed, in their declared types: markers and NaN are null, bills unrounded."""
-    return null_missing(clean).withColumns({field.name: _declared(clean, field) for field in FIELDS})
+    """Clean rows, as text or typed, in their declared types: markers and NaN are null, bills unrounded.
+
+    A damaged record or a value that does not convert fails the query. `enforce_schema` sets such rows aside.
+    """
+    rules = [*layout_rules(clean), *(rule for field in FIELDS for rule in _readable_rules(clean, field))]
+    return insist(null_missing(clean), rules).withColumns({field.name: _declared(clean, field) for field in FIELDS})
 
 
 def enforce_schema(clean: DataFrame) -> Screened:
@@ -41,9 +45,14 @@ def violations(rejected: DataFrame) -> DataFrame:
 
 
 def _declared(clean: DataFrame, field: Field) -> Column:
+    value = _read(clean, field)
+    return F.nanvl(value, F.lit(None)) if field.type == BILL_TYPE else value
+
+
+def _read(clean: DataFrame, field: Field) -> Column:
     value = F.col(field.name)
     if field.type == BILL_TYPE:
-        return F.nanvl(value.try_cast("double"), F.lit(None))
+        return parse_double(value) if _is_text(clean, field) else value.try_cast("double")
     if field.type == DateType() and _is_text(clean, field):
         return parse_day(value)
     return value.try_cast(field.type)
@@ -57,10 +66,13 @@ def _field_rules(clean: DataFrame, field: Field) -> list[Rule]:
         rules.append(Rule(field.name, "too_long", F.length(value) > field.max_length))
     if field.type == BILL_TYPE:
         rules.append(Rule(field.name, "out_of_range", F.abs(_declared(clean, field)) >= _BILL_OVERFLOW))
-    if field.type != StringType() and _is_text(clean, field):
-        converted = value.try_cast("double") if field.type == BILL_TYPE else _declared(clean, field)
-        rules.append(Rule(field.name, "unreadable", value.isNotNull() & converted.isNull()))
-    return rules
+    return rules + _readable_rules(clean, field)
+
+
+def _readable_rules(clean: DataFrame, field: Field) -> list[Rule]:
+    if field.type == StringType() or not _is_text(clean, field):
+        return []
+    return [Rule(field.name, "unreadable", F.col(field.name).isNotNull() & _read(clean, field).isNull())]
 
 
 def _is_text(clean: DataFrame, field: Field) -> bool:

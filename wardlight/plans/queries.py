@@ -340,18 +340,18 @@ def cast_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ages as whole numbers; null where unreadable."""
-    return cleaning.cast_integer(_raw(spark, data_dir)).select("row_id", "age")
+    """The raw ages as whole numbers, with the text of those that cannot be read."""
+    return cleaning.cast_integer(_raw(spark, data_dir).select("row_id", "age"))
 
 
 def cast_float(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw bills as unrounded numbers; null where missing or unreadable."""
-    return cleaning.cast_float(_raw(spark, data_dir)).select("row_id", "billing_amount")
+    """The raw bills as unrounded numbers, with the text of those that cannot be read."""
+    return cleaning.cast_float(_raw(spark, data_dir).select("row_id", "billing_amount"))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dates as days; null where missing or unreadable."""
-    return cleaning.parse_dates(_raw(spark, data_dir)).select("row_id", *DATE_COLUMNS)
+    """The raw dates as days, with the text of those that cannot be read."""
+    return cleaning.parse_dates(_raw(spark, data_dir).select("row_id", *DATE_COLUMNS))
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:

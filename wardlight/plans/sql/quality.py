@@ -21,13 +21,18 @@ DROP_COLUMNS = "SELECT * EXCLUDE (room_number) FROM raw_admissions"
 
 CAST_TEXT = f"SELECT row_id, {_TEXT} FROM {_RAW}"
 
-CAST_INTEGER = f"SELECT row_id, {whole_number('age')} AS age FROM raw_admissions"
 
-CAST_FLOAT = f"SELECT row_id, {number('billing_amount')} AS billing_amount FROM raw_admissions"
+def _cast(read, *columns: str) -> str:
+    values = [f"{read(f'raw.{column}')} AS {column}" for column in columns]
+    texts = [f"CASE WHEN {read(f'raw.{column}')} IS NULL THEN raw.{column} END AS unreadable_{column}" for column in columns]
+    return f"SELECT row_id, {', '.join(values + texts)} FROM {_RAW} raw"
 
-PARSE_DATES = f"""
-SELECT row_id, {day("admission_date")} AS admission_date, {day("discharge_date")} AS discharge_date FROM raw_admissions
-"""
+
+CAST_INTEGER = _cast(whole_number, "age")
+
+CAST_FLOAT = _cast(number, "billing_amount")
+
+PARSE_DATES = _cast(day, "admission_date", "discharge_date")
 
 DEDUPE_ROWS = "SELECT DISTINCT * FROM admissions"
 

@@ -3,14 +3,16 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlight import folders
 from wardlight.functions.exact import quotient
+from wardlight.operators.joins import join_lookup
 from wardlight.schema import FIELDS, RAW_FIELDS, Field
+from wardlight.scratch import Stored, store
 
 _DIALECT = {
     "header": True,
@@ -20,6 +22,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# U+FFFE and U+FFFF are no characters, so with these options every line after the header is one field.
+_WHOLE_LINES = _DIALECT | {"sep": "￿", "quote": "￾", "mode": "FAILFAST"}
+
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+)?+,'
+
 _RECORDS_PER_FILE = 500_000
 _OWN_OUTPUT = re.compile(r"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
 
@@ -27,28 +35,34 @@ _OWN_OUTPUT = re.compile(r"part-.*\.csv|\..*\.crc|_SUCCESS|_temporary")
 def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The records of the raw files under `path`, as 15 text fields.
 
-    The read fails on a file whose header is not the 15 declared columns. Blank lines are skipped and a
-    short record gets nulls. Three more columns describe each record: `source_file`; `file_id`, which is
-    N inside a folder named `file_id=N` and else a hash of the file's path; and `overlong_record`, the
-    record's text if it has too many fields.
+    Each file's header must name exactly the 15 declared columns, in any order. Blank lines are skipped and
+    a short record gets nulls. More columns describe each record:
+
+    - `source_file` is its file. `file_id` is N inside a folder named `file_id=N`, and else a hash of the
+      file's path, size and time of change, so a new delivery under an old name is a new file.
+    - `layout_fault` is `too_many_fields` or `open_quote` for a damaged record, whose text is `damaged_record`.
 
     `multiline` allows line breaks inside quoted text, at the price of one task per file.
     """
-    return _read(spark.read.option("multiLine", multiline), path, RAW_FIELDS)
+    return _read(spark, path, RAW_FIELDS, multiline)
 
 
 def stream_raw_csv(spark: SparkSession, path: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """Like `read_raw_csv`, for files that keep arriving."""
-    return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, RAW_FIELDS)
+    """Like `read_raw_csv`, for files that keep arriving.
+
+    Their columns must be in the declared order, and a quote that only the last field leaves open goes unnoticed.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, enforceSchema=False)
+    return _described(_split_by_reader(reader, path, RAW_FIELDS), RAW_FIELDS)
 
 
 def read_clean_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Like `read_raw_csv`, for the 14 columns of clean files.
+    """Like `read_raw_csv`, for the 14 columns of clean files. Here a short record is damaged: `too_few_fields`.
 
     Fields stay text until `constraints.enforce_schema` gives them their declared types, so that it can
     name the field that does not convert.
     """
-    return _read(spark.read.option("multiLine", multiline), path, FIELDS)
+    return _read(spark, path, FIELDS, multiline)
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
@@ -87,22 +101,89 @@ def restore_archived_files(lines: DataFrame, folder: str, records_per_file: int
     )
 
 
-def _read(reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[Field]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in [*(field.header for field in fields), "misfit"]])
+def _read(spark: SparkSession, path: str, fields: Sequence[Field], multiline: bool) -> DataFrame:
+    if multiline:
+        records = _split_by_reader(spark.read.option("multiLine", True), path, fields)
+    else:
+        records = _split_lines(spark, path, fields)
+    records, reordered = _described(records, fields), _reordered_files(spark, path, fields)
+    if reordered is None:
+        return records
+    order, in_file_order = F.col("order"), F.array(*(field.name for field in fields))
+    by_name = {
+        field.name: in_file_order[F.coalesce(F.shiftright(order, 4 * index) % 16, F.lit(index)).cast("int")]
+        for index, field in enumerate(fields)
+    }
+    return join_lookup(records, reordered, ["source_file"], "left").withColumns(by_name).drop("order")
+
+
+def _text_schema(fields: Sequence[Field]) -> StructType:
+    """`misfit` receives the text of a record that has the wrong number of fields."""
+    return StructType([StructField(name, StringType()) for name in [*(field.header for field in fields), "misfit"]])
+
+
+def _split_lines(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """The fields beside the text of their `line`, which alone shows whether the last quote was closed."""
+    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path, recursiveFileLookup=True)
+    split = F.from_csv("line", _text_schema(fields).toDDL(), _DIALECT | {"columnNameOfCorruptRecord": "misfit"})
+    # Filters are not pushed below a generator. Below a projection, each would split the line again.
+    return lines.select("_metadata", "line", F.inline(F.array(split)))
+
+
+def _split_by_reader(reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[Field]) -> DataFrame:
     records = (
-        reader.schema(schema)
+        reader.schema(_text_schema(fields))
         # Headers and field counts are only checked in full if the parser skips no column.
-        .options(**_DIALECT, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="misfit")
+        .options(**_DIALECT, columnPruning=False, columnNameOfCorruptRecord="misfit")
         .csv(path, recursiveFileLookup=True)
     )
-    misfit, source_file = F.col("misfit"), F.col("_metadata.file_path")
-    separators = F.regexp_count(F.regexp_replace(misfit, '"[^"]*"', ""), F.lit(","))
-    # Spark refuses a scan of the misfit column alone, so the test also looks at the first field.
-    longer_than_first_field = F.length(misfit) > F.coalesce(F.length(fields[0].header), F.lit(0))
+    # Spark refuses a scan of the misfit column alone, so it is tied to the first field.
+    line = F.when(F.length("misfit") >= F.coalesce(F.length(fields[0].header), F.lit(0)), F.col("misfit"))
+    return records.select("_metadata", "*").withColumns({"line": line, "misfit": line})
+
+
+def _described(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    source_file, fault = F.col("_metadata.file_path"), _layout_fault(fields)
     folder_id = F.regexp_extract(source_file, r".*/file_id=(-?\d+)/", 1).try_cast("long")
+    own_id = F.xxhash64(source_file, "_metadata.file_size", "_metadata.file_modification_time")
     return records.select(
-        F.coalesce(folder_id, F.xxhash64(source_file)).alias("file_id"),
+        F.coalesce(folder_id, own_id).alias("file_id"),
         *(F.col(field.header).alias(field.name) for field in fields),
         source_file.alias("source_file"),
-        F.when((separators >= len(fields)) & longer_than_first_field, misfit).alias("overlong_record"),
+        fault.alias("layout_fault"),
+        F.when(fault.isNotNull(), F.col("line")).alias("damaged_record"),
+    )
+
+
+def _layout_fault(fields: Sequence[Field]) -> Column:
+    line, misfit = F.col("line"), F.col("misfit")
+    fault = F.when(line.contains('"') & line.rlike(rf"\A(?:{_WHOLE_FIELD})*+{_QUOTED_TEXT}\z"), "open_quote")
+    fault = fault.when(misfit.rlike(rf"\A(?:{_WHOLE_FIELD}){{{len(fields)}}}"), "too_many_fields")
+    return fault if fields == RAW_FIELDS else fault.when(misfit.isNotNull(), "too_few_fields")
+
+
+def _reordered_files(spark: SparkSession, path: str, fields: Sequence[Field]) -> Stored | None:
+    """Check every file's header. Returns the files with another column order, if any, as (source_file, order).
+
+    `order` has four bits per declared column, for its position in the file.
+    """
+    declared, titles = ",".join(field.header for field in fields), "replace(value, '\"', '')"
+    places = [f"find_in_set('{field.header}', {titles}) - 1L" for field in fields]
+    order = F.expr(
+        f"CASE WHEN value LIKE '%Date of Admission%' AND length({titles}) = {len(declared)} "
+        f"AND least({', '.join(places)}) >= 0 "
+        f"THEN {' + '.join(f'shiftleft({place}, {4 * index})' for index, place in enumerate(places))} ELSE -1 END"
+    )
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    unusual = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+        .select(source_file, order.alias("order"), F.monotonically_increasing_id().alias("position"))
+        .groupBy("source_file")
+        .agg(F.min_by("order", "position").alias("order"))
+        .where(F.col("order") != sum(index << 4 * index for index in range(len(fields))))
     )
+    worst = unusual.agg(F.min(F.struct("order", "source_file"))).collect()[0][0]
+    if worst and worst.order < 0:
+        raise ValueError(f"The CSV header of {worst.source_file} does not name exactly these columns: {declared}.")
+    return worst and store(unusual)
