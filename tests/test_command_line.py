@@ -1,5 +1,6 @@
 """The command line, driven the way an operator would, and the use of shared storage."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pytest
 from tests.support import admission, frame, raw_record, update, values, write_csv
 from wardlight import scratch
 from wardlight.cli import main
+from wardlight.jobs.summaries import read_monthly_summary
 from wardlight.schema import RAW_FIELDS, UPDATE_SCHEMA
 from wardlight.sources import catalog, database, editions
 
@@ -49,6 +51,40 @@ def test_rebuild_merge_and_look_back(spark, wardlight, table, tmp_path):
     assert values(editions.read_published(spark, str(tmp_path / "reports"), "risk_segments"), "name") == ["Pat Three"]
 
 
+@pytest.mark.parametrize("command", ["rebuild", "run"])
+def test_one_shot_jobs_take_the_options_of_cleaning(spark, wardlight, table, tmp_path, command):
+    record = raw_record(admission_date="01/31/2024", medication="day 1\nday 2")
+    write_csv(tmp_path / "mixed/a.csv", RAW_FIELDS[::-1], [record])
+    wardlight(f"{command} @mixed {table} @first --strict --multiline --dates MM/dd/yyyy")
+    write_csv(tmp_path / "unloadable/a.csv", RAW_FIELDS, [raw_record(doctor="")])
+    for raw, reason in {"raw": "age unreadable", "unloadable": "doctor null"}.items():
+        with pytest.raises(SystemExit, match=reason):
+            wardlight(f"{command} @{raw} {table} @after-{raw} --strict")
+    assert values(spark.table(table), "admission_date", "medication") == [(date(2024, 1, 31), "day 1\nday 2")]
+
+
+def test_every_load_reads_quoted_line_breaks(spark, wardlight, table, tmp_path):
+    write_csv(tmp_path / "broken/a.csv", RAW_FIELDS, [raw_record(hospital="North,\nEast")])
+    wardlight("clean @broken @clean --multiline")
+    assert "refused" not in wardlight(f"load-files @clean {table} @files --multiline")
+    assert "0 rows appended" in wardlight(f"load-new @clean {table} @quarantine --multiline")
+    wardlight(f"summarize {table} @summary")
+    wardlight("add-to-summary @clean monday @summary --multiline")
+    summary = read_monthly_summary(spark, str(tmp_path / "summary"))
+    assert values(summary, "hospital", "admissions") == [("North,\nEast", 2)]
+
+
+def test_star_schema_closes_and_superseded_versions(spark, wardlight, table, tmp_path):
+    frame(spark, [update(1, "void")], UPDATE_SCHEMA).write.parquet(str(tmp_path / "feed"))
+    wardlight(f"rebuild @raw {table} @quarantine --clean @clean")
+    wardlight(f"star-schema {table} @star")
+    assert editions.read_published(spark, str(tmp_path / "star"), "patient").count() == 2
+    assert "2026-01-01" in wardlight(f"close-months {table} @feed 2026-01-31 @closes")
+    wardlight(f"merge-updates @feed {table}")
+    assert wardlight(f"superseded {table}").split() == []
+    assert wardlight(f"superseded {table} --keep 1").split() == [catalog.versions(spark, table)[1]]
+
+
 def test_database_commands(spark, wardlight, tmp_path, monkeypatch):
     # These credentials are made up for the test; the embedded database takes any.
     for name, value in {"URL": database.Database.embedded(spark).url, "USER": "tester", "PASSWORD": "made-up"}.items():
@@ -92,6 +128,14 @@ def test_scratch_data_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(s
     assert lasting.exists() and not passing.exists()
 
 
+def test_release_frees_only_tables_that_were_written_as_scratch(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs, ours = spark.read.parquet(str(tmp_path / "theirs")), scratch.store(spark.range(3))
+    file = Path(ours.frame.inputFiles()[0].removeprefix("file://"))
+    scratch.release(theirs, ours)
+    assert theirs.count() == 3 and not file.exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -1,7 +1,8 @@
 """What the batch jobs leave behind when they are repeated, and when they are stopped and started again."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.support import (
     MOMENT,
     admission,
     assert_same_rows,
+    checks,
     clean_row,
     frame,
     raw_record,
@@ -18,11 +20,13 @@ from tests.support import (
     values,
     write_csv,
 )
-from wardlight.jobs import full_run, loading, maintenance, publishing, summaries
+from wardlight.jobs import closing, full_run, loading, maintenance, publishing, summaries
+from wardlight.jobs.dimensions import DIMENSIONS
 from wardlight.jobs.quarantine import RejectedRowsError, read_rejected
+from wardlight.plans.risk import risk_segments
 from wardlight.plans.updates import stays_as_of
 from wardlight.schema import COLUMNS, FIELDS, RAW_FIELDS, TABLE_SCHEMA, UPDATE_SCHEMA
-from wardlight.sources import catalog, database, editions
+from wardlight.sources import catalog, csv_files, database, editions
 from wardlight.sources.dataset import SCHEMAS
 
 
@@ -113,6 +117,29 @@ def test_whole_file_load_resumes_without_loading_a_file_twice(spark, table, tmp_
         assert names(spark, table) == ["One", "One", "Three"]
 
 
+def test_a_corrected_file_under_its_old_name_is_loaded_and_the_table_can_be_merged_and_repaired(spark, table, tmp_path):
+    def load(name, *rows):
+        records = csv_files.read_clean_csv(spark, write_csv(tmp_path / "clean" / name, FIELDS, rows))
+        ledger = loading.load_whole_files(records, table, str(tmp_path / "ledger"), str(tmp_path / "quarantine"))
+        return sorted(values(ledger, "status"))
+
+    assert load("a.csv", clean_row(), clean_row(name="")) == ["refused"]
+    assert load("a.csv", clean_row(), clean_row()) == ["loaded", "refused"]
+    maintenance.remove_double_loads(spark, table)
+    maintenance.merge_updates(frame(spark, [update(1, "admit", name="Pat Two")], UPDATE_SCHEMA), table)
+    earlier_scan = catalog.scan_table(spark, table)
+    assert load("b.csv", clean_row(name="Pat Three")) == ["loaded", "loaded", "refused"]
+    assert names(spark, table) == sorted(values(spark.table(table), "name")) == ["Pat One", "Pat Three", "Pat Two"]
+    assert earlier_scan.count() == 2
+
+
+def test_a_strict_load_appends_nothing_from_damaged_files(spark, filled, tmp_path):
+    rows = [clean_row(), clean_row(bill="12d"), clean_row(medication="day 1\nday 2")]
+    with pytest.raises(RejectedRowsError, match="billing_amount unreadable.*record open_quote.*record too_few_fields"):
+        loading.load_csv_files(spark, write_csv(tmp_path / "clean/a.csv", FIELDS, rows), filled, strict=True)
+    assert len(names(spark, filled)) == 3
+
+
 def test_whole_file_load_leaves_an_ordinary_table_alone(spark, filled, tmp_path):
     with pytest.raises(ValueError, match="by file"):
         loading.load_whole_files(delivery(spark, clean_row()), filled, str(tmp_path / "l"), str(tmp_path / "q"))
@@ -138,6 +165,62 @@ def test_merging_the_same_feed_twice_changes_nothing(spark, filled):
         assert values(spark.table(filled), "name", "billing_amount") == [("Pat One", 7)]
 
 
+def test_an_older_update_in_a_later_feed_changes_nothing(spark, filled):
+    def merge(*feed):
+        maintenance.merge_updates(frame(spark, feed, UPDATE_SCHEMA), filled)
+        return sorted(values(catalog.scan_table(spark, filled), "name", "billing_amount"))
+
+    assert merge(update(1, "discharge", 5, bill=7), update(2, "void", 5, name="Pat Two")) == [("Pat One", 7)]
+    maintenance.remove_double_loads(spark, filled)
+    assert merge(update(3, "admit", 1, stay=None, bill=None)) == [("Pat One", 7)]
+    assert merge(update(4, "admit", 1, name="Pat Two"), update(5, "amend", 5, bill=8)) == [("Pat One", 8)]
+
+
+def test_expiry_frees_old_versions_and_failed_attempts_and_a_purge_frees_the_rest(spark, filled, tmp_path):
+    def stored():
+        return sorted(path.name.split("-")[1] for path in tmp_path.glob(f"*/{filled}-*"))
+
+    with stopping(catalog.folders, "create"):
+        maintenance.remove_double_loads(spark, filled)
+    for _ in range(2):
+        maintenance.remove_double_loads(spark, filled)
+    assert stored() == ["v1", "v2", "v2", "v3"]
+    for _ in range(2):
+        assert catalog.expire_versions(spark, filled, keep=2) == [] and stored() == ["v2", "v3"]
+        assert [names(spark, folder) for folder in catalog.versions(spark, filled).values()] == [["Pat One", "Pat Two"]] * 2
+    assert catalog.drop_table(spark, filled, purge=True) == stored() == []
+
+
+def test_expiry_only_reports_folders_that_it_did_not_make(spark, table, tmp_path):
+    frame(spark, [admission()] * 2).write.saveAsTable(table, path=str(tmp_path / "theirs"))
+    maintenance.remove_double_loads(spark, table)
+    for left in (catalog.expire_versions(spark, table, keep=1), catalog.drop_table(spark, table, purge=True)):
+        assert [Path(folder).name for folder in left] == ["theirs"]
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs"] and len(names(spark, str(tmp_path / "theirs"))) == 2
+
+
+def test_a_later_close_adds_to_the_earlier_ones_and_ignores_older_updates(spark, tmp_path):
+    # An update arrives as many days after the first of January as its id says.
+    feed = [update(1, "amend", 5, bill=70), update(40, "admit", 1, bill=5), update(70, "void", 9)]
+    stored, feed = frame(spark, [admission(), admission(), admission(1)]), frame(spark, feed, UPDATE_SCHEMA)
+    january = (date(2026, 1, 1), "North", date(2024, 1, 1), 3, 2, 300, 170)
+    assert values(closing.close_months(stored, feed, str(tmp_path), through=date(2026, 2, 28))) == [january]
+    files = set(tmp_path.glob("2026-01-01/**/*"))
+    march = (date(2026, 3, 1), "North", date(2024, 1, 1), 2, 1, 170, 100)
+    assert sorted(values(closing.close_months(stored, feed, str(tmp_path)))) == [january, march]
+    assert set(tmp_path.glob("2026-01-01/**/*")) == files
+
+
+@checks("build_star_schema")
+def test_the_star_schema_holds_every_admission_and_one_key_per_value(spark, dataset, result):
+    admissions = frame(spark, dataset.admissions)
+    assert_same_rows(result.select(*COLUMNS), admissions)
+    assert_same_rows(result.select("name", "risk_tier"), risk_segments(admissions).select("name", "risk_tier"))
+    for dimension, columns in DIMENSIONS.items():
+        rows = set(values(result, f"{dimension}_key", *columns))
+        assert len(rows) == len({row[0] for row in rows} - {None}) == len({row[1:] for row in rows})
+
+
 def test_repairing_the_repaired_table_changes_nothing(spark, filled):
     assert values(maintenance.remove_double_loads(spark, filled), "rows_before", "rows_after") == [(3, 2)]
     assert values(maintenance.remove_double_loads(spark, filled), "rows_before", "rows_after") == [(2, 2)]
@@ -180,7 +263,7 @@ def test_full_run_resumes_after_a_stop_in_each_stage(spark, filled, tmp_path, mo
     records = [raw_record(), raw_record(), raw_record(name="Pat Two"), raw_record(age=""), raw_record(doctor="")]
     arguments = spark, write_csv(tmp_path / "raw/a.csv", RAW_FIELDS, records), filled, str(tmp_path / "run")
     finished = None
-    for stage in ("clean_csv_files", "load_csv_files", "publish_analyses"):
+    for stage in ("clean_csv_files", "reload_table", "publish_analyses"):
         with stopping(full_run, stage, after_it=True):
             full_run.run_from_raw_files(*arguments)
         if finished:
@@ -218,3 +301,21 @@ def test_database_table_appends_enforces_constraints_and_scans_in_balanced_range
     assert spark.read.jdbc(target.url, "ward").columns == [field.header for field in FIELDS]
     database.recreate_table(spark, target, "ward")
     assert database.scan_table(spark, target, "ward").isEmpty()
+
+
+def test_a_database_load_in_one_commit_stores_all_rows_or_none(spark, monkeypatch):
+    target, good = database.Database.embedded(spark), frame(spark, [admission(day) for day in range(9)])
+    database.recreate_table(spark, target, "ward")
+    with database.one_commit(spark, target, "ward") as send:
+        send(good)
+        assert database.control_totals(spark, target, "ward") == (0, None)
+    with pytest.raises(Exception, match="NULL"), database.one_commit(spark, target, "ward") as send:
+        send(good)
+        send(frame(spark, [admission(age=None)]))
+
+    append = database.append_rows
+    monkeypatch.setattr(database, "append_rows", lambda rows, *place: append(rows.union(rows.limit(1)), *place))
+    with pytest.raises(RuntimeError, match="twice"), database.one_commit(spark, target, "ward") as send:
+        send(good)
+    assert database.control_totals(spark, target, "ward") == (9, 900)
+    assert spark.read.jdbc(target.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.jobs import cleaning, full_run, loading, maintenance, publishing, summaries
+from wardlight.jobs import cleaning, closing, dimensions, full_run, loading, maintenance, publishing, summaries
 from wardlight.jobs import queries as job_queries
 from wardlight.jobs.quarantine import RejectedRowsError, set_aside
 from wardlight.models import predictions
@@ -57,6 +57,8 @@ _ARGUMENTS = {
     "model": {"choices": list(predictions.PREDICTORS)},
     "moment": {"type": datetime.fromisoformat, "help": "ISO time; UTC unless it has an offset"},
     "cutoff": {"type": date.fromisoformat, "help": "the day on which training data ends and predictions begin"},
+    "through": {"type": date.fromisoformat, "help": "any day of the last month to close, which should have ended"},
+    "keep": {"type": int, "help": "how many of the newest versions are still needed; 2 by default"},
     "quarantine": {"help": "folder for rejected rows"},
     "dates": {"help": "a date pattern to accept besides yyyy-MM-dd, such as MM/dd/yyyy"},
     "every": {"help": 'keep running with this interval, such as "5 minutes"; by default stop when caught up'},
@@ -96,20 +98,30 @@ def load(
     return loading.load_csv_files(spark, clean, table, quarantine, strict, multiline)
 
 
-def load_new(spark: SparkSession, clean: str, table: str, quarantine: str) -> str:
+def load_new(spark: SparkSession, clean: str, table: str, quarantine: str, multiline: bool = False) -> str:
     """Append only the clean rows that the table lacks."""
-    return f"{loading.load_new_rows(csv_files.read_clean_csv(spark, clean), table, quarantine).count()} rows appended"
+    records = csv_files.read_clean_csv(spark, clean, multiline)
+    return f"{loading.load_new_rows(records, table, quarantine).count()} rows appended"
 
 
-def load_files(spark: SparkSession, clean: str, table: str, output: str) -> DataFrame:
+def load_files(spark: SparkSession, clean: str, table: str, output: str, multiline: bool = False) -> DataFrame:
     """Load each clean file whole or not at all, skipping those done before."""
-    records = csv_files.read_clean_csv(spark, clean)
+    records = csv_files.read_clean_csv(spark, clean, multiline)
     return loading.load_whole_files(records, table, f"{output}/ledger", f"{output}/quarantine")
 
 
-def rebuild(spark: SparkSession, raw: str, table: str, quarantine: str) -> tuple:
-    """Drop the table and build it again from raw CSV files."""
-    return loading.rebuild_table(spark, raw, table, quarantine)
+def rebuild(
+    spark: SparkSession,
+    raw: str,
+    table: str,
+    quarantine: str,
+    strict: bool = False,
+    multiline: bool = False,
+    dates: str | None = None,
+    clean: str | None = None,
+) -> tuple:
+    """Drop the table and build it again from raw CSV files, by way of clean CSV if --clean names a folder."""
+    return loading.rebuild_table(spark, raw, table, quarantine, None, strict, multiline, dates, clean)
 
 
 def analyse(spark: SparkSession, table: str, output: str) -> DataFrame:
@@ -122,9 +134,22 @@ def dashboard(spark: SparkSession, table: str, output: str) -> DataFrame:
     return publishing.refresh_dashboard(spark, table, output).groupBy("panel").count()
 
 
-def run(spark: SparkSession, raw: str, table: str, output: str) -> DataFrame:
+def star_schema(spark: SparkSession, table: str, output: str) -> None:
+    """Publish the table as facts with five dimensions, for dashboard tools."""
+    dimensions.publish_star_schema(catalog.scan_table(spark, table), output)
+
+
+def run(
+    spark: SparkSession,
+    raw: str,
+    table: str,
+    output: str,
+    strict: bool = False,
+    multiline: bool = False,
+    dates: str | None = None,
+) -> DataFrame:
     """Clean, load and analyse in one restartable run."""
-    return full_run.run_from_raw_files(spark, raw, table, output)
+    return full_run.run_from_raw_files(spark, raw, table, output, None, strict, multiline, dates)
 
 
 def merge_updates(spark: SparkSession, updates: str, table: str) -> None:
@@ -137,6 +162,13 @@ def remove_copies(spark: SparkSession, table: str) -> DataFrame:
     return maintenance.remove_double_loads(spark, table).orderBy(F.desc("month_start"))
 
 
+def superseded(spark: SparkSession, table: str, keep: int = 2) -> str:
+    """List the folders of the table's older versions, which the storage's own tools may remove."""
+    if keep < 1:
+        raise SystemExit("The current version must be kept.")
+    return "\n".join(list(catalog.versions(spark, table).values())[keep:])
+
+
 def history(spark: SparkSession, updates: str, output: str) -> None:
     """Publish every version of every stay in the update feed."""
     maintenance.publish_history(spark.read.schema(UPDATE_SCHEMA).parquet(updates), output)
@@ -154,22 +186,35 @@ def summarize(spark: SparkSession, table: str, output: str) -> None:
     summaries.create_monthly_summary(catalog.scan_table(spark, table), output)
 
 
-def add_to_summary(spark: SparkSession, clean: str, delivery: str, output: str) -> str:
+def add_to_summary(spark: SparkSession, clean: str, delivery: str, output: str, multiline: bool = False) -> str:
     """Add a delivery of clean CSV to the stored summary."""
-    added = summaries.add_to_monthly_summary(csv_files.read_clean_csv(spark, clean), delivery, output)
+    added = summaries.add_to_monthly_summary(csv_files.read_clean_csv(spark, clean, multiline), delivery, output)
     return f"{delivery} {'added' if added else 'was counted already'}"
 
 
+def close_months(spark: SparkSession, table: str, updates: str, through: date, output: str) -> DataFrame:
+    """Record how the feed changed each hospital's monthly figures in the table, for every month not yet closed."""
+    feed = spark.read.schema(UPDATE_SCHEMA).parquet(updates)
+    return closing.close_months(catalog.scan_table(spark, table), feed, output, through).groupBy("close_month").count()
+
+
 def load_database(
-    spark: SparkSession, clean: str, table: str, quarantine: str, strict: bool = False, recreate: bool = False
+    spark: SparkSession,
+    clean: str,
+    table: str,
+    quarantine: str,
+    strict: bool = False,
+    multiline: bool = False,
+    recreate: bool = False,
 ) -> str:
-    """Append clean CSV to a database table. Needs WARDLIGHT_JDBC_URL, _USER and _PASSWORD."""
+    """Append clean CSV to a database table in one commit. Needs WARDLIGHT_JDBC_URL, _USER and _PASSWORD."""
     target = database.Database.from_environment()
-    valid, rejected = enforce_schema(csv_files.read_clean_csv(spark, clean))
+    valid, rejected = enforce_schema(csv_files.read_clean_csv(spark, clean, multiline))
     rejects = set_aside(rejected, quarantine, strict)
     if recreate:
         database.recreate_table(spark, target, table)
-    database.append_rows(valid, target, table)
+    with database.one_commit(spark, target, table) as send:
+        send(valid)
     return f"{rejects} rows rejected"
 
 
@@ -224,13 +269,16 @@ COMMANDS: Sequence[Callable] = (
     rebuild,
     analyse,
     dashboard,
+    star_schema,
     run,
     merge_updates,
     remove_copies,
+    superseded,
     history,
     analyse_as_of,
     summarize,
     add_to_summary,
+    close_months,
     load_database,
     analyse_database,
     stream_raw,
@@ -252,8 +300,10 @@ def build_parser() -> argparse.ArgumentParser:
             subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
             subcommand.epilog = "\n".join(f"{title}: {QUERIES[title].__doc__}" for title in sorted(QUERIES))
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name}"
-            subcommand.add_argument(flag, **_ARGUMENTS[parameter.name])
+            if parameter.default is parameter.empty:
+                subcommand.add_argument(parameter.name, **_ARGUMENTS[parameter.name])
+            else:
+                subcommand.add_argument(f"--{parameter.name}", default=parameter.default, **_ARGUMENTS[parameter.name])
     return parser
 
 

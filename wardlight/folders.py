@@ -1,8 +1,5 @@
 """Folder operations that work on every file system Spark can reach: local, HDFS or an object store."""
 
-from collections.abc import Iterable
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
@@ -19,6 +16,11 @@ def create(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = resolve(spark, path)
+    return system.exists(hadoop_path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in `folder`; empty if it does not exist."""
     system, path = resolve(spark, folder)
@@ -29,8 +31,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the writer of `folder` got to the end. Spark leaves the same marker after every write."""
-    system, marker = resolve(spark, f"{folder}/{_COMPLETE_MARKER}")
-    return system.exists(marker)
+    return exists(spark, f"{folder}/{_COMPLETE_MARKER}")
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
@@ -44,11 +45,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
-def from_uris(uris: Iterable[str]) -> list[str]:
-    """Spark reports files as percent-encoded URIs, but reads plain paths."""
-    return [unquote(uri) for uri in uris]
-
-
 def overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether the two paths are the same or one lies inside the other."""
     one, other = (f"{qualified(spark, path).rstrip('/')}/" for path in (one, other))

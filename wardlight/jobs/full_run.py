@@ -7,29 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.jobs.cleaning import clean_csv_files
-from wardlight.jobs.loading import load_csv_files
+from wardlight.jobs.loading import reload_table
 from wardlight.jobs.publishing import publish_analyses
-from wardlight.sources import catalog, editions
+from wardlight.sources import csv_files, editions
 
 
 def run_from_raw_files(
-    spark: SparkSession, raw_path: str, table: str, run_folder: str, table_folder: str | None = None
+    spark: SparkSession,
+    raw_path: str,
+    table: str,
+    run_folder: str,
+    table_folder: str | None = None,
+    strict: bool = False,
+    multiline: bool = False,
+    date_pattern: str | None = None,
 ) -> DataFrame:
     """Clean the raw files, drop, create and load `table`, and write the analyses. Returns (item, row_count).
 
     `run_folder` receives `clean`, `quarantine`, `reports` and `progress`. A stage is finished once its
     row counts are in `progress`, and each stage replaces its whole output. So calling this again with
     the same folder resumes at the first unfinished stage, and a new delivery needs a new folder.
+    The options are those of `clean_csv_files`; a `strict` run that fails leaves the old table.
     """
-    clean_path = f"{run_folder}/clean"
+    clean_path, options = f"{run_folder}/clean", (strict, multiline, date_pattern)
 
     def clean() -> DataFrame:
-        counts = clean_csv_files(spark, raw_path, clean_path, f"{run_folder}/quarantine/cleaning")
+        counts = clean_csv_files(spark, raw_path, clean_path, f"{run_folder}/quarantine/cleaning", *options)
         return _as_rows(spark, counts._asdict())
 
     def load() -> DataFrame:
-        catalog.recreate_table(spark, table, table_folder)
-        counts = load_csv_files(spark, clean_path, table, f"{run_folder}/quarantine/loading")
+        records = csv_files.read_clean_csv(spark, clean_path, multiline)
+        counts = reload_table(records, table, f"{run_folder}/quarantine/loading", table_folder, strict)
         return _as_rows(spark, counts._asdict())
 
     def analyse() -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlight import folders
 from wardlight.functions.measures import total_billed
+from wardlight.jobs.cleaning import clean_csv_files
 from wardlight.jobs.quarantine import set_aside
 from wardlight.operators.joins import join_lookup
-from wardlight.plans.cleaning import clean_admissions, dedupe_rows
+from wardlight.plans.cleaning import clean_admissions, dedupe_rows, respell_dates
 from wardlight.plans.constraints import enforce_schema
 from wardlight.plans.quality import stored_rows_to_compare
 from wardlight.scratch import counted, materialize, store
@@ -32,10 +33,8 @@ def load_rows(clean: DataFrame, table: str, quarantine: str, strict: bool = Fals
     """
     valid, rejected = enforce_schema(clean)
     rejects = set_aside(rejected, quarantine, strict)
-    valid, stored_rows = counted(valid)
     catalog.create_table(clean.sparkSession, table)
-    catalog.append_rows(valid, table)
-    return LoadCounts(rejects, stored_rows())
+    return LoadCounts(rejects, _append(valid, table))
 
 
 def load_csv_files(
@@ -51,19 +50,42 @@ def load_csv_files(
     return load_rows(csv_files.read_clean_csv(spark, clean_path, multiline), table, quarantine, strict)
 
 
+def reload_table(
+    clean: DataFrame, table: str, quarantine: str, table_folder: str | None = None, strict: bool = False
+) -> LoadCounts:
+    """Like `load_rows`, into a table that is dropped and created anew once the rows have been checked."""
+    valid, rejected = enforce_schema(clean)
+    rejects = set_aside(rejected, quarantine, strict)
+    catalog.recreate_table(clean.sparkSession, table, table_folder)
+    return LoadCounts(rejects, _append(valid, table))
+
+
 def rebuild_table(
-    spark: SparkSession, raw_path: str, table: str, quarantine: str, table_folder: str | None = None
+    spark: SparkSession,
+    raw_path: str,
+    table: str,
+    quarantine: str,
+    table_folder: str | None = None,
+    strict: bool = False,
+    multiline: bool = False,
+    date_pattern: str | None = None,
+    clean_path: str | None = None,
 ) -> LoadCounts:
     """Drop and create `table`, and fill it from the raw files under `raw_path`.
 
-    The files are cleaned first, so that unreadable input does not cost the old table. Rejected rows go to
-    `<quarantine>/cleaning` and `<quarantine>/loading`.
+    The files are cleaned and checked first, so that unreadable input does not cost the old table. Rejected
+    rows go to `<quarantine>/cleaning` and `<quarantine>/loading`. The options are those of `clean_csv_files`.
+    With a `clean_path`, the clean CSV is kept there and the table is loaded from it.
     """
-    clean, rejected = clean_admissions(csv_files.read_raw_csv(spark, raw_path))
-    set_aside(rejected, f"{quarantine}/cleaning")
-    clean = materialize(clean)
-    catalog.recreate_table(spark, table, table_folder)
-    return load_rows(clean, table, f"{quarantine}/loading")
+    if clean_path:
+        clean_csv_files(spark, raw_path, clean_path, f"{quarantine}/cleaning", strict, multiline, date_pattern)
+        clean = csv_files.read_clean_csv(spark, clean_path, multiline)
+    else:
+        records = csv_files.read_raw_csv(spark, raw_path, multiline)
+        clean, rejected = clean_admissions(respell_dates(records, date_pattern) if date_pattern else records)
+        set_aside(rejected, f"{quarantine}/cleaning", strict)
+        clean = materialize(clean)
+    return reload_table(clean, table, f"{quarantine}/loading", table_folder, strict)
 
 
 def load_new_rows(clean: DataFrame, table: str, quarantine: str) -> DataFrame:
@@ -88,7 +110,8 @@ def load_whole_files(
 
     A file is one partition of `table`, which the catalog shows only once it is complete. Its outcome is
     added to the `ledger` folder afterwards. A restart skips the files in the ledger and replaces the
-    partitions of the others, so none is loaded twice. A corrected file needs a new id.
+    partitions of the others, so none is loaded twice. A CSV file that is written again has a new id, and
+    counts as a new delivery beside the earlier one.
     """
     spark = clean.sparkSession
     catalog.create_table(spark, table, table_folder, by_file=True)
@@ -119,3 +142,9 @@ def load_whole_files(
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """One row per file that `load_whole_files` has loaded or refused."""
     return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger)
+
+
+def _append(valid: DataFrame, table: str) -> int:
+    valid, rows = counted(valid)
+    catalog.append_rows(valid, table)
+    return rows()

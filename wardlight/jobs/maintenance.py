@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.measures import month_start, total_billed
 from wardlight.plans.cleaning import dedupe_rows
-from wardlight.plans.updates import apply_updates, stay_versions
+from wardlight.plans.updates import UPDATE_ORDER, apply_updates, fresh_updates, stay_versions
+from wardlight.schema import STAY
+from wardlight.scratch import materialize, release
 from wardlight.sources import catalog, editions
 
 
 def merge_updates(updates: DataFrame, table: str) -> None:
     """Merge a feed of admissions, discharges, corrections and withdrawals into `table`. Safe to repeat.
 
-    The table does not record which update a row came from, so the feed must hold each of its stays'
-    latest update.
+    The table remembers the last update that each stay got, voids too. So an older update that only arrives
+    with a later feed changes nothing.
     """
-    catalog.replace_rows(apply_updates(catalog.scan_table(updates.sparkSession, table), updates), table)
+    spark, marks = updates.sparkSession, [*STAY, *UPDATE_ORDER]
+    applied = catalog.read_note(spark, table, "applied_updates") or updates.select(*marks).limit(0)
+    latest = materialize(fresh_updates(updates, applied))
+    applied = applied.join(latest, list(STAY), "left_anti").unionByName(latest.select(*marks))
+    catalog.replace_rows(apply_updates(catalog.scan_table(spark, table), latest), table, {"applied_updates": applied})
+    release(latest)
 
 
 def remove_double_loads(spark: SparkSession, table: str) -> DataFrame:

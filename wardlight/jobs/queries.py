@@ -4,13 +4,25 @@ Each function runs the real job, with its files and tables in scratch storage, a
 left there. The dataset is only read, so this shows what a job would do before it touches a live table.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wardlight.jobs import cleaning, full_run, loading, maintenance, publishing, quarantine, summaries
+from pyspark.sql import functions as F
+
+from wardlight import folders
+from wardlight.functions.measures import total_billed
+from wardlight.jobs import (
+    cleaning,
+    closing,
+    dimensions,
+    full_run,
+    loading,
+    maintenance,
+    publishing,
+    quarantine,
+    summaries,
+)
 from wardlight.operators.screening import screen
 from wardlight.plans import constraints, estimates
 from wardlight.plans.cleaning import layout_rules, null_missing
@@ -86,7 +98,7 @@ def load_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_files_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each waiting clean file when each is loaded as a whole into an empty table."""
     folder = scratch_path(spark, "load")
-    with _table_name(spark) as table:
+    with catalog.trial_table(spark) as table:
         clean = read_table(spark, data_dir, "clean_extract")
         return loading.load_whole_files(clean, table, f"{folder}/ledger", f"{folder}/quarantine", folder)
 
@@ -101,7 +113,7 @@ def append_new_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_admissions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a full reload builds from the raw files."""
     folder = scratch_path(spark, "rebuild")
-    with _table_name(spark) as table:
+    with catalog.trial_table(spark) as table:
         loading.rebuild_table(spark, _raw_files(spark, data_dir), table, f"{folder}/quarantine", folder)
         return catalog.scan_table(spark, table)
 
@@ -109,7 +121,7 @@ def rebuild_admissions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts at every stage of a full run from the raw files to the ten analyses."""
     folder = scratch_path(spark, "run")
-    with _table_name(spark) as table:
+    with catalog.trial_table(spark) as table:
         return full_run.run_from_raw_files(spark, _raw_files(spark, data_dir), table, folder, folder)
 
 
@@ -146,6 +158,42 @@ def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         return maintenance.remove_double_loads(spark, table)
 
 
+def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """What storage holds of a copied, merged and repaired table: as written, once expired, and once dropped."""
+
+    def holdings(stage: str) -> Iterator[tuple]:
+        for version, folder in sorted(written.items()):
+            if folders.exists(spark, folder):
+                yield stage, version, True, *catalog.scan_table(spark, folder).agg(F.count("*"), total_billed()).first()
+            else:
+                yield stage, version, False, None, None
+
+    with _table_copy(spark, data_dir) as table:
+        maintenance.merge_updates(read_table(spark, data_dir, "admission_updates"), table)
+        maintenance.remove_double_loads(spark, table)
+        written = catalog.versions(spark, table)
+        rows = list(holdings("written"))
+        catalog.expire_versions(spark, table, keep)
+        rows += holdings("expired")
+        catalog.drop_table(spark, table, purge=True)
+        rows += holdings("dropped")
+    columns = "stage string, version int, readable boolean, row_count bigint, total_billing decimal(20,2)"
+    return spark.createDataFrame(rows, columns)
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's close changes the hospitals' monthly admissions and billing, as written."""
+    updates = read_table(spark, data_dir, "admission_updates")
+    return closing.close_months(read_admissions(spark, data_dir), updates, scratch_path(spark, "closes"))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every written fact with its keys, and the values that these have in the written dimensions."""
+    folder = scratch_path(spark, "star")
+    dimensions.publish_star_schema(read_admissions(spark, data_dir), folder)
+    return dimensions.read_star_schema(spark, folder)
+
+
 def stay_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of validity in the written history, with the columns that updates usually change."""
     updates = read_table(spark, data_dir, "admission_updates")
@@ -180,19 +228,9 @@ def _clean_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-@contextmanager
-def _table_name(spark: SparkSession) -> Iterator[str]:
-    """An unused table name, which leaves the catalog again afterwards. The table's files stay readable."""
-    table = f"wardlight_trial_{uuid.uuid4().hex}"
-    try:
-        yield table
-    finally:
-        catalog.drop_table(spark, table)
-
-
 @contextmanager
 def _table_copy(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    with _table_name(spark) as table:
+    with catalog.trial_table(spark) as table:
         catalog.create_table(spark, table, scratch_path(spark, "copy"))
         catalog.append_rows(read_admissions(spark, data_dir), table)
         yield table

@@ -136,3 +136,37 @@ SELECT hospital, {MONTH} AS month_start, count(*) AS admissions, {count_type("Em
        {TOTAL} AS total_billing, {MEAN_BILL} AS avg_billing
 FROM ({LOAD_CLEAN_CSV}) GROUP BY 1, 2
 """
+
+EXPIRE_TABLE_VERSIONS = f"""
+WITH merged AS ({UPSERT_ADMISSION_UPDATES}),
+versions AS (
+    SELECT 1 AS version, count(*) AS n, {TOTAL} AS billed FROM admissions
+    UNION ALL SELECT 2, count(*), {TOTAL} FROM merged
+    UNION ALL SELECT 3, count(*), {TOTAL} FROM (SELECT DISTINCT * FROM merged))
+SELECT stage, version, version >= oldest AS readable,
+       CASE WHEN readable THEN n END AS row_count, CASE WHEN readable THEN billed END AS total_billing
+FROM (VALUES ('written', 1), ('expired', 2), ('dropped', 4)) stages(stage, oldest), versions
+"""
+
+MONTH_END_RESTATEMENTS = f"""
+WITH feed AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS arrival FROM admission_updates),
+closes AS (SELECT DISTINCT arrival AS close_month FROM feed UNION ALL SELECT '-infinity'::DATE),
+known AS (
+    SELECT * FROM closes JOIN feed ON arrival <= close_month
+    QUALIFY row_number() OVER (PARTITION BY close_month, {STAY_COLUMNS} ORDER BY recorded_at DESC, update_id DESC) = 1),
+states AS (
+    SELECT close_month, hospital, {MONTH} AS month_start, 1 AS n, billing_amount
+    FROM (SELECT * FROM closes, admissions) ANTI JOIN known USING (close_month, {STAY_COLUMNS})
+    UNION ALL SELECT close_month, hospital, {MONTH}, 1, billing_amount FROM known WHERE change_type <> 'void'
+    UNION ALL SELECT close_month, hospital, {MONTH}, 0, 0 FROM closes, feed)
+SELECT close_month, hospital, month_start,
+       lag(n) OVER along AS admissions_before, n AS admissions_after,
+       lag(billed) OVER along AS billed_before, billed AS billed_after
+FROM (
+    SELECT close_month, hospital, month_start, sum(n)::BIGINT AS n,
+           coalesce(sum(billing_amount), 0)::DECIMAL(20,2) AS billed
+    FROM states GROUP BY ALL)
+WINDOW along AS (PARTITION BY hospital, month_start ORDER BY close_month)
+QUALIFY admissions_before <> admissions_after OR billed_before <> billed_after
+"""

@@ -13,7 +13,6 @@ from wardlight.functions.exact import percent
 from wardlight.operators.joins import join_lookup
 from wardlight.operators.ordering import walk_groups
 from wardlight.schema import COLUMNS, STAY
-from wardlight.scratch import materialize
 
 UPDATE_ORDER = ("recorded_at", "update_id")
 
@@ -29,9 +28,15 @@ def latest_updates(updates: DataFrame, columns: Sequence[str] = COLUMNS) -> Data
     return updates.groupBy(*STAY).agg(latest.alias("latest")).select(*STAY, "latest.*")
 
 
-def apply_updates(admissions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace all rows of every updated stay by its latest update, or by nothing if that is a void."""
-    latest = materialize(latest_updates(updates))
+def fresh_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each stay's latest update, unless `applied`, the order of the updates merged before, has a later one."""
+    order = F.struct(*UPDATE_ORDER)
+    known = latest_updates(updates).join(applied.select(*STAY, order.alias("applied")), list(STAY), "left")
+    return known.where(F.col("applied").isNull() | (order >= F.col("applied"))).drop("applied")
+
+
+def apply_updates(admissions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Replace all rows of every updated stay by its one update in `latest`, or by nothing if that is a void."""
     untouched = join_lookup(admissions, latest.select(*STAY), STAY, "left_anti")
     return untouched.select(*COLUMNS).union(latest.where(~is_void()).select(*COLUMNS))
 

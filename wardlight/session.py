@@ -1,7 +1,8 @@
 """Building a Spark session, and the few session settings that the library reads."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,23 @@ def build_session(app_name: str = "wardlight", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """Give a session setting this value for the length of the block. None leaves it as it is."""
+    if value is None:
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

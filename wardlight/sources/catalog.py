@@ -1,17 +1,34 @@
 """The stored admissions table: Parquet files that are registered in the Spark catalog.
 
-Stored files are never changed or deleted. New contents go to a new folder and the catalog entry is then
-pointed at it, so a job that stops midway leaves the old table whole and running readers keep their state.
-Folders that the catalog no longer points at can be expired by the storage's retention policy.
+Stored files are never changed. New contents go to a new folder, the table's next version, and the catalog
+entry is then pointed at it. So a job that stops midway leaves the old table whole, and running readers keep
+their state. Superseded versions are freed only on request, and only those that this process wrote itself.
 """
 
+import re
+import threading
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight import folders
 from wardlight.schema import COLUMNS, TABLE_SCHEMA
 from wardlight.scratch import materialize
+from wardlight.session import setting
+
+# In a table that is loaded by file, this is the id of rows that were rewritten or came in another way.
+_NO_FILE = -(1 << 63)
+
+# Spark reads no rows from names with a leading underscore, so a version's folder can hold these too.
+_NOTES, _FOLLOWS = "_notes", "_follows"
+_VERSION = re.compile(r"-v(\d+)-[0-9a-f]{32}$")
+
+_own_folders: defaultdict[str, list[str]] = defaultdict(list)
+_creation_lock = threading.Lock()
 
 
 def create_table(spark: SparkSession, table: str, folder: str | None = None, by_file: bool = False) -> None:
@@ -23,17 +40,22 @@ def create_table(spark: SparkSession, table: str, folder: str | None = None, by_
     if spark.catalog.tableExists(table):
         return
     database = table.rpartition(".")[0] or spark.catalog.currentDatabase()
-    location = _new_location(table, folders.qualified(spark, folder or spark.catalog.getDatabase(database).locationUri))
+    location = _new_location(spark, table, folder or spark.catalog.getDatabase(database).locationUri, version=1)
     folders.create(spark, location)
     layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (file_id BIGINT)" if by_file else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({TABLE_SCHEMA.toDDL()}) USING parquet {layout} LOCATION :location",
-        {"table": table, "location": location},
-    )
+    # Partitions that are found in the folder, not listed in the catalog, move with the table in one step.
+    with _creation_lock, setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false" if by_file else None):
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:table) ({TABLE_SCHEMA.toDDL()}) USING parquet {layout} LOCATION :location",
+            {"table": table, "location": location},
+        )
 
 
-def drop_table(spark: SparkSession, table: str) -> None:
+def drop_table(spark: SparkSession, table: str, purge: bool = False) -> list[str]:
+    """Drop `table` if it exists. With `purge`, free all its versions as `expire_versions` does, with that result."""
+    stored = list(versions(spark, table).values()) if purge and spark.catalog.tableExists(table) else []
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+    return _free(spark, table, stored, kept=[]) if purge else []
 
 
 def recreate_table(spark: SparkSession, table: str, folder: str | None = None) -> None:
@@ -42,6 +64,16 @@ def recreate_table(spark: SparkSession, table: str, folder: str | None = None) -
     create_table(spark, table, folder)
 
 
+@contextmanager
+def trial_table(spark: SparkSession) -> Iterator[str]:
+    """An unused table name, which leaves the catalog again afterwards. The table's files stay readable."""
+    table = f"wardlight_trial_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        drop_table(spark, table)
+
+
 def append_rows(rows: DataFrame, table: str) -> None:
     """Append by column name. Appending the same rows again stores them again."""
     _in_table_order(rows, table).write.insertInto(table)
@@ -50,41 +82,89 @@ def append_rows(rows: DataFrame, table: str) -> None:
 def replace_files(rows: DataFrame, table: str) -> None:
     """In a table created `by_file`, put in each `file_id` of `rows` whole, replacing an earlier load of it."""
     # On any other table, the same statement would wipe out all earlier rows.
-    if "partitionOverwriteMode=dynamic" not in _details(rows.sparkSession, table).get("Storage Properties", ""):
+    if not _is_by_file(_details(rows.sparkSession, table)):
         raise ValueError(f"{table} was not created to be loaded by file.")
     # Rebalancing gathers each file's rows into few Parquet files, yet splits a large one over many tasks.
     _in_table_order(rows, table).hint("rebalance", "file_id").write.insertInto(table, overwrite=True)
 
 
-def replace_rows(rows: DataFrame, table: str) -> None:
-    """Make `rows`, which may be derived from `table`, its whole contents in one step."""
+def replace_rows(rows: DataFrame, table: str, notes: Mapping[str, DataFrame] | None = None) -> None:
+    """Make `rows`, which may be derived from `table`, its whole contents in one step.
+
+    `notes` are side tables that change in the same step. Those that are not named carry over as they are.
+    """
     spark = rows.sparkSession
     details = _details(spark, table)
-    if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
-        raise ValueError(f"{table} can only be replaced if it is an unpartitioned Parquet table.")
-    location = _new_location(table, details["Location"].rpartition("/")[0])
-    _in_table_order(rows, table).write.parquet(location)
+    if not _is_one_folder(details) or ("# Partition Information" in details and not _is_by_file(details)):
+        raise ValueError(f"{table} can only be replaced if it is an unpartitioned Parquet table or is loaded by file.")
+    former = details["Location"]
+    parent, _, former_name = former.rpartition("/")
+    location = _new_location(spark, table, parent, _version_number(former) + 1)
+    _in_table_order(rows, table).write.parquet(location, partitionBy="file_id" if _is_by_file(details) else None)
+    earlier = {name: read_note(spark, table, name) for name in folders.child_names(spark, f"{former}/{_NOTES}")}
+    for name, note in (earlier | dict(notes or {})).items():
+        note.write.parquet(f"{location}/{_NOTES}/{name}")
+    folders.create(spark, f"{location}/{_FOLLOWS}/{former_name}")
     spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", {"table": table, "location": location})
 
 
+def read_note(spark: SparkSession, table: str, name: str) -> DataFrame | None:
+    """The side table that `replace_rows` last stored under `name`, if any."""
+    notes = f"{_details(spark, table).get('Location')}/{_NOTES}"
+    return spark.read.parquet(f"{notes}/{name}") if name in folders.child_names(spark, notes) else None
+
+
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """The 14 columns of `table` as they are now. Later loads do not change what the result holds.
 
     A name with a slash in it is the path of Parquet files that are not in the catalog.
     """
     if "/" in table:
-        return spark.read.schema(TABLE_SCHEMA).parquet(table)
+        return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*COLUMNS)
     spark.catalog.refreshTable(table)
     rows, details = spark.table(table), _details(spark, table)
-    if details.get("Provider", "").lower() != "parquet":
+    if not _is_one_folder(details):
         return materialize(rows.select(*COLUMNS))
-    # Reading the current files by name pins the state. Partition values are only in their paths.
-    options = {"basePath": details["Location"]} if "# Partition Information" in details else {}
-    files = folders.from_uris(rows.inputFiles())
-    return spark.read.schema(rows.schema).options(**options).parquet(*files).select(*COLUMNS)
+    # A read by path lists its files once, whereas the catalog's listing is refreshed by every load.
+    return spark.read.schema(rows.schema).parquet(details["Location"]).select(*COLUMNS)
+
+
+def versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of each version of `table` that is still stored, by number and the current one first."""
+    found, location = {}, _details(spark, table)["Location"]
+    while folders.exists(spark, location):
+        found[_version_number(location)] = location
+        links = folders.child_names(spark, f"{location}/{_FOLLOWS}")
+        if not links:
+            break
+        location = f"{location.rpartition('/')[0]}/{links[0]}"
+    return found
+
+
+def expire_versions(spark: SparkSession, table: str, keep: int = 2) -> list[str]:
+    """Free all but the newest `keep` versions of `table`, oldest first, and what stopped jobs left unfinished.
+
+    Only folders that this process made are removed. Superseded versions from other processes stay as they
+    are, and their folders are returned, for the storage's own tools to remove.
+    """
+    if keep < 1:
+        raise ValueError("The current version must be kept.")
+    stored = list(versions(spark, table).values())
+    return _free(spark, table, stored[keep:], kept=stored[:keep])
+
+
+def _free(spark: SparkSession, table: str, unwanted: list[str], kept: list[str]) -> list[str]:
+    own, kept_names = _own_folders[_full_name(spark, table)], {folder.rpartition("/")[2] for folder in kept}
+    for folder in [folder for folder in own if folder.rpartition("/")[2] not in kept_names]:
+        system, path = folders.resolve(spark, folder)
+        system.delete(path, True)
+        own.remove(folder)
+    return [folder for folder in unwanted if folders.exists(spark, folder)]
 
 
 def _in_table_order(rows: DataFrame, table: str) -> DataFrame:
+    if "file_id" not in rows.columns:
+        rows = rows.withColumn("file_id", F.lit(_NO_FILE))
     return rows.select(*rows.sparkSession.table(table).columns)
 
 
@@ -93,5 +173,25 @@ def _details(spark: SparkSession, table: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in described.collect()}
 
 
-def _new_location(table: str, folder: str) -> str:
-    return f"{folder}/{table.rpartition('.')[2]}-{uuid.uuid4().hex}"
+def _is_one_folder(details: Mapping[str, str]) -> bool:
+    """Whether the table is just the Parquet files in its folder. Partitions in the catalog may lie anywhere."""
+    listed_partitions = "# Partition Information" in details and "Partition Provider" in details
+    return details.get("Provider", "").lower() == "parquet" and not listed_partitions
+
+
+def _is_by_file(details: Mapping[str, str]) -> bool:
+    return "partitionOverwriteMode=dynamic" in details.get("Storage Properties", "")
+
+
+def _full_name(spark: SparkSession, table: str) -> str:
+    return ".".join([spark.catalog.currentDatabase(), *table.split(".")][-2:]).lower()
+
+
+def _version_number(location: str) -> int:
+    return int(match[1]) if (match := _VERSION.search(location)) else 1
+
+
+def _new_location(spark: SparkSession, table: str, folder: str, version: int) -> str:
+    location = f"{folders.qualified(spark, folder)}/{table.rpartition('.')[2]}-v{version}-{uuid.uuid4().hex}"
+    _own_folders[_full_name(spark, table)].append(location)
+    return location
