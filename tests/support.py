@@ -139,14 +139,22 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal column names and equal multisets of rows. Only doubles may differ, by floating-point error."""
+    """Equal column names and types, and equal multisets of rows. Only doubles may differ, by floating-point error."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_equal, got, wanted)), f"{got} != {wanted}"
 
 
+def _kind(column_type: pa.DataType) -> str:
+    """The type, except for what the engines name differently: the width of integers and the zone of times."""
+    if pa.types.is_integer(column_type):
+        return "integer"
+    return "timestamp" if pa.types.is_timestamp(column_type) else str(column_type)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> list:
         doubles_last = sorted(zip(is_double, row), key=lambda cell: cell[0])

@@ -119,9 +119,16 @@ def test_rates_keep_missing_results_and_means_round_only_once(spark):
 
 
 def test_age_band_bounds(spark):
-    bands = {-1: "75+", 0: "0-17", 17: "0-17", 18: "18-34", 35: "35-54", 74: "55-74", 75: "75+"}
+    edges = {
+        "0-17 (Pediatric)": (0, 17),
+        "18-34 (Young Adult)": (18, 34),
+        "35-54 (Middle Aged)": (35, 54),
+        "55-74 (Senior)": (55, 74),
+        "75+ (Elderly)": (75, -1),
+    }
+    bands = {age: band for band, ages in edges.items() for age in ages}
     report = conditions.age_gender_matrix(frame(spark, [admission(age=age, gender=str(age)) for age in bands]))
-    assert {int(age): band.split()[0] for age, band in values(report, "gender", "age_band")} == bands
+    assert {int(age): band for age, band in values(report, "gender", "age_band")} == bands
 
 
 def test_concentration_flag_reads_the_rounded_share(spark):
