@@ -11,7 +11,6 @@ array. The array is never built in one place:
 4. Tasks sort the suffixes of their buckets deep-shallow, and the ties go back to the documents as spans.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -129,16 +128,18 @@ def _occurrences() -> Column:
 def _split_crowded_buckets(pieces: DataFrame, width: int, bucket_pieces: int) -> DataFrame:
     """Split the buckets of a passage that many documents embed in different contexts.
 
-    After the second split a bucket is a single window, whose occurrences collapse into one row.
+    Each split reaches only the pieces that the one before left crowded, at the passage's two ends. After the
+    third a bucket is a single window, whose occurrences collapse into one row.
     """
-    settled = []
-    for stride in (math.isqrt(width), 1):
+    settled, fan_out = [], round(width ** (1 / 3))
+    for stride in (fan_out**2, fan_out, 1):
         variety = F.count_distinct(F.xxhash64("lead", "bytes")).alias("n")
         crowded = store(pieces.groupBy("bucket").agg(variety).where(F.col("n") > bucket_pieces).select("bucket"))
         if not crowded.rows:
             break
         settled.append(join_lookup(pieces, crowded, ["bucket"], "left_anti"))
-        pieces = _split_by_context(join_lookup(pieces, crowded, ["bucket"], "left_semi"), width, stride)
+        unsettled = join_lookup(pieces, crowded, ["bucket"], "left_semi")
+        pieces = materialize(_split_by_context(unsettled, width, stride))
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
