@@ -8,7 +8,9 @@ and since most of them are common words, they can be remembered.
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,6 +24,13 @@ from wardlight.llm.batches import offsets
 _REMEMBERED_BYTES = 48 << 20
 _UNITS_PER_CALL = 256
 
+# Latin, Greek or Cyrillic letters after at most one space. They are a single pre-token, so need no splitting.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žα-ωА-я]+$"
+
+# Byte-level vocabularies spell a byte as its Latin-1 character, or if that is invisible as one from U+0100 on.
+_INVISIBLE = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
+_SPELLING = [256 + _INVISIBLE.index(code) if code in _INVISIBLE else code for code in range(256)]
+
 
 class Encoded(NamedTuple):
     """Texts laid end to end. Each `_bounds` array has where every item starts, and then the total."""
@@ -80,22 +89,27 @@ class Encoder:
         found = pc.index_in(self._units, units).fill_null(-1).to_numpy()
         places = np.full(len(units), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = units.filter(places < 0)
-        places[places < 0] = len(self._units) + np.arange(len(new))
-        unit_ids = pa.concat_arrays([self._unit_ids, self._encode_units(new)])
+        unknown = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(units.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        unknown = np.concatenate([unknown[plain], unknown[~plain]])
+        new, places[unknown] = units.take(unknown), len(self._units) + np.arange(len(unknown))
+
+        ids = np.fromiter(chain(self._word_ids(new[: plain.sum()]), self._other_ids(new[plain.sum() :])), np.uint32)
+        bounds = np.searchsorted(offsets(self._token_bytes[ids]), offsets(pc.binary_length(new).to_numpy()))
+        unit_ids = pa.concat_arrays([self._unit_ids, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)])
         if self._units.nbytes + new.nbytes + unit_ids.nbytes <= _REMEMBERED_BYTES:
             self._units, self._unit_ids = pa.concat_arrays([self._units, new]), unit_ids
         return unit_ids.take(places)
 
-    def _encode_units(self, units: pa.Array) -> pa.ListArray:
-        parts = [np.empty(0, np.uint32)]
+    def _word_ids(self, words: pa.Array) -> list[int]:
+        """Straight from the BPE model, which takes a third of the time of the whole tokenizer."""
+        merge, encoded = self._tokenizer.model.tokenize, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return [token.id for word in encoded for token in merge(word.decode("latin-1").translate(_SPELLING))]
+
+    def _other_ids(self, units: pa.Array) -> Iterator[int]:
         for first in range(0, len(units), _UNITS_PER_CALL):
             some = units.slice(first, _UNITS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encodings[0].ids, np.uint32))
-        ids = np.concatenate(parts)
-        bounds = np.searchsorted(offsets(self._token_bytes[ids]), offsets(pc.binary_length(units).to_numpy()))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+            yield from self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -125,8 +139,12 @@ def _respects_cuts(definition: dict) -> bool:
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or safe_cuts(token["content"].encode()).any()
-            for token in definition["added_tokens"]
-        )
+        and all(map(_fits_units, definition["added_tokens"]))
     )
+
+
+def _fits_units(added_token: dict) -> bool:
+    """Whether an added token is found whatever surrounds it, and neither across a cut nor in a plain word."""
+    content = added_token["content"]
+    needs_context = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return not (needs_context or safe_cuts(content.encode()).any() or f"{content.removeprefix(' ')}a".isalpha())
