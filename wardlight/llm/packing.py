@@ -64,6 +64,7 @@ def pack_pieces(
             yield pieces
 
     shards = (statistics.bytes + statistics.documents * _DOCUMENT_WEIGHT) // shard_bytes + 1
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The documents of a frequent term are salted over enough shards to fill no more than a quarter of each.
     spread = F.floor(4 * F.col("holders") * shards / max(statistics.documents, 1)) + 1
     salt = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), spread)
@@ -71,7 +72,7 @@ def pack_pieces(
         map_texts(docs, [corpus.doc_id()], route, "term long, holders long", keep_utf8=True)
         .withColumn("shard", (F.pmod("term", F.lit(shards)) + salt) % shards)
         .drop("holders")
-        .repartition("shard")
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "term", "doc_id", "utf8")
         .mapInArrow(pack_shards, _PIECES)
     )
