@@ -99,13 +99,13 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
 def _routing_terms(texts: list[bytes], statistics: CorpusStatistics) -> tuple[np.ndarray, np.ndarray]:
     """One term per text by weighted min-wise hashing, and its document frequency.
 
-    Two texts choose the same term about as often as they share their IDF mass. Texts without terms count
-    as holding one that is everywhere.
+    Two texts choose the same term about as often as they share their IDF mass. A term that no other text
+    has is the last choice, and texts without terms count as holding one that is everywhere.
     """
     terms = lexical.terms(texts)
     frequency = statistics.document_frequency(terms.hash)
     uniform = (terms.hash.astype(np.uint32).astype(np.float32) + 1) / 2**32
-    waits = -np.log(uniform) / statistics.idf(frequency)
+    waits = np.where(frequency > 1, -np.log(uniform) / statistics.idf(frequency), np.inf)
     firsts = run_starts(terms.owner)
     winners = np.flatnonzero(waits == np.repeat(np.minimum.reduceat(waits, firsts), np.diff(firsts, append=len(waits))))
 
