@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import corpus
-from wardlight.llm.batches import chunks, map_texts, offsets, ranges, share, with_utf8
+from wardlight.llm.batches import chunks, offsets, ranges, share, with_utf8
 from wardlight.llm.tokenizing import Encoder, safe_cuts
+from wardlight.operators.joins import join_lookup
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
+_SUMS = ("char_sums", "token_sums")
+_TREES = (
+    "doc_id long, text string, n_tokens long, char_sums array<int>, token_sums array<int>, "
+    "former_tokens long, reencoded_chars long"
+)
 _ENCODED_AT_ONCE = 4 << 20
 _LEAF_UNITS = 24
 
@@ -30,6 +36,10 @@ class SegmentTree:
         self.text, self.chars, self.tokens = text, chars.copy(), tokens.copy()
         self.reencoded_chars = 0
 
+    @property
+    def n_tokens(self) -> int:
+        return int(self.tokens[1])
+
     def edit(self, start: int, length: int, replacement: str, encoder: Encoder) -> None:
         """Replace `length` characters from `start`.
 
@@ -72,19 +82,13 @@ class SegmentTree:
         self.chars, self.tokens = _sum_up(spliced[spliced[:, 0] > 0].T)
 
 
-def build_trees(docs: DataFrame, encoder: Encoder) -> DataFrame:
+def build_trees(docs: DataFrame, encoder: Encoder, edits: Column | None = None) -> DataFrame:
     """Per row: doc_id, text, its exact n_tokens, and its tree as char_sums and token_sums. Nothing is shuffled.
 
     A null text becomes an empty one, with no tokens. Texts of any length are counted whole, and repeated
-    rows get a tree each.
+    rows get a tree each. `edits` that are already waiting are applied in the same pass, as by `apply_edits`.
     """
-    shared = share(docs.sparkSession, encoder)
-
-    def plant(texts: list[bytes]) -> Iterator[tuple]:
-        return zip(*_trees(texts, shared.value))
-
-    columns = "char_sums array<int>, token_sums array<int>"
-    return _as_trees(map_texts(docs, [corpus.doc_id()], plant, columns, _ENCODED_AT_ONCE, keep_utf8=True))
+    return _updated(with_utf8(docs, corpus.doc_id(), F.lit(edits).cast(EDITS).alias("edits")), encoder)
 
 
 def apply_edits(trees: DataFrame, edits: Column, encoder: Encoder) -> DataFrame:
@@ -94,17 +98,7 @@ def apply_edits(trees: DataFrame, edits: Column, encoder: Encoder) -> DataFrame:
     result of those before it, and is clipped to the text. A null array, edit or start changes nothing; a
     null length is 0 and a null replacement is empty.
     """
-    shared = share(trees.sparkSession, encoder)
-
-    def edit_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield _edited(chunk, shared.value)
-
-    pending = with_utf8(trees, "doc_id", "n_tokens", "char_sums", "token_sums", edits.cast(EDITS).alias("edits"))
-    columns = (
-        "doc_id long, utf8 binary, char_sums array<int>, token_sums array<int>, former_tokens long, reencoded_chars long"
-    )
-    return _as_trees(pending.mapInArrow(edit_trees, columns), "former_tokens", "reencoded_chars")
+    return _updated(with_utf8(trees, "doc_id", *_SUMS, edits.cast(EDITS).alias("edits")), encoder)
 
 
 def apply_edit_log(trees: DataFrame, log: DataFrame, encoder: Encoder) -> DataFrame:
@@ -112,16 +106,29 @@ def apply_edit_log(trees: DataFrame, log: DataFrame, encoder: Encoder) -> DataFr
 
     Repeated log rows count once, ties go by the remaining columns, and edits of unknown or null ids are
     ignored. Rows that share an id all get its edits. One document's edits must fit a task, like its text.
+    The trees are shuffled only if the log is too large to broadcast.
     """
     entries = F.sort_array(F.collect_set(F.struct("revision", "start", "length", "replacement")))
-    edits = log.groupBy("doc_id").agg(F.transform(entries, lambda entry: entry.dropFields("revision")).alias("edits"))
-    current = trees.select("doc_id", "text", "n_tokens", "char_sums", "token_sums")
-    return apply_edits(current.join(edits, "doc_id", "left"), F.col("edits"), encoder)
+    in_order = F.transform(entries, lambda entry: entry.dropFields("revision"))
+    edits = log.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(in_order.alias("edits"))
+    pending = join_lookup(trees.select("doc_id", "text", *_SUMS), edits, ["doc_id"], "left")
+    return apply_edits(pending, F.col("edits"), encoder)
+
+
+def _updated(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Build the trees of `rows` unless they come with them, and apply their edits."""
+    shared, has_trees = share(rows.sparkSession, encoder), _SUMS[0] in rows.columns
 
+    def update_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _ENCODED_AT_ONCE):
+            texts = chunk["utf8"].to_pylist()
+            if has_trees:
+                sums = zip(*(chunk[name].to_numpy(zero_copy_only=False) for name in _SUMS))
+            else:
+                sums = _trees(texts, shared.value)
+            yield _edited(chunk, [SegmentTree(text.decode(), *own) for text, own in zip(texts, sums)], shared.value)
 
-def _as_trees(rows: DataFrame, *more: str) -> DataFrame:
-    text, n_tokens = F.col("utf8").cast("string"), F.col("token_sums")[1].cast("long")
-    return rows.select("doc_id", text.alias("text"), n_tokens.alias("n_tokens"), "char_sums", "token_sums", *more)
+    return rows.mapInArrow(update_trees, _TREES)
 
 
 def _trees(texts: list[bytes], encoder: Encoder) -> Iterator[np.ndarray]:
@@ -156,9 +163,8 @@ def _cut_into_leaves(region: str, slots: int) -> list[str]:
     return [data[start:end].decode() for start, end in pairwise(cuts[units * n // leaves] for n in range(leaves + 1))]
 
 
-def _edited(rows: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
-    sums = (rows[name].to_numpy(zero_copy_only=False) for name in ("char_sums", "token_sums"))
-    trees = list(map(SegmentTree, rows["utf8"].cast(pa.string()).to_pylist(), *sums))
+def _edited(rows: pa.RecordBatch, trees: list[SegmentTree], encoder: Encoder) -> pa.RecordBatch:
+    former_tokens = [tree.n_tokens for tree in trees]
     for tree, edits in zip(trees, rows["edits"].to_pylist()):
         for edit in edits or ():
             if edit and edit["start"] is not None:
@@ -166,10 +172,11 @@ def _edited(rows: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
-            "utf8": pa.array([tree.text.encode() for tree in trees], pa.binary()),
+            "text": [tree.text for tree in trees],
+            "n_tokens": [tree.n_tokens for tree in trees],
             "char_sums": pa.array([tree.chars for tree in trees], pa.list_(pa.int32())),
             "token_sums": pa.array([tree.tokens for tree in trees], pa.list_(pa.int32())),
-            "former_tokens": rows["n_tokens"],
-            "reencoded_chars": pa.array([tree.reencoded_chars for tree in trees], pa.int64()),
+            "former_tokens": former_tokens,
+            "reencoded_chars": [tree.reencoded_chars for tree in trees],
         }
     )
