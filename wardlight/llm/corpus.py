@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import salted_join
+from wardlight.operators.skew import find_hot_keys
 from wardlight.sources.dataset import table_path
 
 # A word is a run of anything but ASCII white space.
@@ -49,7 +51,8 @@ def whole_row() -> Column:
 
 def attach_documents(plan: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each row of `plan` the `document` that its `row_key` names. The texts are shuffled once."""
-    return plan.join(docs.select(row_key(docs), whole_row()).dropDuplicates(["row_key"]).hint("merge"), "row_key")
+    distinct = docs.select(row_key(docs), whole_row()).dropDuplicates(["row_key"]).hint("merge")
+    return salted_join(plan, distinct, ["row_key"], find_hot_keys(plan, ["row_key"]))
 
 
 def unpack_with_text(packed: DataFrame, new_text: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from wardlight.llm import corpus
 from wardlight.llm.batches import offsets
 from wardlight.llm.corpus import WORD
 from wardlight.operators.joins import join_lookup
-from wardlight.operators.ordering import with_position
+from wardlight.operators.ordering import long_array, with_position
 from wardlight.scratch import materialize, release
 
 # Adds a `weight` to a table with one row per `source`, which also has its `source_size` in words.
@@ -115,8 +115,7 @@ def _with_prefix_sum(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     summed = materialize(sliced.mapInArrow(sum_within_slice, sliced.withColumn("before", F.col("size")).schema))
     totals = dict(summed.groupBy("slice").sum("size").collect())
     starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    slice_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("slice")]
-    return summed.withColumn("before", F.col("before") + slice_start).drop("slice")
+    return summed.withColumn("before", F.col("before") + long_array(starts)[F.col("slice")]).drop("slice")
 
 
 def _with_targets(sources: DataFrame, words: int | None, max_epochs: int) -> DataFrame:

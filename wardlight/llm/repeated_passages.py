@@ -16,18 +16,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import corpus
-from wardlight.llm.batches import map_texts, offsets, ranges, run_starts, whole_groups, with_utf8
+from wardlight.llm.batches import chunks, map_texts, offsets, ranges, run_starts, whole_groups, with_utf8
 from wardlight.llm.lexical import GOLDEN
 from wardlight.llm.suffix_sort import suffix_ranks
 from wardlight.operators.joins import join_lookup
 from wardlight.scratch import materialize, release, store
 
 _WINDOWS_HASHED_AT_ONCE = 1 << 15
-_PIECES_SORTED_AT_ONCE = 2000
+_PIECES_AT_ONCE = 2000
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 256) -> DataFrame:
@@ -43,7 +44,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 256
         "doc.doc_id",
         F.length("utf8").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce(_outside_spans(whole_characters=False).cast("binary"), "utf8").alias("kept_bytes"),
+        F.coalesce(_outside_spans(F.col("utf8"), as_text=False), "utf8").alias("kept_bytes"),
     )
 
 
@@ -55,8 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 2
     """
     packed = docs.select(corpus.text_key(), corpus.whole_row())
     marked = packed.join(_repeated_spans(docs, min_bytes, bucket_pieces), "doc", "left")
-    marked = marked.withColumn("utf8", F.col("document.text").cast("binary"))
-    return corpus.unpack_with_text(marked, _outside_spans(whole_characters=True))
+    return corpus.unpack_with_text(marked, _outside_spans(F.col("document.text").cast("binary"), as_text=True))
 
 
 def _repeated_spans(docs: DataFrame, width: int, bucket_pieces: int) -> DataFrame:
@@ -68,7 +68,7 @@ def _repeated_spans(docs: DataFrame, width: int, bucket_pieces: int) -> DataFram
     pieces = pieces.withColumn("piece", F.xxhash64("lead", "bytes"))
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets in whole_groups(batches, "bucket", _PIECES_SORTED_AT_ONCE):
+        for buckets in whole_groups(batches, "bucket", _PIECES_AT_ONCE):
             yield _tied_windows(buckets, width)
 
     ties = store(
@@ -106,21 +106,37 @@ def _pieces_with_shared_anchors(docs: DataFrame, width: int) -> DataFrame:
         )
     )
     shared = store(outlines.groupBy("bucket").agg(_occurrences().alias("n")).where(F.col("n") > 1).select("bucket"))
-    wanted = (
+    wanted = materialize(
         join_lookup(outlines, shared, ["bucket"], "left_semi")
         .groupBy("doc")
-        .agg(F.collect_set(F.struct(*fields)).alias("pieces"))
+        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("pieces"))
     )
+    release(outlines, shared)
 
-    def with_bytes(piece: Column) -> Column:
-        return piece.withField("bytes", F.substring("utf8", piece["start"] + 1, piece["windows"] + width - 1))
+    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield from _cut_pieces(chunk, width)
 
-    texts = with_utf8(docs, corpus.text_key()).join(wanted, "doc")
-    pieces = materialize(texts.select("doc", F.inline(F.transform("pieces", with_bytes))).drop("windows"))
-    release(outlines, shared)
+    doc = wanted.schema["doc"].dataType.simpleString()
+    columns = f"doc {doc}, start long, lead long, bucket long, recurs long, bytes binary"
+    pieces = materialize(with_utf8(docs, corpus.text_key()).join(wanted, "doc").mapInArrow(cut_pieces, columns))
+    release(wanted)
     return pieces
 
 
+def _cut_pieces(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Spark's own substring would copy a whole text once for each of its pieces."""
+    texts, owners, outlines = docs["utf8"].to_pylist(), pc.list_parent_indices(docs["pieces"]), docs["pieces"].flatten()
+    for first in range(0, len(outlines), _PIECES_AT_ONCE):
+        owner, outline = owners.slice(first, _PIECES_AT_ONCE), outlines.slice(first, _PIECES_AT_ONCE)
+        places = zip(*(column.to_numpy().tolist() for column in (owner, outline.field("start"), outline.field("windows"))))
+        yield pa.record_batch(
+            {"doc": docs["doc"].take(owner)}
+            | {name: outline.field(name) for name in ("start", "lead", "bucket", "recurs")}
+            | {"bytes": [texts[text][start : start + windows + width - 1] for text, start, windows in places]}
+        )
+
+
 def _occurrences() -> Column:
     return F.sum(F.when(F.col("recurs") > 0, 2).otherwise(1))
 
@@ -186,21 +202,19 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def _outside_spans(whole_characters: bool) -> Column:
-    """The bytes of `utf8` between its `spans`, joined without decoding; null where there are no spans."""
+def _outside_spans(utf8: Column, as_text: bool) -> Column:
+    """What lies between the `spans`, or null without any. Only texts that have spans are sent to Python."""
 
-    def on_boundary(position: Column, step: int) -> Column:
-        inside = [F.substring("utf8", position + n * step + 1, 1).between(b"\x80", b"\xbf") for n in range(3)]
-        return position + step * F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3)
+    def join_gaps(text: bytes, spans: list[dict]) -> bytes | str:
+        bounds = [0, *(bound for span in spans for bound in span.values()), len(text)]
+        gaps = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
+        return "".join(gap.decode(errors="ignore") for gap in gaps) if as_text else b"".join(gaps)
 
-    def between(start: Column, end: Column) -> Column:
-        if whole_characters:
-            start, end = on_boundary(start, 1), on_boundary(end, -1)
-        return F.substring("utf8", start + 1, end - start).cast("string")
+    def outside_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        kept = (own and join_gaps(text.as_py(), own) for text, own in zip(texts, spans.to_pylist()))
+        return pa.array(kept, pa.string() if as_text else pa.binary())
 
-    starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
-    ends = F.array_append("spans.start", F.length("utf8").cast("long"))
-    return F.array_join(F.zip_with(starts, ends, between), "")
+    return F.arrow_udf(outside_spans, "string" if as_text else "binary")(F.when(F.isnotnull("spans"), utf8), "spans")
 
 
 class _Anchors:
