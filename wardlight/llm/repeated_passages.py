@@ -11,8 +11,9 @@ array. The array is never built in one place:
 4. Tasks sort the suffixes of their buckets deep-shallow, and the ties go back to the documents as spans.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +49,22 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 256
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 256) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int = 0, bucket_pieces: int = 256) -> DataFrame:
     """All rows and columns of `docs`, with the spans of `find_repeats` cut out of the texts.
 
     A character that lies partly in a span goes too, so the text stays valid. It may end up empty. Rows
     without a repeat, null texts among them, are unchanged.
+
+    A span with fewer than `min_words` words is taken for a stock phrase and stays, unless it has twice
+    `min_bytes`, as it may in a script without spaces.
     """
     packed = docs.select(corpus.text_key(), corpus.whole_row())
     marked = packed.join(_repeated_spans(docs, min_bytes, bucket_pieces), "doc", "left")
-    return corpus.unpack_with_text(marked, _outside_spans(F.col("document.text").cast("binary"), as_text=True))
+
+    def is_passage(span: bytes) -> bool:
+        return len(span) >= 2 * min_bytes or len(span.split()) >= min_words
+
+    return corpus.unpack_with_text(marked, _outside_spans(F.col("document.text").cast("binary"), True, is_passage))
 
 
 def _repeated_spans(docs: DataFrame, width: int, bucket_pieces: int) -> DataFrame:
@@ -202,11 +210,12 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def _outside_spans(utf8: Column, as_text: bool) -> Column:
-    """What lies between the `spans`, or null without any. Only texts that have spans are sent to Python."""
+def _outside_spans(utf8: Column, as_text: bool, goes: Callable[[bytes], bool] = bool) -> Column:
+    """What lies between the `spans` that go, or null without any. Only texts that have spans are sent to Python."""
 
     def join_gaps(text: bytes, spans: list[dict]) -> bytes | str:
-        bounds = [0, *(bound for span in spans for bound in span.values()), len(text)]
+        removed = (span.values() for span in spans if goes(text[span["start"] : span["end"]]))
+        bounds = [0, *chain.from_iterable(removed), len(text)]
         gaps = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
         return "".join(gap.decode(errors="ignore") for gap in gaps) if as_text else b"".join(gaps)
 
