@@ -105,4 +105,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, whole_text_ids):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_pipeline_runs_from_a_dataset_folder(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
-    assert set(values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == ({6, 7, None, -8} if rows else set())
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == ({6, 7, None, -8} if rows else set())
+    assert all(len(row.ids) == 4 * 2048 for row in sequences)
