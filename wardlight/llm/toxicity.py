@@ -31,6 +31,10 @@ _STEM_BYTES = (4, 6)
 
 # The G statistic that a feature unrelated to the label exceeds about once in ten thousand times.
 _SIGNIFICANT = 15.0
+
+# A feature that is only somewhat more common in toxic texts marks their language or topic, not abuse.
+_LEAST_RATIO = 4.0
+
 _RIDGE, _STEPS = 0.05, 200
 
 
@@ -179,7 +183,7 @@ def _fit_link(features: Features, earlier: np.ndarray, labels: np.ndarray) -> Li
 
 
 def _signals(features: Features, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are significantly more common with label 1, and the log of how much more.
+    """The features that are surely and far more common with label 1, and the log of how much more.
 
     Toxicity shows in a few words among very many. Scaling by that ratio (Wang and Manning, 2012) lets the
     telling words take the weight, rather than the many that merely fit the sample.
@@ -193,5 +197,5 @@ def _signals(features: Features, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     expected = observed.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
     g_statistic = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
     rates = (with_feature + 0.5) / (totals + 1)
-    telling = (g_statistic > _SIGNIFICANT) & (rates[0] > rates[1])
+    telling = (g_statistic > _SIGNIFICANT) & (rates[0] > _LEAST_RATIO * rates[1])
     return columns[telling], np.log(rates[0] / rates[1])[telling]
