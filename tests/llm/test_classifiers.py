@@ -44,7 +44,8 @@ def abusive_docs(spark):
 @pytest.fixture(scope="module")
 def abuse_labels(spark):
     rows = [(doc_id, *abusive(doc_id)[1:], max(abusive(doc_id)[1:])) for doc_id in range(400)]
-    return frame(spark, [*rows, (400, None, None, 1), (None, 1, 1, 1)], "doc_id long, insult int, threat int, toxic int")
+    rows += [(400, None, None, 1), (None, 1, 1, 1)]
+    return frame(spark, rows, "doc_id long, insult int, threat int, toxic int")
 
 
 @pytest.fixture(scope="module")

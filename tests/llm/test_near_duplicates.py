@@ -75,7 +75,8 @@ def test_small_tiles_find_every_link_that_the_leaders_leave(spark, monkeypatch,
 
 def test_the_threshold_is_inclusive(spark):
     texts = [" ".join(f"{stem}{n}" for n in range(count + 2)) for stem, count in zip("aabb", (100, 85, 100, 84))]
-    assert values(near_duplicate_groups(documents(spark, texts), STRICT).orderBy("doc_id"), "component_id") == [0, 0, 2, 3]
+    groups = near_duplicate_groups(documents(spark, texts), STRICT)
+    assert values(groups.orderBy("doc_id"), "component_id") == [0, 0, 2, 3]
 
 
 def test_odd_rows(odd):

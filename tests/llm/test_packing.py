@@ -23,7 +23,8 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 def test_index_scores_follow_the_bm25_formula(spark):
-    texts = [" ".join(f"w{(n * step) % (3 + step)}" for step in range(1, 2 + n % 40)) for n in range(60)] + ["", "W1, w1!"]
+    texts = [" ".join(f"w{(n * step) % (3 + step)}" for step in range(1, 2 + n % 40)) for n in range(60)]
+    texts += ["", "W1, w1!"]
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
     holders, mean_length = Counter(term for own in counts for term in own), np.mean([own.total() for own in counts])
 
@@ -51,7 +52,8 @@ def test_odd_rows_survive_the_round_trip(odd, at_scale, encoder, whole_text_ids,
         *offsets, length = accumulate((piece.length for piece in own), initial=0)
         assert [piece.offset for piece in own] == offsets
         lengths.append(length)
-    assert max(lengths) == 256 and sum(length < 256 for length in lengths) <= (1 if shard_bytes > 1500 else len(ODD_ROWS))
+    assert max(lengths) == 256
+    assert sum(length < 256 for length in lengths) <= (1 if shard_bytes > 1500 else len(ODD_ROWS))
 
 
 def test_windows_are_filled_with_neighbours_of_their_seed(spark, encoder):

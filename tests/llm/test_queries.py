@@ -50,7 +50,8 @@ def test_repeated_passages_match_brute_force(spark, folder, texts):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_recall"), [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.9)]
+    ("query", "label", "least_recall"),
+    [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.9)],
 )
 def test_held_out_recall_of_both_classes(spark, data_root, query, label, least_recall):
     folder = f"{data_root}/sf0.1"
@@ -59,7 +60,8 @@ def test_held_out_recall_of_both_classes(spark, data_root, query, label, least_r
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scored.items())
     known = [row for row in pq.read_table(table_path(folder, "labels")).to_pylist() if scored[row["doc_id"]].held_out]
     for truth in (0, 1):
-        assert np.mean([scored[row["doc_id"]].predicted == truth for row in known if row[label] == truth]) > least_recall
+        hits = [scored[row["doc_id"]].predicted == truth for row in known if row[label] == truth]
+        assert np.mean(hits) > least_recall
 
 
 def test_pieces_carry_the_checksums_of_their_ids(spark, folder, texts, whole_text_ids):

@@ -14,7 +14,8 @@ from wardlight.llm.token_counts import SegmentTree, apply_edit_log, apply_edits,
 from wardlight.llm.tokenizing import Encoder
 
 SPACES = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
-TRICKY = [*SPACES, *" \n.,'" * 4, "  ", "a", "Z", "'s", "'ll", "12", "é", "日本", "🙂", "\x00", "\x7f", "<|endoftext|>", "word"]
+TRICKY = [*SPACES, *" \n.,'" * 4, "  ", "a", "Z", "'s", "'ll", "12"]
+TRICKY += ["é", "ω", "я", "×", "日本", "🙂", "\x00", "\x7f", "<|endoftext|>", "word"]
 LOG = "doc_id long, revision long, start long, length long, replacement string"
 
 

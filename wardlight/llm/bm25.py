@@ -49,7 +49,8 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"counter": used.astype(np.int32), "count": counts[used]})
 
-    summed = with_utf8(docs).mapInArrow(count_terms, "counter int, count long").groupBy("counter").sum("count").toArrow()
+    per_task = with_utf8(docs).mapInArrow(count_terms, "counter int, count long")
+    summed = per_task.groupBy("counter").sum("count").toArrow()
     counts = np.zeros(_BUCKETS + 3, np.int64)
     counts[summed[0].to_numpy()] = summed[1].to_numpy()
     return CorpusStatistics(*counts[_BUCKETS:].tolist(), counts[:_BUCKETS].astype(np.float32))

@@ -88,5 +88,6 @@ class MinHash:
 
     @cached_property
     def _family(self) -> tuple[np.ndarray, np.ndarray]:
-        multipliers, addends = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.hashes), dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        multipliers, addends = random.integers(1 << 32, size=(2, self.hashes), dtype=np.uint32)
         return multipliers | 1, addends

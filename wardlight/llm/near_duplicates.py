@@ -199,9 +199,8 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
         F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)).alias("partner"),
     )
-    return placed.select(
-        "company", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block", "node"
-    )
+    sides = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return placed.withColumns(sides).drop("partner")
 
 
 def _tile_links(tile: pa.Table, minhash: MinHash) -> Iterator[tuple[int, int]]:

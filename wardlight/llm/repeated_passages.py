@@ -137,11 +137,12 @@ def _cut_pieces(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     texts, owners, outlines = docs["utf8"].to_pylist(), pc.list_parent_indices(docs["pieces"]), docs["pieces"].flatten()
     for first in range(0, len(outlines), _PIECES_AT_ONCE):
         owner, outline = owners.slice(first, _PIECES_AT_ONCE), outlines.slice(first, _PIECES_AT_ONCE)
-        places = zip(*(column.to_numpy().tolist() for column in (owner, outline.field("start"), outline.field("windows"))))
+        starts = outline.field("start").to_numpy()
+        places = zip(owner.to_numpy(), starts, starts + outline.field("windows").to_numpy() + width - 1)
         yield pa.record_batch(
             {"doc": docs["doc"].take(owner)}
             | {name: outline.field(name) for name in ("start", "lead", "bucket", "recurs")}
-            | {"bytes": [texts[text][start : start + windows + width - 1] for text, start, windows in places]}
+            | {"bytes": [texts[text][start:end] for text, start, end in places]}
         )
 
 

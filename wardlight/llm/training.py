@@ -44,7 +44,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str],
     )
     texts = docs.select(corpus.doc_id(), corpus.seeded_draw(0), corpus.text().alias("text"))
     size = F.octet_length("text")
-    drawn = materialize(texts.join(F.broadcast(known), "doc_id").where(size <= bound.bytes // 16).dropDuplicates(["draw"]))
+    eligible = texts.join(F.broadcast(known), "doc_id").where(size <= bound.bytes // 16)
+    drawn = materialize(eligible.dropDuplicates(["draw"]))
 
     sizes = drawn.select("draw", size).orderBy("draw").limit(bound.documents).collect()
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), bound.bytes, side="right")
