@@ -152,6 +152,8 @@ def _kind(column_type: pa.DataType) -> str:
     """The type, except for what the engines name differently: the width of integers and the zone of times."""
     if pa.types.is_integer(column_type):
         return "integer"
+    if pa.types.is_list(column_type):
+        return f"list of {_kind(column_type.value_type)}"
     return "timestamp" if pa.types.is_timestamp(column_type) else str(column_type)
 
 

@@ -187,7 +187,8 @@ def test_expiry_frees_old_versions_and_failed_attempts_and_a_purge_frees_the_res
     assert stored() == ["v1", "v2", "v2", "v3"]
     for _ in range(2):
         assert catalog.expire_versions(spark, filled, keep=2) == [] and stored() == ["v2", "v3"]
-        assert [names(spark, folder) for folder in catalog.versions(spark, filled).values()] == [["Pat One", "Pat Two"]] * 2
+        kept = catalog.versions(spark, filled).values()
+        assert [names(spark, folder) for folder in kept] == [["Pat One", "Pat Two"]] * 2
     assert catalog.drop_table(spark, filled, purge=True) == stored() == []
 
 

@@ -59,4 +59,5 @@ def test_doctors_are_ranked_where_the_range_partitioning_puts_them(plans_of):
 
 
 def test_hospital_quartiles_sort_only_measures_and_names(plans_of):
-    assert re.findall(r"rangepartitioning\((\w+)#", "".join(plans_of("hospital_efficiency"))) == ["measure", "total_patients"]
+    plans = "".join(plans_of("hospital_efficiency"))
+    assert re.findall(r"rangepartitioning\((\w+)#", plans) == ["measure", "total_patients"]

@@ -1,6 +1,7 @@
 """Closing the books each month on the updates that had arrived by then."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def close_months(admissions: DataFrame, updates: DataFrame, folder: str, through
     if due:
         changes = materialize(restatements(admissions, updates))
         for month in due:
-            editions.publish(spark, f"{folder}/{month}", {"changes": lambda: changes.where(F.col("close_month") == month)})
+            own = partial(changes.where, F.col("close_month") == month)
+            editions.publish(spark, f"{folder}/{month}", {"changes": own})
         release(changes)
     return read_closes(spark, folder)
 

@@ -37,7 +37,7 @@ def publish_star_schema(admissions: DataFrame, folder: str) -> None:
     facts = facts.select(*KEYS, "age", "admission_date", "discharge_date", "billing_amount", "risk_tier")
 
     tables = {"facts": facts} | {dimension: stored.frame for dimension, stored in dimensions.items()}
-    editions.publish(admissions.sparkSession, folder, {name: partial(rows.select, "*") for name, rows in tables.items()})
+    editions.publish(admissions.sparkSession, folder, {name: partial(tables.get, name) for name in tables})
     release(*dimensions.values())
 
 

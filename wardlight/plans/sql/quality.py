@@ -23,9 +23,10 @@ CAST_TEXT = f"SELECT row_id, {_TEXT} FROM {_RAW}"
 
 
 def _cast(read, *columns: str) -> str:
-    values = [f"{read(f'raw.{column}')} AS {column}" for column in columns]
-    texts = [f"CASE WHEN {read(f'raw.{column}')} IS NULL THEN raw.{column} END AS unreadable_{column}" for column in columns]
-    return f"SELECT row_id, {', '.join(values + texts)} FROM {_RAW} raw"
+    values = {column: read(f"raw.{column}") for column in columns}
+    fields = [f"{value} AS {column}" for column, value in values.items()]
+    fields += [f"if({value} IS NULL, raw.{column}, NULL) AS unreadable_{column}" for column, value in values.items()]
+    return f"SELECT row_id, {', '.join(fields)} FROM {_RAW} raw"
 
 
 CAST_INTEGER = _cast(whole_number, "age")
