@@ -146,6 +146,15 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(odd, quality_model,
         )
 
 
+def test_saved_models_score_as_before(spark, tmp_path, quality_model, chain):
+    texts = [abusive(0)[0].encode(), SPAM.encode()]
+    chain.save(spark, str(tmp_path / "chain"))
+    assert np.array_equal(toxicity.Chain.load(spark, str(tmp_path / "chain")).predict(texts), chain.predict(texts))
+    quality_model.save(spark, str(tmp_path / "attention"))
+    models = quality_model, AttentionModel.load(spark, str(tmp_path / "attention"))
+    assert np.array_equal(*(model.forward(*passage_features(texts)).score for model in models))
+
+
 def test_without_labelled_documents_all_scores_are_even(odd, empty, abuse_labels):
     with pytest.warns(UserWarning, match="No document is labelled"):
         model = quality_classifier.train(empty, abuse_labels, "toxic")

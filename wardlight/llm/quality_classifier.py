@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.llm import corpus, lexical
 from wardlight.llm.batches import map_texts, offsets, ranges
-from wardlight.llm.training import Parameters, SampleBound, descend, labelled_sample, sigmoid
+from wardlight.llm.training import Parameters, SampleBound, descend, labelled_sample, load_arrays, save_arrays, sigmoid
 
 _PASSAGE_BYTES = 512
 
@@ -58,6 +58,13 @@ class AttentionModel:
         vectors = {"encode_bias": _HIDDEN, "attend": _GATES, "score": _HIDDEN, "score_bias": 1}
         return cls(weights | {name: np.zeros(size) for name, size in vectors.items()})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "AttentionModel":
+        return cls(dict(load_arrays(spark, path)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, list(self.weights.items()), path)
+
     def forward(self, features: np.ndarray, bag_sizes: np.ndarray) -> _Pass:
         weights, firsts = self.weights, offsets(bag_sizes)[:-1]
         encoded = np.tanh(features @ weights["encode"] + weights["encode_bias"])

@@ -8,16 +8,17 @@ so that later links learn how far earlier ones can be trusted on new text.
 import re
 import warnings
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import corpus, lexical
 from wardlight.llm.batches import map_texts
-from wardlight.llm.training import Parameters, SampleBound, descend, labelled_sample, sigmoid
+from wardlight.llm.training import Parameters, SampleBound, descend, labelled_sample, load_arrays, save_arrays, sigmoid
 
 # Common English words of abuse, by the kind of abuse that they usually signal.
 SEED_WORDS = {
@@ -72,6 +73,14 @@ class Chain(NamedTuple):
 
     links: dict[str, Link]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Chain":
+        by_category = groupby(load_arrays(spark, path), lambda named: named[0])
+        return cls({category: Link(*(array for _, array in arrays)) for category, arrays in by_category})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, [(category, array) for category, link in self.links.items() for array in link], path)
+
     def predict(self, texts: list[bytes]) -> np.ndarray:
         """One row per text and one column per category."""
         features = text_features(texts)

@@ -1,10 +1,10 @@
-"""What the classifiers share: a bounded sample of labelled documents, a fixed hold-out, and an optimizer."""
+"""What the classifiers share: a bounded sample of labelled documents, a hold-out, an optimizer and storage."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import corpus
@@ -66,3 +66,15 @@ def descend(parameters: Parameters, gradients: Callable[[], Parameters], steps:
             squares[name] += 0.01 * (gradient**2 - squares[name])
             direction = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
             parameters[name] -= rate * (1 - (step - 1) / steps) * direction
+
+
+def save_arrays(spark: SparkSession, arrays: Sequence[tuple[str, np.ndarray]], path: str) -> None:
+    """Write named arrays, in their order, as Parquet into the new folder `path`."""
+    rows = [(at, name, array.dtype.str, array.shape, array.tobytes()) for at, (name, array) in enumerate(arrays)]
+    columns = "position int, name string, type string, shape array<long>, data binary"
+    spark.createDataFrame(rows, columns).repartition(1).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> list[tuple[str, np.ndarray]]:
+    rows = sorted(spark.read.parquet(path).collect())
+    return [(row.name, np.frombuffer(row.data, row.type).reshape(row.shape)) for row in rows]
