@@ -69,7 +69,7 @@ def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame
     sets = _full_sets(docs, nodes.join(members.select("node").distinct(), "node"), minhash)
 
     roots = star_components(_links_to_leaders(members, sets, minhash))
-    unsettled = _unsettled(_follow(members.select("bucket", "node", F.col("node").alias("component")), roots))
+    unsettled = _unsettled(_follow(members.drop("leader").withColumn("component", F.col("node")), roots))
     merges = star_components(_remaining_links(unsettled, sets, minhash, block_shingles))
 
     labelled = nodes.select("digest", "least_id", F.col("node").alias("component"))
@@ -85,14 +85,16 @@ def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame
 
 
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """(bucket, node, leader) for the buckets with more than one node. The leader is the least."""
+    """(bucket, node) for the buckets with several nodes, with their least as `leader` and the `smallest` set size."""
     band_bytes = 2 * minhash.band_rows
     starts = range(1, 2 * minhash.hashes - band_bytes + 2, band_bytes)
     bands = [F.xxhash64(F.lit(start), F.substring("signature", start, band_bytes)) for start in starts]
-    banded = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node")
-    sizes = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    banded = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node", "n_shingles")
+    sizes = banded.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.min("n_shingles").alias("smallest"), F.count("*").alias("n")
+    )
     leaders = store(sizes.where(F.col("n") > 1).drop("n"))
-    members = materialize(join_lookup(banded, leaders, ["bucket"]))
+    members = materialize(join_lookup(banded.drop("n_shingles"), leaders, ["bucket"]))
     release(leaders)
     return members
 
@@ -145,15 +147,14 @@ def _remaining_links(unsettled: Stored, sets: DataFrame, minhash: MinHash, block
         return unsettled.frame.select("node", "component")
     open_sets = materialize(sets.join(unsettled.frame.select("node", "component").distinct(), "node"))
     shingles = open_sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-    # At best, a node's partner consists of exactly the shingles that it shares with other components.
-    hopeful = (
-        _in_several_components(shingles, "shingle")
-        .groupBy("node", "n_shingles")
-        .count()
-        .where(minhash.is_similar(F.col("count"), F.col("n_shingles"), F.col("count")))
-        .select("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
+    overlaps = _in_several_components(shingles, "shingle").groupBy("node", "n_shingles").count()
+    # At best, a partner has all that the node shares with other components, and is the bucket's smallest set.
+    shared, size = F.col("count"), F.col("n_shingles")
+    members = materialize(
+        unsettled.frame.join(overlaps, "node")
+        .where(minhash.is_similar(shared, size, F.greatest(shared, "smallest")))
+        .select("bucket", "node", "component", (size + _NODE_WEIGHT).alias("weight"))
     )
-    members = materialize(unsettled.frame.join(hopeful, "node"))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         links = np.array(list(_tile_links(tile, minhash)), np.int64).reshape(-1, 2)
