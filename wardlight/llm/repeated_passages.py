@@ -224,7 +224,9 @@ def _outside_spans(utf8: Column, as_text: bool, goes: Callable[[bytes], bool] =
         kept = (own and join_gaps(text.as_py(), own) for text, own in zip(texts, spans.to_pylist()))
         return pa.array(kept, pa.string() if as_text else pa.binary())
 
-    return F.arrow_udf(outside_spans, "string" if as_text else "binary")(F.when(F.isnotnull("spans"), utf8), "spans")
+    # Marked so, the function is not copied into a later filter, where it would run again in a second worker.
+    udf = F.arrow_udf(outside_spans, "string" if as_text else "binary").asNondeterministic()
+    return udf(F.when(F.isnotnull("spans"), utf8), "spans")
 
 
 class _Anchors:
