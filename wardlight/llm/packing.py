@@ -62,6 +62,8 @@ def pack_pieces(
             pieces = _pack(part, first_id, shared_statistics.value, shared_encoder.value, end_id, window)
             next_ids = {shard: first_id + len(pieces)}
             yield pieces
+        # The worker outlives the task, and would hold on to its peak memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     shards = (statistics.bytes + statistics.documents * _DOCUMENT_WEIGHT) // shard_bytes + 1
     tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
