@@ -30,8 +30,8 @@ SEED_WORDS = {
 _FEATURE_BITS = 22
 _STEM_BYTES = (4, 6)
 
-# The G statistic that a feature unrelated to the label exceeds about once in ten thousand times.
-_SIGNIFICANT = 15.0
+# The G statistic that a feature unrelated to the label exceeds about once in a thousand times.
+_SIGNIFICANT = 10.8
 
 # A feature that is only somewhat more common in toxic texts marks their language or topic, not abuse.
 _LEAST_RATIO = 4.0
