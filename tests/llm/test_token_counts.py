@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, prose
 from tests.support import frame, values
 from wardlight.llm import token_counts, tokenizing
+from wardlight.llm.packing import pack_pieces
 from wardlight.llm.token_counts import SegmentTree, apply_edit_log, apply_edits, build_trees
 from wardlight.llm.tokenizing import Encoder
 
@@ -61,6 +62,13 @@ def test_odd_rows_are_counted_whole(odd, encoder, whole_text_ids):
     assert Counter(values(build_trees(odd, encoder), "doc_id", "text", "n_tokens")) == wanted
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, encoder, whole_text_ids):
+    docs = documents(spark, ["one two"]).withColumn("text", F.expr("concat(text, cast(X'FF' AS string))"))
+    tokens = len(whole_text_ids("one two\ufffd"))
+    assert values(build_trees(docs, encoder), "text", "n_tokens") == [("one two\ufffd", tokens)]
+    assert values(pack_pieces(docs, encoder, end_id=1), "doc_tokens") == [tokens + 1]
+
+
 def test_stored_trees_follow_a_log_and_encode_only_what_it_touches(spark, encoder, whole_text_ids, tmp_path):
     long = prose(1, 30_000)
     build_trees(documents(spark, [long, "one two", None, "untouched"]), encoder).write.parquet(str(tmp_path / "trees"))

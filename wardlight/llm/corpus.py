@@ -27,6 +27,11 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def with_valid_text(docs: DataFrame) -> DataFrame:
+    """Bytes that are no UTF-8, which Spark lets through but a tokenizer does not, become U+FFFD."""
+    return docs.withColumn("text", F.make_valid_utf8(text()))
+
+
 def text_key() -> Column:
     """Joins what was found in a text back to its row. Rows that share an id and a text share the findings."""
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("doc")

@@ -48,6 +48,7 @@ def pack_pieces(
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")
+    docs = corpus.with_valid_text(docs)
     statistics = corpus_statistics(docs)
     shared_statistics, shared_encoder = share(docs.sparkSession, statistics), share(docs.sparkSession, encoder)
 

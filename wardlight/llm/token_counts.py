@@ -88,6 +88,7 @@ def build_trees(docs: DataFrame, encoder: Encoder, edits: Column | None = None)
     A null text becomes an empty one, with no tokens. Texts of any length are counted whole, and repeated
     rows get a tree each. `edits` that are already waiting are applied in the same pass, as by `apply_edits`.
     """
+    docs = corpus.with_valid_text(docs)
     return _updated(with_utf8(docs, corpus.doc_id(), F.lit(edits).cast(EDITS).alias("edits")), encoder)
 
 
