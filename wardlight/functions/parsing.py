@@ -29,9 +29,9 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) <= sys.float_info.max), number + 0.0)
 
 
-def parse_double(text: Column) -> Column:
-    """A decimal number, an infinity or NaN, as programs write doubles."""
-    return F.when(text.rlike(f"{_NUMBER}|{_NOT_FINITE}"), text.try_cast("double"))
+def is_double(text: Column) -> Column:
+    """Whether the text is a decimal number, an infinity or NaN, as programs write doubles."""
+    return text.rlike(f"{_NUMBER}|{_NOT_FINITE}")
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -13,7 +13,7 @@ class Rule(NamedTuple):
     """A row breaks the rule where `broken` is true. Null counts as not broken."""
 
     column_name: str
-    violation: str
+    violation: str | Column
     broken: Column
 
 
@@ -41,5 +41,6 @@ def screen(df: DataFrame, rules: Sequence[Rule]) -> Screened:
 def insist(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`df` unchanged, except that a row which breaks a rule fails the query. The error names only the rule."""
     for column_name, violation, broken in rules:
-        df = df.where(F.assert_true(~broken.eqNullSafe(True), f"{column_name} {violation}").isNull())
+        message = F.concat_ws(" ", F.lit(column_name), F.lit(violation))
+        df = df.where(F.assert_true(~broken.eqNullSafe(True), message).isNull())
     return df

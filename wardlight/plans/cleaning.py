@@ -63,8 +63,7 @@ def layout_rules(records: DataFrame) -> list[Rule]:
     """For records that were read from CSV, the rules that they are undamaged."""
     if "layout_fault" not in records.columns:
         return []
-    faults = "too_many_fields", "too_few_fields", "open_quote"
-    return [Rule("record", fault, F.col("layout_fault") == fault) for fault in faults]
+    return [Rule("record", F.col("layout_fault"), F.col("layout_fault").isNotNull())]
 
 
 def readable_rules() -> list[Rule]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from wardlight.functions.parsing import parse_day, parse_double
+from wardlight.functions.parsing import is_double, parse_day
 from wardlight.operators.screening import Rule, Screened, insist, screen
 from wardlight.plans.cleaning import layout_rules, null_missing
 from wardlight.schema import BILL_TYPE, COLUMNS, FIELDS, STAY, Field
@@ -45,14 +45,9 @@ def violations(rejected: DataFrame) -> DataFrame:
 
 
 def _declared(clean: DataFrame, field: Field) -> Column:
-    value = _read(clean, field)
-    return F.nanvl(value, F.lit(None)) if field.type == BILL_TYPE else value
-
-
-def _read(clean: DataFrame, field: Field) -> Column:
     value = F.col(field.name)
     if field.type == BILL_TYPE:
-        return parse_double(value) if _is_text(clean, field) else value.try_cast("double")
+        return F.nanvl(value.try_cast("double"), F.lit(None))
     if field.type == DateType() and _is_text(clean, field):
         return parse_day(value)
     return value.try_cast(field.type)
@@ -72,7 +67,9 @@ def _field_rules(clean: DataFrame, field: Field) -> list[Rule]:
 def _readable_rules(clean: DataFrame, field: Field) -> list[Rule]:
     if field.type == StringType() or not _is_text(clean, field):
         return []
-    return [Rule(field.name, "unreadable", F.col(field.name).isNotNull() & _read(clean, field).isNull())]
+    value = F.col(field.name)
+    readable = is_double(value) if field.type == BILL_TYPE else value.isNull() | _declared(clean, field).isNotNull()
+    return [Rule(field.name, "unreadable", ~readable)]
 
 
 def _is_text(clean: DataFrame, field: Field) -> bool:
