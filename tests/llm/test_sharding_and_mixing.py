@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import COLUMNS, ODD_ROWS, documents, prose
@@ -95,5 +96,12 @@ def test_the_mix_holds_the_planned_words(spark, rows):
         assert any(doc_id == row.doc_id and text.startswith(row.text) for doc_id, text, _ in rows if text)
 
 
+def test_a_cut_text_keeps_bytes_that_are_no_utf8(spark):
+    # The corrupted text is made up for this test.
+    docs = documents(spark, [""]).withColumn("text", F.lit(b"one tw\xffo three").cast("string"))
+    mixed = mix_documents(docs, cycling_weights([1]), words=2)
+    assert mixed.select(F.col("text").cast("binary")).collect() == [(b"one tw\xffo",)]
+
+
 def test_empty_table(empty):
     assert shard_manifest(empty, 24).collect() == mix_documents(empty, cycling_weights([1, 2, 3])).collect() == []

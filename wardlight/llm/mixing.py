@@ -88,7 +88,8 @@ def mix_documents(
 ) -> DataFrame:
     """Carry out `mixture_plan`: the columns of `docs`, with a row for each time that a document is taken.
 
-    The copy at which a source's budget runs out ends after its last taken word.
+    The copy at which a source's budget runs out ends after its last taken word. Its bytes are kept as they
+    are, even those that are no UTF-8.
     """
     plan = mixture_plan(docs, weighting, words, max_epochs, seed).where(F.col("taken") > 0)
     size, taken = F.col("size"), F.col("taken")
@@ -97,7 +98,7 @@ def mix_documents(
 
     cuts = plan.select("row_key", (taken % F.greatest(size, F.lit(1))).alias("words")).where(F.col("words") > 0)
     cut = join_lookup(docs.select(corpus.row_key(docs), corpus.whole_row()), cuts, ["row_key"])
-    opening = F.arrow_udf(_first_words, "string")("document.text", "words")
+    opening = F.arrow_udf(_first_words, "binary")(F.col("document.text").cast("binary"), "words").cast("string")
     return whole.select("document.*").union(corpus.unpack_with_text(cut.dropDuplicates(["row_key"]), opening))
 
 
@@ -138,7 +139,7 @@ def _with_targets(sources: DataFrame, words: int | None, max_epochs: int) -> Dat
 
 
 def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
-    def cut(text: str, count: int) -> str:
-        return text[: next(islice(re.finditer(WORD, text), count - 1, None)).end()]
+    def cut(text: bytes, count: int) -> bytes:
+        return text[: next(islice(re.finditer(WORD.encode(), text), count - 1, None)).end()]
 
-    return pa.array(map(cut, texts.to_pylist(), counts.to_pylist()), pa.string())
+    return pa.array(map(cut, texts.to_pylist(), counts.to_pylist()), pa.binary())
