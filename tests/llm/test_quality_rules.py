@@ -72,8 +72,17 @@ def test_filtering_keeps_clean_rows_whole_and_measures_each_text_once(odd):
     assert kept.columns == COLUMNS
     assert Counter(values(kept, "doc_id")) == Counter([6, 6, 7, 7, None, -8, 11])
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("sort_array") == 1 and "Python" not in plan and "Arrow" not in plan
+    # One measurement hashes the windows once, and sorts them by hash and then by words.
+    assert (plan.count("xxhash64"), plan.count("sort_array")) == (1, 2)
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_empty_table(empty):
     assert filter_documents(empty).collect() == ablations(build_ledger(empty)).collect() == []
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many different windows, about ten pairs agree in 32 bits of their hash.
+    text = " ".join(f"w{number}" for number in range(300_000))
+    (entry,) = build_ledger(documents(spark, [text])).collect()
+    assert (entry.n_words, entry.n_repeat_words) == (300_000, 0)

@@ -143,21 +143,37 @@ def _measurements(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in three-word windows that occur twice. Sorting puts equal windows side by side."""
+    """The number of words in three-word windows that occur twice.
+
+    Windows are first sorted as numbers, with a hash in the high half and their place in the low one. Only the
+    few that share a hash are then spelled out and compared by their words.
+    """
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
+
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
+
+    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = _having_twins(F.transform(openers, hashed), lambda key: F.shiftright(key, 32))
+    repeated = _having_twins(F.transform(suspects, spelled), lambda window: window["words"])
+    places = F.transform(repeated, lambda window: F.sequence(window["at"], window["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    def covered(windows: Column) -> Column:
+def _having_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries whose leading part another one has too. Sorting puts such entries side by side."""
+
+    def beside_a_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            before, after = (F.get(windows, i + step)["words"] == entry["words"] for step in (-1, 1))
+            before, after = (leading_part(F.get(ordered, i + step)) == leading_part(entry) for step in (-1, 1))
             return before | after
 
-        places = F.transform(F.filter(windows, has_twin), lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return _let(F.sort_array(F.transform(openers, window)), covered)
+    return _let(F.sort_array(entries), beside_a_twin)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
