@@ -6,13 +6,15 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import frame, values
 from wardlight.llm import packing
-from wardlight.llm.bm25 import ShardIndex, corpus_statistics
+from wardlight.llm.bm25 import Queries, ShardIndex, corpus_statistics
 from wardlight.llm.packing import assemble_sequences, pack_pieces
+from wardlight.llm.retrieval import CorpusIndex
 
 END = 1
 TOPICS = ["bd", "fg", "kl", "mn", "pr", "st"]
@@ -22,9 +24,8 @@ def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
 
-def test_index_scores_follow_the_bm25_formula(spark):
-    texts = [" ".join(f"w{(n * step) % (3 + step)}" for step in range(1, 2 + n % 40)) for n in range(60)]
-    texts += ["", "W1, w1!"]
+def bm25_scores(texts: list[str]) -> np.ndarray:
+    """By the formula, with a row for each text as the query."""
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
     holders, mean_length = Counter(term for own in counts for term in own), np.mean([own.total() for own in counts])
 
@@ -32,10 +33,47 @@ def test_index_scores_follow_the_bm25_formula(spark):
         idf = math.log(1 + (len(texts) - holders[term] + 0.5) / (holders[term] + 0.5))
         return idf * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
 
-    index = ShardIndex([text.encode() for text in texts[20:]], corpus_statistics(documents(spark, texts)))
-    for seed, query in enumerate(counts[20:]):
-        wanted = [sum(weight(term, own) for term in query) for own in counts[20:]]
-        assert index.scores(seed) == pytest.approx(wanted, rel=1e-5)
+    return np.array([[sum(weight(term, own) for term in query) for own in counts] for query in counts])
+
+
+def word_salads(count: int) -> list[str]:
+    chance = random.Random(0)
+    return [" ".join(f"w{chance.randrange(200)}" for _ in range(chance.randrange(5, 30))) for _ in range(count)]
+
+
+def test_index_scores_follow_the_bm25_formula(spark):
+    texts = [" ".join(f"w{(n * step) % (3 + step)}" for step in range(1, 2 + n % 40)) for n in range(60)]
+    texts += ["", "W1, w1!"]
+    index = ShardIndex.of([text.encode() for text in texts[20:]], corpus_statistics(documents(spark, texts)))
+    assert index.scores(Queries.of(index.terms())) == pytest.approx(bm25_scores(texts)[20:, 20:], rel=1e-5)
+
+
+def test_a_seed_ranks_the_documents_of_all_shards(spark, encoder):
+    texts = word_salads(60)
+    pieces = pack_pieces(documents(spark, texts), encoder, END, 10_000, 3000)
+    seed, *neighbours = values(pieces.orderBy("sequence_id", "offset"), "doc_id")
+    assert len(neighbours) == 59 and np.diff(bm25_scores(texts)[seed, neighbours]).max() < 1e-4
+
+
+def test_every_choice_is_the_best_left_even_when_lists_run_out(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 5)
+    monkeypatch.setattr(packing, "_NEIGHBOURS_AT_ONCE", 4)
+    texts = word_salads(40) + word_salads(1) * 5 + [""]
+    shards = packing._indexed_shards(documents(spark, texts), encoder, END, 3000)
+    doc_ids = [doc_id for row in shards.orderBy("shard").collect() for doc_id in row.doc_id]
+    pieces = list(packing._Planner(CorpusIndex(shards), 300).pieces())
+    last_pieces = {doc_ids[piece.occurrence]: piece for piece in pieces}
+    scores, unused, windows = bm25_scores(texts), set(doc_ids), {}
+    for piece in pieces:
+        chosen, members = doc_ids[piece.occurrence], windows.setdefault(piece.sequence_id, [])
+        others = [doc_id for doc_id in unused if all(texts[doc_id] != texts[member] for member in members)]
+        if members and others:
+            assert chosen in others
+            assert scores[members[0], chosen] == pytest.approx(scores[members[0], others].max(), rel=1e-5)
+        members.append(chosen)
+        if piece == last_pieces[chosen]:
+            unused.remove(chosen)
+    assert not unused and shards.count() >= 5
 
 
 @pytest.mark.parametrize("shard_bytes", [1500, 1 << 22])
@@ -73,10 +111,11 @@ def test_related_documents_meet_in_a_shard_far_more_often_than_by_chance(spark,
     assert np.mean([shard[doc_id] == shard[doc_id + 1] for doc_id in range(0, 600, 2)]) > 0.4
 
 
-def test_the_best_unused_neighbour_comes_next_but_no_copy(spark):
+def test_the_best_unused_neighbour_comes_next_but_no_copy(spark, encoder):
     texts = ["red fox den", "red fox den", "blue whale", "red fox", "red fox", "red wine"]
-    index = ShardIndex([text.encode() for text in texts], corpus_statistics(documents(spark, texts)))
-    pieces = packing._fill_windows(index, [4] * 6, np.array([texts.index(text) for text in texts]), 14)
+    shards = packing._indexed_shards(documents(spark, texts), encoder, END, 1 << 22)
+    index = CorpusIndex(shards.withColumn("doc_tokens", F.lit([4] * 6).cast("array<long>")))
+    pieces = (piece[:3] for piece in packing._Planner(index, 14).pieces())
     assert list(pieces) == [(0, 0, 4), (3, 0, 4), (5, 0, 4), (2, 0, 2), (2, 2, 2), (1, 0, 4), (4, 0, 4)]
 
 

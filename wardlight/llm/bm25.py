@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlight.llm import lexical
-from wardlight.llm.batches import chunks, offsets, ranges, run_starts, with_utf8
+from wardlight.llm.batches import chunks, offsets, ranges, runs, with_utf8
 
 # Frequencies are counted per hash bucket, so the statistics take 1 MB whatever the vocabulary.
 _BUCKET_BITS = 18
@@ -17,8 +17,9 @@ _TERM_BITS = 36
 
 _K1, _B = 1.2, 0.75
 
-# The postings of a term that more than this share of a shard contains are quicker to add up as a full row.
-_DENSE_SHARE = 1 / 12
+# A term that links more than this share of all pairs of a query and a text is quicker to add up in a matrix product.
+_DENSE_SHARE = 1 / 400
+_POSTINGS_AT_ONCE = 1 << 16
 
 
 class CorpusStatistics(NamedTuple):
@@ -56,35 +57,77 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(*counts[_BUCKETS:].tolist(), counts[:_BUCKETS].astype(np.float32))
 
 
-class ShardIndex:
+class Queries(NamedTuple):
+    """The distinct terms of several queries: for each, the query that is its `owner` and its place in `vocabulary`."""
+
+    size: int
+    vocabulary: np.ndarray
+    owner: np.ndarray
+    term: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: list[np.ndarray]) -> "Queries":
+        vocabulary, term = np.unique(np.concatenate(hashes), return_inverse=True)
+        owner = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(own) for own in hashes])
+        return cls(len(hashes), vocabulary, owner, term.astype(np.int32))
+
+
+class ShardIndex(NamedTuple):
     """An inverted index of some texts, weighted by the statistics of the corpus they come from."""
 
-    def __init__(self, texts: list[bytes], statistics: CorpusStatistics):
+    size: int
+    vocabulary: np.ndarray
+    lengths: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes], statistics: CorpusStatistics) -> "ShardIndex":
         found = lexical.terms(texts)
         owner, hashes, frequency = lexical.count_distinct(found.owner, found.hash, _TERM_BITS)
         relative_length = np.bincount(found.owner) * statistics.documents / max(statistics.terms, 1)
         saturation = frequency * (_K1 + 1) / (frequency + (_K1 * (1 - _B + _B * relative_length))[owner])
         weights = statistics.idf(statistics.document_frequency(hashes, _TERM_BITS)) * saturation
-
         by_term = np.argsort(hashes)
-        self._size, self._holders, self._weights = len(texts), owner[by_term], weights[by_term]
-        self._starts = run_starts(hashes[by_term])
-        self._lengths = np.diff(self._starts, append=len(hashes))
-        self._terms = np.empty(len(hashes), np.int64)
-        self._terms[by_term] = np.repeat(np.arange(len(self._starts)), self._lengths)
-        self._text_bounds = offsets(np.bincount(owner, minlength=len(texts)))
-
-        is_dense = self._lengths > len(texts) * _DENSE_SHARE
-        self._dense_row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._dense = np.zeros((is_dense.sum(), len(texts)), np.float32)
-        rows = self._dense_row[self._terms]
-        self._dense[rows[rows >= 0], owner[rows >= 0]] = weights[rows >= 0]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every text, for a query of all distinct terms of the text numbered `seed`."""
-        query = self._terms[self._text_bounds[seed] : self._text_bounds[seed + 1]]
-        rows = self._dense_row[query]
-        rare = query[rows < 0]
-        postings = ranges(self._starts[rare], self._lengths[rare])
-        from_rare = np.bincount(self._holders[postings], self._weights[postings], minlength=self._size)
-        return from_rare + self._dense[rows[rows >= 0]].sum(axis=0)
+        vocabulary, lengths = np.unique(hashes, return_counts=True)
+        holders = owner[by_term].astype(np.min_scalar_type(len(texts)))
+        return cls(len(texts), vocabulary, lengths.astype(np.int32), holders, weights[by_term].astype(np.float32))
+
+    def only(self, texts: np.ndarray) -> "ShardIndex":
+        """The index of the texts with these numbers, which it numbers from 0."""
+        numbers = np.full(self.size, -1, np.int32)
+        numbers[texts] = np.arange(len(texts))
+        holders = numbers.take(self.holders)
+        kept = np.flatnonzero(holders >= 0)
+        lengths = np.diff(np.searchsorted(kept, offsets(self.lengths)))
+        held = lengths > 0
+        return ShardIndex(len(texts), self.vocabulary[held], lengths[held], holders[kept], self.weights[kept])
+
+    def terms(self) -> list[np.ndarray]:
+        """The hashes of each text's distinct terms."""
+        by_text = np.repeat(self.vocabulary, self.lengths)[np.argsort(self.holders, kind="stable")]
+        return np.split(by_text, np.cumsum(np.bincount(self.holders, minlength=self.size))[:-1])
+
+    def scores(self, queries: Queries) -> np.ndarray:
+        """The BM25 scores, with a row for each query and a column for each text."""
+        bounds = offsets(self.lengths)
+        starts = bounds[np.searchsorted(self.vocabulary, queries.vocabulary)]
+        lengths = bounds[np.searchsorted(self.vocabulary, queries.vocabulary, "right")] - starts
+        is_dense = lengths * np.bincount(queries.term) > queries.size * self.size * _DENSE_SHARE
+
+        dense, asks_dense = np.flatnonzero(is_dense), np.flatnonzero(is_dense.take(queries.term))
+        asked, held = np.zeros((queries.size, len(dense)), np.float32), np.zeros((len(dense), self.size), np.float32)
+        asked[queries.owner[asks_dense], (np.cumsum(is_dense) - 1)[queries.term[asks_dense]]] = 1
+        postings = ranges(starts[dense], lengths[dense])
+        held[np.repeat(np.arange(len(dense)), lengths[dense]), self.holders[postings]] = self.weights[postings]
+        scores = asked @ held
+
+        rare = np.flatnonzero((~is_dense & (lengths > 0)).take(queries.term))
+        owner, term = queries.owner[rare].astype(np.int64), queries.term[rare]
+        starts, lengths = starts.take(term), lengths.take(term)
+        for first, end in runs(offsets(lengths)[:-1] // _POSTINGS_AT_ONCE):
+            rows, postings = scores[owner[first] : owner[end - 1] + 1], ranges(starts[first:end], lengths[first:end])
+            cells = np.repeat((owner[first:end] - owner[first]) * self.size, lengths[first:end])
+            cells += self.holders.take(postings)
+            rows += np.bincount(cells, self.weights.take(postings), rows.size).reshape(rows.shape)
+        return scores

@@ -1,36 +1,57 @@
 """Packing documents into training sequences, each filled with the lexical neighbours of a seed document.
 
-The corpus is split into shards of bounded size, and a document goes to the shard of one of its rarer
-terms, so that related documents tend to meet. Each shard has its own BM25 index and knows which of its
-documents are used, which lets all shards pack at once. The texts are shuffled one time.
+The corpus is stored as shards of bounded size, each with a BM25 index. In each pass a block of seeds searches
+all shards, and the seeds take their best unused neighbours in turn. A seed whose list runs out searches again
+in the next pass, so every choice is the best that the whole corpus has left. The work grows with the square of
+the corpus. Texts and scoring stay in the tasks; the application holds one pass's lists and a flag per document.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm import corpus, lexical
-from wardlight.llm.batches import map_texts, run_starts, runs, share
-from wardlight.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from wardlight.llm import corpus
+from wardlight.llm.batches import offsets, runs, share, with_utf8
+from wardlight.llm.bm25 import ShardIndex, corpus_statistics
+from wardlight.llm.retrieval import CorpusIndex, Ranking, serialized
 from wardlight.llm.tokenizing import Encoder
+from wardlight.scratch import materialize, release
 
 # A document counts as this many bytes more than it has, which bounds the number of short texts in a shard.
 _DOCUMENT_WEIGHT = 256
 
+# These bound the memory of a pass. Smaller values take more passes, and never a worse neighbour.
+_SEEDS_AT_ONCE = 1024
+_NEIGHBOURS_AT_ONCE = 1024
+_PIECES_AT_ONCE = 100_000
+
 _PIECES = (
     "doc_id long, occurrence long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
 
 
 class _Piece(NamedTuple):
-    document: int
+    occurrence: int
     start: int
     length: int
+    sequence_id: int
+    offset: int
+
+
+@dataclass
+class _Window:
+    sequence_id: int
+    seed: int
+    room: int
+    texts: set[int] = field(default_factory=set)
 
 
 def pack_pieces(
@@ -40,44 +61,27 @@ def pack_pieces(
 
     Per piece: doc_id, `occurrence` (unique to the input row), start and length within the document,
     doc_tokens, sequence_id, the offset in that sequence, and `ids` as little-endian unsigned 32-bit numbers.
-    Sequence ids are unique but have gaps. Only the last sequence of each index is not full.
+    Sequence ids are unique but have gaps. At most one sequence is not full.
 
     A null or empty text is the single id `end_id`. A text longer than a window runs on through as many as
     it needs. Repeated rows are each packed, and equal texts share a window only if nothing else is left.
-    Ties in score go to the earlier document of the shard.
+    Neighbours come from the whole corpus whatever `shard_bytes` is. Ties in score go to the lower occurrence.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")
-    docs = corpus.with_valid_text(docs)
-    statistics = corpus_statistics(docs)
-    shared_statistics, shared_encoder = share(docs.sparkSession, statistics), share(docs.sparkSession, encoder)
-
-    def route(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return _routing_terms(texts, shared_statistics.value)
-
-    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_ids = {}
-        for part in _bounded_shards(batches, 2 * shard_bytes):
-            shard = part["shard"][0].as_py()
-            first_id = next_ids.get(shard, shard << 32)
-            pieces = _pack(part, first_id, shared_statistics.value, shared_encoder.value, end_id, window)
-            next_ids = {shard: first_id + len(pieces)}
-            yield pieces
-        # The worker outlives the task, and would hold on to its peak memory through later stages.
-        pa.default_memory_pool().release_unused()
-
-    shards = (statistics.bytes + statistics.documents * _DOCUMENT_WEIGHT) // shard_bytes + 1
-    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # The documents of a frequent term are salted over enough shards to fill no more than a quarter of each.
-    spread = F.floor(4 * F.col("holders") * shards / max(statistics.documents, 1)) + 1
-    salt = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), spread)
+    shards = _indexed_shards(corpus.with_valid_text(docs), encoder, end_id, shard_bytes)
+    index = CorpusIndex(shards)
+    if not index.documents:
+        release(shards)
+        return docs.sparkSession.createDataFrame([], _PIECES)
+    plan = _stored_plan(docs.sparkSession, index, _Planner(index, window).pieces())
+    tasks = len(index.shard_ids)
+    places = F.collect_list(F.struct("position", *_Piece._fields)).alias("pieces")
     return (
-        map_texts(docs, [corpus.doc_id()], route, "term long, holders long", keep_utf8=True)
-        .withColumn("shard", (F.pmod("term", F.lit(shards)) + salt) % shards)
-        .drop("holders")
-        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-        .sortWithinPartitions("shard", "term", "doc_id", "utf8")
-        .mapInArrow(pack_shards, _PIECES)
+        shards.select("shard", "doc_id", "doc_tokens", "ids")
+        .repartition(tasks, "shard")
+        .join(plan.repartition(tasks, "shard").groupBy("shard").agg(places).hint("merge"), "shard")
+        .mapInArrow(_cut_pieces, _PIECES)
     )
 
 
@@ -99,23 +103,50 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _routing_terms(texts: list[bytes], statistics: CorpusStatistics) -> tuple[np.ndarray, np.ndarray]:
-    """One term per text by weighted min-wise hashing, and its document frequency.
+def _indexed_shards(docs: DataFrame, encoder: Encoder, end_id: int, shard_bytes: int) -> DataFrame:
+    """The table of a `CorpusIndex`, with each shard's `doc_id` list and its `ids` laid end to end."""
+    shared_encoder = share(docs.sparkSession, encoder)
+    shared_statistics = share(docs.sparkSession, corpus_statistics(docs))
+
+    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            texts = row["utf8"].as_py()
+            encoded = shared_encoder.value.encode(texts)
+            bounds = encoded.id_bounds[encoded.text_bounds].astype(np.int64)
+            yield pa.record_batch(
+                {name: pa.repeat(row[name], 1) for name in ("shard", "doc_id", "text_hash")}
+                | {
+                    "doc_tokens": [np.diff(bounds) + 1],
+                    "ids": [np.insert(encoded.ids, bounds[1:], end_id).astype("<u4", copy=False).tobytes()],
+                    "index": [serialized(ShardIndex.of(texts, shared_statistics.value))],
+                }
+            )
+        # The worker outlives the task, and would hold on to its peak memory through later stages.
+        pa.default_memory_pool().release_unused()
+
+    columns = "shard long, doc_id array<long>, text_hash array<long>, doc_tokens array<long>, ids binary, index binary"
+    return materialize(_text_shards(docs, shard_bytes).mapInArrow(index_shards, columns))
 
-    Two texts choose the same term about as often as they share their IDF mass. A term that no other text
-    has is the last choice, and texts without terms count as holding one that is everywhere.
-    """
-    terms = lexical.terms(texts)
-    frequency = statistics.document_frequency(terms.hash)
-    uniform = (terms.hash.astype(np.uint32).astype(np.float32) + 1) / 2**32
-    waits = np.where(frequency > 1, -np.log(uniform) / statistics.idf(frequency), np.inf)
-    firsts = run_starts(terms.owner)
-    winners = np.flatnonzero(waits == np.repeat(np.minimum.reduceat(waits, firsts), np.diff(firsts, append=len(waits))))
 
-    chosen, holders = np.zeros(len(texts), np.int64), np.full(len(texts), statistics.documents)
-    chosen[terms.owner[winners]] = terms.hash[winners].view(np.int64)
-    holders[terms.owner[winners]] = frequency[winners]
-    return chosen, holders
+def _text_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """A row of lists per shard. Each has a task of its own, so that no file holds many of these large rows."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(_bounded_shards(batches, 2 * shard_bytes)):
+            lists = {
+                name: pa.ListArray.from_arrays([0, len(part)], part[name].combine_chunks())
+                for name in ("doc_id", "text_hash", "utf8")
+            }
+            yield pa.record_batch({"shard": [(part["shard"][0].as_py() << 32) + number]} | lists)
+
+    texts = with_utf8(docs, corpus.doc_id()).withColumn("text_hash", F.xxhash64("utf8"))
+    shards = (texts.agg(F.sum(F.length("utf8") + _DOCUMENT_WEIGHT)).first()[0] or 0) // shard_bytes + 1
+    return (
+        texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(shards)))
+        .repartitionById(shards, F.col("shard").cast("int"))
+        .sortWithinPartitions("shard", "doc_id", "utf8")
+        .mapInArrow(gather, "shard long, doc_id array<long>, text_hash array<long>, utf8 array<binary>")
+    )
 
 
 def _bounded_shards(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
@@ -137,55 +168,104 @@ def _bounded_shards(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Itera
         yield pa.Table.from_batches(gathered)
 
 
-def _pack(
-    shard: pa.Table, first_id: int, statistics: CorpusStatistics, encoder: Encoder, end_id: int, window: int
-) -> pa.RecordBatch:
-    texts = shard["utf8"].to_pylist()
-    encoded = encoder.encode(texts)
-    bounds = encoded.id_bounds[encoded.text_bounds].astype(np.int64)
-    ids = np.insert(encoded.ids, bounds[1:], end_id).astype("<u4", copy=False)
-    bounds += np.arange(len(bounds))
-    doc_tokens = np.diff(bounds)
-
-    text_numbers = shard["utf8"].combine_chunks().dictionary_encode().indices.to_numpy()
-    pieces = _fill_windows(ShardIndex(texts, statistics), doc_tokens.tolist(), text_numbers, window)
-    document, start, length = np.array(list(pieces), np.int64).T
-    sequence, offset = np.divmod(np.cumsum(length) - length, window)
-    firsts = bounds[document] + start
-    return pa.record_batch(
-        {
-            "doc_id": shard["doc_id"].combine_chunks().take(document),
-            "occurrence": first_id + document,
-            "start": start,
-            "length": length,
-            "doc_tokens": doc_tokens[document],
-            "sequence_id": first_id + sequence,
-            "offset": offset,
-            "ids": pa.array([ids[first:end].tobytes() for first, end in zip(firsts, firsts + length)], pa.binary()),
-        }
-    )
+class _Planner:
+    """Decides where every piece goes. What does not fit a window opens the next one, and is its seed.
+
+    Such a chain of windows shares the upper 32 bits of its sequence ids. Once the open windows need all tokens
+    that are left, no more are opened, and the rest of a cut document is on offer to them like any unused one.
+    """
+
+    def __init__(self, index: CorpusIndex, window: int):
+        self._index, self._window = index, window
+        self._unused = np.ones(index.documents, bool)
+        self._unclaimed_tokens, self._chains = index.tokens, 0
+        self._open: dict[int, _Window] = {}
+        self._rest_starts: dict[int, int] = {}
+        self._facts: dict[int, tuple[int, int]] = {}
+
+    def pieces(self) -> Iterator[_Piece]:
+        """All pieces, in the order in which they are chosen."""
+        while self._unused.any():
+            waiting = list(self._open.values())
+            vacancies = min(_SEEDS_AT_ONCE - len(waiting), self._windows_to_open())
+            fresh = np.flatnonzero(self._unused)[:vacancies].tolist()
+            seeds = [window.seed for window in waiting] + fresh
+            avoided = [window.texts for window in waiting] + [set() for _ in fresh]
+            rankings = self._index.search(seeds, avoided, self._unused, _NEIGHBOURS_AT_ONCE)
+
+            listed = np.zeros_like(self._unused)
+            listed[np.concatenate([seeds, *(ranking.documents for ranking in rankings)])] = True
+            self._facts = self._index.describe(listed)
+
+            for window, ranking in zip(waiting, rankings):
+                yield from self._fill(window, ranking)
+            for seed, ranking in zip(fresh, rankings[len(waiting) :]):
+                if self._unused[seed] and self._windows_to_open():
+                    first = self._open_window(self._chains << 32, seed)
+                    self._chains += 1
+                    yield from (own := list(self._place(seed, first)))
+                    if last := self._open.get(own[-1].sequence_id):
+                        yield from self._fill(last, ranking)
+
+    def _windows_to_open(self) -> int:
+        return max(self._unclaimed_tokens // self._window, 0 if self._open else 1)
+
+    def _open_window(self, sequence_id: int, seed: int) -> _Window:
+        self._unclaimed_tokens -= self._window
+        self._open[sequence_id] = _Window(sequence_id, seed, self._window)
+        return self._open[sequence_id]
+
+    def _fill(self, window: _Window, ranking: Ranking) -> Iterator[_Piece]:
+        # A copy of the seed would rank first, and teach a model nothing but copying.
+        for take_copies in (False, True) if ranking.complete else (False,):
+            for document in ranking.documents[self._unused[ranking.documents]].tolist():
+                if take_copies or self._facts[document][1] not in window.texts:
+                    yield from self._place(document, window)
+                    if not window.room:
+                        return
+
+    def _place(self, document: int, window: _Window) -> Iterator[_Piece]:
+        (tokens, text), start = self._facts[document], self._rest_starts.pop(document, 0)
+        while start < tokens:
+            if not window.room:
+                if not self._windows_to_open():
+                    self._rest_starts[document] = start
+                    return
+                window = self._open_window(window.sequence_id + 1, document)
+            length = min(window.room, tokens - start)
+            yield _Piece(document, start, length, window.sequence_id, self._window - window.room)
+            start, window.room = start + length, window.room - length
+            window.texts.add(text)
+            if not window.room:
+                del self._open[window.sequence_id]
+        self._unused[document] = False
+
+
+def _stored_plan(spark: SparkSession, index: CorpusIndex, pieces: Iterator[_Piece]) -> DataFrame:
+    """The pieces with their documents' `shard` and `position`, written out a bounded number at a time."""
+    tables = []
+    while some := list(islice(pieces, _PIECES_AT_ONCE)):
+        columns = dict(zip(_Piece._fields, np.array(some, np.int64).T))
+        columns["shard"], columns["position"] = index.locate(columns["occurrence"])
+        tables.append(materialize(spark.createDataFrame(pa.table(columns))))
+    return reduce(DataFrame.unionByName, tables)
 
 
-def _fill_windows(index: ShardIndex, doc_tokens: list[int], text_numbers: np.ndarray, window: int) -> Iterator[_Piece]:
-    """Pieces in sequence order. What does not fit a window opens the next one, and is its seed."""
-    unused = np.ones(len(doc_tokens), bool)
-    seed, room, scores = None, window, None
-    for _ in doc_tokens:
-        if room == window:
-            document = int(unused.argmax())
-        else:
-            if scores is None:
-                # A copy of the seed would rank first, and teach a model nothing but copying.
-                scores = np.where(unused, np.where(text_numbers == text_numbers[seed], -1, index.scores(seed)), -2)
-            document = int(scores.argmax())
-            scores[unused & (text_numbers == text_numbers[document])] = -1
-            scores[document] = -2
-        unused[document] = False
-
-        start = 0
-        while start < doc_tokens[document]:
-            if room == window:
-                seed, scores = document, None
-            length = min(room, doc_tokens[document] - start)
-            yield _Piece(document, start, length)
-            start, room = start + length, room - length or window
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        pieces = pa.RecordBatch.from_struct_array(row["pieces"].values)
+        position, start, length = (pieces[name].to_numpy() for name in ("position", "start", "length"))
+        ids, doc_tokens = np.frombuffer(row["ids"].as_buffer(), "<u4"), row["doc_tokens"].values.to_numpy()
+        firsts = offsets(doc_tokens)[position] + start
+        yield pa.record_batch(
+            {
+                "doc_id": row["doc_id"].values.take(position),
+                "occurrence": pieces["occurrence"],
+                "start": start,
+                "length": length,
+                "doc_tokens": doc_tokens[position],
+                "sequence_id": pieces["sequence_id"],
+                "offset": pieces["offset"],
+                "ids": pa.array([ids[first:end].tobytes() for first, end in zip(firsts, firsts + length)], pa.binary()),
+            }
+        )
