@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import frame, values
-from wardlight.llm import packing
-from wardlight.llm.bm25 import Queries, ShardIndex, corpus_statistics
+from wardlight.llm import packing, retrieval
+from wardlight.llm.bm25 import Queries
 from wardlight.llm.packing import assemble_sequences, pack_pieces
 from wardlight.llm.retrieval import CorpusIndex
 
@@ -41,11 +41,31 @@ def word_salads(count: int) -> list[str]:
     return [" ".join(f"w{chance.randrange(200)}" for _ in range(chance.randrange(5, 30))) for _ in range(count)]
 
 
-def test_index_scores_follow_the_bm25_formula(spark):
+def index_scores(spark, encoder, texts: list[str], shard_bytes: int) -> np.ndarray:
+    """By the indexes of several shards, with a row for each text as the query."""
+    shards = packing._indexed_shards(documents(spark, texts), encoder, END, shard_bytes)
+    stored = CorpusIndex(shards)._shards.orderBy("shard").toArrow()
+    indexes = [retrieval._index(row) for row in stored.to_struct_array()]
+    assert len(indexes) > 1
+    queries = Queries.of([own for index in indexes for own in index.terms()])
+    by_id = np.argsort([doc_id for row in shards.orderBy("shard").collect() for doc_id in row.doc_id])
+    return np.hstack([index.scores(queries) for index in indexes])[np.ix_(by_id, by_id)]
+
+
+def test_index_scores_follow_the_bm25_formula(spark, encoder):
     texts = [" ".join(f"w{(n * step) % (3 + step)}" for step in range(1, 2 + n % 40)) for n in range(60)]
     texts += ["", "W1, w1!"]
-    index = ShardIndex.of([text.encode() for text in texts[20:]], corpus_statistics(documents(spark, texts)))
-    assert index.scores(Queries.of(index.terms())) == pytest.approx(bm25_scores(texts)[20:, 20:], rel=1e-5)
+    assert index_scores(spark, encoder, texts, 8000) == pytest.approx(bm25_scores(texts), rel=1e-5)
+
+
+def test_rare_terms_keep_their_weight_in_a_large_vocabulary(spark, encoder):
+    texts = [" ".join(f"w{term}" for term in range(first, first + 2100)) for first in range(0, 60_000, 2000)]
+    assert index_scores(spark, encoder, texts, 200_000) == pytest.approx(bm25_scores(texts), rel=1e-5)
+
+
+def test_a_corpus_without_terms_is_packed(spark, encoder):
+    pieces = pack_pieces(documents(spark, ["", "?!", "..."]), encoder, END)
+    assert sorted(values(pieces, "doc_id")) == [0, 1, 2]
 
 
 def test_a_seed_ranks_the_documents_of_all_shards(spark, encoder):

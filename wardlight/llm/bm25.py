@@ -1,19 +1,11 @@
-"""BM25 retrieval over shards: term statistics of the whole corpus, and an inverted index per shard."""
+"""BM25 retrieval over shards: each has an inverted index, weighted by the term statistics of the whole corpus."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from wardlight.llm import lexical
-from wardlight.llm.batches import chunks, offsets, ranges, runs, with_utf8
-
-# Frequencies are counted per hash bucket, so the statistics take 1 MB whatever the vocabulary.
-_BUCKET_BITS = 18
-_BUCKETS = 1 << _BUCKET_BITS
-_TERM_BITS = 36
+from wardlight.llm.batches import offsets, ranges, runs
 
 _K1, _B = 1.2, 0.75
 
@@ -22,41 +14,6 @@ _DENSE_SHARE = 1 / 400
 _POSTINGS_AT_ONCE = 1 << 16
 
 
-class CorpusStatistics(NamedTuple):
-    documents: int
-    terms: int
-    bytes: int
-    frequencies: np.ndarray
-
-    def document_frequency(self, hashes: np.ndarray, bits: int = 64) -> np.ndarray:
-        """For terms given by the leading `bits` of their hash, at least the number of documents that hold them."""
-        return self.frequencies[(hashes >> (bits - _BUCKET_BITS)).view(np.int64)]
-
-    def idf(self, frequency: np.ndarray) -> np.ndarray:
-        return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
-
-
-def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count over all texts. Each task sums its own rows first, into the buckets and three totals after them."""
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_BUCKETS + 3, np.int64)
-        for chunk in chunks(batches):
-            texts = chunk["utf8"].to_pylist()
-            terms = lexical.terms(texts)
-            _, buckets, _ = lexical.count_distinct(terms.owner, terms.hash, _BUCKET_BITS)
-            np.add.at(counts, buckets, 1)
-            counts[_BUCKETS:] += len(texts), len(terms.hash), sum(map(len, texts))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used.astype(np.int32), "count": counts[used]})
-
-    per_task = with_utf8(docs).mapInArrow(count_terms, "counter int, count long")
-    summed = per_task.groupBy("counter").sum("count").toArrow()
-    counts = np.zeros(_BUCKETS + 3, np.int64)
-    counts[summed[0].to_numpy()] = summed[1].to_numpy()
-    return CorpusStatistics(*counts[_BUCKETS:].tolist(), counts[:_BUCKETS].astype(np.float32))
-
-
 class Queries(NamedTuple):
     """The distinct terms of several queries: for each, the query that is its `owner` and its place in `vocabulary`."""
 
@@ -81,18 +38,6 @@ class ShardIndex(NamedTuple):
     holders: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, texts: list[bytes], statistics: CorpusStatistics) -> "ShardIndex":
-        found = lexical.terms(texts)
-        owner, hashes, frequency = lexical.count_distinct(found.owner, found.hash, _TERM_BITS)
-        relative_length = np.bincount(found.owner) * statistics.documents / max(statistics.terms, 1)
-        saturation = frequency * (_K1 + 1) / (frequency + (_K1 * (1 - _B + _B * relative_length))[owner])
-        weights = statistics.idf(statistics.document_frequency(hashes, _TERM_BITS)) * saturation
-        by_term = np.argsort(hashes)
-        vocabulary, lengths = np.unique(hashes, return_counts=True)
-        holders = owner[by_term].astype(np.min_scalar_type(len(texts)))
-        return cls(len(texts), vocabulary, lengths.astype(np.int32), holders, weights[by_term].astype(np.float32))
-
     def only(self, texts: np.ndarray) -> "ShardIndex":
         """The index of the texts with these numbers, which it numbers from 0."""
         numbers = np.full(self.size, -1, np.int32)
@@ -131,3 +76,30 @@ class ShardIndex(NamedTuple):
             cells += self.holders.take(postings)
             rows += np.bincount(cells, self.weights.take(postings), rows.size).reshape(rows.shape)
         return scores
+
+
+class TermCounts(NamedTuple):
+    """The postings of some texts: per term hash of `vocabulary`, `lengths` many `holders` with their `counts`."""
+
+    size: int
+    vocabulary: np.ndarray
+    lengths: np.ndarray
+    holders: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> "TermCounts":
+        found = lexical.terms(texts)
+        vocabulary, term = np.unique(found.hash.view(np.int64), return_inverse=True)
+        pairs, counts = np.unique(term * len(texts) + found.owner, return_counts=True)
+        term, holders = np.divmod(pairs, len(texts))
+        holders, counts = (own.astype(np.min_scalar_type(own.max(initial=0))) for own in (holders, counts))
+        return cls(len(texts), vocabulary, np.bincount(term).astype(np.int32), holders, counts)
+
+    def weighted(self, frequencies: np.ndarray, documents: int, terms: int) -> ShardIndex:
+        """The index within a corpus of so many `documents` and `terms`, where `frequencies` of them hold each term."""
+        idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
+        relative_length = np.bincount(self.holders, self.counts) * documents / max(terms, 1)
+        saturation = self.counts * (_K1 + 1) / (self.counts + (_K1 * (1 - _B + _B * relative_length))[self.holders])
+        weights = np.repeat(idf, self.lengths) * saturation
+        return ShardIndex(self.size, self.vocabulary, self.lengths, self.holders, weights.astype(np.float32))

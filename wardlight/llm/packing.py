@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm import corpus
 from wardlight.llm.batches import offsets, runs, share, with_utf8
-from wardlight.llm.bm25 import ShardIndex, corpus_statistics
+from wardlight.llm.bm25 import TermCounts
 from wardlight.llm.retrieval import CorpusIndex, Ranking, serialized
 from wardlight.llm.tokenizing import Encoder
 from wardlight.scratch import materialize, release
@@ -72,9 +72,11 @@ def pack_pieces(
     shards = _indexed_shards(corpus.with_valid_text(docs), encoder, end_id, shard_bytes)
     index = CorpusIndex(shards)
     if not index.documents:
+        index.release()
         release(shards)
         return docs.sparkSession.createDataFrame([], _PIECES)
     plan = _stored_plan(docs.sparkSession, index, _Planner(index, window).pieces())
+    index.release()
     tasks = len(index.shard_ids)
     places = F.collect_list(F.struct("position", *_Piece._fields)).alias("pieces")
     return (
@@ -106,25 +108,26 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
 def _indexed_shards(docs: DataFrame, encoder: Encoder, end_id: int, shard_bytes: int) -> DataFrame:
     """The table of a `CorpusIndex`, with each shard's `doc_id` list and its `ids` laid end to end."""
     shared_encoder = share(docs.sparkSession, encoder)
-    shared_statistics = share(docs.sparkSession, corpus_statistics(docs))
 
     def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             texts = row["utf8"].as_py()
-            encoded = shared_encoder.value.encode(texts)
+            encoded, counts = shared_encoder.value.encode(texts), TermCounts.of(texts)
             bounds = encoded.id_bounds[encoded.text_bounds].astype(np.int64)
             yield pa.record_batch(
                 {name: pa.repeat(row[name], 1) for name in ("shard", "doc_id", "text_hash")}
                 | {
                     "doc_tokens": [np.diff(bounds) + 1],
                     "ids": [np.insert(encoded.ids, bounds[1:], end_id).astype("<u4", copy=False).tobytes()],
-                    "index": [serialized(ShardIndex.of(texts, shared_statistics.value))],
+                    "counts": [serialized(counts)],
+                    "terms": [int(counts.counts.sum())],
                 }
             )
         # The worker outlives the task, and would hold on to its peak memory through later stages.
         pa.default_memory_pool().release_unused()
 
-    columns = "shard long, doc_id array<long>, text_hash array<long>, doc_tokens array<long>, ids binary, index binary"
+    lists = "doc_id array<long>, text_hash array<long>, doc_tokens array<long>"
+    columns = f"shard long, {lists}, ids binary, counts binary, terms long"
     return materialize(_text_shards(docs, shard_bytes).mapInArrow(index_shards, columns))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import offsets, share
-from wardlight.llm.bm25 import Queries, ShardIndex
+from wardlight.llm.bm25 import Queries, ShardIndex, TermCounts
 from wardlight.scratch import materialize, release
 
 _TEXTS_AT_ONCE = 2048
@@ -24,19 +24,19 @@ class Ranking(NamedTuple):
     complete: bool
 
 
-def serialized(index: ShardIndex) -> bytes:
-    return pickle.dumps(tuple(index))
+def serialized(postings: TermCounts | ShardIndex) -> bytes:
+    return pickle.dumps(tuple(postings))
 
 
 class CorpusIndex:
-    """A stored table with a row per `shard`: its serialized `index`, and its documents' `text_hash` and `doc_tokens`.
+    """Indexes a stored table with a row per `shard`. Documents are numbered from 0, shard after shard.
 
-    Documents are numbered from 0, shard after shard.
+    A row has its serialized term `counts`, their sum `terms`, and its documents' `text_hash` and `doc_tokens`.
     """
 
     def __init__(self, shards: DataFrame):
         tokens = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda total, own: total + own)
-        sizes = sorted(shards.select("shard", F.size("doc_tokens"), tokens).collect())
+        sizes = sorted(shards.select("shard", F.size("doc_tokens"), tokens, "terms").collect())
         self.shard_ids = np.array([row[0] for row in sizes], np.int64)
         self.bounds = offsets([row[1] for row in sizes])
         self.documents, self.tokens = int(self.bounds[-1]), sum(row[2] for row in sizes)
@@ -44,7 +44,11 @@ class CorpusIndex:
             raise ValueError("Document numbers must fit 32 bits.")
         self._spark = shards.sparkSession
         self._tasks = max(min(self._spark.sparkContext.defaultParallelism, len(sizes)), 1)
-        self._shards = shards.coalesce(self._tasks)
+        self._shards = _weighted_shards(shards, max(len(sizes), 1), self.documents, sum(row.terms for row in sizes))
+
+    def release(self) -> None:
+        """Free the stored indexes, after which only `locate` works."""
+        release(self._shards)
 
     def locate(self, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each document's shard, and its position there."""
@@ -123,7 +127,47 @@ class CorpusIndex:
                     if len(own := np.flatnonzero(marked[bounds[shard] : bounds[shard + 1]])):
                         yield row, bounds[shard], own
 
-        return self._shards.select("shard", *read).mapInArrow(lambda batches: visit(shards(batches)), columns)
+        rows = self._shards.select("shard", *read).coalesce(self._tasks)
+        return rows.mapInArrow(lambda batches: visit(shards(batches)), columns)
+
+
+def _weighted_shards(shards: DataFrame, tasks: int, documents: int, terms: int) -> DataFrame:
+    """Count each term's documents over all shards, and give every shard an `index` with the counts of its terms."""
+
+    def vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            counts = _counts(row)
+            shard = pa.repeat(row["shard"], len(counts.vocabulary))
+            yield pa.record_batch({"shard": shard, "term": counts.vocabulary, "holders": counts.lengths})
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            index = _counts(row).weighted(row["frequencies"].values.to_numpy(), documents, terms)
+            carried = {name: pa.repeat(row[name], 1) for name in ("shard", "text_hash", "doc_tokens")}
+            yield pa.record_batch(carried | {"index": [serialized(index)]})
+
+    held = shards.select("shard", "counts").mapInArrow(vocabularies, "shard long, term long, holders int")
+    in_term_order = F.sort_array(F.collect_list(F.struct("term", "frequency")))["frequency"]
+    frequencies = materialize(
+        held.select("shard", "term")
+        .join(held.groupBy("term").agg(F.sum("holders").alias("frequency")).hint("merge"), "term")
+        .repartition(tasks, "shard")
+        .groupBy("shard")
+        .agg(in_term_order.alias("frequencies"))
+    )
+    weighted = materialize(
+        shards.select("shard", "text_hash", "doc_tokens", "counts")
+        .repartition(tasks, "shard")
+        .join(frequencies.repartition(tasks, "shard").hint("merge"), "shard", "left")
+        .withColumn("frequencies", F.coalesce("frequencies", F.array()))
+        .mapInArrow(weigh, "shard long, text_hash array<long>, doc_tokens array<long>, index binary")
+    )
+    release(frequencies)
+    return weighted
+
+
+def _counts(row: pa.StructScalar) -> TermCounts:
+    return TermCounts(*pickle.loads(row["counts"].as_buffer()))
 
 
 def _index(row: pa.StructScalar) -> ShardIndex:
