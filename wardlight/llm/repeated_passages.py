@@ -49,20 +49,22 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 256
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int = 0, bucket_pieces: int = 256) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int = 0, bucket_pieces: int = 256, long_bytes: int = 400
+) -> DataFrame:
     """All rows and columns of `docs`, with the spans of `find_repeats` cut out of the texts.
 
     A character that lies partly in a span goes too, so the text stays valid. It may end up empty. Rows
     without a repeat, null texts among them, are unchanged.
 
-    A span with fewer than `min_words` words is taken for a stock phrase and stays, unless it has twice
-    `min_bytes`, as it may in a script without spaces.
+    A span with fewer than `min_words` words is taken for a stock phrase and stays, unless it has
+    `long_bytes`, as it may in a script without spaces.
     """
     packed = docs.select(corpus.text_key(), corpus.whole_row())
     marked = packed.join(_repeated_spans(docs, min_bytes, bucket_pieces), "doc", "left")
 
     def is_passage(span: bytes) -> bool:
-        return len(span) >= 2 * min_bytes or len(span.split()) >= min_words
+        return len(span) >= long_bytes or len(span.split()) >= min_words
 
     return corpus.unpack_with_text(marked, _outside_spans(F.col("document.text").cast("binary"), True, is_passage))
 
