@@ -33,7 +33,7 @@ def bm25_scores(texts: list[str]) -> np.ndarray:
         idf = math.log(1 + (len(texts) - holders[term] + 0.5) / (holders[term] + 0.5))
         return idf * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
 
-    return np.array([[sum(weight(term, own) for term in query) for own in counts] for query in counts])
+    return np.array([[sum(weight(term, own) for term in query if term in own) for own in counts] for query in counts])
 
 
 def word_salads(count: int) -> list[str]:
