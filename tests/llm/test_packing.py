@@ -145,6 +145,32 @@ def test_a_flood_of_copies_is_spread_over_the_shards(spark, encoder):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
 
 
+def test_a_task_that_encodes_needs_one_python_worker(spark, encoder, monkeypatch, capsys):
+    monkeypatch.setattr(packing, "materialize", lambda shards: shards.explain())
+    packing._indexed_shards(documents(spark, word_salads(5)), encoder, END, 3000)
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
+def test_a_task_holds_few_of_its_shards_at_a_time(spark, encoder, monkeypatch):
+    docs = documents(spark, [" ".join(f"w{text}x{term}" for term in range(10_000)) for text in range(40)])
+    map_in_arrow, coalesce = type(docs).mapInArrow, type(docs).coalesce
+    batches_of_indexes, large_batches = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(batch):
+        if "index" in batch.column_names:
+            batches_of_indexes.add(1)
+            large_batches.add(int(batch.nbytes > 3 << 20))
+        return batch
+
+    def map_watched(rows, visit, columns):
+        return map_in_arrow(rows, lambda batches: visit(map(watched, batches)), columns)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_watched)
+    monkeypatch.setattr(type(docs), "coalesce", lambda rows, _: coalesce(rows, 1))
+    pack_pieces(docs, encoder, END, 1 << 30, 400_000)
+    assert batches_of_indexes.value and not large_batches.value
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(0, 2, 8, [5]), (0, 0, 7, [3, 4]), (1, 0, 9, [6, 1])]
     pieces = frame(
