@@ -171,6 +171,28 @@ def test_a_task_holds_few_of_its_shards_at_a_time(spark, encoder, monkeypatch):
     assert batches_of_indexes.value and not large_batches.value
 
 
+def test_stored_ids_and_indexes_are_compact(spark, encoder, whole_text_ids):
+    texts = word_salads(1000)
+    shards = packing._indexed_shards(documents(spark, texts), encoder, END, 1 << 22)
+    tokens = sum(len(whole_text_ids(text)) + 1 for text in texts)
+    postings = sum(len(set(text.split())) for text in texts)
+    assert sum(map(len, values(shards, "ids"))) < 2 * tokens
+    assert sum(map(len, values(CorpusIndex(shards)._shards, "index"))) < 4 * postings
+
+
+@pytest.mark.parametrize("widths", [[], [3], [5, 2048, 1, 1500, 700, 2048]])
+def test_the_best_keys_survive_every_thinning(widths):
+    keys, leaders = np.random.default_rng(0).integers(1 << 62, size=(3, sum(widths))), retrieval._Leaders(3, 10)
+    for first, end in pairwise(accumulate(widths, initial=0)):
+        leaders.room(end - first)[:] = keys[:, first:end]
+    assert np.sort(leaders.best()).tolist() == np.sort(keys)[:, -10:].tolist()
+
+
+def test_ids_keep_all_32_bits(spark, encoder, whole_text_ids):
+    pieces = pack_pieces(documents(spark, ["red fox"]), encoder, 0xFEDCBA98)
+    assert list(map(unpacked, values(pieces, "ids"))) == [[*whole_text_ids("red fox"), 0xFEDCBA98]]
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(0, 2, 8, [5]), (0, 0, 7, [3, 4]), (1, 0, 9, [6, 1])]
     pieces = frame(
