@@ -1,12 +1,13 @@
 """Finding the keys that hold too many rows for one task, and giving them a path of their own."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.scratch import Stored, store
-from wardlight.session import broadcast_limit, hot_key_rows
+from wardlight.session import broadcast_limit, hot_key_rows, task_rows
 
 # A list of hot keys up to this size is broadcast even if the session's threshold is lower.
 _SMALL_LIST_BYTES = 2 << 20
@@ -62,11 +63,23 @@ def per_group(
 
     `ordinary` gets rows that are already partitioned by `keys`, so its windows and aggregates on those
     keys shuffle nothing more. `hot` gets the rows of the hot groups as they lie, and must reach the
-    same result without gathering a whole group.
+    same result without gathering a whole group. `df` is counted and sampled first, so pass a scan or
+    a materialized DataFrame.
     """
-    hot_keys = find_hot_keys(df, keys)
+    rows, hot_keys = df.count(), find_hot_keys(df, keys)
     if hot_keys is None:
-        return ordinary(df.repartition(*keys))
+        return ordinary(_partitioned(df, keys, rows))
     flagged, is_hot = with_splits(df, keys, hot_keys), F.col("_splits") > 1
-    ordinary_rows = flagged.where(~is_hot).drop("_splits").repartition(*keys)
+    ordinary_rows = _partitioned(flagged.where(~is_hot).drop("_splits"), keys, rows)
     return ordinary(ordinary_rows).unionByName(hot(flagged.where(is_hot).drop("_splits")))
+
+
+def _partitioned(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition by `keys`, so that more rows make more tasks and not larger ones.
+
+    Spark sizes a task by its compressed input, of which each window and aggregate then holds an unpacked copy.
+    """
+    tasks = math.ceil(rows / task_rows(df.sparkSession))
+    if tasks <= 1:
+        return df.repartition(*keys)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -8,6 +8,7 @@ from wardlight.functions.measures import count_type, mean_bill, total_billed
 from wardlight.operators.joins import join_lookup, narrow_to_keys
 from wardlight.operators.ordering import with_tile
 from wardlight.operators.quantiles import order_statistics
+from wardlight.operators.skew import per_group
 from wardlight.schema import STAY
 from wardlight.scratch import store
 
@@ -120,11 +121,14 @@ def billing_cube(admissions: DataFrame) -> DataFrame:
 
     marks = {f"opens_{rolled_up}": opens_group[rolled_up] for rolled_up in sorted(opens_group)}
     sums = F.sum("admissions").alias("admissions"), total_billed("total_billed").alias("total_billed")
+
+    def marked_cells(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy("name", *_CUBE_DIMENSIONS)
+        return cells.agg(F.count("*").alias("admissions"), total_billed().alias("total_billed")).withColumns(marks)
+
+    dated = admissions.withColumn("admission_year", F.year("admission_date"))
     return (
-        admissions.withColumn("admission_year", F.year("admission_date"))
-        .groupBy("name", *_CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("admissions"), total_billed().alias("total_billed"))
-        .withColumns(marks)
+        per_group(dated, ["name"], ordinary=marked_cells, hot=marked_cells)
         .groupBy(*_CUBE_DIMENSIONS)
         .agg(*sums, *(F.count_if(mark).alias(mark) for mark in marks))
         .cube(*_CUBE_DIMENSIONS)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.wardlight.hotKeyRows"
+TASK_ROWS = "spark.wardlight.taskRows"
 
 
 def build_session(app_name: str = "wardlight", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,3 +57,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task gets when it sorts and aggregates whole groups."""
+    return int(spark.conf.get(TASK_ROWS, "150000"))
