@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import admission, assert_same_rows, frame, settings, values
 from wardlight.operators.skew import per_group
-from wardlight.plans import billing
+from wardlight.plans import billing, readmissions
 from wardlight.session import HOT_KEY_ROWS, TASK_ROWS
 
 SMALL_TASKS = {TASK_ROWS: "100", "spark.sql.shuffle.partitions": "2"}
@@ -45,3 +45,7 @@ def test_ordinary_groups_are_spread_beside_a_hot_one(spark, admissions):
 
 def test_billing_cube_takes_tasks_by_its_rows(spark, admissions):
     assert_spread_with_the_same_result(spark, billing.billing_cube, admissions)
+
+
+def test_readmission_rates_take_tasks_by_their_rows(spark, admissions):
+    assert_spread_with_the_same_result(spark, readmissions.readmission_rates, admissions)
