@@ -49,3 +49,7 @@ def test_billing_cube_takes_tasks_by_its_rows(spark, admissions):
 
 def test_readmission_rates_take_tasks_by_their_rows(spark, admissions):
     assert_spread_with_the_same_result(spark, readmissions.readmission_rates, admissions)
+
+
+def test_care_episodes_take_tasks_by_their_rows(spark, admissions):
+    assert_spread_with_the_same_result(spark, readmissions.care_episodes, admissions)
