@@ -15,6 +15,7 @@ from wardlight.llm import packing, retrieval
 from wardlight.llm.bm25 import Queries
 from wardlight.llm.packing import assemble_sequences, pack_pieces
 from wardlight.llm.retrieval import CorpusIndex
+from wardlight.scratch import materialize
 
 END = 1
 TOPICS = ["bd", "fg", "kl", "mn", "pr", "st"]
@@ -180,6 +181,26 @@ def test_stored_ids_and_indexes_are_compact(spark, encoder, whole_text_ids):
     assert sum(map(len, values(CorpusIndex(shards)._shards, "index"))) < 4 * postings
 
 
+def test_stored_term_counts_take_less_room_than_their_hashes(spark, encoder):
+    texts = [" ".join(f"w{text}x{term}" for term in range(5000)) for text in range(10)]
+    shards = packing._indexed_shards(documents(spark, texts), encoder, END, 1 << 22)
+    assert sum(map(len, values(shards, "counts"))) < 8 * 50_000
+
+
+def test_postings_are_shuffled_a_part_at_a_time(spark, encoder, monkeypatch):
+    texts, written = word_salads(8 * spark.sparkContext.defaultParallelism + 40), []
+
+    def watched(rows):
+        table = materialize(rows)
+        if "index" in table.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(retrieval, "materialize", watched)
+    assert index_scores(spark, encoder, texts, 1000) == pytest.approx(bm25_scores(texts), rel=1e-5)
+    assert max(written) < 0.6 * sum(written)
+
+
 @pytest.mark.parametrize("widths", [[], [3], [5, 2048, 1, 1500, 700, 2048]])
 def test_the_best_keys_survive_every_thinning(widths):
     keys, leaders = np.random.default_rng(0).integers(1 << 62, size=(3, sum(widths))), retrieval._Leaders(3, 10)
