@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -53,6 +54,16 @@ def index_scores(spark, encoder, texts: list[str], shard_bytes: int) -> np.ndarr
     return np.hstack([index.scores(queries) for index in indexes])[np.ix_(by_id, by_id)]
 
 
+def peak_bytes(work) -> int:
+    """The most that Python and numpy hold at once on behalf of `work`."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_index_scores_follow_the_bm25_formula(spark, encoder):
     texts = [" ".join(f"w{(n * step) % (3 + step)}" for step in range(1, 2 + n % 40)) for n in range(60)]
     texts += ["", "W1, w1!"]
@@ -201,6 +212,19 @@ def test_postings_are_shuffled_a_part_at_a_time(spark, encoder, monkeypatch):
     assert max(written) < 0.6 * sum(written)
 
 
+def test_the_application_holds_few_bytes_per_listed_document_and_piece(spark, encoder):
+    count = 50_000
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    index = CorpusIndex(packing._indexed_shards(docs, encoder, END, 1 << 22))
+
+    def store_plan(size):
+        packing._stored_plan(spark, index, (packing._Piece(n, 0, 300 + n, n << 32, 400 + n) for n in range(size)))
+
+    store_plan(1)
+    assert peak_bytes(lambda: index.describe(np.ones(count, bool))) < 120 * count
+    assert peak_bytes(lambda: store_plan(count)) < 120 * count
+
+
 @pytest.mark.parametrize("widths", [[], [3], [5, 2048, 1, 1500, 700, 2048]])
 def test_the_best_keys_survive_every_thinning(widths):
     keys, leaders = np.random.default_rng(0).integers(1 << 62, size=(3, sum(widths))), retrieval._Leaders(3, 10)
