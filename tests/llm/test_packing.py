@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import frame, values
 from wardlight.llm import packing, retrieval
-from wardlight.llm.bm25 import Queries
+from wardlight.llm.bm25 import Queries, TermCounts
 from wardlight.llm.packing import assemble_sequences, pack_pieces
 from wardlight.llm.retrieval import CorpusIndex
 from wardlight.scratch import materialize
@@ -225,6 +225,34 @@ def test_the_application_holds_few_bytes_per_listed_document_and_piece(spark, en
     assert peak_bytes(lambda: store_plan(count)) < 120 * count
 
 
+def test_used_documents_leave_the_index_and_no_choice_changes(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 1)
+    shards = packing._indexed_shards(documents(spark, [*word_salads(300), "", "?!"]), encoder, END, 40_000)
+    index, whole = CorpusIndex(shards), CorpusIndex(shards)
+    whole.shrink = lambda needed: None
+    window = index.tokens // 16
+    assert list(packing._Planner(index, window).pieces()) == list(packing._Planner(whole, window).pieces())
+
+    def postings(corpus_index):
+        return sum(len(retrieval._index(row).holders) for row in corpus_index._shards.toArrow().to_struct_array())
+
+    assert postings(index) < 0.75 * postings(whole)
+
+
+def test_scores_follow_the_formula_when_most_terms_are_rare(spark, encoder):
+    chance = random.Random(0)
+    texts = [" ".join(f"w{int(3000 ** chance.random())}" for _ in range(text % 90)) for text in range(300)]
+    assert index_scores(spark, encoder, texts, 60_000) == pytest.approx(bm25_scores(texts), rel=1e-5)
+
+
+def test_seeds_that_share_many_terms_are_scored_in_bounded_memory():
+    counts = TermCounts.of([" ".join(f"w{term}" for term in range(40_000)).encode()] * 2)
+    index = counts.weighted(counts.lengths, 2, 80_000)
+    queries = Queries.of(index.terms() * 100)
+    assert peak_bytes(lambda: index.scores(queries)) < 30 << 20
+    assert index.scores(queries) == pytest.approx(np.full((200, 2), 40_000 * math.log(1.2)), rel=1e-5)
+
+
 @pytest.mark.parametrize("widths", [[], [3], [5, 2048, 1, 1500, 700, 2048]])
 def test_the_best_keys_survive_every_thinning(widths):
     keys, leaders = np.random.default_rng(0).integers(1 << 62, size=(3, sum(widths))), retrieval._Leaders(3, 10)
