@@ -3,9 +3,12 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from functools import partial
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import frame, values
 from wardlight.llm import packing, retrieval
+from wardlight.llm.batches import freeing_memory
 from wardlight.llm.bm25 import Queries, TermCounts
 from wardlight.llm.packing import assemble_sequences, pack_pieces
 from wardlight.llm.retrieval import CorpusIndex
@@ -225,6 +229,26 @@ def test_the_application_holds_few_bytes_per_listed_document_and_piece(spark, en
     assert peak_bytes(lambda: store_plan(count)) < 120 * count
 
 
+def test_the_application_holds_few_bytes_per_term_of_the_seeds(spark, encoder):
+    count, terms = 200, 5000
+    texts = [" ".join(f"w{term}" for term in range(50 * text, 50 * text + terms)) for text in range(count)]
+    index, rankings = CorpusIndex(packing._indexed_shards(documents(spark, texts), encoder, END, 1 << 21)), []
+
+    def search():
+        rankings.extend(index.search(list(range(count)), [set()] * count, np.ones(count, bool), 1))
+
+    assert peak_bytes(search) < 8 * count * terms
+    assert [ranking.documents.tolist() for ranking in rankings] == [[seed] for seed in range(count)]
+
+
+def test_a_task_returns_unused_memory_after_its_last_batch(monkeypatch):
+    events = []
+    for name in ("default_memory_pool", "system_memory_pool"):
+        monkeypatch.setattr(pa, name, partial(SimpleNamespace, release_unused=partial(events.append, name)))
+    events.extend(freeing_memory(iter)(["first", "last"]))
+    assert events == ["first", "last", "default_memory_pool", "system_memory_pool"]
+
+
 def test_used_documents_leave_the_index_and_no_choice_changes(spark, encoder, monkeypatch):
     monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 1)
     shards = packing._indexed_shards(documents(spark, [*word_salads(300), "", "?!"]), encoder, END, 40_000)
