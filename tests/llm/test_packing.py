@@ -263,6 +263,34 @@ def test_used_documents_leave_the_index_and_no_choice_changes(spark, encoder, mo
     assert postings(index) < 0.75 * postings(whole)
 
 
+def test_a_document_is_described_once_however_many_passes_list_it(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 2)
+    index = CorpusIndex(packing._indexed_shards(documents(spark, word_salads(60)), encoder, END, 10_000))
+    describe, described = index.describe, []
+
+    def watched(wanted):
+        described.extend(np.flatnonzero(wanted).tolist())
+        return describe(wanted)
+
+    index.describe = watched
+    pieces = list(packing._Planner(index, index.tokens // 6).pieces())
+    assert sum(piece.length for piece in pieces) == index.tokens
+    assert sorted(described) == list(range(60))
+
+
+def test_few_facts_are_kept_if_there_is_no_room_and_no_choice_changes(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 2)
+    monkeypatch.setattr(packing, "_NEIGHBOURS_AT_ONCE", 6)
+    index = CorpusIndex(packing._indexed_shards(documents(spark, word_salads(15) * 2), encoder, END, 5000))
+    wanted, pieces = list(packing._Planner(index, index.tokens // 5).pieces()), []
+    monkeypatch.setattr(packing, "_FACTS_KEPT", 4)
+    planner = packing._Planner(index, index.tokens // 5)
+    for piece in planner.pieces():
+        assert len(planner._facts.documents) <= 4 + 2 * (1 + 6)
+        pieces.append(piece)
+    assert pieces == wanted
+
+
 def test_scores_follow_the_formula_when_most_terms_are_rare(spark, encoder):
     chance = random.Random(0)
     texts = [" ".join(f"w{int(3000 ** chance.random())}" for _ in range(text % 90)) for text in range(300)]
