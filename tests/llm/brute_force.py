@@ -24,6 +24,14 @@ def repeated_spans(texts: list[str | None], width: int) -> list[list[tuple[int,
     return all_spans
 
 
+def passages(texts: list[str | None], min_words: int, long_bytes: int) -> list[list[tuple[int, int]]]:
+    def counts(span: bytes) -> bool:
+        return len(span) >= long_bytes or len(words(span.decode("latin-1"))) >= min_words
+
+    repeats = repeated_spans(texts, min(2 * min_words - 1, long_bytes))
+    return [[span for span in spans if counts(text.encode()[slice(*span)])] for text, spans in zip(texts, repeats)]
+
+
 def outside(text: str | None, spans: list[tuple[int, int]]) -> list[bytes]:
     data, bounds = (text or "").encode(), [0, *(bound for span in spans for bound in span), None]
     return [data[start:end] for start, end in zip(bounds[::2], bounds[1::2])]

@@ -46,6 +46,8 @@ def test_repeated_passages_match_brute_force(spark, folder, texts):
     for (doc_id, text), spans in zip(texts.items(), brute_force.repeated_spans(list(texts.values()), 400)):
         size, kept = len(text.encode()), b"".join(brute_force.outside(text, spans))
         wanted.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    passages = brute_force.passages(list(texts.values()), 51, 400)
+    wanted = [(*row, sum(end - start for start, end in own), len(own)) for row, own in zip(wanted, passages)]
     assert sorted(values(queries.repeated_passage_report(spark, folder))) == wanted
 
 
